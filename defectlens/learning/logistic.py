@@ -1,10 +1,12 @@
 """Logistic regression as one step from training rows to scored rows."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.sinks.scratch import scratch_path
+
 _DECIMALS = 8
 
 
@@ -20,7 +22,11 @@ def fit_and_score(
         return rows.withColumn(probability, F.lit((positives + 1) / (examples + 2)))
     labelled = training.select("features", F.col(outcome).cast("double").alias("label"))
     learner = LogisticRegression(family="binomial", probabilityCol="_odds", **settings)
-    scored = learner.fit(labelled).setPredictionCol("").setRawPredictionCol("").transform(rows)
+    # A freshly fitted model holds on to the session, which can't always be sent to executors.
+    stored_at = scratch_path(rows.sparkSession, "model")
+    learner.fit(labelled).save(stored_at)
+    model = LogisticRegressionModel.load(stored_at)
+    scored = model.setPredictionCol("").setRawPredictionCol("").transform(rows)
     # Dropping the last digits removes the noise that comes from the order of summation.
     chance = F.round(vector_to_array(F.col("_odds"))[1], _DECIMALS)
     return scored.withColumn(probability, chance).drop("_odds")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from defectlens.functions import json_text
 
-# Decoded text that may be an empty non-string or a respelled number or container.
-_MAYBE_EMPTY_OR_RESPELLED = r'\A(?:(?:0|false|-?[0-9]++\.[0-9E-]++|"-?Infinity")\z|[\[{])'
+# Decoded text that may be an empty non-string or a respelled number.
+_MAYBE_EMPTY_OR_RESPELLED = r'\A(?:0|false|\[\]|\{\}|-?[0-9]++\.[0-9E-]++|"-?Infinity")\z'
 # Decoded text that may have come from anything but a string.
 _MAYBE_NOT_A_STRING = r'\A(?:(?:true|false|-?[0-9]++(?:\.[0-9E-]++)?|"-?Infinity")\z|[\[{])'
 
@@ -19,8 +19,8 @@ class JsonFields:
     """The case-sensitive top-level fields that a job needs from each record.
 
     :meth:`parse` adds a hidden column; the other methods are expressions over it. Decoding loses
-    the difference between ``0`` and ``"0"``, so the few rows where that could matter also get
-    their verbatim tokens. What matters depends on how a field is declared:
+    the difference between ``0`` and ``"0"``, so the few rows where that could matter get a
+    second, exact look. What matters depends on how a field is declared:
 
     * ``values`` support :meth:`text` and :meth:`first_filled`;
     * ``strings`` also support :meth:`string`;
@@ -40,13 +40,10 @@ class JsonFields:
         in_doubt = self._any_like(self._values, _MAYBE_EMPTY_OR_RESPELLED) | self._any_like(
             self._strings, _MAYBE_NOT_A_STRING
         )
-        non_strings = F.map_filter(
-            json_text.members(text),
-            lambda _, token: ~json_text.token_type(token).isin("string", "null"),
-        )
+        non_strings = F.when(in_doubt, _non_strings(text)).alias("non_strings")
         record = F.when(
             json_text.is_object(text, F.col(_DECODED)),
-            F.struct(F.col(_DECODED).alias("texts"), F.when(in_doubt, non_strings).alias("tokens")),
+            F.struct(F.col(_DECODED).alias("texts"), non_strings),
         )
         # The generator keeps later filters from being pushed down as further copies of the parse.
         return (
@@ -61,8 +58,8 @@ class JsonFields:
         return F.col(_RECORD).isNotNull()
 
     def text(self, name: str) -> Column:
-        """A string's content or another value's JSON spelling; null if missing or null."""
-        return F.coalesce(self._non_string(name), self._decoded(name))
+        """A string's content, a number as it was spelled, or any other value as compact JSON."""
+        return F.coalesce(self._non_string(name)["number"], self._decoded(name))
 
     def string(self, name: str) -> Column:
         """The field's content if it is a JSON string, else null."""
@@ -73,19 +70,32 @@ class JsonFields:
         return F.coalesce(*map(self._filled, names))
 
     def _filled(self, name: str) -> Column:
-        token, decoded = self._non_string(name), self._decoded(name)
-        return F.when(token.isNull() & (decoded != ""), decoded).when(
-            json_text.is_filled(token), token
-        )
+        is_filled = F.coalesce(self._non_string(name)["is_filled"], self._decoded(name) != "")
+        return F.when(is_filled, self.text(name))
 
     def _decoded(self, name: str) -> Column:
         return F.col(f"{_RECORD}.texts.f{self._names.index(name)}")
 
     def _non_string(self, name: str) -> Column:
-        return F.col(f"{_RECORD}.tokens")[name]
+        return F.col(f"{_RECORD}.non_strings")[name]
 
     def _any_like(self, names: Sequence[str], pattern: str) -> Column:
         if not names:
             return F.lit(False)
         texts = F.array(*(f"{_DECODED}.f{self._names.index(name)}" for name in names))
         return F.exists(texts, lambda text: text.rlike(pattern))
+
+
+def _non_strings(text: Column) -> Column:
+    """For each field that holds neither a string nor null: what decoding it has lost."""
+    tokens = F.map_filter(
+        json_text.members(text),
+        lambda _, token: ~json_text.token_type(token).isin("string", "null"),
+    )
+    return F.transform_values(
+        tokens,
+        lambda _, token: F.struct(
+            json_text.is_filled(token).alias("is_filled"),
+            F.when(json_text.token_type(token) == "number", token).alias("number"),
+        ),
+    )
