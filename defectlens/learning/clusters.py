@@ -69,8 +69,10 @@ def _profiles(shares: DataFrame, max_axes: int) -> DataFrame:
 
 def _fit(profiles: DataFrame, clusters: int) -> KMeansModel:
     """Run to convergence, starting over in the rare case that a cluster ends up empty."""
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    learner = KMeans(k=clusters, maxIter=100, solver="row", predictionCol="cluster_no")
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no").fit(profiles)
+        model = learner.setSeed(seed).fit(profiles)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model

@@ -12,7 +12,7 @@ from defectlens.plans.staging import clean
 from defectlens.schemas import FEEDS, Feed
 from defectlens.session import concurrently
 from defectlens.sinks.scratch import materialize
-from defectlens.sinks.table import Table
+from defectlens.sinks.table import Commit, Table
 from defectlens.warehouse import Warehouse
 
 STAR = (*star.DIMENSIONS, *(feed.fact_model for feed in FEEDS))
@@ -56,7 +56,7 @@ def write_models(
     if MART in names or len(summaries.keys() & set(names)) > 1:
         events = materialize(star.daily_events(events), "daily-events")
 
-    def prepare(name: str):
+    def prepare(name: str) -> Commit:
         feed = facts.get(name)
         rows = star.fact(staged[feed], feed) if feed else summaries[name](events)
         return model_table(warehouse, name).prepare(rows, tag=tag)
@@ -77,7 +77,7 @@ def rebuild(warehouse: Warehouse) -> dict[str, DataFrame]:
     return publish(warehouse)
 
 
-def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
+def publish(warehouse: Warehouse, stored: Sequence[str] = STORED_MODELS) -> dict[str, DataFrame]:
     """Point the catalog at the current staging views and stored models, and return them by name."""
     views = {feed.staging_model: feed for feed in FEEDS}
 
@@ -87,7 +87,7 @@ def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
         return publishing.publish_model(warehouse, name, model_table(warehouse, name))
 
     publishing.create_namespaces(warehouse)
-    names = [*views, *STORED_MODELS]
+    names = [*views, *stored]
     return dict(zip(names, concurrently(publish_one, names)))
 
 

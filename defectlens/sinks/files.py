@@ -12,6 +12,9 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

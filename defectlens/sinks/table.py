@@ -169,7 +169,11 @@ class Table:
         prepared = Commit(self.version() + 1, kind, uuid.uuid4().hex[:12], tag)
         if kind == UPSERT:
             rows = rows.withColumn(VERSION, F.lit(prepared.version).cast(LONG))
-        rows.write.parquet(self.folder(prepared), partitionBy=list(partition_by))
+        folder = Folder(self.spark, self.folder(prepared))
+        rows.write.parquet(folder.path, partitionBy=list(partition_by))
+        if partition_by and not any("=" in name for name in folder.names()):
+            # No rows means no partitions, but SQL readers need a file to learn the columns from.
+            rows.limit(0).write.parquet(folder.path, mode="append")
         self._written_schemas[prepared] = rows.schema
         return prepared
 

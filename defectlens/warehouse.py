@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from defectlens.schemas import Feed
+from defectlens.sinks.files import Folder
 from defectlens.sinks.raw_table import RawTable
 from defectlens.sinks.scratch import scratch_path
 from defectlens.sinks.table import Table
@@ -19,7 +20,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).absolute_path()
         self.catalog_prefix = catalog_prefix
         self._tables: dict[tuple, Table] = {}
 

@@ -1,11 +1,14 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from defectlens.session import get_session
+from defectlens.sinks.table import Commit, Table
 from defectlens.warehouse import Warehouse
 from tests.support import write_tables
 
@@ -59,3 +62,22 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crash_on_commit() -> Callable[[Table], AbstractContextManager]:
+    """A context in which writes to one table die just before they become visible, as they must."""
+    commit = Table.commit
+
+    @contextmanager
+    def crashing(doomed: Table) -> Iterator[None]:
+        def commit_or_crash(table: Table, prepared: Commit) -> Commit:
+            if table.path == doomed.path:
+                raise OSError("simulated crash")
+            return commit(table, prepared)
+
+        with patch.object(Table, "commit", commit_or_crash):
+            with pytest.raises(Exception, match="simulated crash"):
+                yield
+
+    return crashing
