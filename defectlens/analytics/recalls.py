@@ -1,7 +1,7 @@
 """How complaints and recalls of the same brand and component follow each other in time.
 
 The inputs come from ``brands.with_case``. Complaints are never paired with recalls: both are
-reduced to one row per day first, so the work per case is bounded by the calendar.
+reduced to a few rows per day first, so the work per case is bounded by the calendar.
 """
 
 from datetime import date
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.analytics.brands import CASE
-from defectlens.operators.joins import asof_join, lookup, union_all
+from defectlens.operators.joins import SALT, asof_join, lookup, salt, union_all
 
 
 def recall_days(recalls: DataFrame) -> DataFrame:
@@ -23,34 +23,36 @@ def recall_days(recalls: DataFrame) -> DataFrame:
 def complaints_around_recalls(recalls: DataFrame, complaints: DataFrame, days: int = 90) -> DataFrame:
     """Per recall: complaints in the ``days`` before and from it, and the lead of the first one."""
     spot = [*CASE, "report_date"]
+    salted = recalls.select("recall_pk", *spot, salt("recall_pk"))
     timeline = union_all(
         [
             complaints.select(*CASE, F.col("received_date").alias("report_date"), "received_date"),
-            recalls.select(*spot),
+            salted,
         ]
     )
     by_day = Window.partitionBy(*CASE).orderBy("day_no")
 
-    def received(first: int, last: int) -> Column:
-        return F.coalesce(F.sum("received").over(by_day.rangeBetween(first, last)), F.lit(0))
+    def received_until(offset: int) -> Column:
+        frame = by_day.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum("received").over(frame), F.lit(0))
 
-    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = by_day.rangeBetween(Window.unboundedPreceding, -1)
     first_warning = F.min(F.when(F.col("received") > 0, F.col("day_no"))).over(earlier_days)
     surroundings = (
-        timeline.groupBy(*spot)
-        .agg(F.count("received_date").alias("received"), F.count("*").alias("events"))
+        timeline.groupBy(*spot, SALT)
+        .agg(F.count("received_date").alias("received"))
         .withColumn("day_no", F.unix_date("report_date"))
         .withColumns(
             {
-                "complaints_before": received(-days, -1),
-                "complaints_after": received(0, days - 1),
+                "complaints_before": received_until(-1) - received_until(-days - 1),
+                "complaints_after": received_until(days - 1) - received_until(-1),
                 "lead_days": F.col("day_no") - first_warning,
             }
         )
-        .where(F.col("events") > F.col("received"))
-        .drop("received", "events", "day_no")
+        .where(F.col(SALT).isNotNull())
+        .drop("received", "day_no")
     )
-    return lookup(recalls.select("recall_pk", *spot), surroundings, spot)
+    return lookup(salted, surroundings, [*spot, SALT]).drop(SALT)
 
 
 def latest_recall(recalls: DataFrame, complaints: DataFrame) -> DataFrame:

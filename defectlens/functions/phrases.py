@@ -5,7 +5,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WORD = r"\p{L}[\p{L}\p{M}]*+"
+
+# A spaced text has single spaces between words, and this mark where a phrase must end.
 _BREAK = "|"
+_SPACED_WORD, _WORD_START = "[^ |]++", "(?<![^ ])"
 
 
 def words(text: Column) -> Column:
@@ -13,22 +16,25 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def ngrams(tokens: Column, length: int) -> Column:
-    """Every run of ``length`` neighboring tokens, joined by spaces. Pass a column, not a formula."""
-    starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (length - 1), F.lit(0)))
-    return F.transform(starts, lambda _, at: F.array_join(F.slice(tokens, at + 1, length), " "))
+def content_words(text: Column) -> Column:
+    """The lowercased words as spaced text, broken at stop words, numbers and punctuation."""
+    # Whatever is neither a word nor plain spacing comes out as an empty token.
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(rf"({_WORD})|[^\p{{L}}\h-]++"), 1)
+    stops = ["", *StopWordsRemover.loadDefaultStopWords("english")]
+    marked = F.transform(tokens, lambda token: F.when(token.isin(stops), _BREAK).otherwise(token))
+    return F.array_join(marked, " ")
+
+
+def ngrams(spaced: Column, length: int) -> Column:
+    """Every unbroken run of ``length`` words in a spaced text, overlapping ones included."""
+    run = " ".join([_SPACED_WORD] * length)
+    return F.regexp_extract_all(spaced, F.lit(f"{_WORD_START}(?=({run})){_SPACED_WORD}"), 1)
 
 
 def key_phrases(text: Column) -> Column:
-    """The different runs of two or more words between stop words, numbers and punctuation.
+    """The different longest runs of two or more :func:`content_words`.
 
     These are the candidate keywords of the RAKE method, such as "brake pedal went soft".
     """
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    # Whatever is neither a word nor plain spacing becomes an empty token, which ends a run.
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(rf"({_WORD})|[^\p{{L}}\h-]++"), 1)
-    marked = F.transform(
-        tokens, lambda token: F.when(token.isin(["", *stop_words]), _BREAK).otherwise(token)
-    )
-    runs = F.regexp_extract_all(F.array_join(marked, " "), F.lit(r"(?<![^ ])[^ |]++(?: [^ |]++)++"), 0)
-    return F.array_distinct(runs)
+    run = f"{_WORD_START}{_SPACED_WORD}(?: {_SPACED_WORD})++"
+    return F.array_distinct(F.regexp_extract_all(content_words(text), F.lit(run), 0))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.analytics.brands import with_brand
-from defectlens.functions.phrases import key_phrases, ngrams
+from defectlens.functions.phrases import content_words, key_phrases, ngrams
 from defectlens.learning.evidence import learn_evidence, names_one_component, poisson_deviance
 from defectlens.operators.joins import asof_join, lookup
 from defectlens.operators.latest import top_per_group
@@ -41,7 +41,7 @@ def emerging_topics(complaints: DataFrame, baseline_quarters: int = 4) -> DataFr
         ),
         "phrases",
     )
-    topics = _defect_phrases(phrased).select("term", "label").toDF("topic", "component")
+    topics = _defect_phrases(phrased).toDF("topic", "component")
     mentions = phrased.dropna(subset=[*VEHICLE, "quarter_start"]).withColumn("topic", F.explode("terms"))
 
     before = (
@@ -77,7 +77,7 @@ def match_to_recalls(complaints: DataFrame, recalls: DataFrame, makers: DataFram
     recall_text = F.concat_ws(". ", "subject", "defect_summary")
     asked = _worded(complaints, makers, COMPLAINTS, F.col("narrative"), own_vehicle)
     offered = _worded(recalls, makers, RECALLS, recall_text, F.concat_ws(". ", own_vehicle, recall_text))
-    defects = materialize(_defect_phrases(asked.unionByName(offered)).select("term"), "defects")
+    defects = _defect_phrases(asked.unionByName(offered)).select("term")
 
     clue = ["brand", "term", "vehicle"]
     index = materialize(
@@ -112,26 +112,24 @@ def match_to_recalls(complaints: DataFrame, recalls: DataFrame, makers: DataFram
 def _defect_phrases(phrased: DataFrame) -> DataFrame:
     """The terms that are tied to a component, each with the ``label`` it is most often used for."""
     evidence = learn_evidence(phrased.dropna(subset="label"))
-    return top_per_group(evidence, ["term"], [F.desc("count"), "label"], 1, "rank")
+    strongest = top_per_group(evidence, ["term"], [F.desc("count"), "label"], 1, "rank")
+    return materialize(strongest.select("term", "label"), "defect-phrases")
 
 
 def _worded(
     staged: DataFrame, makers: DataFrame, feed: Feed, text: Column, naming_vehicles: Column
 ) -> DataFrame:
     """Dated rows with their brand, the stretches of their key phrases and the vehicles they name."""
-
-    def stretches(tokens: Column) -> Column:
-        return F.concat(*(ngrams(tokens, length) for length in _SHARED_WORDS))
-
-    phrases = F.transform(key_phrases(text), lambda phrase: F.split(phrase, " "))
+    stretches = F.concat(*(ngrams(F.col("content"), length) for length in _SHARED_WORDS))
     vehicles = F.regexp_extract_all(F.lower(naming_vehicles), F.lit(_VEHICLE_MENTION), 0)
+    dated = with_brand(staged.dropna(subset=feed.event_date), makers)
     return materialize(
-        with_brand(staged.dropna(subset=feed.event_date), makers).select(
+        dated.withColumn("content", content_words(text)).select(
             F.col(feed.key).alias("key"),
             "brand",
             F.col(feed.event_date).alias("day"),
             F.when(names_one_component(), F.col("component_norm")).alias("label"),
-            F.array_distinct(F.flatten(F.transform(phrases, stretches))).alias("terms"),
+            F.array_distinct(stretches).alias("terms"),
             F.array_distinct(vehicles).alias("vehicles"),
         ),
         f"worded-{feed.name}",

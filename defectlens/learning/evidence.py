@@ -7,9 +7,11 @@ from defectlens.operators.joins import with_totals
 from defectlens.sinks.scratch import materialize
 
 # A term is evidence for a label if it is at least twice as common there as chance would make it,
-# and the excess passes a likelihood-ratio test at about the 0.1% level.
+# the excess passes a likelihood-ratio test at about the 0.1% level, and the label has at least a
+# tenth of the term's uses. The last rule keeps rare labels from claiming everyday words.
 _MIN_LIFT = 2.0
 _MIN_DEVIANCE = 10.8
+_MIN_SHARE = 0.1
 
 
 def names_one_component() -> Column:
@@ -37,7 +39,7 @@ def learn_evidence(examples: DataFrame) -> DataFrame:
     expected = F.col("of_term").cast("double") * F.col("of_label") / F.col("total")
     return (
         with_totals(counts, "count", of_term=["term"], of_label=["label"], total=[])
-        .where(observed >= _MIN_LIFT * expected)
+        .where(observed >= F.greatest(_MIN_LIFT * expected, _MIN_SHARE * F.col("of_term")))
         .where(poisson_deviance(observed, expected) >= _MIN_DEVIANCE)
         .select("term", "label", "count", F.log((observed + 0.5) / (expected + 0.5)).alias("weight"))
     )

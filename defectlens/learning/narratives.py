@@ -54,19 +54,16 @@ def score_harm(complaints: DataFrame, learn_before: date) -> DataFrame:
     harmful = F.greatest("crash", "fire").alias("harmful")
     tokens = F.col("tokens")
     component = F.array(F.concat_ws(":", F.lit("#"), "component_norm"))
-    narratives = materialize(
+    terms = F.concat(tokens, ngrams(F.array_join(tokens, " "), 2), component)
+    narratives = (
         complaints.dropna(subset=["narrative", "received_date"])
         .withColumn("tokens", words(F.col("narrative")))
-        .select(
-            "complaint_pk",
-            "received_date",
-            harmful,
-            F.concat(tokens, ngrams(tokens, 2), component).alias("terms"),
-        ),
-        "narratives",
+        .select("complaint_pk", "received_date", harmful, terms.alias("terms"))
+    )
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
-    featured = hashing.transform(narratives)
+    featured = materialize(hashing.transform(narratives).drop("terms"), "narratives")
     is_past = F.col("received_date") < learn_before
     training = featured.where(is_past & F.col("harmful").isNotNull())
     scored = fit_and_score(

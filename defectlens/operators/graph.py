@@ -13,17 +13,15 @@ from defectlens.sinks.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected ``links`` (node, neighbor) its component's ``label``.
 
-    This is randomized contraction: nodes merge towards the neighbor with the lowest hash, which
-    shrinks the graph by a constant factor per pass whatever its shape. The label is an arbitrary
-    member of the component.
+    This is randomized contraction: each node merges into the node with the lowest hash within two
+    steps. A star collapses at once, and any graph shrinks by a constant factor per pass. The label
+    is an arbitrary member of the component.
     """
     mirrored = links.select(F.col("neighbor").alias("node"), F.col("node").alias("neighbor"))
     edges = _stored_edges(links.unionByName(mirrored))
     merges = []
     while not edges.isEmpty():
-        lowest = F.min(F.least(_ranked("node", len(merges)), _ranked("neighbor", len(merges))))
-        nearest = edges.groupBy("node").agg(lowest["name"].alias("label"))
-        merge = materialize(_relabel(nearest, "label", nearest), "merges")
+        merge = materialize(_lowest_within_two_steps(edges, seed=len(merges)), "merges")
         merges.append(merge)
         edges = _stored_edges(_relabel(_relabel(edges, "node", merge), "neighbor", merge))
 
@@ -64,8 +62,14 @@ def find_roots(parents: DataFrame) -> DataFrame:
     return walks.where("arrived").drop("arrived")
 
 
-def _ranked(name: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("name"))
+def _lowest_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("label"))
+
+    nearby = edges.groupBy("neighbor").agg(F.min(F.least(rank("node"), rank("neighbor"))).alias("best"))
+    return (
+        lookup(edges, nearby, ["neighbor"]).groupBy("node").agg(F.min("best")["label"].alias("label"))
+    )
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SALT = "_salt"
+_SALTS = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
@@ -37,24 +40,34 @@ def with_totals(counts: DataFrame, measure: str, **groupings: Sequence[str]) ->
     return result
 
 
+def salt(*identity: str) -> Column:
+    """A small number that spreads the rows of one key evenly, and is the same on every retry."""
+    return F.pmod(F.xxhash64(*identity), F.lit(_SALTS)).alias(SALT)
+
+
 def asof_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Add to each row the columns of its key's latest state on or before its ``day``.
 
     ``states`` has at most one row per key and day. The rows are first reduced to their distinct
-    days, so a key's timeline is bounded by the calendar however many rows it has.
+    salted days. So a key's timeline is bounded by the calendar however many rows it has, and a
+    crowded day gets its answer back in many tasks.
     """
     spot = [*keys, day]
     values = [name for name in states.columns if name not in spot]
+    salted = rows.select("*", salt(*rows.columns))
     timeline = union_all(
-        [states.select(*spot, F.struct(*values).alias("_state")), rows.select(*spot).distinct()]
+        [
+            states.select(*spot, F.struct(*values).alias("_state")),
+            salted.select(*spot, SALT).distinct(),
+        ]
     )
     so_far = Window.partitionBy(*keys).orderBy(day)
     in_force = (
         timeline.withColumn("_in_force", F.last("_state", ignorenulls=True).over(so_far))
         .where(F.col("_state").isNull() & F.col("_in_force").isNotNull())
-        .select(*spot, "_in_force.*")
+        .select(*spot, SALT, "_in_force.*")
     )
-    return lookup(rows, in_force, spot)
+    return lookup(salted, in_force, [*spot, SALT]).drop(SALT)
 
 
 def period_join(
@@ -67,7 +80,7 @@ def period_join(
     at most ``bucket_days`` of them. ``rows`` is read once and may be a stream.
     """
 
-    def bucket(name: str):
+    def bucket(name: str) -> Column:
         return F.floor(F.unix_date(name) / bucket_days)
 
     buckets = F.explode(F.sequence(bucket("first_day"), bucket("last_day")))

@@ -1,6 +1,6 @@
 """Reading chosen fields from a column of JSON records, with one parse for nearly every row."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +12,19 @@ _MAYBE_EMPTY_OR_RESPELLED = r'\A(?:0|false|\[\]|\{\}|-?[0-9]++\.[0-9E-]++|"-?Inf
 # Decoded text that may have come from anything but a string.
 _MAYBE_NOT_A_STRING = r'\A(?:(?:true|false|-?[0-9]++(?:\.[0-9E-]++)?|"-?Infinity")\z|[\[{])'
 
-_DECODED, _RECORD = "_decoded", "_record"
+_DECODED, _TOKENS, _RECORD = "_decoded", "_tokens", "_record"
 
 
 class JsonFields:
     """The case-sensitive top-level fields that a job needs from each record.
 
     :meth:`parse` adds a hidden column; the other methods are expressions over it. Decoding loses
-    the difference between ``0`` and ``"0"``, so the few rows where that could matter get a
-    second, exact look. What matters depends on how a field is declared:
+    the difference between ``0`` and ``"0"``, so the few rows where that could matter get a second,
+    exact look. What matters depends on how a field is declared:
 
-    * ``values`` support :meth:`text` and :meth:`first_filled`;
-    * ``strings`` also support :meth:`string`;
-    * ``scalars`` support only :meth:`text`, for flags and counts that mean the same when quoted.
+    * ``values`` are read with :meth:`text` and :meth:`first_filled`;
+    * ``strings`` are read with :meth:`string`;
+    * ``scalars`` are read with :meth:`text`, and are flags or counts that may as well be quoted.
     """
 
     def __init__(
@@ -32,25 +32,30 @@ class JsonFields:
     ):
         self._values = list(dict.fromkeys(values))
         self._strings = list(dict.fromkeys(strings))
-        self._names = list(dict.fromkeys([*self._values, *self._strings, *scalars]))
+        self._texts = list(dict.fromkeys([*self._values, *scalars]))
+        self._names = list(dict.fromkeys([*self._texts, *self._strings]))
 
     def parse(self, rows: DataFrame, source: str) -> DataFrame:
         """Parse the ``source`` column. Every row is kept, readable or not."""
         text = F.col(source)
-        in_doubt = self._any_like(self._values, _MAYBE_EMPTY_OR_RESPELLED) | self._any_like(
-            self._strings, _MAYBE_NOT_A_STRING
+        doubts = [
+            *(self._decoded(name).rlike(_MAYBE_EMPTY_OR_RESPELLED) for name in self._values),
+            *(self._decoded(name).rlike(_MAYBE_NOT_A_STRING) for name in self._strings),
+        ]
+        in_doubt = F.array_contains(F.array(F.lit(False), *doubts), True)
+        is_object = json_text.is_object(text, F.col(_DECODED))
+        record = F.struct(
+            _corrected(self._texts, self._decoded, _as_spelled).alias("texts"),
+            _corrected(self._values, self._non_empty, _if_filled).alias("filled"),
+            _corrected(self._strings, self._decoded, _if_string).alias("strings"),
         )
-        non_strings = F.when(in_doubt, _non_strings(text)).alias("non_strings")
-        record = F.when(
-            json_text.is_object(text, F.col(_DECODED)),
-            F.struct(F.col(_DECODED).alias("texts"), non_strings),
-        )
-        # The generator keeps later filters from being pushed down as further copies of the parse.
-        return (
+        parsed = (
             rows.withColumn(_DECODED, json_text.decode_object(text, self._names))
-            .withColumn(_RECORD, F.explode(F.array(record)))
-            .drop(_DECODED)
+            .withColumn(_TOKENS, F.when(in_doubt & is_object, json_text.members(text)))
+            .withColumn(_RECORD, F.when(is_object, record))
         )
+        # The generator keeps later filters from being pushed down as further copies of the parse.
+        return parsed.select(*rows.columns, F.explode(F.array(_RECORD)).alias(_RECORD))
 
     @property
     def is_object(self) -> Column:
@@ -59,43 +64,43 @@ class JsonFields:
 
     def text(self, name: str) -> Column:
         """A string's content, a number as it was spelled, or any other value as compact JSON."""
-        return F.coalesce(self._non_string(name)["number"], self._decoded(name))
+        return F.expr(f"{_RECORD}.texts[{self._texts.index(name)}]")
 
     def string(self, name: str) -> Column:
         """The field's content if it is a JSON string, else null."""
-        return F.when(self._non_string(name).isNull(), self._decoded(name))
+        return F.expr(f"{_RECORD}.strings[{self._strings.index(name)}]")
 
     def first_filled(self, names: Sequence[str]) -> Column:
         """The text of the first field that isn't missing, null, "", 0, false, [] or {}."""
-        return F.coalesce(*map(self._filled, names))
-
-    def _filled(self, name: str) -> Column:
-        is_filled = F.coalesce(self._non_string(name)["is_filled"], self._decoded(name) != "")
-        return F.when(is_filled, self.text(name))
+        texts = ", ".join(f"{_RECORD}.filled[{self._values.index(name)}]" for name in names)
+        return F.expr(f"coalesce({texts})")
 
     def _decoded(self, name: str) -> Column:
-        return F.col(f"{_RECORD}.texts.f{self._names.index(name)}")
-
-    def _non_string(self, name: str) -> Column:
-        return F.col(f"{_RECORD}.non_strings")[name]
-
-    def _any_like(self, names: Sequence[str], pattern: str) -> Column:
-        if not names:
-            return F.lit(False)
-        texts = F.array(*(f"{_DECODED}.f{self._names.index(name)}" for name in names))
-        return F.exists(texts, lambda text: text.rlike(pattern))
-
-
-def _non_strings(text: Column) -> Column:
-    """For each field that holds neither a string nor null: what decoding it has lost."""
-    tokens = F.map_filter(
-        json_text.members(text),
-        lambda _, token: ~json_text.token_type(token).isin("string", "null"),
-    )
-    return F.transform_values(
-        tokens,
-        lambda _, token: F.struct(
-            json_text.is_filled(token).alias("is_filled"),
-            F.when(json_text.token_type(token) == "number", token).alias("number"),
-        ),
-    )
+        return F.col(f"{_DECODED}.f{self._names.index(name)}")
+
+    def _non_empty(self, name: str) -> Column:
+        decoded = self._decoded(name)
+        return F.when(decoded != "", decoded)
+
+
+def _corrected(
+    names: list[str], read: Callable[[str], Column], correct: Callable[[Column, Column], Column]
+) -> Column:
+    """The fields as ``read``; in a doubtful row, each is passed to ``correct`` with its token."""
+    decoded, tokens = F.array(*map(read, names)), F.col(_TOKENS)
+    if not names:
+        return decoded
+    exact = F.zip_with(decoded, F.lit(names), lambda text, name: correct(text, tokens[name]))
+    return F.when(tokens.isNull(), decoded).otherwise(exact)
+
+
+def _as_spelled(decoded: Column, token: Column) -> Column:
+    return F.when(json_text.token_type(token) == "number", token).otherwise(decoded)
+
+
+def _if_filled(decoded: Column, token: Column) -> Column:
+    return F.when(json_text.is_filled(token), _as_spelled(decoded, token))
+
+
+def _if_string(decoded: Column, token: Column) -> Column:
+    return F.when(json_text.token_type(token) == "string", decoded)

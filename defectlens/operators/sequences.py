@@ -1,8 +1,8 @@
 """``lag``, ``lead`` and ``row_number`` for keys whose rows are too many for one task.
 
 The caller supplies a ``block``: an expression that never decreases along the order, such as the
-day of a timestamp. Rows are sorted within (key, block), and only a row or two per block meets the
-other blocks of its key.
+hour of a timestamp. Rows are sorted within (key, block), and only a row or two per block meets the
+other blocks of its key. That takes extra shuffles; without a block, a plain window is used.
 """
 
 from collections.abc import Sequence
@@ -11,16 +11,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.operators.joins import lookup
+from defectlens.sinks.scratch import materialize
+
+
+def split_crowded(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that have at most ``limit`` rows, and those of the others if there are any."""
+    crowded = materialize(rows.groupBy(key).count().where(F.col("count") > limit), "crowded")
+    if crowded.isEmpty():
+        return rows, None
+    return lookup(rows, crowded, [key], "anti"), lookup(rows, crowded, [key], "semi")
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: str, block: Column, values: Sequence[str]
+    rows: DataFrame, key: str, order: str, block: Column | None, values: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``: a struct of ``values`` from the key's preceding row, null for the first.
 
     Rows that tie in ``order`` must be equal in ``values``.
     """
     current = F.struct(*values)
+    if block is None:
+        return rows.withColumn("previous", F.lag(current).over(Window.partitionBy(key).orderBy(order)))
     in_block = Window.partitionBy(key, "_block").orderBy(order)
     local = rows.withColumn("_block", block).withColumns(
         {
@@ -36,9 +47,20 @@ def with_previous(
     return local.where(~on_edge).unionByName(edges).drop("_block", "_closes")
 
 
-def with_position_and_next(rows: DataFrame, key: str, order: str, block: Column) -> DataFrame:
+def with_position_and_next(
+    rows: DataFrame, key: str, order: str, block: Column | None
+) -> DataFrame:
     """Add ``position`` within the key, from 1, and ``next``, the following row's ``order``."""
-    blocked = rows.withColumn("_block", block)
+
+    def numbered(part: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        return part.withColumns(
+            {"position": F.row_number().over(in_order), "next": F.lead(order).over(in_order)}
+        )
+
+    if block is None:
+        return numbered(rows, key)
+    blocked = materialize(rows.withColumn("_block", block), "blocks")
     along_blocks = Window.partitionBy(key).orderBy("_block")
     blocks = (
         blocked.groupBy(key, "_block")
@@ -51,11 +73,7 @@ def with_position_and_next(rows: DataFrame, key: str, order: str, block: Column)
         )
         .where((F.col("_rows_before") > 0) | F.col("_next_opening").isNotNull())
     )
-    in_block = Window.partitionBy(key, "_block").orderBy(order)
-    local = blocked.withColumns(
-        {"position": F.row_number().over(in_block), "next": F.lead(order).over(in_block)}
-    )
-    return lookup(local, blocks, [key, "_block"]).select(
+    return lookup(numbered(blocked, key, "_block"), blocks, [key, "_block"]).select(
         *rows.columns,
         (F.col("position") + F.coalesce("_rows_before", F.lit(0))).alias("position"),
         F.coalesce("next", "_next_opening").alias("next"),

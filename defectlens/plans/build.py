@@ -1,5 +1,6 @@
 """Rebuilding the star schema and the mart in full."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,14 @@ from defectlens.plans import publishing, star
 from defectlens.plans.kpis import MART, MART_KEY, daily_quality_kpis
 from defectlens.plans.staging import clean
 from defectlens.schemas import FEEDS, Feed
-from defectlens.session import concurrently
+from defectlens.session import concurrently, side_by_side
 from defectlens.sinks.scratch import materialize
 from defectlens.sinks.table import Commit, Table
 from defectlens.warehouse import Warehouse
 
 STAR = (*star.DIMENSIONS, *(feed.fact_model for feed in FEEDS))
 STORED_MODELS = (*STAR, MART)
+_SUMMARIES = {**star.DIMENSIONS, MART: daily_quality_kpis}
 
 RawVersions = dict[Feed, int]
 
@@ -50,22 +52,28 @@ def write_models(
 
     None is committed until all are written, so a failed build leaves the previous ones in place.
     """
-    facts = {feed.fact_model: feed for feed in staged}
-    summaries = {**star.DIMENSIONS, MART: daily_quality_kpis}
-    events = star.events(staged)
-    if MART in names or len(summaries.keys() & set(names)) > 1:
-        events = materialize(star.daily_events(events), "daily-events")
-
-    def prepare(name: str) -> Commit:
-        feed = facts.get(name)
-        rows = star.fact(staged[feed], feed) if feed else summaries[name](events)
-        return model_table(warehouse, name).prepare(rows, tag=tag)
-
-    models = {}
-    for name, prepared in zip(names, concurrently(prepare, names)):
-        table = model_table(warehouse, name)
-        models[name] = table.read_commit(table.commit(prepared))
-    return models
+    summaries = {name: make for name, make in _SUMMARIES.items() if name in names}
+
+    def prepare(models: dict[str, DataFrame]) -> dict[str, Commit]:
+        def write(name: str) -> Commit:
+            return model_table(warehouse, name).prepare(models[name], tag=tag)
+
+        return dict(zip(models, concurrently(write, models)))
+
+    def prepare_facts() -> dict[str, Commit]:
+        feeds = [feed for feed in staged if feed.fact_model in names]
+        return prepare({feed.fact_model: star.fact(staged[feed], feed) for feed in feeds})
+
+    def prepare_summaries() -> dict[str, Commit]:
+        events = star.events(staged)
+        # A single dimension reads the events once; anything more shares one stored summary.
+        if MART in summaries or len(summaries) > 1:
+            events = materialize(star.daily_events(events), "daily-events")
+        return prepare({name: make(events) for name, make in summaries.items()})
+
+    prepared = ChainMap(*side_by_side(prepare_facts, prepare_summaries))
+    tables = {name: model_table(warehouse, name) for name in names}
+    return {name: table.read_commit(table.commit(prepared[name])) for name, table in tables.items()}
 
 
 def rebuild(warehouse: Warehouse) -> dict[str, DataFrame]:

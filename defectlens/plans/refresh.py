@@ -71,10 +71,11 @@ def _scope() -> Column:
     """Events that must be recomputed together: a series, or a whole vehicle if its id is ambiguous.
 
     Names that contain the key separator can share an id, and then a new or vanished spelling
-    changes every row of that id.
+    changes every row of that id. A hash collision only adds work.
     """
     ambiguous = F.concat_ws("", "make", "model").contains(SEPARATOR)
-    return F.concat_ws("", vehicle_id(), F.when(~ambiguous, component_id())).alias("scope")
+    component = F.when(~ambiguous, F.col("component_norm"))
+    return F.xxhash64(vehicle_id(), component).alias("scope")
 
 
 def _difference(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,31 +2,30 @@
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from defectlens.functions.dates import utc_hour_start
 from defectlens.ingest.records import map_records
 from defectlens.operators.joins import lookup
 from defectlens.operators.latest import latest_per_key
-from defectlens.operators.sequences import with_position_and_next, with_previous
+from defectlens.operators.sequences import split_crowded, with_position_and_next, with_previous
 from defectlens.plans.staging import stage
 from defectlens.plans.star import fact
 from defectlens.schemas import COMPLAINTS, SERIES, VEHICLE
-from defectlens.sinks.scratch import materialize
 
 KEY = COMPLAINTS.key
 LOGGED = ("odi_number", *VEHICLE, "component", "incident_date", "received_date", "state")
 TRACKED = (*VEHICLE, "component", "received_date", "state")
 
-# Record ids are unique, so this bounds the rows of one key that are sorted together.
-_RECORDS_PER_BLOCK = 100_000
+# The most rows of one key that a single task should sort.
+_MAX_SORTED = 50_000
 
 
 def change_log(records: DataFrame, raw: DataFrame) -> DataFrame:
     """What each landed complaint changes, compared with the delivery or stored row before it."""
     delivered = map_records(records, COMPLAINTS).select("record_id", KEY, *LOGGED)
-    block = F.floor(F.col("record_id") / _RECORDS_PER_BLOCK)
+    block = F.floor(F.col("record_id") / _MAX_SORTED)
     stored = latest_per_key(raw, [KEY], ["ingested_at"]).select(KEY, F.struct(*LOGGED).alias("stored"))
     compared = lookup(with_previous(delivered, KEY, "record_id", block, LOGGED), stored, [KEY])
 
@@ -46,22 +45,16 @@ def change_log(records: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def version_history(raw: DataFrame) -> DataFrame:
-    """The periods in which each complaint's tracked values held; the current one has no end."""
-    hour = utc_hour_start(F.col("ingested_at"))
-    versions = raw.select(KEY, "ingested_at", *TRACKED).distinct()
-    starts = (
-        with_previous(versions, KEY, "ingested_at", hour, TRACKED)
-        .where(~F.col("previous").eqNullSafe(F.struct(*TRACKED)))
-        .drop("previous")
-    )
-    return with_position_and_next(materialize(starts, "periods"), KEY, "ingested_at", hour).select(
-        KEY,
-        F.col("position").cast("int").alias("version_no"),
-        *TRACKED,
-        F.col("ingested_at").alias("valid_from"),
-        F.col("next").alias("valid_to"),
-    )
+def version_history(raw: DataFrame, max_sorted: int = _MAX_SORTED) -> DataFrame:
+    """The periods in which each complaint's tracked values held; the current one has no end.
+
+    A key with more than ``max_sorted`` versions is sorted an hour at a time.
+    """
+    usual, crowded = split_crowded(raw.select(KEY, "ingested_at", *TRACKED), KEY, max_sorted)
+    periods = _periods(usual, block=None)
+    if crowded is None:
+        return periods
+    return periods.unionByName(_periods(crowded.distinct(), utc_hour_start(F.col("ingested_at"))))
 
 
 def restated_counts(raw: DataFrame, published_on: date) -> DataFrame:
@@ -83,3 +76,18 @@ def restated_counts(raw: DataFrame, published_on: date) -> DataFrame:
         .withColumn("difference", F.col("count_now") - F.col("count_then"))
         .where(F.col("difference") != 0)
     )
+
+
+def _periods(versions: DataFrame, block: Column | None) -> DataFrame:
+    starts = (
+        with_previous(versions, KEY, "ingested_at", block, TRACKED)
+        .where(~F.col("previous").eqNullSafe(F.struct(*TRACKED)))
+        .drop("previous")
+    )
+    return with_position_and_next(starts, KEY, "ingested_at", block).select(
+        KEY,
+        F.col("position").cast("int").alias("version_no"),
+        *TRACKED,
+        F.col("ingested_at").alias("valid_from"),
+        F.col("next").alias("valid_to"),
+    )

@@ -1,8 +1,9 @@
 """Creating a Spark session, and keeping it busy with independent jobs."""
 
+import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -38,3 +39,8 @@ def concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[R
         inherit = inheritable_thread_target(SparkSession.active())
         running = [pool.submit(inherit(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
+    """:func:`concurrently` for steps of different kinds."""
+    return concurrently(operator.call, steps)

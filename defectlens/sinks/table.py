@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from defectlens.operators.joins import lookup
+from defectlens.operators.joins import lookup, union_all
 from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import LONG, columns
 from defectlens.sinks.files import Folder
@@ -145,17 +145,29 @@ class Table:
             return self.commit(self.prepare(rows.where(PRESENT).drop(PRESENT), tag=tag))
         return self.commit(self.prepare(rows, UPSERT, tag))
 
-    def upsert_newer(self, rows: DataFrame, order: Sequence[str]) -> Commit:
-        """Upsert each key's greatest row by ``order``, unless the stored row is at least as great.
+    def upsert_newer(
+        self, rows: DataFrame, order: Sequence[str], source: DataFrame | None = None
+    ) -> Commit:
+        """Upsert each key's greatest row by ``order``, unless one at least as great was stored.
 
-        The outcome doesn't depend on how rows are split over calls, or on repeating a call.
+        The outcome doesn't depend on how rows are split over calls, or on repeating a call. Only
+        stored rows from the batch's lowest position upwards can stand in the way, so when batches
+        come roughly in order, Parquet statistics skip nearly all of the table. That position is
+        read from ``source`` if given, which saves computing costly ``rows`` twice. Keys must not
+        be null.
         """
         batch = latest_per_key(rows, self.key, order)
         if self.version():
-            stored = self.read().where(F.col(order[0]).isNotNull())
-            stored = stored.select(*self.key, F.struct(*order).alias("_stored"))
+            lowest = (rows if source is None else source).agg(F.min(order[0])).scalar()
+            full, *upserts = self.live_commits()
+            files = union_all(self.read_commit(*commits) for commits in ([full], upserts) if commits)
+            stored = (
+                files.where(F.col(order[0]) >= lowest)
+                .groupBy(*self.key)
+                .agg(F.max(F.struct(*order)).alias("_stored"))
+            )
             is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
-            batch = lookup(batch, stored, self.key).where(is_newer).drop("_stored")
+            batch = batch.join(stored, self.key, "left").where(is_newer).drop("_stored")
         return self.upsert(batch)
 
     def compact(self) -> Commit:

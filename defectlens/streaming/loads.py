@@ -47,7 +47,8 @@ def load_file_stream(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter
         split = uploads.route_files(warehouse, delivery)
 
         def upsert(feed: Feed) -> None:
-            warehouse.raw(feed).upsert_newer(uploads.routed_to(split, feed), uploads.FILE_ORDER)
+            mapped = uploads.routed_to(split, feed)
+            warehouse.raw(feed).upsert_newer(mapped, uploads.FILE_ORDER, source=split)
 
         concurrently(upsert, FEEDS)
 

@@ -115,7 +115,9 @@ def test_totals_treat_null_as_a_group():
 def test_words_and_phrases():
     texts = table("text", [("At 30 mph the Brake-pedal went soft. Café smell,\nhot plastic",), ("",)])
     found = texts.withColumn("words", words(F.col("text"))).select(
-        F.size("words"), F.slice(ngrams(F.col("words"), 2), 1, 2), key_phrases(F.col("text"))
+        F.size("words"),
+        F.slice(ngrams(F.array_join("words", " "), 2), 1, 2),
+        key_phrases(F.col("text")),
     )
     assert rows_of(found) == [
         (0, [], []),

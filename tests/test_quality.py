@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from defectlens.plans.build import rebuild
 from defectlens.quality import assertions, queries
 from defectlens.quality.assertions import Target
+from defectlens.quality.history import version_history
 from defectlens.quality.suite import DataQualityError, run_suite
 from defectlens.schemas import COMPLAINTS, RECALLS
 from tests.support import at, complaint, frame, landed, recall, rows_of
@@ -87,11 +88,13 @@ def test_the_change_log_compares_each_delivery_with_the_one_before(spark, tables
     ]
 
 
-def test_returning_to_earlier_values_starts_a_new_period(spark, tables):
+@pytest.mark.parametrize("max_sorted", [1, 100])
+def test_returning_to_earlier_values_starts_a_new_period(max_sorted):
     states = {0: "CA", 1: "CA", 500: None, 501: "CA", 9000: "CA"}
     rows = [complaint(1, state=state, ingested_at=at(minute)) for minute, state in states.items()]
-    history = queries.complaint_version_history(spark, tables(raw_complaints=rows * 2))
+    history = version_history(frame("raw_complaints", [*rows, *rows, complaint(2)]), max_sorted)
     assert rows_of(history, "version_no", "state", "valid_from", "valid_to") == [
+        (1, None, at(0), None),
         (1, "CA", at(0), at(500)),
         (2, None, at(500), at(501)),
         (3, "CA", at(501), None),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from defectlens.ingest.compaction import compact
-from defectlens.plans import build, queries
+from defectlens.plans import build, queries, star
 from defectlens.plans.kpis import MART
 from defectlens.plans.nightly import run_nightly
 from defectlens.plans.refresh import refresh_mart
@@ -109,9 +109,8 @@ def test_a_failed_build_leaves_all_previous_models(spark, warehouse, monkeypatch
     fill(warehouse, {"raw_complaints": [complaint(1)]})
     before = rows_of(build.describe_models(build.rebuild(warehouse)).where("stored_as = 'table'"))
     warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", [complaint(2, "2024-05-05", make="B")]))
-    monkeypatch.setattr(
-        build, "daily_quality_kpis", lambda rows: rows.select(F.raise_error("boom").cast("int"))
-    )
+    failure = F.raise_error("boom").cast("int")
+    monkeypatch.setattr(star, "fact", lambda rows, feed: rows.select(failure))
 
     with pytest.raises(Exception, match="boom"):
         build.rebuild(warehouse)
