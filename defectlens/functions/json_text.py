@@ -24,7 +24,9 @@ _STANDARD_JSON = {
 _VERBATIM_DEPTH = 16
 
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Nothing here backtracks. Java scans a run twice as fast in an atomic group as with ``*+``.
+_STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
+_BETWEEN_STRINGS = r'(?>[^"\[\]{}]*)'
 _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _EMPTY = r'\A(?:null|""|false|\[\s*+\]|\{\s*+\}|-?0(?:\.0++)?+(?:[eE].++)?+)\z'
 
@@ -32,7 +34,8 @@ _EMPTY = r'\A(?:null|""|false|\[\s*+\]|\{\s*+\}|-?0(?:\.0++)?+(?:[eE].++)?+)\z'
 def _token_pattern(depth: int) -> str:
     container = "(?!)"
     for _ in range(depth):
-        container = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{container})*+[\]}}]'
+        inner = f"(?:{_STRING}|{container}){_BETWEEN_STRINGS}"
+        container = rf"[\[{{]{_BETWEEN_STRINGS}(?:{inner})*+[\]}}]"
     return rf'({_STRING}|{container}|[^\s,"\[\]{{}}]++)'
 
 

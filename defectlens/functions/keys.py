@@ -26,6 +26,11 @@ def vehicle_id() -> Column:
     return F.md5(_joined(*map(F.col, VEHICLE))).alias("vehicle_id")
 
 
+def may_share_id() -> Column:
+    """Whether another vehicle could have this row's :func:`vehicle_id`. Never null."""
+    return F.concat_ws("", "make", "model").contains(SEPARATOR)
+
+
 def component_id() -> Column:
     """Hex MD5 of a row's ``component_norm``; null without a component."""
     return F.md5("component_norm").alias("component_id")

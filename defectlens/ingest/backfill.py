@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defectlens.ingest.load import load_feed
+from defectlens.ingest.load import load_mapped
 from defectlens.ingest.records import map_records
 from defectlens.operators.joins import lookup
 from defectlens.schemas import Feed
+from defectlens.sinks.scratch import cached
 from defectlens.warehouse import Warehouse
 
 _HIGHEST_ID = 2**63 - 1
@@ -43,17 +44,16 @@ class Backfill:
 
     def _commit(self, records: DataFrame) -> None:
         key = F.col(self._feed.key)
-        load_feed(self._warehouse, self._feed, records, out_of_order=True)
-        self._ledger.upsert(
-            map_records(records, self._feed, keep_unreadable=True)
-            .groupBy("batch_id")
-            .agg(
-                F.count("*").alias("records"),
-                F.count_if(key.isNull()).alias("rejected"),
-                F.count(key).alias("loaded"),
-                F.count_distinct(key).alias("distinct_keys"),
+        with cached(map_records(records, self._feed, keep_unreadable=True)) as mapped:
+            load_mapped(self._warehouse, self._feed, mapped, out_of_order=True)
+            self._ledger.upsert(
+                mapped.groupBy("batch_id").agg(
+                    F.count("*").alias("records"),
+                    F.count_if(key.isNull()).alias("rejected"),
+                    F.count(key).alias("loaded"),
+                    F.count_distinct(key).alias("distinct_keys"),
+                )
             )
-        )
 
 
 def _range_ends(records: DataFrame, parts: int) -> list[int]:

@@ -7,7 +7,7 @@ from defectlens.operators.joins import union_all
 from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import Feed
 from defectlens.sinks.raw_table import RawTable
-from defectlens.sinks.table import COMPACT, REPLACE
+from defectlens.sinks.table import COMPACT, REPLACE, Layout
 
 UNDATED = "undated"
 
@@ -23,15 +23,14 @@ def compact(table: RawTable, versions: DataFrame | None = None) -> None:
     Given ``versions``, the latest of each key replace the table's rows. Otherwise the table's own
     upserts are folded in.
     """
-    feed, month = table.feed, month_column(table.feed)
+    feed = table.feed
     if versions is None:
         rows, kind = table.read(), COMPACT
     else:
         rows, kind = latest_per_key(versions, table.key, ["ingested_at"]), REPLACE
     # The key ends the ordering so that a crowded day or make is cut into several ranges.
-    order = [month, feed.event_date, "make", feed.key]
-    laid_out = rows.select("*", _month(feed)).repartitionByRange(*order).sortWithinPartitions(*order)
-    table.commit(table.prepare(laid_out, kind, partition_by=[month]))
+    layout = Layout(month_column(feed), _month(feed), [feed.event_date, "make", feed.key])
+    table.commit(table.prepare(rows, kind, layout=layout))
 
 
 def compaction_report(before: DataFrame, table: RawTable) -> DataFrame:

@@ -18,6 +18,7 @@ from defectlens.ingest.settings import resolve_settings
 from defectlens.operators.joins import lookup
 from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import COMPLAINTS, RECALLS, VEHICLE, Feed
+from defectlens.session import side_by_side
 from defectlens.sinks.scratch import materialize
 from defectlens.sinks.table import Table
 from defectlens.warehouse import Warehouse
@@ -75,14 +76,17 @@ def ingest(
 def _ingest_recalls(warehouse: Warehouse, settings: DataFrame, scan: PageScan) -> DataFrame:
     """Load the recalls, and return the settings with ``scanned`` and the ``recalls`` found."""
     extracted = warehouse.landing("extracted_recalls").replace(scan.extract(settings))
-    _upsert(warehouse, RECALLS, extracted, ["run_id", "page_offset", "record_no"])
     found = extracted.groupBy("run_id").agg(F.count("*").alias("recalls"))
     progress = (
         settings.join(scan.outcomes(), "run_id", "left")
         .join(found, "run_id", "left")
         .withColumn("scanned", F.col("outcome").eqNullSafe(COMPLETE))
     )
-    return materialize(progress, "runs")
+    _, stored = side_by_side(
+        lambda: _upsert(warehouse, RECALLS, extracted, ["run_id", "page_offset", "record_no"]),
+        lambda: materialize(progress, "runs"),
+    )
+    return stored
 
 
 def _ingest_complaints(warehouse: Warehouse, settings: DataFrame, responses: DataFrame) -> DataFrame:

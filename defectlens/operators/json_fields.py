@@ -38,16 +38,16 @@ class JsonFields:
     def parse(self, rows: DataFrame, source: str) -> DataFrame:
         """Parse the ``source`` column. Every row is kept, readable or not."""
         text = F.col(source)
-        doubts = [
-            *(self._decoded(name).rlike(_MAYBE_EMPTY_OR_RESPELLED) for name in self._values),
-            *(self._decoded(name).rlike(_MAYBE_NOT_A_STRING) for name in self._strings),
-        ]
-        in_doubt = F.array_contains(F.array(F.lit(False), *doubts), True)
+        texts, values, strings = map(self._decoded, (self._texts, self._values, self._strings))
+        in_doubt = _any_match(values, _MAYBE_EMPTY_OR_RESPELLED) | _any_match(
+            strings, _MAYBE_NOT_A_STRING
+        )
         is_object = json_text.is_object(text, F.col(_DECODED))
+        non_empty = F.transform(values, lambda value: F.when(value != "", value))
         record = F.struct(
-            _corrected(self._texts, self._decoded, _as_spelled).alias("texts"),
-            _corrected(self._values, self._non_empty, _if_filled).alias("filled"),
-            _corrected(self._strings, self._decoded, _if_string).alias("strings"),
+            _corrected(texts, self._texts, _as_spelled).alias("texts"),
+            _corrected(non_empty, self._values, _if_filled).alias("filled"),
+            _corrected(strings, self._strings, _if_string).alias("strings"),
         )
         parsed = (
             rows.withColumn(_DECODED, json_text.decode_object(text, self._names))
@@ -75,19 +75,20 @@ class JsonFields:
         texts = ", ".join(f"{_RECORD}.filled[{self._values.index(name)}]" for name in names)
         return F.expr(f"coalesce({texts})")
 
-    def _decoded(self, name: str) -> Column:
-        return F.col(f"{_DECODED}.f{self._names.index(name)}")
+    def _decoded(self, names: list[str]) -> Column:
+        listed = ", ".join(f"{_DECODED}.f{self._names.index(name)}" for name in names)
+        return F.expr(f"CAST(array({listed}) AS array<string>)")
+
 
-    def _non_empty(self, name: str) -> Column:
-        decoded = self._decoded(name)
-        return F.when(decoded != "", decoded)
+def _any_match(texts: Column, pattern: str) -> Column:
+    return F.exists(texts, lambda text: text.rlike(pattern)).eqNullSafe(True)
 
 
 def _corrected(
-    names: list[str], read: Callable[[str], Column], correct: Callable[[Column, Column], Column]
+    decoded: Column, names: list[str], correct: Callable[[Column, Column], Column]
 ) -> Column:
-    """The fields as ``read``; in a doubtful row, each is passed to ``correct`` with its token."""
-    decoded, tokens = F.array(*map(read, names)), F.col(_TOKENS)
+    """The decoded fields; in a doubtful row, each is passed to ``correct`` with its token."""
+    tokens = F.col(_TOKENS)
     if not names:
         return decoded
     exact = F.zip_with(decoded, F.lit(names), lambda text, name: correct(text, tokens[name]))

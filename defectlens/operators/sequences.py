@@ -1,11 +1,11 @@
 """``lag``, ``lead`` and ``row_number`` for keys whose rows are too many for one task.
 
-The caller supplies a ``block``: an expression that never decreases along the order, such as the
-hour of a timestamp. Rows are sorted within (key, block), and only a row or two per block meets the
-other blocks of its key. That takes extra shuffles; without a block, a plain window is used.
+A ``block`` is an expression that never decreases along a key's order. Rows are sorted within
+(key, block), and only a row or two per block meets the other blocks of its key. That takes extra
+shuffles, so :func:`in_key_order` gives blocks only to the keys that need them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,13 +13,31 @@ from pyspark.sql import functions as F
 from defectlens.operators.joins import lookup
 from defectlens.sinks.scratch import materialize
 
+# The most rows of one key that a single task should sort.
+MAX_SORTED = 50_000
 
-def split_crowded(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys that have at most ``limit`` rows, and those of the others if there are any."""
-    crowded = materialize(rows.groupBy(key).count().where(F.col("count") > limit), "crowded")
+
+def in_key_order(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    step: Callable[[DataFrame, Column | None], DataFrame],
+    max_sorted: int = MAX_SORTED,
+) -> DataFrame:
+    """Apply ``step(rows, block)``, with a block for the keys that have over ``max_sorted`` rows.
+
+    Blocks are ranges of about equal size, however the ``order`` values are spread. Rows that tie
+    in key and order must be copies, which ``step`` has to treat as one.
+    """
+    sizes = rows.groupBy(key).count()
+    crowded = materialize(sizes.where(F.col("count") > max_sorted), "crowded-keys")
     if crowded.isEmpty():
-        return rows, None
-    return lookup(rows, crowded, [key], "anti"), lookup(rows, crowded, [key], "semi")
+        return step(rows, None)
+    ranges = lookup(rows, crowded, [key], "semi").distinct().repartitionByRange(key, order)
+    # The ranges come from a sample, so they are stored: every later step must see the same ones.
+    blocks = materialize(ranges.withColumn("_range", F.spark_partition_id()), "crowded-rows")
+    usual = step(lookup(rows, crowded, [key], "anti"), None)
+    return usual.unionByName(step(blocks, F.col("_range")).drop("_range"))
 
 
 def with_previous(
@@ -31,7 +49,8 @@ def with_previous(
     """
     current = F.struct(*values)
     if block is None:
-        return rows.withColumn("previous", F.lag(current).over(Window.partitionBy(key).orderBy(order)))
+        in_order = Window.partitionBy(key).orderBy(order)
+        return rows.withColumn("previous", F.lag(current).over(in_order))
     in_block = Window.partitionBy(key, "_block").orderBy(order)
     local = rows.withColumn("_block", block).withColumns(
         {

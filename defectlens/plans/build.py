@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from defectlens.operators.joins import union_all
 from defectlens.plans import publishing, star
 from defectlens.plans.kpis import MART, MART_KEY, daily_quality_kpis
-from defectlens.plans.staging import clean
+from defectlens.plans.staging import clean, read_all_staged
 from defectlens.schemas import FEEDS, Feed
 from defectlens.session import concurrently, side_by_side
 from defectlens.sinks.scratch import materialize
@@ -66,14 +66,16 @@ def write_models(
 
     def prepare_summaries() -> dict[str, Commit]:
         events = star.events(staged)
-        # A single dimension reads the events once; anything more shares one stored summary.
-        if MART in summaries or len(summaries) > 1:
+        # The mart needs the daily sums stored, and the dimensions may as well read those.
+        if MART in summaries:
             events = materialize(star.daily_events(events), "daily-events")
         return prepare({name: make(events) for name, make in summaries.items()})
 
     prepared = ChainMap(*side_by_side(prepare_facts, prepare_summaries))
     tables = {name: model_table(warehouse, name) for name in names}
-    return {name: table.read_commit(table.commit(prepared[name])) for name, table in tables.items()}
+    for name, table in tables.items():
+        table.commit(prepared[name])
+    return {name: table.read_commit(prepared[name]) for name, table in tables.items()}
 
 
 def rebuild(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -85,13 +87,21 @@ def rebuild(warehouse: Warehouse) -> dict[str, DataFrame]:
     return publish(warehouse)
 
 
-def publish(warehouse: Warehouse, stored: Sequence[str] = STORED_MODELS) -> dict[str, DataFrame]:
+def rebuild_from(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
+    """:func:`rebuild` from the raw tables in ``data_dir``, which are read where they lie."""
+    write_models(warehouse, read_all_staged(warehouse.spark, data_dir))
+    return publish(warehouse, data_dir=data_dir)
+
+
+def publish(
+    warehouse: Warehouse, stored: Sequence[str] = STORED_MODELS, data_dir: str | None = None
+) -> dict[str, DataFrame]:
     """Point the catalog at the current staging views and stored models, and return them by name."""
     views = {feed.staging_model: feed for feed in FEEDS}
 
     def publish_one(name: str) -> DataFrame:
         if name in views:
-            return publishing.publish_staging(warehouse, views[name])
+            return publishing.publish_staging(warehouse, views[name], data_dir)
         return publishing.publish_model(warehouse, name, model_table(warehouse, name))
 
     publishing.create_namespaces(warehouse)

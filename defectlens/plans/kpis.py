@@ -7,9 +7,9 @@ however many records it holds.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from defectlens.functions.keys import component_id, vehicle_id
+from defectlens.functions.keys import component_id, may_share_id, vehicle_id
 from defectlens.operators.joins import lookup
-from defectlens.plans.star import count_events, dim_vehicle
+from defectlens.plans.star import COUNTS, count_events, dim_vehicle
 from defectlens.schemas import SERIES, VEHICLE
 
 MART = "daily_quality_kpis"
@@ -18,51 +18,38 @@ MART_KEY = ("date_id", "vehicle_id", "make", "component_id", "recall_count")
 SHORT_SPAN, LONG_SPAN = 7, 30
 
 
-def daily_series(daily: DataFrame) -> DataFrame:
-    """Dated ``daily_events`` by dimension keys, partitioned by series for the windows to come."""
-    keyed = daily.where(F.col("date_id").isNotNull()).select(
-        "date_id",
-        vehicle_id(),
-        component_id(),
-        F.col("component_norm").alias("component"),
-        "recall_count",
-        "complaint_count",
-    )
-    return count_events(keyed.repartition(*SERIES), "date_id", *SERIES, "component")
-
-
 def daily_quality_kpis(daily: DataFrame) -> DataFrame:
-    """The main mart, from ``daily_events``.
+    """The main mart, from stored ``daily_events``.
 
     The rolling sums span *rows* of the sparse series, not days, and growth is the short sum less
     its value one span earlier. Vehicles that share an id each get a copy of its rows.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy("date_id", "recall_count")
+    series = Window.partitionBy("vehicle_id", "make", "component_norm")
+    in_order = series.orderBy("date_id", "recall_count")
 
     def rolling(rows: int) -> Column:
         return F.sum("complaint_count").over(in_order.rowsBetween(1 - rows, 0))
 
     growth = F.col("complaints_7d") - F.lag("complaints_7d", SHORT_SPAN).over(in_order)
-    series = (
-        _part_unknown_components(daily_series(daily))
+    return (
+        _part_unknown_components(_by_dimension_row(daily))
         .withColumns({"complaints_7d": rolling(SHORT_SPAN), "complaints_30d": rolling(LONG_SPAN)})
         .withColumn("complaints_7d_growth", growth)
-    )
-    return lookup(series, dim_vehicle(daily), ["vehicle_id"]).select(
-        "date_id",
-        "vehicle_id",
-        *VEHICLE,
-        "component_id",
-        "component",
-        "recall_count",
-        "complaint_count",
-        "complaints_7d",
-        "complaints_30d",
-        "complaints_7d_growth",
+        .select(
+            "date_id",
+            "vehicle_id",
+            *VEHICLE,
+            component_id(),
+            F.col("component_norm").alias("component"),
+            *COUNTS,
+            "complaints_7d",
+            "complaints_30d",
+            "complaints_7d_growth",
+        )
     )
 
 
-def calendar_quality_kpis(daily: DataFrame) -> DataFrame:
+def calendar_quality_kpis(events: DataFrame) -> DataFrame:
     """The mart's measures over calendar days, so that quiet gaps lower the sums."""
     by_day = Window.partitionBy(*SERIES).orderBy("day_no")
 
@@ -71,14 +58,14 @@ def calendar_quality_kpis(daily: DataFrame) -> DataFrame:
 
     this_span = complaints(1 - SHORT_SPAN, 0)
     span_before = F.coalesce(complaints(1 - 2 * SHORT_SPAN, -SHORT_SPAN), F.lit(0))
+    dated = events.where(F.col("date_id").isNotNull())
     return (
-        daily_series(daily)
+        count_events(dated, "date_id", vehicle_id(), component_id())
         .withColumn("day_no", F.unix_date("date_id"))
         .select(
             "date_id",
             *SERIES,
-            "recall_count",
-            "complaint_count",
+            *COUNTS,
             this_span.alias("complaints_7d"),
             complaints(1 - LONG_SPAN, 0).alias("complaints_30d"),
             (this_span - span_before).alias("complaints_7d_growth"),
@@ -86,16 +73,31 @@ def calendar_quality_kpis(daily: DataFrame) -> DataFrame:
     )
 
 
-def _part_unknown_components(series: DataFrame) -> DataFrame:
-    """Give recalls and complaints without a component a row each: nothing says they are related."""
-    recalls, complaints = F.col("recall_count"), F.col("complaint_count")
+def _by_dimension_row(daily: DataFrame) -> DataFrame:
+    """The dated counts per ``vehicle_id``, as if left-joined to the vehicle dimension.
+
+    An id that can't be shared has just the dimension row that its own events give it, or none
+    without a make. So only the few other events go through an actual join.
+    """
+    dated = daily.where(F.col("date_id").isNotNull()).select("*", vehicle_id())
+    has_make = F.col("make").isNotNull()
+    own = dated.where(~may_share_id()).withColumns(
+        {name: F.when(has_make, F.col(name)) for name in VEHICLE}
+    )
+    pooled = count_events(dated.where(may_share_id()), "vehicle_id", "component_norm", "date_id")
+    return own.unionByName(lookup(pooled, dim_vehicle(daily.where(may_share_id())), ["vehicle_id"]))
+
+
+def _part_unknown_components(days: DataFrame) -> DataFrame:
+    """Give recalls and complaints without a component a row each, as nothing relates them."""
+    recalls, complaints = map(F.col, COUNTS)
 
-    def counts(recall_count: Column, complaint_count: Column) -> Column:
-        return F.struct(recall_count.alias("recall_count"), complaint_count.alias("complaint_count"))
+    def counts(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for value, name in zip(values, COUNTS)))
 
     none = F.lit(0).cast("long")
-    unrelated = F.col("component_id").isNull() & (recalls > 0) & (complaints > 0)
+    unrelated = F.col("component_norm").isNull() & (recalls > 0) & (complaints > 0)
     rows = F.when(unrelated, F.array(counts(none, complaints), counts(recalls, none))).otherwise(
         F.array(counts(recalls, complaints))
     )
-    return series.select("date_id", *SERIES, "component", F.inline(rows))
+    return days.select("date_id", "vehicle_id", *VEHICLE, "component_norm", F.inline(rows))

@@ -9,6 +9,7 @@ from defectlens.plans.staging import staging_sql
 from defectlens.schemas import Feed
 from defectlens.sinks import catalog
 from defectlens.sinks.table import Table
+from defectlens.sources.tables import raw_table_sql
 from defectlens.warehouse import Warehouse
 
 NAMESPACES = ("raw", "stg", "mart")
@@ -20,15 +21,15 @@ def create_namespaces(warehouse: Warehouse) -> None:
         catalog.create_namespace(warehouse.spark, warehouse.catalog_prefix + name, location)
 
 
-def publish_raw(warehouse: Warehouse, feed: Feed) -> str:
-    """Publish the feed's raw table and return its name in the catalog."""
-    query = catalog.current_rows_sql(warehouse.raw(feed), feed.schema.names)
+def publish_raw(warehouse: Warehouse, feed: Feed, data_dir: str | None = None) -> str:
+    """Publish the feed's raw table, or the one in ``data_dir``, and return its catalog name."""
+    query = raw_table_sql(warehouse.spark, data_dir or warehouse.root, feed)
     return _publish(warehouse, "raw", feed.name, query)
 
 
-def publish_staging(warehouse: Warehouse, feed: Feed) -> DataFrame:
+def publish_staging(warehouse: Warehouse, feed: Feed, data_dir: str | None = None) -> DataFrame:
     """Publish the feed's raw table and the staging view over it, and return that view."""
-    query = staging_sql(publish_raw(warehouse, feed), feed)
+    query = staging_sql(publish_raw(warehouse, feed, data_dir), feed)
     return warehouse.spark.table(_publish(warehouse, "stg", feed.staging_model, query))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from defectlens.ingest.load import load_feed
 from defectlens.ingest.setup import scratch_copy
 from defectlens.plans import kpis, star
-from defectlens.plans.build import describe_models, rebuild, write_models
+from defectlens.plans.build import describe_models, rebuild_from, write_models
 from defectlens.plans.nightly import run_nightly
 from defectlens.plans.refresh import refresh_mart
 from defectlens.plans.staging import read_staged
@@ -60,12 +60,12 @@ def daily_quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's measures over true 7-day and 30-day windows."""
-    return kpis.calendar_quality_kpis(star.daily_events(star.read_events(spark, data_dir)))
+    return kpis.calendar_quality_kpis(star.read_events(spark, data_dir))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish all eight models, and list them."""
-    return describe_models(rebuild(scratch_copy(spark, data_dir, *FEEDS)))
+    return describe_models(rebuild_from(Warehouse.scratch(spark), data_dir))
 
 
 def feeds_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ together with the new versions. So it can be repeated, or interrupted, at any po
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from defectlens.functions.keys import SEPARATOR, component_id, vehicle_id
+from defectlens.functions.keys import component_id, may_share_id, vehicle_id
 from defectlens.operators.joins import lookup, union_all
 from defectlens.plans import star
 from defectlens.plans.build import (
@@ -21,7 +21,7 @@ from defectlens.plans.build import (
 )
 from defectlens.plans.kpis import MART, daily_quality_kpis
 from defectlens.plans.staging import clean
-from defectlens.schemas import FEEDS, SERIES
+from defectlens.schemas import FEEDS, SERIES, VEHICLE
 from defectlens.sinks.scratch import materialize
 from defectlens.sinks.table import PRESENT, VERSION
 from defectlens.warehouse import Warehouse
@@ -73,9 +73,8 @@ def _scope() -> Column:
     Names that contain the key separator can share an id, and then a new or vanished spelling
     changes every row of that id. A hash collision only adds work.
     """
-    ambiguous = F.concat_ws("", "make", "model").contains(SEPARATOR)
-    component = F.when(~ambiguous, F.col("component_norm"))
-    return F.xxhash64(vehicle_id(), component).alias("scope")
+    series = F.xxhash64(*VEHICLE, "component_norm")
+    return F.when(may_share_id(), F.xxhash64(vehicle_id())).otherwise(series).alias("scope")
 
 
 def _difference(old: DataFrame, new: DataFrame) -> DataFrame:

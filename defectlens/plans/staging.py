@@ -6,7 +6,7 @@ The cleaning is written as SQL expressions because it also defines the catalog's
 from pyspark.sql import DataFrame, SparkSession
 
 from defectlens.operators.latest import latest_per_key
-from defectlens.schemas import Feed
+from defectlens.schemas import FEEDS, Feed
 from defectlens.sinks.catalog import latest_rows_sql
 from defectlens.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def read_staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return stage(read_table(spark, data_dir, feed.raw_table), feed)
 
 
+def read_all_staged(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """:func:`read_staged` for each feed."""
+    return {feed: read_staged(spark, data_dir, feed) for feed in FEEDS}
+
+
 def staging_sql(raw_view: str, feed: Feed) -> str:
     """:func:`stage` as a query over a table or view in the catalog."""
     latest = latest_rows_sql(raw_view, [feed.key], ["ingested_at"])

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from defectlens.functions.keys import component_id, vehicle_id
 from defectlens.operators.joins import union_all
-from defectlens.plans.staging import read_staged
-from defectlens.schemas import COMPLAINTS, FEEDS, RECALLS, VEHICLE, Feed
+from defectlens.plans.staging import read_all_staged
+from defectlens.schemas import COMPLAINTS, RECALLS, VEHICLE, Feed
+
+COUNTS = ("recall_count", "complaint_count")
 
 _FACT_DETAILS = {RECALLS: (), COMPLAINTS: ("odi_number", "state")}
 _FACT_LINEAGE = ("source", "source_id", "component_raw", "component_norm", "ingested_at")
@@ -42,15 +44,12 @@ def events(staged: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`events` over the raw tables in ``data_dir``."""
-    return events({feed: read_staged(spark, data_dir, feed) for feed in FEEDS})
+    return events(read_all_staged(spark, data_dir))
 
 
 def count_events(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Sum ``recall_count`` and ``complaint_count`` by ``keys``."""
-    return rows.groupBy(*keys).agg(
-        F.sum("recall_count").alias("recall_count"),
-        F.sum("complaint_count").alias("complaint_count"),
-    )
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in COUNTS))
 
 
 def daily_events(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Assertions on named models. Each function returns the violations, so no rows means a pass.
-
-They take many columns at once and read each model a single time.
-"""
+"""Assertions on named models. Each function returns the violations, so no rows means a pass."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
@@ -45,16 +42,15 @@ def relationship_violations(
     models: Models, parents: Mapping[Target, Target], row_keys: Mapping[str, str]
 ) -> DataFrame:
     """One row per non-null value of a target that is missing from the target's parent."""
-    parent_of = F.create_map(
-        *(F.lit(".".join(target)) for link in parents.items() for target in link)
-    )
-    own_name = F.concat_ws(".", "model_name", "column_name")
-    children = _cells(models, parents, row_keys).where(F.col("value").isNotNull())
-    known = _cells(models, parents.values()).select(own_name.alias("parent"), "value")
-    orphans = lookup(
-        children.withColumn("parent", parent_of[own_name]), known, ["parent", "value"], "anti"
-    )
-    return orphans.drop("parent").withColumnRenamed("value", "missing_value")
+
+    def orphans(parent: Target) -> DataFrame:
+        children = [child for child, its_parent in parents.items() if its_parent == parent]
+        values = _cells(models, children, row_keys).where(F.col("value").isNotNull())
+        return lookup(values, _cells(models, [parent]).select("value"), ["value"], "anti")
+
+    # One join per parent, so that only references to a large one are ever shuffled.
+    found = union_all(map(orphans, dict.fromkeys(parents.values())))
+    return found.withColumnRenamed("value", "missing_value")
 
 
 def count_failures(
@@ -69,28 +65,23 @@ def count_failures(
     off those counters, and a frequent value is reduced before it is shuffled.
     """
     targets = list(dict.fromkeys([*not_null, *unique, *parents, *parents.values()]))
-    counter = {target: f"in_{position}" for position, target in enumerate(targets)}
-    by_value = (
-        _cells(models, targets)
-        .groupBy("value")
-        .agg(*(F.count_if(_is_from(target)).alias(name) for target, name in counter.items()))
-    )
-    is_null = F.col("value").isNull()
+    counters = [F.expr(f"count_if(target_no = {no}) AS in_{no}") for no in range(len(targets))]
+    by_value = _cells(models, targets, numbered=True).groupBy("value").agg(*counters)
+    seen = {target: f"in_{no}" for no, target in enumerate(targets)}
 
-    def result(target: Target, check: str, violated: Column, weight: Column | int) -> Column:
+    def result(target: Target, check: str, weight: str, violated: str) -> Column:
         return F.struct(
             F.lit(target.model).alias("model_name"),
             F.lit(target.column).alias("column_name"),
             F.lit(check).alias("check_name"),
-            F.coalesce(F.sum(F.when(violated, weight)), F.lit(0)).alias("failures"),
+            F.expr(f"coalesce(sum(if({violated}, {weight}, 0)), 0)").alias("failures"),
         )
 
-    seen = {target: F.col(name) for target, name in counter.items()}
     results = [
-        *(result(it, "not_null", is_null, seen[it]) for it in not_null),
-        *(result(it, "unique", ~is_null & (seen[it] > 1), 1) for it in unique),
+        *(result(it, "not_null", seen[it], "value IS NULL") for it in not_null),
+        *(result(it, "unique", "1", f"value IS NOT NULL AND {seen[it]} > 1") for it in unique),
         *(
-            result(child, "relationships", ~is_null & (seen[parent] == 0), seen[child])
+            result(child, "relationships", seen[child], f"value IS NOT NULL AND {seen[parent]} = 0")
             for child, parent in parents.items()
         ),
     ]
@@ -119,25 +110,24 @@ def volume_spikes(rows: DataFrame, day: str, factor: int = SPIKE_FACTOR) -> Data
 
 
 def _cells(
-    models: Models, targets: Iterable[Target], row_keys: Mapping[str, str] | None = None
+    models: Models,
+    targets: Iterable[Target],
+    row_keys: Mapping[str, str] | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
-    """One row per model row and target, with the value as text."""
-    by_model: dict[str, list[str]] = {}
-    for model, column in dict.fromkeys(targets):
-        by_model.setdefault(model, []).append(column)
-
-    def cells_of(model: str, names: list[str]) -> DataFrame:
-        identity = [F.col(row_keys[model]).alias("row_key")] if row_keys else []
-        cells = [
-            F.struct(
-                F.lit(name).alias("column_name"), *identity, F.col(name).cast("string").alias("value")
-            )
-            for name in names
-        ]
-        return models[model].select(F.lit(model).alias("model_name"), F.inline(F.array(*cells)))
-
-    return union_all(cells_of(model, names) for model, names in by_model.items())
-
-
-def _is_from(target: Target) -> Column:
-    return (F.col("model_name") == target.model) & (F.col("column_name") == target.column)
+    """One row per model row and target, with the ``value`` as text.
+
+    On request, each also has its model row's ``row_key``, or its target's position ``target_no``.
+    """
+    by_model: dict[str, list[Column]] = {}
+    for number, (model, column) in enumerate(dict.fromkeys(targets)):
+        labels = [F.lit(model).alias("model_name"), F.lit(column).alias("column_name")]
+        if row_keys:
+            labels.append(F.col(row_keys[model]).alias("row_key"))
+        if numbered:
+            labels.append(F.lit(number).alias("target_no"))
+        value = F.col(column).cast("string").alias("value")
+        by_model.setdefault(model, []).append(F.struct(*labels, value))
+    return union_all(
+        models[model].select(F.inline(F.array(*cells))) for model, cells in by_model.items()
+    )

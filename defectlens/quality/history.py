@@ -5,29 +5,39 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from defectlens.functions.dates import utc_hour_start
 from defectlens.ingest.records import map_records
 from defectlens.operators.joins import lookup
 from defectlens.operators.latest import latest_per_key
-from defectlens.operators.sequences import split_crowded, with_position_and_next, with_previous
+from defectlens.operators.sequences import (
+    MAX_SORTED,
+    in_key_order,
+    with_position_and_next,
+    with_previous,
+)
 from defectlens.plans.staging import stage
 from defectlens.plans.star import fact
 from defectlens.schemas import COMPLAINTS, SERIES, VEHICLE
+from defectlens.sinks.scratch import materialize
 
 KEY = COMPLAINTS.key
 LOGGED = ("odi_number", *VEHICLE, "component", "incident_date", "received_date", "state")
 TRACKED = (*VEHICLE, "component", "received_date", "state")
 
-# The most rows of one key that a single task should sort.
-_MAX_SORTED = 50_000
 
-
-def change_log(records: DataFrame, raw: DataFrame) -> DataFrame:
+def change_log(records: DataFrame, raw: DataFrame, max_sorted: int = MAX_SORTED) -> DataFrame:
     """What each landed complaint changes, compared with the delivery or stored row before it."""
-    delivered = map_records(records, COMPLAINTS).select("record_id", KEY, *LOGGED)
-    block = F.floor(F.col("record_id") / _MAX_SORTED)
-    stored = latest_per_key(raw, [KEY], ["ingested_at"]).select(KEY, F.struct(*LOGGED).alias("stored"))
-    compared = lookup(with_previous(delivered, KEY, "record_id", block, LOGGED), stored, [KEY])
+    mapped = map_records(records, COMPLAINTS).select("record_id", KEY, *LOGGED)
+    delivered = materialize(mapped, "delivered")
+    affected = lookup(raw, delivered.select(KEY).distinct(), [KEY], "semi")
+    latest = latest_per_key(affected, [KEY], ["ingested_at"])
+    stored = latest.select(KEY, F.struct(*LOGGED).alias("stored"))
+    compared = in_key_order(
+        delivered,
+        KEY,
+        "record_id",
+        lambda rows, block: with_previous(rows, KEY, "record_id", block, LOGGED),
+        max_sorted,
+    )
 
     before = F.coalesce("previous", "stored")
     differing = [
@@ -36,7 +46,7 @@ def change_log(records: DataFrame, raw: DataFrame) -> DataFrame:
     lost = [(before[name].isNotNull() & F.col(name).isNull()).cast("int") for name in LOGGED]
     changed = F.concat_ws(",", *differing)
     change_type = F.when(before.isNull(), "insert").when(changed != "", "update")
-    return compared.select(
+    return lookup(compared, stored, [KEY]).select(
         "record_id",
         KEY,
         change_type.otherwise("unchanged").alias("change_type"),
@@ -45,16 +55,10 @@ def change_log(records: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def version_history(raw: DataFrame, max_sorted: int = _MAX_SORTED) -> DataFrame:
-    """The periods in which each complaint's tracked values held; the current one has no end.
-
-    A key with more than ``max_sorted`` versions is sorted an hour at a time.
-    """
-    usual, crowded = split_crowded(raw.select(KEY, "ingested_at", *TRACKED), KEY, max_sorted)
-    periods = _periods(usual, block=None)
-    if crowded is None:
-        return periods
-    return periods.unionByName(_periods(crowded.distinct(), utc_hour_start(F.col("ingested_at"))))
+def version_history(raw: DataFrame, max_sorted: int = MAX_SORTED) -> DataFrame:
+    """The periods in which each complaint's tracked values held; the current one has no end."""
+    versions = raw.select(KEY, "ingested_at", *TRACKED)
+    return in_key_order(versions, KEY, "ingested_at", _periods, max_sorted)
 
 
 def restated_counts(raw: DataFrame, published_on: date) -> DataFrame:

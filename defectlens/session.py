@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans; these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -37,7 +41,7 @@ def concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[R
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         inherit = inheritable_thread_target(SparkSession.active())
-        running = [pool.submit(inherit(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inherit(job), item) for item in items]
     return [future.result() for future in running]
 
 

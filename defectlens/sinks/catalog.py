@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from defectlens.sinks.table import PRESENT, VERSION, Commit, Table
 
@@ -19,6 +20,15 @@ def create_view(spark: SparkSession, namespace: str, name: str, query: str) -> s
     return full_name
 
 
+def files_sql(path: str, schema: StructType) -> str:
+    """A query for the declared columns of the Parquet files at ``path``."""
+    typed = ", ".join(
+        f"CAST({_quoted(field.name)} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+        for field in schema
+    )
+    return f"SELECT {typed} FROM parquet.{_quoted(path)}"
+
+
 def current_rows_sql(table: Table, names: Sequence[str]) -> str:
     """A query for the given columns of the table's current version."""
     listed = ", ".join(map(_quoted, names))

@@ -9,20 +9,25 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._to_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute_path(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names of its entries; none if the folder is missing."""
-        if not self._files.exists(self._path):
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob; none if the folder is missing."""
+        if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path, self._to_filter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""

@@ -1,22 +1,23 @@
 """The raw tables: declared columns, defaults, required values and one row per key."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from defectlens.operators.joins import lookup
 from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import INT, LONG, Feed, columns
-from defectlens.sinks.table import PRESENT, REPLACE, Commit, Table
+from defectlens.sinks.table import PRESENT, REPLACE, UPSERT, Commit, Layout, Table
 
-DEFAULT_SOURCE = "socrata"
+# What a column holds when a write doesn't bring it, as SQL. The other columns are then null.
+DEFAULTS = {"source": "'socrata'", "ingested_at": "current_timestamp()"}
 
 # Where a row came from: a feed's batch and position, or an uploaded file and position. These are
-# stored beside the declared columns, so that a record arriving out of order can lose to a later one.
+# stored beside the declared columns, so that a record that arrives late can lose to a later one.
 LINEAGE = columns(batch_id=LONG, record_id=LONG, file_id=LONG, record_no=INT)
 
+_REFUSAL = "refusing to write"
+
 
 class ConstraintError(ValueError):
     """A write was refused and the table is unchanged."""
@@ -38,7 +39,7 @@ class RawTable(Table):
         """Move in the latest of ``versions`` for each key that the table doesn't hold yet."""
         rows = latest_per_key(self._conform(versions), self.key, ["ingested_at"])
         if self.version():
-            rows = lookup(rows, self.read().select(*self.key), self.key, "left_anti")
+            rows = rows.join(self.read(), self.key, "left_anti")
         self.upsert(rows)
 
     def records(self, version: int | None = None) -> DataFrame:
@@ -46,28 +47,39 @@ class RawTable(Table):
         return self.read(version).select(*self.feed.schema.names)
 
     def prepare(
-        self, rows: DataFrame, kind: str = REPLACE, tag: str = "", partition_by: Sequence[str] = ()
+        self, rows: DataFrame, kind: str = REPLACE, tag: str = "", layout: Layout | None = None
     ) -> Commit:
-        kept = [name for name in (PRESENT, *partition_by) if name in rows.columns]
-        prepared = super().prepare(self._conform(rows, kept), kind, tag, partition_by)
-        self._check(self.read_commit(prepared))
-        return prepared
-
-    def _conform(self, rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+        # The other kinds restate rows that were checked when they came in.
+        if kind in (REPLACE, UPSERT):
+            rows = self._checked(self._conform(rows))
+        try:
+            return super().prepare(rows, kind, tag, layout)
+        except PySparkException as error:
+            message = (error.getMessageParameters() or {}).get("errorMessage", "")
+            if message.startswith(_REFUSAL):
+                raise ConstraintError(message) from error
+            raise
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
-        defaults = {"source": F.lit(DEFAULT_SOURCE), "ingested_at": F.current_timestamp()}
 
-        def value(field: StructField) -> Column:
-            column = F.col(field.name) if field.name in given else defaults.get(field.name)
-            return F.lit(column).cast(field.dataType.simpleString()).alias(field.name)
+        def value(field: StructField) -> str:
+            source = field.name if field.name in given else DEFAULTS.get(field.name, "NULL")
+            return f"CAST({source} AS {field.dataType.simpleString()}) AS {field.name}"
+
+        return rows.selectExpr(*map(value, self.schema), *given & {PRESENT})
 
-        return rows.select(*map(value, self.schema), *kept)
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        """The rows, which fail the job that reads them if any breaks a constraint.
 
-    def _check(self, written: DataFrame) -> None:
+        Loads have just picked one row per key, so the window finds its input already shuffled and
+        sorted, and the check costs no pass of its own.
+        """
         key = self.feed.key
-        lacking = written.where(" OR ".join(f"{name} IS NULL" for name in self.feed.required))
-        repeated = written.groupBy(key).count().where("count > 1")
-        problems = lacking.select(F.lit("has a null in a required column").alias("problem"), key)
-        problems = problems.union(repeated.select(F.lit("is repeated"), key))
-        for problem, value in problems.orderBy("problem", key).take(1):
-            raise ConstraintError(f"refusing to write {self.path}: {key} {value!r} {problem}")
+        lacking = F.expr(" OR ".join(f"{name} IS NULL" for name in self.feed.required))
+        problem = F.when(lacking, "has a null in a required column").when(
+            F.count("*").over(Window.partitionBy(key)) > 1, "is repeated"
+        )
+        message = F.concat_ws(" ", F.lit(f"{_REFUSAL} {self.path}: {key}"), key, "_problem")
+        passes = F.when(F.col("_problem").isNull(), True).otherwise(F.raise_error(message))
+        return rows.withColumn("_problem", problem).where(passes).drop("_problem")

@@ -1,20 +1,26 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results that several steps share, kept so that losing an executor loses none."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the cluster's checkpoint folder."""
-    return f"{_shared_root(spark).rstrip('/')}/defectlens/{label}-{uuid.uuid4().hex}"
+    parent = _temporary_folder.get() or f"{_shared_root(spark).rstrip('/')}/defectlens"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows now and read them back, which cuts their lineage.
+    """Compute the rows now and read them back from shared storage, which cuts their lineage.
 
     Parquet is used rather than ``checkpoint()`` so that later steps can prune columns and Spark
     knows the result's real size.
@@ -25,6 +31,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors during the block. Parts that get lost are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new folder for its scratch results, and remove that folder afterwards.
+
+    Only for blocks that store their outcome elsewhere and return nothing still to be computed.
+    """
+    folder = scratch_path(spark, "temporary")
+    outer = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

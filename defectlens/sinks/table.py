@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -19,7 +19,13 @@ from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import LONG, columns
 from defectlens.sinks.files import Folder
 
-REPLACE, COMPACT, UPSERT = "replace", "compact", "upsert"
+# The kinds of write. A compaction restates the whole table and a merge the upserts since the last
+# full write; neither changes what readers see.
+REPLACE, COMPACT, UPSERT, MERGE = "replace", "compact", "upsert", "merge"
+_FULL = (REPLACE, COMPACT)
+
+# Upserts are merged once there are this many, so a read costs no more after a million of them.
+MAX_UNMERGED = 24
 
 # Extra columns in the files of an upsert. A row that isn't present removes its key.
 VERSION, PRESENT = "_version", "_present"
@@ -48,6 +54,21 @@ class Commit(NamedTuple):
         return f"{self.version:010d}-{self.kind}-{self.token}-{self.tag}"
 
 
+class Layout(NamedTuple):
+    """One subfolder ``name=...`` for each ``value`` of the rows, with files sorted by ``order``."""
+
+    name: str
+    value: Column
+    order: Sequence[str]
+
+    def write(self, rows: DataFrame, folder: Folder) -> None:
+        ordered = rows.withColumn(self.name, self.value).orderBy(self.name, *self.order)
+        ordered.write.parquet(folder.path, partitionBy=self.name)
+        if not folder.names(f"{self.name}=*"):
+            # No rows means no subfolders, but SQL readers need a file to learn the columns from.
+            rows.limit(0).write.parquet(folder.path, mode="append")
+
+
 class Table:
     """A versioned table at ``path``. Upserts need a ``key``, in which nulls equal each other."""
 
@@ -63,11 +84,17 @@ class Table:
         self.key = list(key)
         self.schema = schema
         self._written_schemas: dict[Commit, StructType] = {}
+        self._known: list[Commit] = []
         self._markers = Folder(spark, f"{path}/_commits")
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        return [Commit.parse(name) for name in self._markers.names()]
+        # Markers are only ever added, so after one full listing it is enough to look for the next.
+        known = self._known or [Commit.parse(name) for name in self._markers.names()]
+        while known and (newer := self._markers.names(f"{known[-1].version + 1:010d}-*")):
+            known = [*known, *map(Commit.parse, newer)]
+        self._known = known
+        return known
 
     def version(self) -> int:
         """The number of the last finished write; 0 if the table doesn't exist yet."""
@@ -87,8 +114,9 @@ class Table:
         commits = [c for c in self.commits() if version is None or c.version <= version]
         if not commits:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        start = max(at for at, commit in enumerate(commits) if commit.kind != UPSERT)
-        return commits[start:]
+        full = max(commit for commit in commits if commit.kind in _FULL)
+        restated = max(commit for commit in commits if commit.kind != UPSERT)
+        return [commit for commit in commits if commit == full or commit >= restated]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the last. Later writes don't affect the frame."""
@@ -98,15 +126,14 @@ class Table:
             return rows
         changes = self.read_commit(*upserts)
         untouched = lookup(rows, changes.select(*self.key), self.key, "left_anti")
-        current = latest_per_key(changes, self.key, [VERSION, PRESENT]).where(PRESENT)
-        return untouched.unionByName(current.drop(VERSION, PRESENT))
+        return untouched.unionByName(_present(self._last_changes(changes)))
 
     def read_commit(self, *commits: Commit) -> DataFrame:
         """The rows written by one full write, or by any number of upserts."""
         folders = [self.folder(commit) for commit in commits]
         schema = self._written_schemas.get(commits[-1])
         if self.schema:
-            extra = _UPSERT_COLUMNS.fields if commits[-1].kind == UPSERT else []
+            extra = [] if commits[-1].kind in _FULL else _UPSERT_COLUMNS.fields
             schema = StructType([*self.schema.fields, *extra])
         if schema is None:
             return self.spark.read.parquet(*folders)
@@ -126,8 +153,7 @@ class Table:
             return nothing, nothing
         written = self.read_commit(*upserts)
         before = lookup(self.read(since), written.select(*self.key), self.key, "left_semi")
-        after = latest_per_key(written, self.key, [VERSION, PRESENT]).where(PRESENT)
-        return before, after.drop(VERSION, PRESENT)
+        return before, _present(self._last_changes(written))
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them read back."""
@@ -142,50 +168,48 @@ class Table:
         if PRESENT not in rows.columns:
             rows = rows.withColumn(PRESENT, F.lit(True))
         if not self.version():
-            return self.commit(self.prepare(rows.where(PRESENT).drop(PRESENT), tag=tag))
+            return self.commit(self.prepare(_present(rows), tag=tag))
+        _, *upserts = self.live_commits()
+        if len(upserts) >= MAX_UNMERGED:
+            merged = self._last_changes(self.read_commit(*upserts))
+            self.commit(self.prepare(merged, MERGE, self.tag()))
         return self.commit(self.prepare(rows, UPSERT, tag))
 
-    def upsert_newer(
-        self, rows: DataFrame, order: Sequence[str], source: DataFrame | None = None
-    ) -> Commit:
+    def upsert_newer(self, rows: DataFrame, order: Sequence[str]) -> Commit:
         """Upsert each key's greatest row by ``order``, unless one at least as great was stored.
 
         The outcome doesn't depend on how rows are split over calls, or on repeating a call. Only
         stored rows from the batch's lowest position upwards can stand in the way, so when batches
-        come roughly in order, Parquet statistics skip nearly all of the table. That position is
-        read from ``source`` if given, which saves computing costly ``rows`` twice. Keys must not
-        be null.
+        come roughly in order, Parquet statistics skip nearly all of the table. ``rows`` is read
+        more than once.
         """
-        batch = latest_per_key(rows, self.key, order)
+        contenders = rows.withColumn("_stored", F.lit(False))
         if self.version():
-            lowest = (rows if source is None else source).agg(F.min(order[0])).scalar()
             full, *upserts = self.live_commits()
-            files = union_all(self.read_commit(*commits) for commits in ([full], upserts) if commits)
-            stored = (
-                files.where(F.col(order[0]) >= lowest)
-                .groupBy(*self.key)
-                .agg(F.max(F.struct(*order)).alias("_stored"))
+            files = union_all(self.read_commit(*part) for part in ([full], upserts) if part)
+            recent = files.where(F.col(order[0]) >= rows.agg(F.min(order[0])).scalar())
+            rivals = lookup(recent, rows.select(*self.key).distinct(), self.key, "left_semi")
+            contenders = union_all(
+                [contenders, rivals.select(*self.key, *order, F.lit(True).alias("_stored"))]
             )
-            is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
-            batch = batch.join(stored, self.key, "left").where(is_newer).drop("_stored")
-        return self.upsert(batch)
+        winners = latest_per_key(contenders, self.key, [*order, "_stored"])
+        return self.upsert(winners.where(~F.col("_stored")).drop("_stored"))
 
     def compact(self) -> Commit:
         """Fold the upserts into one full write, so that reads no longer merge them."""
         return self.commit(self.prepare(self.read(), COMPACT, self.tag()))
 
     def prepare(
-        self, rows: DataFrame, kind: str = REPLACE, tag: str = "", partition_by: Sequence[str] = ()
+        self, rows: DataFrame, kind: str = REPLACE, tag: str = "", layout: Layout | None = None
     ) -> Commit:
         """Write the files of the next version, which stay invisible until :meth:`commit`."""
         prepared = Commit(self.version() + 1, kind, uuid.uuid4().hex[:12], tag)
-        if kind == UPSERT:
+        if kind not in _FULL:
             rows = rows.withColumn(VERSION, F.lit(prepared.version).cast(LONG))
-        folder = Folder(self.spark, self.folder(prepared))
-        rows.write.parquet(folder.path, partitionBy=list(partition_by))
-        if partition_by and not any("=" in name for name in folder.names()):
-            # No rows means no partitions, but SQL readers need a file to learn the columns from.
-            rows.limit(0).write.parquet(folder.path, mode="append")
+        if layout:
+            layout.write(rows, Folder(self.spark, self.folder(prepared)))
+        else:
+            rows.write.parquet(self.folder(prepared))
         self._written_schemas[prepared] = rows.schema
         return prepared
 
@@ -195,3 +219,10 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} changed while it was being written")
         self._markers.touch(prepared.name)
         return prepared
+
+    def _last_changes(self, upserted: DataFrame) -> DataFrame:
+        return latest_per_key(upserted, self.key, [VERSION, PRESENT]).drop(VERSION)
+
+
+def _present(changes: DataFrame) -> DataFrame:
+    return changes.where(PRESENT).drop(PRESENT)

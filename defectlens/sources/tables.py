@@ -2,16 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from defectlens.schemas import INPUTS
+from defectlens.schemas import INPUTS, Feed
+from defectlens.sinks import catalog
+from defectlens.sinks.files import Folder
+from defectlens.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
+    """The Parquet file or folder ``<data_dir>/<name>.parquet``, or a warehouse's own table."""
+    if Warehouse.exists_at(spark, data_dir):
+        return Warehouse(spark, data_dir).input_table(name)
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def raw_table_sql(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+    """:func:`read_table` of a feed's raw table as a query, for the definition of a view."""
+    if Warehouse.exists_at(spark, data_dir):
+        return catalog.current_rows_sql(Warehouse(spark, data_dir).raw(feed), feed.schema.names)
+    path = Folder(spark, f"{data_dir}/{feed.raw_table}.parquet").absolute_path()
+    return catalog.files_sql(path, feed.schema)
+
+
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``, with the columns of table ``name``."""
+    """The Parquet files that arrive anywhere under ``folder``, with the named table's columns."""
     # By default Spark would pass over a file that is a week older than the newest it has seen.
     reader = spark.readStream.schema(INPUTS[name]).option("maxFileAge", "36500d")
     return reader.parquet(folder, recursiveFileLookup=True)

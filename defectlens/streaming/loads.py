@@ -17,6 +17,7 @@ from defectlens.operators.joins import union_all
 from defectlens.plans.refresh import refresh_mart
 from defectlens.schemas import FEEDS, Feed
 from defectlens.session import concurrently
+from defectlens.sinks.scratch import cached, temporary_scratch
 from defectlens.warehouse import Warehouse
 
 
@@ -24,10 +25,15 @@ def for_each_delivery(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame], object]
 ) -> DataStreamWriter:
     """A writer that passes every micro-batch to ``handle``; ``name`` identifies its checkpoint."""
+
+    def handle_and_tidy_up(delivery: DataFrame, _: int) -> None:
+        with temporary_scratch(warehouse.spark):
+            handle(delivery)
+
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.stream_checkpoint(name))
-        .foreachBatch(lambda delivery, _: handle(delivery))
+        .foreachBatch(handle_and_tidy_up)
     )
 
 
@@ -47,8 +53,8 @@ def load_file_stream(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter
         split = uploads.route_files(warehouse, delivery)
 
         def upsert(feed: Feed) -> None:
-            mapped = uploads.routed_to(split, feed)
-            warehouse.raw(feed).upsert_newer(mapped, uploads.FILE_ORDER, source=split)
+            with cached(uploads.routed_to(split, feed)) as mapped:
+                warehouse.raw(feed).upsert_newer(mapped, uploads.FILE_ORDER)
 
         concurrently(upsert, FEEDS)
 

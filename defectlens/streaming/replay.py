@@ -53,4 +53,4 @@ def replay(
 
 
 def _parts(waiting: Folder) -> list[str]:
-    return [name for name in waiting.names() if name.startswith("delivery=")]
+    return waiting.names("delivery=*")

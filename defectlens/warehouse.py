@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from defectlens.schemas import Feed
+from defectlens.schemas import FEEDS, Feed
 from defectlens.sinks.files import Folder
 from defectlens.sinks.raw_table import RawTable
 from defectlens.sinks.scratch import scratch_path
@@ -14,14 +14,16 @@ from defectlens.sinks.table import Table
 class Warehouse:
     """The tables under one folder on shared storage. All state is in that folder.
 
-    ``landing`` holds what was fetched, ``raw`` the loaded records, ``mart`` the models and
-    reports, ``audit`` what the jobs set aside or note down, and ``streams`` their checkpoints.
+    ``landing`` holds what was fetched or handed in, ``raw`` the loaded records, ``mart`` the
+    models, ``audit`` what the jobs set aside or note down, and ``streams`` their checkpoints.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
         self.spark = spark
         self.root = Folder(spark, root).absolute_path()
         self.catalog_prefix = catalog_prefix
+        # Handles are kept because they remember commits and schemas, which saves looking them up.
+        self._raw_tables: dict[Feed, RawTable] = {}
         self._tables: dict[tuple, Table] = {}
 
     @classmethod
@@ -30,8 +32,15 @@ class Warehouse:
         root = scratch_path(spark, "warehouse")
         return cls(spark, root, catalog_prefix=f"scratch_{root[-12:]}_")
 
+    @staticmethod
+    def exists_at(spark: SparkSession, root: str) -> bool:
+        """Whether the folder is a warehouse in which a raw table has been created."""
+        return any(Folder(spark, f"{root}/raw/{feed.name}/_commits").exists() for feed in FEEDS)
+
     def raw(self, feed: Feed) -> RawTable:
-        return RawTable(self.spark, f"{self.root}/raw/{feed.name}", feed)
+        if feed not in self._raw_tables:
+            self._raw_tables[feed] = RawTable(self.spark, f"{self.root}/raw/{feed.name}", feed)
+        return self._raw_tables[feed]
 
     def landing(self, name: str) -> Table:
         return self._table("landing", name, ())
@@ -45,8 +54,12 @@ class Warehouse:
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
+    def input_table(self, name: str) -> DataFrame:
+        """What stands in for the named input table when a report runs on this warehouse."""
+        feeds = {feed.raw_table: feed for feed in FEEDS}
+        return self.raw(feeds[name]).records() if name in feeds else self.landing(name).read()
+
     def _table(self, area: str, name: str, key: Sequence[str]) -> Table:
-        # Handles are kept because they remember the schemas they wrote, which saves inferring them.
         handle = (area, name, *key)
         if handle not in self._tables:
             self._tables[handle] = Table(self.spark, f"{self.root}/{area}/{name}", key)
