@@ -11,9 +11,12 @@ from defectlens.functions.dates import month_number, month_start
 from defectlens.operators.joins import lookup
 from defectlens.plans.star import count_events
 from defectlens.schemas import RECALLS
+from defectlens.sinks.scratch import materialize
 
 CASE = ("brand", "component")
 
+_NAME_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def with_brand(rows: DataFrame, makers: DataFrame) -> DataFrame:
     """The rows with a make, plus its ``brand``: the listed one, or else the uppercased make."""
@@ -64,3 +67,33 @@ def recall_exposure(recalls: DataFrame, makers: DataFrame) -> DataFrame:
             largest[RECALLS.key].alias("largest_recall_pk"),
         )
     )
+
+
+def unmatched_makers(events: DataFrame, makers: DataFrame) -> DataFrame:
+    """The brands of recalls that no complaint resolves to, mostly names missing from ``makers``.
+
+    The ``proposed_brand`` is the most complained-about one whose words occur in a row in the name.
+    It is found by looking up the name's runs of words, not by comparing it with every brand.
+    """
+    totals = materialize(count_events(with_brand(events, makers), "brand"), "brand-totals")
+    worded = totals.withColumn("words", F.regexp_extract_all("brand", F.lit(_NAME_WORD), 0))
+    known = worded.where(F.col("complaint_count") > 0)
+    unmatched = worded.where(F.col("complaint_count") == 0)
+
+    preference = F.struct(-F.col("complaint_count"), "brand", "complaint_count")
+    phrases = known.groupBy(F.array_join("words", " ").alias("phrase")).agg(
+        F.min(preference).alias("proposal")
+    )
+    longest = F.least(known.agg(F.max(F.size("words"))).scalar(), F.size("words") - F.col("start"))
+    runs = (
+        unmatched.select("*", F.posexplode_outer("words").alias("start", "word"))
+        .withColumn("longest", F.greatest(longest, F.lit(1)))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), "longest")))
+        .withColumn("phrase", F.array_join(F.slice("words", F.col("start") + 1, "length"), " "))
+    )
+    best = F.min("proposal")
+    return (
+        lookup(runs, phrases, ["phrase"])
+        .groupBy(F.col("brand").alias("maker_name"), F.col("recall_count").alias("recalls"))
+        .agg(best["brand"].alias("proposed_brand"), best["complaint_count"].alias("complaints"))
+    )

@@ -29,11 +29,21 @@ def recall_exposure_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return brands.recall_exposure(sized, _makers(spark, data_dir))
 
 
+def unmatched_recall_makers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makers whose recalls can meet no complaint, with the brand to list them under."""
+    return brands.unmatched_makers(star.read_events(spark, data_dir), _makers(spark, data_dir))
+
+
 def complaints_around_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints in the 90 days before and after each recall, and how early the first one came."""
     return recalls.complaints_around_recalls(*_cases(spark, data_dir))
 
 
+def recall_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether complaints fell after each recall, compared with other brands."""
+    return recalls.recall_effectiveness(*_cases(spark, data_dir))
+
+
 def complaint_latest_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complaint's most recent recall, to spot remedies that didn't work."""
     return recalls.latest_recall(*_cases(spark, data_dir))
@@ -102,6 +112,11 @@ def vehicle_harm_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.harm_totals(read_detailed(spark, data_dir, COMPLAINTS, *vehicles.HARM_DETAILS))
 
 
+def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components that fail again on the same car, which points to repairs that don't hold."""
+    return vehicles.repeat_failures(read_detailed(spark, data_dir, COMPLAINTS, "vin"))
+
+
 def vehicle_age_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model year against the one before at the same age."""
     return vehicles.age_cohorts(_complaints(spark, data_dir))

@@ -4,6 +4,7 @@ The inputs come from ``brands.with_case``. Complaints are never paired with reca
 reduced to a few rows per day first, so the work per case is bounded by the calendar.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from defectlens.analytics.brands import CASE
 from defectlens.operators.joins import SALT, asof_join, lookup, salt, union_all
+from defectlens.sinks.scratch import materialize
 
 
 def recall_days(recalls: DataFrame) -> DataFrame:
@@ -20,17 +22,22 @@ def recall_days(recalls: DataFrame) -> DataFrame:
     )
 
 
-def complaints_around_recalls(recalls: DataFrame, complaints: DataFrame, days: int = 90) -> DataFrame:
-    """Per recall: complaints in the ``days`` before and from it, and the lead of the first one."""
-    spot = [*CASE, "report_date"]
+def complaints_around_recalls(
+    recalls: DataFrame, complaints: DataFrame, days: int = 90, same: Sequence[str] = CASE
+) -> DataFrame:
+    """Per recall: complaints in the ``days`` before and from it, and the lead of the first one.
+
+    A complaint counts if it equals the recall in the ``same`` columns.
+    """
+    spot = [*same, "report_date"]
     salted = recalls.select("recall_pk", *spot, salt("recall_pk"))
     timeline = union_all(
         [
-            complaints.select(*CASE, F.col("received_date").alias("report_date"), "received_date"),
+            complaints.select(*same, F.col("received_date").alias("report_date"), "received_date"),
             salted,
         ]
     )
-    by_day = Window.partitionBy(*CASE).orderBy("day_no")
+    by_day = Window.partitionBy(*same).orderBy("day_no")
 
     def received_until(offset: int) -> Column:
         frame = by_day.rangeBetween(Window.unboundedPreceding, offset)
@@ -55,6 +62,35 @@ def complaints_around_recalls(recalls: DataFrame, complaints: DataFrame, days: i
     return lookup(salted, surroundings, [*spot, SALT]).drop(SALT)
 
 
+def recall_effectiveness(recalls: DataFrame, complaints: DataFrame, days: int = 90) -> DataFrame:
+    """Per recall: how its complaints changed, relative to that component's on all other brands.
+
+    The comparison takes out seasons and market-wide trends. A ``rate_ratio`` below 1 means that
+    complaints fell; ``z_score`` tells it from chance. Half a complaint is added to each count, so
+    that zeros are usable.
+    """
+    recalls = materialize(recalls.select("recall_pk", *CASE, "report_date"), "recall-cases")
+    complaints = materialize(complaints.select(*CASE, "received_date"), "complaint-cases")
+    own = complaints_around_recalls(recalls, complaints, days).drop("lead_days")
+    market = complaints_around_recalls(recalls, complaints, days, ["component"]).select(
+        "recall_pk", F.struct("complaints_before", "complaints_after").alias("market")
+    )
+    others = {
+        f"others_{side}": F.col(f"market.complaints_{side}") - F.col(f"complaints_{side}")
+        for side in ("before", "after")
+    }
+    counts = [F.col(name) + 0.5 for name in ("complaints_before", "complaints_after", *others)]
+    before, after, others_before, others_after = counts
+    ratio = (after / before) / (others_after / others_before)
+    z_score = F.log(ratio) / F.sqrt(sum(1 / count for count in counts))
+    return (
+        own.join(market, "recall_pk")
+        .withColumns(others)
+        .withColumns({"rate_ratio": ratio, "z_score": z_score})
+        .drop("market")
+    )
+
+
 def latest_recall(recalls: DataFrame, complaints: DataFrame) -> DataFrame:
     """Per complaint: how many recalls of its case came on or before it, and the last of them."""
     so_far = Window.partitionBy(*CASE).orderBy("report_date")

@@ -11,6 +11,7 @@ from defectlens.schemas import SERIES
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 _RANK_ACCURACY = 1000
+_SKETCHES_PER_MERGE = 128
 
 MILEAGE_QUANTILES = {"p10_miles": 0.1, "p50_miles": 0.5, "p90_miles": 0.9}
 
@@ -50,16 +51,23 @@ def mileage_quantiles(complaints: DataFrame) -> DataFrame:
 def heavy_series(facts: DataFrame, share: float = 0.002) -> DataFrame:
     """Every series with at least ``share`` of the complaints, and none with less than half that.
 
-    Each task sends one frequent-items sketch instead of a count per series. With 16 / share
-    counters, a count is off by less than a quarter of the share.
+    Each task sends one frequent-items sketch instead of a count per series, and the sketches are
+    merged in two steps. With 16 / share counters, a count is off by under a quarter of the share.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    series = F.concat_ws(" ", *SERIES)
-    sketch = F.call_function("approx_top_k", series, F.lit(reported), F.lit(tracked))
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     ids = F.split("item", " ")
     return (
         facts.where(F.col("component_id").isNotNull())
-        .agg(sketch.alias("top"), F.count("*").alias("total_complaints"))
+        .withColumn("series", F.concat_ws(" ", *SERIES))
+        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(series, {tracked})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+        # Grouping by a constant gives no row, rather than an error, when there is no sketch.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(merged).alias("top"), F.sum("rows").alias("total_complaints"))
         .select(F.inline("top"), "total_complaints")
         .where(F.col("count") >= 0.75 * share * F.col("total_complaints"))
         .select(

@@ -31,6 +31,35 @@ def harm_totals(complaints: DataFrame) -> DataFrame:
     )
 
 
+def repeat_failures(complaints: DataFrame) -> DataFrame:
+    """Per vehicle and component: how many cars (``vin``) had it fail on more than one day.
+
+    Those point to a repair that didn't hold. Incidents dated after their filing, or outside the
+    vehicle's life, are typos and don't count. Components that never failed twice have no row.
+    """
+    incident, repeats = F.col("incident_date"), F.col("repeats")
+    age = F.year(incident) - F.col("model_year").cast("long")
+    cars = (
+        complaints.dropna(subset=[*VEHICLE, "component_norm", "vin"])
+        .where(age.between(MIN_AGE, MAX_AGE) & (incident <= F.coalesce("received_date", incident)))
+        .groupBy(*VEHICLE, F.col("component_norm").alias("component"), "vin")
+        .agg(
+            (F.count_distinct(incident) - 1).alias("repeats"),
+            F.datediff(F.max(incident), F.min(incident)).alias("days"),
+        )
+    )
+    return (
+        cars.groupBy(*VEHICLE, "component")
+        .agg(
+            F.count("*").alias("cars"),
+            F.count_if(repeats > 0).alias("repeat_cars"),
+            (F.count_if(repeats > 0) / F.count("*")).alias("repeat_share"),
+            F.try_divide(F.sum("days"), F.sum(repeats)).alias("mean_days_between"),
+        )
+        .where(F.col("repeat_cars") > 0)
+    )
+
+
 def age_cohorts(complaints: DataFrame) -> DataFrame:
     """Complaints per vehicle and age, next to those of the model year before at the same age."""
     age = F.year("received_date") - F.col("model_year").cast("long")

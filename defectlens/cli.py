@@ -5,14 +5,16 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
 from defectlens.ingest.backfill import Backfill
 from defectlens.ingest.compaction import compact
 from defectlens.ingest.live import ingest_live
-from defectlens.ingest.load import load_feed
+from defectlens.ingest.load import load_feed, load_feed_to_database
 from defectlens.ingest.runs import IngestError
+from defectlens.ingest.settings import DEFAULTS
 from defectlens.ingest.setup import initialize
 from defectlens.ingest.uploads import load_folder
 from defectlens.jobs import JOBS
@@ -21,93 +23,150 @@ from defectlens.plans.kpis import MART
 from defectlens.plans.nightly import run_nightly
 from defectlens.plans.refresh import refresh_mart
 from defectlens.quality.suite import DataQualityError, SuiteResult, run_suite
-from defectlens.schemas import FEEDS
+from defectlens.schemas import FEEDS, Feed
 from defectlens.session import get_session
+from defectlens.sinks.database import DatabaseTable
+from defectlens.sinks.raw_table import ConstraintError
+from defectlens.sinks.scratch import temporary_scratch
+from defectlens.sources.http import HttpPolicy
 from defectlens.sources.services import Services
-from defectlens.sources.tables import read_table
+from defectlens.sources.tables import read_landed, read_table
+from defectlens.streaming.replay import drain
+from defectlens.streaming.watch import STREAM_SETTINGS, STREAMS, Watch
 from defectlens.warehouse import Warehouse
 
+# Secrets come from the environment, so that they don't show in process listings.
 TOKEN_VARIABLE = "SOCRATA_APP_TOKEN"
+DATABASE_VARIABLES = {"user": "PGUSER", "password": "PGPASSWORD"}
+
 _ROWS_SHOWN = 50
 
 Options = argparse.Namespace
+Command = Callable[[Options], None]
 
 
-def _init(options: Options) -> None:
-    """Create the raw tables that are missing, and move in the raw rows under --data."""
-    warehouse = _warehouse(options)
-    feeds = FEEDS if options.data else ()
-    initialize(
-        warehouse, {it: read_table(warehouse.spark, options.data, it.raw_table) for it in feeds}
-    )
+def _in_warehouse(action: Callable[[Warehouse, Options], None]) -> Command:
+    """A command that stores its outcome in --warehouse, so none of its scratch results is kept."""
+
+    @wraps(action)
+    def command(options: Options) -> None:
+        spark = get_session()
+        with temporary_scratch(spark):
+            action(Warehouse(spark, options.warehouse), options)
+
+    return command
+
+
+@_in_warehouse
+def _init(warehouse: Warehouse, options: Options) -> None:
+    """Create the raw tables that are missing, and move in the raw rows of --data or --database."""
+    existing = {}
+    for feed in FEEDS:
+        if options.database:
+            existing[feed] = _database_table(options, feed).read()
+        elif options.data:
+            existing[feed] = read_table(warehouse.spark, options.data, feed.raw_table)
+    initialize(warehouse, existing)
 
 
-def _ingest(options: Options) -> None:
+@_in_warehouse
+def _ingest(warehouse: Warehouse, options: Options) -> None:
     """Fetch and load a make's recalls and, given a model and year, that vehicle's complaints."""
+    policy = HttpPolicy(requests_per_second=options.rate, user_agent=options.user_agent)
     result = ingest_live(
-        _warehouse(options),
+        warehouse,
         options.make,
         options.start_date,
         options.end_date,
         options.model,
         options.model_year,
-        services=Services(app_token=os.environ.get(TOKEN_VARIABLE)),
+        services=Services(app_token=os.environ.get(TOKEN_VARIABLE), policy=policy),
         max_pages=options.max_pages,
     )
     result.report.show(vertical=True, truncate=False)
     result.raise_for_failures()
 
 
-def _load(options: Options) -> None:
+@_in_warehouse
+def _load(warehouse: Warehouse, options: Options) -> None:
     """Upsert both landed feeds; with --commits, in that many steps that a restart can resume."""
-    warehouse = _warehouse(options)
-    for feed in FEEDS:
-        records = read_table(warehouse.spark, options.data, feed.landing_table)
+    for feed, records in read_landed(warehouse.spark, options.data).items():
         if options.commits:
             Backfill(warehouse, feed).run(records, options.commits)
         else:
             load_feed(warehouse, feed, records)
 
 
-def _load_files(options: Options) -> None:
+@_in_warehouse
+def _load_files(warehouse: Warehouse, options: Options) -> None:
     """Upsert a folder of JSON array files and report on each."""
-    _show(load_folder(_warehouse(options), options.folder))
+    _show(load_folder(warehouse, options.folder))
+
+
+@_in_warehouse
+def _load_makers(warehouse: Warehouse, options: Options) -> None:
+    """Replace the list of makers' legal names, which the reports by brand need."""
+    makers = read_table(warehouse.spark, options.data, "maker_names")
+    warehouse.landing("maker_names").replace(makers)
 
 
-def _build(options: Options) -> None:
-    """Rebuild and publish the staging views, the star schema and the mart."""
-    _show(build.describe_models(build.rebuild(_warehouse(options))))
+def _load_database(options: Options) -> None:
+    """Upsert both landed feeds into a database's raw tables, in one transaction each."""
+    for feed, records in read_landed(get_session(), options.data).items():
+        load_feed_to_database(_database_table(options, feed), records)
 
 
-def _refresh(options: Options) -> None:
+@_in_warehouse
+def _build(warehouse: Warehouse, options: Options) -> None:
+    """Rebuild and publish all models, from the warehouse's raw tables or from those of --data."""
+    if options.data:
+        models = build.rebuild_from(warehouse, options.data)
+    else:
+        models = build.rebuild(warehouse)
+    _show(build.describe_models(models))
+
+
+@_in_warehouse
+def _refresh(warehouse: Warehouse, _: Options) -> None:
     """Bring the mart up to date, recomputing only what the latest loads affect."""
-    warehouse = _warehouse(options)
     _show(refresh_mart(warehouse).groupBy("change_type").count())
     build.publish(warehouse, [MART])
 
 
-def _check(options: Options) -> None:
-    """Run every assertion on the built models."""
-    warehouse = _warehouse(options)
-    _conclude(run_suite(warehouse, build.publish(warehouse)))
+@_in_warehouse
+def _check(warehouse: Warehouse, options: Options) -> None:
+    """Run every assertion on the built models; give --data if they were built from there."""
+    _conclude(run_suite(warehouse, build.publish(warehouse, data_dir=options.data)))
 
 
-def _nightly(options: Options) -> None:
+@_in_warehouse
+def _nightly(warehouse: Warehouse, options: Options) -> None:
     """Load both landed feeds, rebuild the models and check them."""
-    warehouse = _warehouse(options)
-    landed = {it: read_table(warehouse.spark, options.data, it.landing_table) for it in FEEDS}
-    _conclude(run_nightly(warehouse, landed).checks)
+    _conclude(run_nightly(warehouse, read_landed(warehouse.spark, options.data)).checks)
 
 
-def _compact(options: Options) -> None:
-    """Fold the raw tables' upserts into files ordered by month, date and make."""
-    warehouse = _warehouse(options)
+@_in_warehouse
+def _compact(warehouse: Warehouse, _: Options) -> None:
+    """Fold past upserts into the raw tables and the mart, so that reading them needs no join."""
     for feed in FEEDS:
         compact(warehouse.raw(feed))
+    mart = build.model_table(warehouse, MART)
+    if mart.version() and len(mart.live_commits()) > 1:
+        mart.compact()
+
+
+def _stream(options: Options) -> None:
+    """Run a streaming job on what has arrived in --inbox; with --every, keep it running."""
+    warehouse = Warehouse(get_session(STREAM_SETTINGS), options.warehouse)
+    writer = STREAMS[options.stream](Watch(warehouse, options.inbox))
+    if options.every is None:
+        drain(writer)
+    else:
+        writer.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
 
 
 def _run(options: Options) -> None:
-    """Run one named job on the tables under --data; print its first rows or write all of them."""
+    """Run one named job on the tables of --data; print its first rows or write all of them."""
     result = JOBS[options.job](get_session(), options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -121,8 +180,9 @@ def _jobs(_: Options) -> None:
         print(f"{name:30}{job.__doc__.splitlines()[0]}")
 
 
-def _warehouse(options: Options) -> Warehouse:
-    return Warehouse(get_session(), options.warehouse)
+def _database_table(options: Options, feed: Feed) -> DatabaseTable:
+    login = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
+    return DatabaseTable(get_session(), options.database, f"raw.{feed.name}", feed, login)
 
 
 def _show(rows: DataFrame) -> None:
@@ -134,44 +194,71 @@ def _conclude(checks: SuiteResult) -> None:
     checks.raise_for_failures()
 
 
+_ARGUMENTS = {
+    "job": dict(choices=JOBS, metavar="job", help="one of the names that the jobs command lists"),
+    "stream": dict(choices=STREAMS),
+    "--warehouse": dict(metavar="FOLDER", help="the warehouse, on shared storage"),
+    "--data": dict(metavar="FOLDER", help="a folder of input tables, or a warehouse"),
+    "--database": dict(metavar="JDBC_URL", help="a database with raw.recalls and raw.complaints"),
+    "--folder": dict(help="searched for *.json at any depth"),
+    "--inbox": dict(metavar="FOLDER", help="has a subfolder of Parquet files per input table"),
+    "--output": dict(metavar="FOLDER", help="a new folder for the result as Parquet"),
+    "--make": dict(default=DEFAULTS["make"], help="a prefix; by default %(default)s"),
+    "--start-date": dict(default=DEFAULTS["start_date"], help="by default %(default)s"),
+    "--end-date": dict(default=DEFAULTS["end_date"], help="by default %(default)s"),
+    "--model": dict(help="needed for complaints"),
+    "--model-year": dict(help="needed for complaints"),
+    "--max-pages": dict(type=int, help="stop after this many pages of recalls"),
+    "--rate": dict(type=float, default=HttpPolicy.requests_per_second, help="requests per second"),
+    "--user-agent": dict(default=HttpPolicy.user_agent),
+    "--commits": dict(type=int),
+    "--every": dict(type=int, metavar="SECONDS"),
+}
+
+# Each command with its required and its optional arguments.
+_COMMANDS = {
+    "init": (_init, "--warehouse", "--data --database"),
+    "ingest": (
+        _ingest,
+        "--warehouse",
+        "--make --start-date --end-date --model --model-year --max-pages --rate --user-agent",
+    ),
+    "load": (_load, "--warehouse --data", "--commits"),
+    "load-files": (_load_files, "--warehouse --folder", ""),
+    "load-makers": (_load_makers, "--warehouse --data", ""),
+    "load-database": (_load_database, "--database --data", ""),
+    "build": (_build, "--warehouse", "--data"),
+    "refresh": (_refresh, "--warehouse", ""),
+    "check": (_check, "--warehouse", "--data"),
+    "nightly": (_nightly, "--warehouse --data", ""),
+    "compact": (_compact, "--warehouse", ""),
+    "stream": (_stream, "stream --warehouse --inbox", "--every"),
+    "run": (_run, "job --data", "--output"),
+    "jobs": (_jobs, "", ""),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="defectlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, action: Callable[[Options], None], *required: str):
-        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action)
-        for option in required:
-            sub.add_argument(option, required=True, metavar="FOLDER")
-        return sub
-
-    command("init", _init, "--warehouse").add_argument("--data", metavar="FOLDER")
-    ingest = command("ingest", _ingest, "--warehouse")
-    for setting in ("--make", "--start-date", "--end-date", "--model", "--model-year"):
-        ingest.add_argument(setting)
-    ingest.add_argument("--max-pages", type=int)
-    command("load", _load, "--warehouse", "--data").add_argument("--commits", type=int)
-    command("load-files", _load_files, "--warehouse", "--folder")
-    command("build", _build, "--warehouse")
-    command("refresh", _refresh, "--warehouse")
-    command("check", _check, "--warehouse")
-    command("nightly", _nightly, "--warehouse", "--data")
-    command("compact", _compact, "--warehouse")
-    command("jobs", _jobs)
-    run = command("run", _run, "--data")
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--output", metavar="FOLDER", help="a new folder for the result as Parquet")
+    for name, (action, required, optional) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for argument in required.split():
+            command.add_argument(argument, **_ARGUMENTS[argument]).required = True
+        for argument in optional.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an ingest run or an assertion failed."""
+    """Run one command. The exit status is 1 if a run, a write or an assertion failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.action(options)
-    except (IngestError, DataQualityError) as error:
+    except (IngestError, ConstraintError, DataQualityError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from defectlens.functions.text import strip
 
 _YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+# The forms that senders use, each with how to rewrite it as year-month-day. A time may follow.
+_DATE_FORMS = {
+    r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})": "$1-$2-$3",
+    r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})": "$3-$1-$2",
+    r"([0-9]{4})([0-9]{2})([0-9]{2})": "$1-$2-$3",
+}
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -18,6 +24,14 @@ def lenient_date(text: Column) -> Column:
     return F.regexp_substr(from_start, F.lit(_YEAR_FIRST)).try_cast("date")
 
 
+def date_in_any_form(text: Column) -> Column:
+    """The date that the stripped text gives year first, month first or in eight digits, or null."""
+    rewritten = strip(text)
+    for form, year_first in _DATE_FORMS.items():
+        rewritten = F.regexp_replace(rewritten, rf"(?s)\A{form}(?:[T ].*)?\z", year_first)
+    return F.regexp_extract(rewritten, _YEAR_FIRST, 0).try_cast("date")
+
+
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock showed at the instant, as a timestamp without zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -4,11 +4,11 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"\p{L}[\p{L}\p{M}]*+"
+_WORD = r"\p{L}[\p{L}\p{M}]*"
 
 # A spaced text has single spaces between words, and this mark where a phrase must end.
 _BREAK = "|"
-_SPACED_WORD, _WORD_START = "[^ |]++", "(?<![^ ])"
+_SPACED_WORD, _WORD_START = "(?>[^ |]+)", "(?<![^ ])"
 
 
 def words(text: Column) -> Column:
@@ -16,10 +16,16 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
+def word_pairs(tokens: Column) -> Column:
+    """Each two neighbors in an array of :func:`words`, joined by a space."""
+    later = F.slice(tokens, 2, F.size(tokens))
+    return F.transform(later, lambda word, before: F.concat_ws(" ", tokens[before], word))
+
+
 def content_words(text: Column) -> Column:
     """The lowercased words as spaced text, broken at stop words, numbers and punctuation."""
     # Whatever is neither a word nor plain spacing comes out as an empty token.
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(rf"({_WORD})|[^\p{{L}}\h-]++"), 1)
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(rf"({_WORD})|[^\p{{L}}\h-]+"), 1)
     stops = ["", *StopWordsRemover.loadDefaultStopWords("english")]
     marked = F.transform(tokens, lambda token: F.when(token.isin(stops), _BREAK).otherwise(token))
     return F.array_join(marked, " ")

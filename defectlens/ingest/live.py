@@ -97,6 +97,8 @@ def ingest_live(
 ) -> IngestResult:
     """Fetch and load one make's recalls and, given a model and year, that vehicle's complaints."""
     started_at = datetime.now(UTC)
-    run = single_run(warehouse.spark, make, start_date, end_date, model, model_year)
+    run = warehouse.landing("ingest_runs").replace(
+        single_run(warehouse.spark, make, start_date, end_date, model, model_year)
+    )
     fetched = fetch_sources(warehouse, run, services, max_pages, stripes=services.policy.workers)
     return ingest(warehouse, run, fetched.pages, fetched.responses, max_pages, started_at)

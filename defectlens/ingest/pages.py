@@ -25,6 +25,8 @@ COMPLETE = "complete"
 MISSING_PAGE, HTTP_ERROR, BAD_BODY = "missing_page", "http_error", "bad_body"
 _HAS_RECORDS = "has_records"
 
+_RECORD = ("run_id", "page_offset", "record_no", "payload")
+
 
 class PageScan:
     """The scans of all runs in a table like ``recall_pages``. Each body is parsed only once.
@@ -44,12 +46,19 @@ class PageScan:
         offset = F.col("page_offset").cast("long")
         # A scan can only stop at its start or one step after a page with records. The earliest
         # such offset without records is the stop, so no run's pages have to be put in order.
-        on_path = (offset >= 0) & (offset % PAGE_SIZE == 0) & (F.col("state") == _HAS_RECORDS)
-        no_state = F.lit(None).cast("string").alias("state")
+        leads_on = _on_path() & (F.col("state") == _HAS_RECORDS)
+
+        def sighting(at: Column, may_stop: Column | bool, state: Column | None = None) -> Column:
+            return F.struct(
+                at.cast("long").alias("offset"),
+                F.lit(may_stop).alias("may_stop"),
+                F.lit(state).cast("string").alias("state"),
+            )
+
         sightings = F.array(
-            F.struct(offset.alias("offset"), F.lit(False).alias("may_stop"), F.col("state")),
-            F.struct(F.lit(0).cast("long").alias("offset"), F.lit(True).alias("may_stop"), no_state),
-            F.struct((offset + PAGE_SIZE).alias("offset"), on_path.alias("may_stop"), no_state),
+            sighting(offset, False, F.col("state")),
+            sighting(F.lit(0), True),
+            sighting(offset + PAGE_SIZE, leads_on),
         )
         at_limit = F.when(F.col("offset") == F.lit(self._limit), COMPLETE)
         state = F.coalesce(F.max("state"), at_limit, F.lit(MISSING_PAGE))
@@ -70,18 +79,12 @@ class PageScan:
         return self.outcomes().where(F.col("outcome") != COMPLETE)
 
     def visited_records(self) -> DataFrame:
-        """Every record read before a scan stopped, with that scan's ``outcome``."""
-        records = self._split.where(F.col("record_no").isNotNull())
-        offset = F.col("page_offset")
-        return (
-            lookup(records, self.outcomes(), ["run_id"], "inner")
-            .where(offset.between(0, F.col("stop_offset")) & (offset % PAGE_SIZE == 0))
-            .select("run_id", "page_offset", "record_no", "payload", "outcome")
-        )
+        """Every record read before a scan stopped, whatever the scan's outcome."""
+        return self._records_of(self.outcomes()).select(*_RECORD)
 
     def records(self) -> DataFrame:
         """The records of the complete scans, repeats included."""
-        return self.visited_records().where(F.col("outcome") == COMPLETE).drop("outcome")
+        return self._records_of(self._complete()).select(*_RECORD)
 
     def extract(self, settings: DataFrame) -> DataFrame:
         """Each run's records that fit its make prefix and date window.
@@ -89,15 +92,13 @@ class PageScan:
         The service is asked to filter as well, but it can't be relied on to do so.
         """
         wanted = settings.select("run_id", "requested_at", "make", "start_date", "end_date")
-        filters = wanted.join(_probe(self._split), "run_id")
-        fields = JsonFields(strings=[*MAKE_FIELDS, *DATE_FIELDS])
+        scans = self._complete().join(wanted, "run_id").join(_probe(self._split), "run_id")
+        fields = JsonFields("payload", strings=[*MAKE_FIELDS, *DATE_FIELDS])
 
         def probed_field(choice: str, names: tuple[str, ...]) -> Column:
             return F.coalesce(*(F.when(F.col(choice) == it, fields.string(it)) for it in names))
 
-        described = fields.parse(
-            lookup(self.records(), filters, ["run_id"], "inner"), "payload"
-        ).withColumns(
+        described = fields.parse(self._records_of(scans)).withColumns(
             {
                 "make_text": probed_field("make_field", MAKE_FIELDS),
                 "date_text": probed_field("date_field", DATE_FIELDS),
@@ -118,6 +119,15 @@ class PageScan:
             )
         )
 
+    def _complete(self) -> DataFrame:
+        return self.outcomes().where(F.col("outcome") == COMPLETE)
+
+    def _records_of(self, scans: DataFrame) -> DataFrame:
+        """The records before each scan's ``stop_offset``, along with the scan's columns."""
+        records = self._split.where(F.col("record_no").isNotNull() & _on_path()).select(*_RECORD)
+        joined = lookup(records, scans, ["run_id"], "inner")
+        return joined.where(F.col("page_offset") < F.col("stop_offset"))
+
 
 def has_make_prefix(make: Column, prefix: Column) -> Column:
     """A literal, caseless prefix match, so that a brand finds its maker's legal name."""
@@ -134,6 +144,11 @@ def probe_fields(responses: DataFrame) -> DataFrame:
     return _probe(_split_pages(responses.where(F.col("page_offset") == 0)))
 
 
+def _on_path() -> Column:
+    """Whether a scan would come to a page's offset."""
+    return (F.col("page_offset") >= 0) & (F.col("page_offset") % PAGE_SIZE == 0)
+
+
 def _split_pages(responses: DataFrame) -> DataFrame:
     """One row per record of each page's last response, or a single row if it has none."""
     answered = (F.col("http_status") < FIRST_ERROR_STATUS).eqNullSafe(True)

@@ -22,7 +22,7 @@ from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import COMPLAINTS, FEEDS, RECALLS, VEHICLE, Feed
 from defectlens.sinks.database import DatabaseTable, embedded_database
 from defectlens.sinks.scratch import scratch_path
-from defectlens.sources.tables import read_table
+from defectlens.sources.tables import read_for_parsing, read_table
 from defectlens.warehouse import Warehouse
 
 
@@ -56,7 +56,7 @@ def extract_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_complaint_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every recorded complaint response."""
-    split = split_responses(read_table(spark, data_dir, "complaint_responses"))
+    split = split_responses(read_for_parsing(spark, data_dir, "complaint_responses"))
     return records_of(split).select("response_id", *_record_columns())
 
 
@@ -73,7 +73,8 @@ def extract_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the uploaded files, with the feed that each file goes to."""
-    split = uploads.route_files(Warehouse.scratch(spark), read_table(spark, data_dir, "upload_files"))
+    files = read_for_parsing(spark, data_dir, "upload_files")
+    split = uploads.route_files(Warehouse.scratch(spark), files)
     record_no, *content = _record_columns()
     return split.where(record_no.isNotNull()).select(
         "file_id", record_no, F.col("outcome").alias("kind"), *content
@@ -83,7 +84,7 @@ def route_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded files into copies of the raw tables, and report on every file."""
     warehouse = scratch_copy(spark, data_dir, *FEEDS)
-    return uploads.load_files(warehouse, read_table(spark, data_dir, "upload_files"))
+    return uploads.load_files(warehouse, read_for_parsing(spark, data_dir, "upload_files"))
 
 
 def key_recall_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,7 @@ def upsert_recalls_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a complaint backfill halfway, finish it from stored state and return its ledger."""
-    records = read_table(spark, data_dir, COMPLAINTS.landing_table)
+    records = read_for_parsing(spark, data_dir, COMPLAINTS.landing_table)
     warehouse = scratch_copy(spark, data_dir, COMPLAINTS)
     Backfill(warehouse, COMPLAINTS).run(records, commits=2, stop_after=1)
     restarted = Backfill(Warehouse(spark, warehouse.root), COMPLAINTS)
@@ -158,16 +159,16 @@ def _record_columns() -> list[Column]:
 
 
 def _keyed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    records = read_table(spark, data_dir, feed.landing_table)
+    records = read_for_parsing(spark, data_dir, feed.landing_table)
     return key_records(records, feed).select("record_id", feed.key)
 
 
 def _mapped(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    records = read_table(spark, data_dir, feed.landing_table)
+    records = read_for_parsing(spark, data_dir, feed.landing_table)
     return map_records(records, feed).select("record_id", *feed.schema.names)
 
 
 def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = scratch_copy(spark, data_dir, feed)
-    load_feed(warehouse, feed, read_table(spark, data_dir, feed.landing_table))
+    load_feed(warehouse, feed, read_for_parsing(spark, data_dir, feed.landing_table))
     return warehouse.raw(feed).records()

@@ -4,6 +4,7 @@ Senders spell the same field in several ways. Every list of names below is in or
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def key_records(records: DataFrame, feed: Feed) -> DataFrame:
     """The records whose ``payload`` is a JSON object, with the feed's key column added."""
     layout = LAYOUTS[feed]
     fields = _json_fields(layout, layout.fingerprint)
-    parsed = fields.parse(records, "payload").where(fields.is_object)
+    parsed = fields.parse(records).where(fields.is_object)
     return parsed.select(*records.columns, _key(layout, fields).alias(feed.key))
 
 
@@ -90,28 +91,30 @@ def map_records(
     ``ingested_at`` names the column that holds the load time. Payloads that aren't JSON objects
     are dropped, or on request kept with a null key.
     """
+    fields, raw_columns = _mapping(feed, ingested_at)
+    parsed = fields.parse(records)
+    if not keep_unreadable:
+        parsed = parsed.where(fields.is_object)
+    return parsed.select(*(name for name in records.columns if name != "payload"), *raw_columns)
+
+
+@cache
+def _mapping(feed: Feed, ingested_at: str) -> tuple[JsonFields, list[Column]]:
+    """Built once, since a stream would otherwise spend longer on this than on a small batch."""
     layout = LAYOUTS[feed]
     fields = _json_fields(layout, tuple(layout.fields))
-    stamps = {
+    values = {column.name: _value(column, layout, fields) for column in feed.schema} | {
         feed.key: F.when(fields.is_object, _key(layout, fields)),
         "source": F.lit(layout.source),
         "ingested_at": F.col(ingested_at),
         "raw_payload": F.col("payload"),
     }
-    mapped = [
-        (stamps[column.name] if column.name in stamps else _value(column, layout, fields)).alias(
-            column.name
-        )
-        for column in feed.schema
-    ]
-    parsed = fields.parse(records, "payload")
-    if not keep_unreadable:
-        parsed = parsed.where(fields.is_object)
-    return parsed.select(*(name for name in records.columns if name != "payload"), *mapped)
+    return fields, [value.alias(name) for name, value in values.items()]
 
 
 def _json_fields(layout: RecordLayout, wanted: Names) -> JsonFields:
-    return JsonFields([*layout.number, *(name for it in wanted for name in layout.fields[it])])
+    names = [name for value in wanted for name in layout.fields[value]]
+    return JsonFields("payload", values=[*layout.number, *names])
 
 
 def _key(layout: RecordLayout, fields: JsonFields) -> Column:

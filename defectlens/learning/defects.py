@@ -13,6 +13,7 @@ from defectlens.learning.evidence import learn_evidence, names_one_component, po
 from defectlens.operators.joins import asof_join, lookup
 from defectlens.operators.latest import top_per_group
 from defectlens.schemas import COMPLAINTS, RECALLS, VEHICLE, Feed
+from defectlens.session import side_by_side
 from defectlens.sinks.scratch import materialize
 
 # A rise counts as emerging from this many complaints and this deviance (the 1% level) upwards.
@@ -75,8 +76,11 @@ def match_to_recalls(complaints: DataFrame, recalls: DataFrame, makers: DataFram
     """
     own_vehicle = F.concat_ws(" ", F.col("model_year").cast("string"), "model")
     recall_text = F.concat_ws(". ", "subject", "defect_summary")
-    asked = _worded(complaints, makers, COMPLAINTS, F.col("narrative"), own_vehicle)
-    offered = _worded(recalls, makers, RECALLS, recall_text, F.concat_ws(". ", own_vehicle, recall_text))
+    recalled_vehicles = F.concat_ws(". ", own_vehicle, recall_text)
+    asked, offered = side_by_side(
+        lambda: _worded(complaints, makers, COMPLAINTS, F.col("narrative"), own_vehicle),
+        lambda: _worded(recalls, makers, RECALLS, recall_text, recalled_vehicles),
+    )
     defects = _defect_phrases(asked.unionByName(offered)).select("term")
 
     clue = ["brand", "term", "vehicle"]

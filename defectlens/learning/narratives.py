@@ -3,17 +3,15 @@
 from datetime import date
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from defectlens.functions.phrases import ngrams, words
+from defectlens.functions.phrases import word_pairs, words
 from defectlens.learning.evidence import learn_evidence, names_one_component
 from defectlens.learning.logistic import fit_and_score
 from defectlens.operators.joins import lookup, union_all, with_totals
 from defectlens.sinks.scratch import materialize
 
-# Sums of this type are exact, so equal narratives get equal scores in whatever order they add up.
-_EXACT = "decimal(18,9)"
 # A term that every narrative has. It keeps the commonest component among the candidates.
 _ANY = ""
 
@@ -54,7 +52,7 @@ def score_harm(complaints: DataFrame, learn_before: date) -> DataFrame:
     harmful = F.greatest("crash", "fire").alias("harmful")
     tokens = F.col("tokens")
     component = F.array(F.concat_ws(":", F.lit("#"), "component_norm"))
-    terms = F.concat(tokens, ngrams(F.array_join(tokens, " "), 2), component)
+    terms = F.concat(tokens, word_pairs(tokens), component)
     narratives = (
         complaints.dropna(subset=["narrative", "received_date"])
         .withColumn("tokens", words(F.col("narrative")))
@@ -85,7 +83,7 @@ def _train_classifier(examples: DataFrame) -> DataFrame:
 
 def _classify(narratives: DataFrame, model: DataFrame) -> DataFrame:
     terms = narratives.select("complaint_pk", F.explode(F.array_append("terms", _ANY)).alias("term"))
-    log_odds = F.log("prior") + F.sum(F.col("weight").cast(_EXACT))
+    log_odds = F.log("prior") + _stable_sum(F.col("weight"))
     candidates = (
         lookup(terms, model, ["term"], "inner")
         .repartition("complaint_pk")
@@ -94,9 +92,15 @@ def _classify(narratives: DataFrame, model: DataFrame) -> DataFrame:
         .withColumn("best", F.max("score").over(Window.partitionBy("complaint_pk")))
     )
     # The labels that no word speaks for share the prior probability that the candidates leave.
-    unspoken = F.greatest(1 - F.sum(F.col("prior").cast(_EXACT)), F.lit(0)) * F.exp(-F.max("best"))
-    spoken = F.sum(F.exp(F.col("score") - F.col("best")).cast(_EXACT))
+    unspoken = F.greatest(1 - _stable_sum(F.col("prior")), F.lit(0)) * F.exp(-F.max("best"))
+    spoken = _stable_sum(F.exp(F.col("score") - F.col("best")))
     return candidates.groupBy("complaint_pk").agg(
         F.min(F.struct(-F.col("score"), "label"))["label"].alias("predicted_component"),
         (1 / (spoken + unspoken)).alias("confidence"),
     )
+
+
+def _stable_sum(value: Column) -> Column:
+    """A sum in fixed point, so equal narratives score equally in whatever order terms add up."""
+    unit = float(2**32)
+    return F.sum((value * unit).cast("long")) / unit

@@ -21,7 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Nothing is broadcast on trust: Spark does so only below its size threshold. Above it,
     adaptive execution splits a hot key of ``rows`` over many tasks, provided that both sides are
     shuffled for this very join. A plain equi-join would reuse the partitioning of an aggregated
-    ``table`` and forfeit the split; null-safe keys never do.
+    ``table`` and forfeit the split; null-safe keys don't. Two lookups in a row on the same keys
+    forfeit it too, so join such tables to each other first.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -1,6 +1,7 @@
 """Reading chosen fields from a column of JSON records, with one parse for nearly every row."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ _DECODED, _TOKENS, _RECORD = "_decoded", "_tokens", "_record"
 
 
 class JsonFields:
-    """The case-sensitive top-level fields that a job needs from each record.
+    """The case-sensitive top-level fields that a job needs from the column ``source``.
 
     :meth:`parse` adds a hidden column; the other methods are expressions over it. Decoding loses
     the difference between ``0`` and ``"0"``, so the few rows where that could matter get a second,
@@ -28,32 +29,23 @@ class JsonFields:
     """
 
     def __init__(
-        self, values: Iterable[str] = (), strings: Iterable[str] = (), scalars: Iterable[str] = ()
+        self,
+        source: str,
+        values: Iterable[str] = (),
+        strings: Iterable[str] = (),
+        scalars: Iterable[str] = (),
     ):
+        self._source = source
         self._values = list(dict.fromkeys(values))
         self._strings = list(dict.fromkeys(strings))
         self._texts = list(dict.fromkeys([*self._values, *scalars]))
         self._names = list(dict.fromkeys([*self._texts, *self._strings]))
 
-    def parse(self, rows: DataFrame, source: str) -> DataFrame:
-        """Parse the ``source`` column. Every row is kept, readable or not."""
-        text = F.col(source)
-        texts, values, strings = map(self._decoded, (self._texts, self._values, self._strings))
-        in_doubt = _any_match(values, _MAYBE_EMPTY_OR_RESPELLED) | _any_match(
-            strings, _MAYBE_NOT_A_STRING
-        )
-        is_object = json_text.is_object(text, F.col(_DECODED))
-        non_empty = F.transform(values, lambda value: F.when(value != "", value))
-        record = F.struct(
-            _corrected(texts, self._texts, _as_spelled).alias("texts"),
-            _corrected(non_empty, self._values, _if_filled).alias("filled"),
-            _corrected(strings, self._strings, _if_string).alias("strings"),
-        )
-        parsed = (
-            rows.withColumn(_DECODED, json_text.decode_object(text, self._names))
-            .withColumn(_TOKENS, F.when(in_doubt & is_object, json_text.members(text)))
-            .withColumn(_RECORD, F.when(is_object, record))
-        )
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Parse the source column. Every row is kept, readable or not."""
+        parsed = rows
+        for name, column in self._steps.items():
+            parsed = parsed.withColumn(name, column)
         # The generator keeps later filters from being pushed down as further copies of the parse.
         return parsed.select(*rows.columns, F.explode(F.array(_RECORD)).alias(_RECORD))
 
@@ -75,6 +67,25 @@ class JsonFields:
         texts = ", ".join(f"{_RECORD}.filled[{self._values.index(name)}]" for name in names)
         return F.expr(f"coalesce({texts})")
 
+    @cached_property
+    def _steps(self) -> dict[str, Column]:
+        text = F.col(self._source)
+        texts, values, strings = map(self._decoded, (self._texts, self._values, self._strings))
+        doubtful_value = _any_match(values, _MAYBE_EMPTY_OR_RESPELLED)
+        in_doubt = doubtful_value | _any_match(strings, _MAYBE_NOT_A_STRING)
+        is_object = json_text.is_object(text, F.col(_DECODED))
+        non_empty = F.transform(values, lambda value: F.when(value != "", value))
+        record = F.struct(
+            _corrected(texts, self._texts, _as_spelled).alias("texts"),
+            _corrected(non_empty, self._values, _if_filled).alias("filled"),
+            _corrected(strings, self._strings, _if_string).alias("strings"),
+        )
+        return {
+            _DECODED: json_text.decode_object(text, self._names),
+            _TOKENS: F.when(in_doubt & is_object, json_text.members(text)),
+            _RECORD: F.when(is_object, record),
+        }
+
     def _decoded(self, names: list[str]) -> Column:
         listed = ", ".join(f"{_DECODED}.f{self._names.index(name)}" for name in names)
         return F.expr(f"CAST(array({listed}) AS array<string>)")

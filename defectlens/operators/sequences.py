@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from defectlens.operators.joins import lookup
 from defectlens.sinks.scratch import materialize
 
-# The most rows of one key that a single task should sort.
-MAX_SORTED = 50_000
+# The most rows of one key that a single task sorts. An ordinary key has a handful.
+MAX_SORTED = 2_000
 
 
 def in_key_order(

@@ -18,11 +18,12 @@ YES = ("true", "Y")
 
 
 class Detail(NamedTuple):
-    """How to read a value, and the fields that this needs as strings or as flags and counts."""
+    """How to read a value, and the fields that this needs, declared as for :class:`JsonFields`."""
 
     read: Callable[[JsonFields], Column]
     strings: tuple[str, ...] = ()
     scalars: tuple[str, ...] = ()
+    values: tuple[str, ...] = ()
 
 
 def _text(*names: str) -> Detail:
@@ -43,6 +44,11 @@ def _count(name: str) -> Detail:
     return Detail(lambda fields: whole_number(fields.text(name)), scalars=(name,))
 
 
+def _measure(name: str) -> Detail:
+    """A :func:`_count` for which zero differs from unknown, so that -0 must not pass as 0."""
+    return Detail(_count(name).read, values=(name,))
+
+
 DETAILS = {
     "narrative": _text(*NARRATIVE_FIELDS),
     "vin": Detail(lambda fields: F.upper(blank_to_null(fields.string("vin"))), strings=("vin",)),
@@ -50,11 +56,11 @@ DETAILS = {
     "fire": _flag("fire"),
     "injuries": _count("injuries"),
     "deaths": _count("deaths"),
-    "mileage": _count("mileage"),
+    "mileage": _measure("mileage"),
     "subject": _text("subject"),
     "defect_summary": _text("defect_summary"),
     "supersedes": Detail(lambda fields: F.trim(fields.string("supersedes")), ("supersedes",)),
-    "potentially_affected": _count("potentially_affected"),
+    "potentially_affected": _measure("potentially_affected"),
 }
 
 
@@ -62,13 +68,16 @@ def with_details(raw: DataFrame, *names: str) -> DataFrame:
     """Add the named :data:`DETAILS` as columns, from one parse of ``raw_payload``."""
     details = {name: DETAILS[name] for name in names}
     fields = JsonFields(
+        "raw_payload",
+        values=[field for detail in details.values() for field in detail.values],
         strings=[field for detail in details.values() for field in detail.strings],
         scalars=[field for detail in details.values() for field in detail.scalars],
     )
     values = [detail.read(fields).alias(name) for name, detail in details.items()]
-    return fields.parse(raw, "raw_payload").select(*raw.columns, *values)
+    return fields.parse(raw).select(*raw.columns, *values)
 
 
 def read_detailed(spark: SparkSession, data_dir: str, feed: Feed, *names: str) -> DataFrame:
     """Staged rows with details. These are read first, so that payloads stay out of the shuffle."""
-    return stage(with_details(read_table(spark, data_dir, feed.raw_table), *names), feed, *names)
+    raw = read_table(spark, data_dir, feed.raw_table)
+    return stage(with_details(raw, *names), feed, *names)

@@ -14,7 +14,7 @@ from defectlens.plans.refresh import refresh_mart
 from defectlens.plans.staging import read_staged
 from defectlens.schemas import COMPLAINTS, FEEDS, RECALLS, Feed
 from defectlens.session import concurrently
-from defectlens.sources.tables import read_table
+from defectlens.sources.tables import read_landed
 from defectlens.warehouse import Warehouse
 
 
@@ -70,18 +70,16 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeds_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job on both feeds and return the fresh mart."""
-    landed = {feed: read_table(spark, data_dir, feed.landing_table) for feed in FEEDS}
-    return run_nightly(scratch_copy(spark, data_dir, *FEEDS), landed).models[kpis.MART]
+    warehouse = scratch_copy(spark, data_dir, *FEEDS)
+    return run_nightly(warehouse, read_landed(spark, data_dir)).models[kpis.MART]
 
 
 def refresh_kpis_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, load both feeds, and return the rows that a refresh removes and adds."""
     warehouse = scratch_copy(spark, data_dir, *FEEDS)
     refresh_mart(warehouse)
-    concurrently(
-        lambda feed: load_feed(warehouse, feed, read_table(spark, data_dir, feed.landing_table)),
-        FEEDS,
-    )
+    landed = read_landed(spark, data_dir)
+    concurrently(lambda feed: load_feed(warehouse, feed, landed[feed]), FEEDS)
     return refresh_mart(warehouse)
 
 

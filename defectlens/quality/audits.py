@@ -22,12 +22,12 @@ from defectlens.sinks.scratch import materialize
 def undated_records(raw: DataFrame, feed: Feed) -> DataFrame:
     """The staged records that miss the fact table, with the date text that their sender gave."""
     names = LAYOUTS[feed].fields[feed.event_date]
-    fields = JsonFields(names)
+    fields = JsonFields("raw_payload", values=names)
     undated = F.col(feed.event_date).isNull()
     # Dated versions still compete to be the latest, but their payloads needn't be shuffled.
     staged = stage(raw.withColumn("raw_payload", F.when(undated, F.col("raw_payload"))), feed)
     date_text = fields.first_filled(names)
-    return fields.parse(staged.where(undated), "raw_payload").select(
+    return fields.parse(staged.where(undated)).select(
         F.lit(feed.name).alias("feed"),
         F.col(feed.key).alias("row_key"),
         "make",
@@ -47,11 +47,13 @@ def field_drift(landed: Mapping[Feed, DataFrame]) -> DataFrame:
         )
         for feed, rows in landed.items()
     )
-    members = F.posexplode_outer(json_text.members(F.col("payload")))
+    payload = F.col("payload")
+    members = F.when(json_text.is_object(payload), json_text.members(payload))
+    fields = F.posexplode_outer("members").alias("position", "field_name", "token")
     # Counting each record at its first field gives the totals without a second parse.
     counts = (
-        records.where(json_text.is_object(F.col("payload")))
-        .select(*period, members.alias("position", "field_name", "token"))
+        records.select(*period, F.explode(F.array_compact(F.array(members))).alias("members"))
+        .select(*period, fields)
         .groupBy(*period, "field_name", json_text.token_type(F.col("token")).alias("json_type"))
         .agg(
             F.count("*").alias("records"),

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from defectlens.operators.joins import union_all
 from defectlens.plans import star
 from defectlens.plans.build import STAR, write_models
-from defectlens.plans.staging import read_staged
-from defectlens.quality import assertions, audits, history, suite
+from defectlens.plans.kpis import MART
+from defectlens.plans.staging import read_staged, stage
+from defectlens.quality import assertions, audits, history, repairs, suite
 from defectlens.quality.assertions import Models, Target
 from defectlens.schemas import COMPLAINTS, FEEDS, Feed
 from defectlens.session import concurrently
 from defectlens.sinks.scratch import materialize
-from defectlens.sources.tables import read_table
+from defectlens.sources.tables import read_for_parsing, read_landed, read_table
 from defectlens.warehouse import Warehouse
 
 
@@ -62,11 +63,26 @@ def rejected_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).audit("undated_records").replace(rejected)
 
 
+def recoverable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates, model years and components that the loads left empty but the payloads hold."""
+    return union_all(
+        repairs.recoverable_values(read_table(spark, data_dir, feed.raw_table), feed)
+        for feed in FEEDS
+    )
+
+
+def repaired_quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart with the recoverable values filled in, so that those records count too."""
+    staged = {
+        feed: stage(repairs.repair(read_table(spark, data_dir, feed.raw_table), feed), feed)
+        for feed in FEEDS
+    }
+    return write_models(Warehouse.scratch(spark), staged, [MART])[MART]
+
+
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types that each feed sends per month, to catch renamed or new ones."""
-    return audits.field_drift(
-        {feed: read_table(spark, data_dir, feed.landing_table) for feed in FEEDS}
-    )
+    return audits.field_drift(read_landed(spark, data_dir))
 
 
 def page_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +107,7 @@ def vehicle_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what each landed complaint would change, since an upsert leaves no trace of it."""
     log = history.change_log(
-        read_table(spark, data_dir, COMPLAINTS.landing_table),
+        read_for_parsing(spark, data_dir, COMPLAINTS.landing_table),
         read_table(spark, data_dir, COMPLAINTS.raw_table),
     )
     return Warehouse.scratch(spark).audit("complaint_changes").replace(log)

@@ -17,9 +17,10 @@ from defectlens.sinks.files import Folder
 
 # Column types that differ by database. Derby can't compare CLOBs, so its key is a VARCHAR.
 _COLUMN_TYPES = {
-    "derby": {"key": "VARCHAR(32672)", "string": "CLOB", "timestamp": "TIMESTAMP"},
-    "postgresql": {"key": "TEXT", "string": "TEXT", "timestamp": "TIMESTAMP WITH TIME ZONE"},
+    "derby": {"key": "VARCHAR(32672)", "string": "CLOB", "json": "CLOB", "timestamp": "TIMESTAMP"},
+    "postgresql": {"key": "TEXT", "string": "TEXT", "json": "JSONB", "timestamp": "TIMESTAMPTZ"},
 }
+_PAYLOAD = "raw_payload"
 # The SQL states for "table already exists" in Derby and in PostgreSQL.
 _ALREADY_EXISTS = ("X0Y32", "42P07")
 
@@ -65,7 +66,7 @@ class DatabaseTable:
             # Derby ignores trailing spaces when it compares text; the length tells such keys apart.
             length = f"key_length INT NOT NULL GENERATED ALWAYS AS (LENGTH({self._key}))"
             constraint = f"{length}, PRIMARY KEY ({self._key}, key_length)"
-        definitions = self._definitions(not_null=self.feed.required)
+        definitions = self._definitions(is_target=True)
         try:
             self._execute(f"CREATE TABLE {self.name} ({definitions}, {constraint})")
         except Py4JJavaError as error:
@@ -78,7 +79,7 @@ class DatabaseTable:
         """Insert new keys and replace stored ones in one transaction; one row per key."""
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         numbering = "row_no BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY"
-        self._execute(f"CREATE TABLE {staging} ({self._definitions()}, {numbering})")
+        self._execute(f"CREATE TABLE {staging} ({self._definitions(is_target=False)}, {numbering})")
         try:
             rows.select(*self.feed.schema.names).write.options(
                 batchsize=ROWS_PER_STATEMENT, numPartitions=self._connections
@@ -105,26 +106,30 @@ class DatabaseTable:
         rows = reader.jdbc(self.url, self.name, properties=self._properties)
         return rows.select(*self.feed.schema.names)
 
-    def _definitions(self, not_null: tuple[str, ...] = ()) -> str:
+    def _definitions(self, is_target: bool) -> str:
+        """The columns of the target, or of a staging table, which takes nulls and any payload."""
         types = _COLUMN_TYPES[self._dialect]
+        special = {self.feed.key: "key", _PAYLOAD: "json" if is_target else "string"}
         definitions = []
         for field in self.feed.schema:
-            kind = "key" if field.name == self.feed.key else field.dataType.simpleString()
-            constraint = " NOT NULL" if field.name in not_null else ""
+            kind = special.get(field.name, field.dataType.simpleString())
+            constraint = " NOT NULL" if is_target and field.name in self.feed.required else ""
             definitions.append(f'"{field.name}" {types.get(kind, kind)}{constraint}')
         return ", ".join(definitions)
 
     def _swap_statements(self, staging: str) -> list[str]:
-        key, target = self._key, self.name
-        names = ", ".join(f'"{name}"' for name in self.feed.schema.names)
+        key, target, types = self._key, self.name, _COLUMN_TYPES[self._dialect]
+        values = {f'"{name}"': f'"{name}"' for name in self.feed.schema.names}
+        if types["json"] != types["string"]:
+            values[f'"{_PAYLOAD}"'] = f'CAST("{_PAYLOAD}" AS {types["json"]})'
         same_key = f"s.{key} = {target}.{key} AND LENGTH(s.{key}) = LENGTH({target}.{key})"
         # A task that is retried after its commit stages its rows twice; one copy is enough.
-        first_copies = f"SELECT MIN(row_no) AS first_no FROM {staging} GROUP BY {key}, LENGTH({key})"
+        firsts = f"SELECT MIN(row_no) AS first_no FROM {staging} GROUP BY {key}, LENGTH({key})"
         return [
             f"CREATE INDEX by_key_{uuid.uuid4().hex[:12]} ON {staging} ({key})",
             f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
-            f"INSERT INTO {target} ({names}) SELECT {names}"
-            f" FROM ({first_copies}) f JOIN {staging} s ON s.row_no = f.first_no",
+            f"INSERT INTO {target} ({', '.join(values)}) SELECT {', '.join(values.values())}"
+            f" FROM ({firsts}) f JOIN {staging} s ON s.row_no = f.first_no",
         ]
 
     def _execute(self, *statements: str) -> None:

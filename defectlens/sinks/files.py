@@ -19,6 +19,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files under it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

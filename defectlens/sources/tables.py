@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from defectlens.schemas import INPUTS, Feed
+from defectlens.schemas import FEEDS, INPUTS, Feed
 from defectlens.sinks import catalog
 from defectlens.sinks.files import Folder
 from defectlens.warehouse import Warehouse
 
+# Compressed; about a megabyte of JSON.
+_BYTES_WORTH_A_TASK = 128 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``, or a warehouse's own table."""
@@ -15,6 +18,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for a job that goes on to parse the table's JSON.
+
+    Spark splits files by their compressed size, so a few megabytes that take many seconds to parse
+    would go to one core. Only such a table is shuffled; one that fills the cluster is left alone.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    files = Folder(spark, f"{data_dir}/{name}.parquet")
+    if not files.exists() or (splits := rows.rdd.getNumPartitions()) >= cores:
+        return rows
+    wanted = min(cores, files.size() // _BYTES_WORTH_A_TASK)
+    return rows.repartition(wanted) if wanted > 2 * splits else rows
+
+
+def read_landed(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """Each feed's records that wait to be loaded."""
+    return {feed: read_for_parsing(spark, data_dir, feed.landing_table) for feed in FEEDS}
+
+
 def raw_table_sql(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     """:func:`read_table` of a feed's raw table as a query, for the definition of a view."""
     if Warehouse.exists_at(spark, data_dir):

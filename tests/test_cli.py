@@ -2,9 +2,16 @@
 
 import json
 
+import pyarrow.parquet as pq
+import pytest
+
 from defectlens.cli import main
 from defectlens.jobs import JOBS
-from tests.support import complaint, landed, recall, rows_of
+from defectlens.schemas import RECALLS
+from defectlens.sinks.database import embedded_database
+from defectlens.streaming import monitors
+from defectlens.streaming.watch import STREAM_SETTINGS, STREAMS
+from tests.support import arrow_table, complaint, frame, landed, recall, rows_of, uploaded
 
 
 def test_the_life_of_a_warehouse(spark, tables, tmp_path, capsys):
@@ -22,6 +29,7 @@ def test_the_life_of_a_warehouse(spark, tables, tmp_path, capsys):
     assert run("load-files", "--folder", str(tmp_path / "in")) == 0
     assert run("compact") == 0
     assert run("refresh") == 0
+    assert run("compact") == 0
     assert spark.table("mart.daily_quality_kpis").count() == 3
     assert run("build") == 0
     assert run("check") == 1
@@ -35,3 +43,64 @@ def test_named_jobs_are_listed_and_run(spark, tables, tmp_path, capsys):
     data_dir, output = tables(raw_recalls=[recall(1)]), str(tmp_path / "out")
     assert main(["run", "dim_component", "--data", data_dir, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output), "component_name") == [("steering",)]
+
+
+def test_rows_move_from_a_database_into_a_warehouse_and_its_reports(spark, tables, tmp_path):
+    notice = {"nhtsa_id": "1", "manufacturer": "Acme, Inc.", "report_date": "2024-01-02"}
+    makers = [{"maker_name": "ACME, INC.", "brand": "ACME"}]
+    data = ["--data", tables(recall_feed=landed(notice), maker_names=makers)]
+    database = ["--database", embedded_database(spark, str(tmp_path / "database"))]
+    root, output = str(tmp_path / "warehouse"), str(tmp_path / "out")
+
+    assert main(["load-database", *database, *data]) == 0
+    assert main(["init", "--warehouse", root, *database]) == 0
+    assert main(["load-makers", "--warehouse", root, *data]) == 0
+    assert main(["run", "recall_exposure_by_brand", "--data", root, "--output", output]) == 0
+
+    assert rows_of(spark.read.parquet(output), "brand", "recalls") == [("ACME", 1)]
+
+
+def test_models_can_be_built_from_raw_tables_kept_elsewhere(spark, tables, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    data = ["--data", tables(raw_complaints=[complaint(1), complaint(1)])]
+
+    assert main(["build", *warehouse]) == 1
+    assert "no table has been written" in capsys.readouterr().err
+    assert main(["build", *warehouse, *data]) == main(["check", *warehouse, *data]) == 0
+
+    assert [spark.table(it).count() for it in ("raw.complaints", "stg.stg_complaints")] == [2, 1]
+
+
+# Where each stream's outcome is, and how many rows the test's deliveries leave there.
+STREAM_OUTCOMES = {
+    "recalls": (lambda it: it.input_table("raw_recalls"), 2),
+    "complaints": (lambda it: it.input_table("raw_complaints"), 1),
+    "files": (lambda it: it.input_table("raw_complaints"), 1),
+    "mart": (lambda it: it.mart("daily_quality_kpis").read(), 2),
+    "feed-health": (lambda it: monitors.feed_health_table(it).read(), 2),
+    "redeliveries": (monitors.redeliveries, 1),
+    "volume": (lambda it: monitors.volume_table(it).read(), 1),
+    "recall-alerts": (lambda it: it.spark.read.parquet(monitors.alerts_path(it)), 2),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_each_stream_takes_in_what_has_arrived(warehouse, tmp_path, configure, name):
+    configure(STREAM_SETTINGS)
+    warehouse.raw(RECALLS).adopt(frame("raw_recalls", [recall(1)]))
+    warehouse.landing("maker_names").replace(frame("maker_names", []))
+    filed = {"Make": "ACME", "Component": "STEERING", "DateReceived": "2024-01-02"}
+    inbox = tmp_path / "inbox"
+    for table, rows in {
+        "recall_feed": landed({"nhtsa_id": "2"}),
+        "complaint_feed": landed(filed, filed),
+        "upload_files": uploaded([filed]),
+        "raw_complaints": [complaint(1)],
+    }.items():
+        (inbox / table).mkdir(parents=True)
+        pq.write_table(arrow_table(table, rows), inbox / table / "1.parquet")
+
+    assert main(["stream", name, "--warehouse", warehouse.root, "--inbox", str(inbox)]) == 0
+
+    outcome, rows = STREAM_OUTCOMES[name]
+    assert outcome(warehouse).count() == rows

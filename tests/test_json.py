@@ -56,10 +56,10 @@ def agrees(text, value) -> bool:
 
 
 def evaluate(texts: list[str]) -> list[dict]:
-    fields, text = JsonFields(values=["a"], strings=["A"]), F.col("text")
+    fields, text = JsonFields("text", values=["a"], strings=["A"]), F.col("text")
     members = F.when(fields.is_object, json_text.members(text))
     rows = SparkSession.active().createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
-    found = fields.parse(rows, "text").select(
+    found = fields.parse(rows).select(
         text,
         json_text.is_object(text).alias("is_object"),
         json_text.element_tokens(text).alias("elements"),

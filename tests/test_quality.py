@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from defectlens.plans.build import rebuild
 from defectlens.quality import assertions, queries
 from defectlens.quality.assertions import Target
-from defectlens.quality.history import version_history
+from defectlens.quality.history import change_log, version_history
 from defectlens.quality.suite import DataQualityError, run_suite
 from defectlens.schemas import COMPLAINTS, RECALLS
-from tests.support import at, complaint, frame, landed, recall, rows_of
+from tests.messy_data import MessyData
+from tests.support import assert_same_rows, at, complaint, defined, frame, landed, recall, rows_of
 
 CHILD, PARENT = Target("child", "make"), Target("parent", "make")
 ROW_KEYS = {"child": "recall_pk"}
@@ -88,6 +89,47 @@ def test_the_change_log_compares_each_delivery_with_the_one_before(spark, tables
     ]
 
 
+def test_crowded_keys_give_the_same_history_and_change_log(tables, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = MessyData(seed=8).tables()
+    raw, records = (frame(name, rows[name]) for name in ("raw_complaints", "complaint_feed"))
+    data_dir = tables(**rows)
+    assert_same_rows(change_log(records, raw, max_sorted=2), defined("load_change_log", data_dir))
+    assert_same_rows(version_history(raw, 2), defined("complaint_version_history", data_dir))
+
+
+def test_which_empty_values_are_recovered(spark, tables):
+    def undated(key, **payload):
+        return complaint(key, None, payload=payload)
+
+    other_sender = {"modelYear": 2020.0, "components": " SEATS", "incidentOn": "1/2/2024"}
+    rows = [
+        undated("month first", DateReceived="soon", filedOn="02/29/2024"),
+        undated("digits", date_received=20240305, filedOn="01/01/2000"),
+        undated("unpadded", DateReceived=" 2024-3-6T08:00"),
+        undated("hopeless", DateReceived="2024-02-30", date_received="2024", filedOn="13/01/2024"),
+        undated("corrected", filedOn="01/01/2000"),
+        complaint("corrected", ingested_at=at(1), payload={"filedOn": "01/01/2000"}),
+        complaint("sender", model_year=None, component=" ", payload=other_sender),
+        # The cut-off payload is made up.
+        complaint("broken", None, raw_payload='{"filedOn": "01/01/2000"'),
+    ]
+    notice = recall(1, None, payload={"recall_date": "2023-04-05T00:00:00.000"})
+    data_dir = tables(raw_complaints=rows, raw_recalls=[notice])
+
+    assert rows_of(queries.recoverable_values(spark, data_dir).drop("feed")) == [
+        ("nhtsa:1", "report_date", "recall_date", "2023-04-05"),
+        ("odi:digits", "received_date", "date_received", "2024-03-05"),
+        ("odi:month first", "received_date", "filedOn", "2024-02-29"),
+        ("odi:sender", "component", "components", "SEATS"),
+        ("odi:sender", "incident_date", "incidentOn", "2024-01-02"),
+        ("odi:sender", "model_year", "modelYear", "2020"),
+        ("odi:unpadded", "received_date", "DateReceived", "2024-03-06"),
+    ]
+    repaired = queries.repaired_quality_kpis(spark, data_dir)
+    assert rows_of(repaired.groupBy().sum("recall_count", "complaint_count")) == [(1, 5)]
+
+
 @pytest.mark.parametrize("max_sorted", [1, 100])
 def test_returning_to_earlier_values_starts_a_new_period(max_sorted):
     states = {0: "CA", 1: "CA", 500: None, 501: "CA", 9000: "CA"}

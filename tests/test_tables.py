@@ -15,6 +15,7 @@ from defectlens.ingest.compaction import compact
 from defectlens.ingest.load import load_feed_to_database
 from defectlens.ingest.setup import initialize
 from defectlens.schemas import COMPLAINTS, RECALLS
+from defectlens.session import concurrently
 from defectlens.sinks import scratch
 from defectlens.sinks.catalog import current_rows_sql
 from defectlens.sinks.database import DatabaseTable, embedded_database
@@ -101,6 +102,21 @@ def test_changes_survive_compaction_but_not_replacement(table):
     assert table.changes(4, 5) is None
 
 
+def test_merging_many_upserts_changes_nothing_that_readers_see(spark, table, monkeypatch):
+    monkeypatch.setattr("defectlens.sinks.table.MAX_UNMERGED", 3)
+    table.upsert(pairs(("a", 1)).withColumn(PRESENT, F.lit(False)))
+    for number in range(6):
+        table.upsert(pairs(("b", number), (f"new {number % 2}", number)), tag=str(number))
+        assert len(table.live_commits()) <= 4
+
+    expected = [(None, 0), ("b", 5), ("new 0", 4), ("new 1", 5)]
+    reopened = Table(spark, table.path, ["k"])
+    assert rows_of(reopened.read()) == expected and reopened.tag() == "5"
+    assert rows_of(spark.sql(current_rows_sql(reopened, ["k", "v"]))) == expected
+    before, after = reopened.changes(1, reopened.version())
+    assert (rows_of(before), rows_of(after)) == ([("a", 1), ("b", 2)], expected[1:])
+
+
 def test_absent_raw_columns_take_their_defaults(warehouse):
     started = datetime.now(UTC)
     warehouse.raw(RECALLS).upsert(pairs(("nhtsa:1", 1)).toDF("recall_pk", "raw_payload"))
@@ -164,6 +180,21 @@ def test_scratch_results_need_a_shared_folder_on_a_cluster():
             scratch.scratch_path(cluster, "x")
 
 
+def test_temporary_scratch_removes_only_what_was_made_within(spark):
+    def store(_=None) -> Path:
+        (file, *_) = scratch.materialize(spark.range(1), "test").inputFiles()
+        return Path(file.removeprefix("file:"))
+
+    before = store()
+    with pytest.raises(ZeroDivisionError), scratch.temporary_scratch(spark):
+        within = [store(), *concurrently(store, range(2))]
+        assert all(path.exists() for path in within)
+        raise ZeroDivisionError
+
+    assert not any(path.exists() for path in within)
+    assert before.exists() and store().parents[1] == before.parents[1]
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     table = DatabaseTable(spark, embedded_database(spark, str(tmp_path)), "recalls", RECALLS)
