@@ -54,7 +54,7 @@ def brand_kpis(events: DataFrame, makers: DataFrame, months: int = 12) -> DataFr
 
 
 def recall_exposure(recalls: DataFrame, makers: DataFrame) -> DataFrame:
-    """Recalls and ``potentially_affected`` vehicles per brand and year, with the largest campaign."""
+    """Recalls and ``potentially_affected`` vehicles per brand and year, and the largest recall."""
     size = F.col("potentially_affected")
     largest = F.min(F.when(size.isNotNull(), F.struct(-size, RECALLS.key)))
     return (

@@ -52,9 +52,11 @@ def signal_ratios(complaints: DataFrame, min_complaints: int = 3, threshold: int
     )
     own = _exact("complaints") * _exact("other_total")
     others = _exact("other_complaints") * _exact("vehicle_complaints")
+    margins = with_totals(
+        counts, "complaints", vehicle_complaints=VEHICLE, of_part=["component"], total=[]
+    )
     return (
-        with_totals(counts, "complaints", vehicle_complaints=VEHICLE, of_part=["component"], total=[])
-        .where(F.col("complaints") >= min_complaints)
+        margins.where(F.col("complaints") >= min_complaints)
         .withColumns(
             {
                 "other_complaints": F.col("of_part") - F.col("complaints"),
@@ -77,7 +79,7 @@ def component_pairs(complaints: DataFrame) -> DataFrame:
     Pairs are formed only inside one complaint's own list, never between complaints.
     """
     texts = materialize(complaints.groupBy("component_norm").count(), "component-texts")
-    lists = texts.select("count", F.sort_array(component_list(F.col("component_norm"))).alias("names"))
+    lists = texts.withColumn("names", F.sort_array(component_list(F.col("component_norm"))))
     later_names = F.slice("names", F.col("position") + 2, F.size("names"))
     pairs = (
         lists.select("*", F.posexplode("names").alias("position", "component_a"))

@@ -48,7 +48,7 @@ def supersession_chains(recalls: DataFrame) -> DataFrame:
     """
     named = F.concat(F.lit(LAYOUTS[RECALLS].key_prefix), F.col("supersedes")).alias("named")
     campaigns = materialize(recalls.select("recall_pk", "report_date", named), "campaigns")
-    known = campaigns.select(F.col("recall_pk").alias("named"), F.col("recall_pk").alias("parent_pk"))
+    known = campaigns.selectExpr("recall_pk AS named", "recall_pk AS parent_pk")
     linked = lookup(campaigns, known, ["named"])
     roots = find_roots(linked.select("recall_pk", "parent_pk").toDF("node", "parent"))
     traced = linked.join(roots.toDF("recall_pk", "origin_pk", "depth"), "recall_pk", "left")

@@ -17,12 +17,14 @@ MILEAGE_QUANTILES = {"p10_miles": 0.1, "p50_miles": 0.5, "p90_miles": 0.9}
 
 
 def affected_cars(complaints: DataFrame) -> DataFrame:
-    """The number of different cars (``vin``) behind each make's complaints, per year and to date."""
+    """The different cars (``vin``) behind each make's complaints, per year and to date."""
     to_date = Window.partitionBy("make").orderBy("received_year")
     return (
         complaints.dropna(subset=["make", "received_date", "vin"])
         .groupBy(F.upper("make").alias("make"), F.year("received_date").alias("received_year"))
-        .agg(F.count("*").alias("complaints"), F.hll_sketch_agg("vin", _REGISTER_BITS).alias("vins"))
+        .agg(
+            F.count("*").alias("complaints"), F.hll_sketch_agg("vin", _REGISTER_BITS).alias("vins")
+        )
         .withColumns(
             {
                 "cars": F.hll_sketch_estimate("vins"),

@@ -23,7 +23,8 @@ def top_rising_series(mart: DataFrame, limit: int = 10) -> DataFrame:
             F.min(F.struct(-growth, "date_id"))["date_id"].alias("peak_date"),
         )
     )
-    ranked = top_per_group(peaks, ["month_start"], [F.desc("peak_growth"), *SERIES], limit, "rank_no")
+    highest_first = [F.desc("peak_growth"), *SERIES]
+    ranked = top_per_group(peaks, ["month_start"], highest_first, limit, "rank_no")
     return ranked.select("month_start", "rank_no", *SERIES, "component", "peak_growth", "peak_date")
 
 
@@ -55,7 +56,7 @@ def weekly_make_counts(complaints: DataFrame) -> DataFrame:
 
 
 def weekly_anomalies(complaints: DataFrame, weeks: int = 12) -> DataFrame:
-    """Each make's weekly volume as a z-score against its previous ``weeks``, quiet ones included."""
+    """Each make's weekly volume as a z-score against its previous ``weeks``, quiet or not."""
     by_day = Window.partitionBy("make").orderBy("day_no")
     baseline = by_day.rangeBetween(-7 * weeks, -7)
     # Exact integer sums make the spread exactly 0 when all the weeks are equal.
@@ -128,9 +129,8 @@ def reporting_lags(raw: DataFrame) -> DataFrame:
         .where(F.col("days") >= 0)
         .groupBy("make", "lag_kind", "days")
         .count()
-        .withColumns(
-            {"so_far": F.sum("count").over(group.orderBy("days")), "total": F.sum("count").over(group)}
-        )
+        .withColumn("so_far", F.sum("count").over(group.orderBy("days")))
+        .withColumn("total", F.sum("count").over(group))
         .groupBy("make", "lag_kind")
         .agg(
             F.sum("count").alias("complaints"),

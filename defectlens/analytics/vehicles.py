@@ -15,7 +15,7 @@ HARM_DETAILS = ("crash", "fire", "injuries", "deaths")
 
 
 def harm_totals(complaints: DataFrame) -> DataFrame:
-    """Crashes, fires, injuries and deaths per vehicle, from complaints with :data:`HARM_DETAILS`."""
+    """Crashes, fires, injuries and deaths per vehicle, from the :data:`HARM_DETAILS`."""
     harmful = F.col("crash") | F.col("fire") | (F.col("injuries") > 0) | (F.col("deaths") > 0)
     return (
         complaints.where(F.col("make").isNotNull())

@@ -181,7 +181,9 @@ def _jobs(_: Options) -> None:
 
 
 def _database_table(options: Options, feed: Feed) -> DatabaseTable:
-    login = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
+    login = {
+        key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ
+    }
     return DatabaseTable(get_session(), options.database, f"raw.{feed.name}", feed, login)
 
 

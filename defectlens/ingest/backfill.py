@@ -37,7 +37,7 @@ class Backfill:
             records = records.where(F.col("batch_id") > last_batch)
 
     def ledger(self) -> DataFrame:
-        """One row per committed batch; ``rows_current`` counts the table's rows that came from it."""
+        """One row per committed batch; ``rows_current`` counts the stored rows from it."""
         current = self._warehouse.raw(self._feed).read().where(F.col("batch_id").isNotNull())
         survivors = current.groupBy("batch_id").agg(F.count("*").alias("rows_current"))
         return self._ledger.read().join(survivors, "batch_id", "left").fillna(0, "rows_current")
@@ -57,7 +57,7 @@ class Backfill:
 
 
 def _range_ends(records: DataFrame, parts: int) -> list[int]:
-    """Rising batch ids that cut the records into about equal parts; the last covers all the rest."""
+    """Rising batch ids that cut the records into about equal parts; the last covers the rest."""
     if parts == 1:
         return [_HIGHEST_ID]
     fractions = [part / parts for part in range(1, parts)]

@@ -34,7 +34,9 @@ def run_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.report.drop("started_at", "finished_at")
 
 
-def scan_recall_pages(spark: SparkSession, data_dir: str, max_pages: int | None = None) -> DataFrame:
+def scan_recall_pages(
+    spark: SparkSession, data_dir: str, max_pages: int | None = None
+) -> DataFrame:
     """Every record of every complete scan. Failed scans are noted in an audit table."""
     scan = PageScan(read_table(spark, data_dir, "recall_pages"), max_pages)
     Warehouse.scratch(spark).audit("failed_scans").replace(scan.failures())
@@ -67,7 +69,8 @@ def extract_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = warehouse.landing("extracted_complaints").replace(
         look_up_vehicles(vehicles, read_table(spark, data_dir, "complaint_responses"))
     )
-    warehouse.audit("failed_lookups").replace(answers.where("failed").select(*VEHICLE, "response_id"))
+    failed = answers.where("failed").select(*VEHICLE, "response_id")
+    warehouse.audit("failed_lookups").replace(failed)
     return records_of(answers).select(*VEHICLE, "response_id", *_record_columns())
 
 

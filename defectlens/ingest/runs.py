@@ -89,18 +89,19 @@ def _ingest_recalls(warehouse: Warehouse, settings: DataFrame, scan: PageScan) -
     return stored
 
 
-def _ingest_complaints(warehouse: Warehouse, settings: DataFrame, responses: DataFrame) -> DataFrame:
+def _ingest_complaints(
+    warehouse: Warehouse, settings: DataFrame, responses: DataFrame
+) -> DataFrame:
     """Load the complaints, and return how many each successfully looked-up vehicle has."""
     # Runs that ask for the same vehicle would load the same records; only the last leaves a trace.
-    asking = settings.where(F.col("model_year").isNotNull())
-    last_runs = latest_per_key(asking, VEHICLE, ["run_id"]).select(*VEHICLE, "run_id", "requested_at")
+    asking = settings.dropna(subset="model_year").select(*VEHICLE, "run_id", "requested_at")
+    last_runs = latest_per_key(asking, VEHICLE, ["run_id"])
     answers = warehouse.landing("extracted_complaints").replace(
         look_up_vehicles(last_runs, responses)
     )
     _upsert(warehouse, COMPLAINTS, records_of(answers).drop(*VEHICLE), ["run_id", "record_no"])
-    return (
-        answers.where(~F.col("failed")).groupBy(*VEHICLE).agg(F.count("payload").alias("complaints"))
-    )
+    answered = answers.where(~F.col("failed"))
+    return answered.groupBy(*VEHICLE).agg(F.count("payload").alias("complaints"))
 
 
 def _upsert(warehouse: Warehouse, feed: Feed, records: DataFrame, order: list[str]) -> None:

@@ -79,7 +79,7 @@ def _fit(profiles: DataFrame, clusters: int) -> KMeansModel:
 
 
 def _distances(assigned: DataFrame) -> DataFrame:
-    """Profiles are sparse: a component that a vehicle lacks adds its squared mean to the distance."""
+    """Profiles are sparse: a component that a vehicle lacks counts with its squared mean."""
 
     def squares(value: Column) -> Column:
         return F.sum(F.pow(value, 2).cast(_EXACT))

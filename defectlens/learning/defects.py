@@ -43,21 +43,23 @@ def emerging_topics(complaints: DataFrame, baseline_quarters: int = 4) -> DataFr
         "phrases",
     )
     topics = _defect_phrases(phrased).toDF("topic", "component")
-    mentions = phrased.dropna(subset=[*VEHICLE, "quarter_start"]).withColumn("topic", F.explode("terms"))
+    placed = phrased.dropna(subset=[*VEHICLE, "quarter_start"])
+    mentions = placed.withColumn("topic", F.explode("terms"))
 
-    before = (
-        Window.partitionBy("topic", *VEHICLE).orderBy("quarter_no").rangeBetween(-baseline_quarters, -1)
-    )
+    by_quarter = Window.partitionBy("topic", *VEHICLE).orderBy("quarter_no")
+    before = by_quarter.rangeBetween(-baseline_quarters, -1)
     count, expected = F.col("complaints"), F.col("expected")
     earlier = F.coalesce(F.sum(count).over(before), F.lit(0))
-    has_baseline = F.col("quarter_no") >= phrased.agg(F.min(quarter_no)).scalar() + baseline_quarters
+    surprise = F.when(count > expected, poisson_deviance(count, expected)).otherwise(0.0)
+    first_quarter = phrased.agg(F.min(quarter_no)).scalar()
+    has_baseline = F.col("quarter_no") >= first_quarter + baseline_quarters
     return (
         lookup(mentions, topics, ["topic"], "inner")
         .groupBy("topic", "component", *VEHICLE, "quarter_start")
         .agg(F.count("*").alias("complaints"))
         .withColumn("quarter_no", quarter_no)
         .withColumn("expected", (earlier + 1) / baseline_quarters)
-        .withColumn("surprise", F.when(count > expected, poisson_deviance(count, expected)).otherwise(0.0))
+        .withColumn("surprise", surprise)
         .withColumn(
             "is_emerging",
             has_baseline & (count >= _MIN_COMPLAINTS) & (F.col("surprise") >= _MIN_SURPRISE),
@@ -123,7 +125,7 @@ def _defect_phrases(phrased: DataFrame) -> DataFrame:
 def _worded(
     staged: DataFrame, makers: DataFrame, feed: Feed, text: Column, naming_vehicles: Column
 ) -> DataFrame:
-    """Dated rows with their brand, the stretches of their key phrases and the vehicles they name."""
+    """Dated rows with their brand, stretches of their key phrases and the vehicles they name."""
     stretches = F.concat(*(ngrams(F.col("content"), length) for length in _SHARED_WORDS))
     vehicles = F.regexp_extract_all(F.lower(naming_vehicles), F.lit(_VEHICLE_MENTION), 0)
     dated = with_brand(staged.dropna(subset=feed.event_date), makers)

@@ -37,9 +37,10 @@ def learn_evidence(examples: DataFrame) -> DataFrame:
     )
     observed = F.col("count")
     expected = F.col("of_term").cast("double") * F.col("of_label") / F.col("total")
+    weight = F.log((observed + 0.5) / (expected + 0.5)).alias("weight")
     return (
         with_totals(counts, "count", of_term=["term"], of_label=["label"], total=[])
         .where(observed >= F.greatest(_MIN_LIFT * expected, _MIN_SHARE * F.col("of_term")))
         .where(poisson_deviance(observed, expected) >= _MIN_DEVIANCE)
-        .select("term", "label", "count", F.log((observed + 0.5) / (expected + 0.5)).alias("weight"))
+        .select("term", "label", "count", weight)
     )

@@ -34,7 +34,7 @@ def forecast_weekly(complaints: DataFrame, first_week: date, weeks: int = 13) ->
             (held_out / weeks).alias("held_out"),
         )
     )
-    # Square roots give counts of all sizes the same noise, so the largest make doesn't decide alone.
+    # Square roots give counts of all sizes the same noise, so no large make decides alone.
     miss = F.sum(F.pow(F.sqrt("trial") - F.sqrt("held_out"), 2).cast("decimal(28,9)"))
     best = levels.groupBy("half_life").agg(miss.alias("miss")).orderBy("miss", F.desc("half_life"))
     horizon = F.lit([first_week + timedelta(weeks=ahead) for ahead in range(weeks)])
@@ -42,12 +42,13 @@ def forecast_weekly(complaints: DataFrame, first_week: date, weeks: int = 13) ->
         levels.where(F.col("half_life") == best.select("half_life").limit(1).scalar())
         .withColumn("week_start", F.explode(horizon))
         .join(counts, ["make", "week_start"], "left")
-        .select("make", "week_start", F.coalesce("complaints", F.lit(0)).alias("actual"), "forecast")
+        .withColumn("actual", F.coalesce("complaints", F.lit(0)))
+        .select("make", "week_start", "actual", "forecast")
     )
 
 
 def _level(origin: int) -> Column:
-    """The weighted mean of a make's weeks from its first up to week ``origin``; null without any."""
+    """The weighted mean of a make's weeks from its first up to week ``origin``, if it has any."""
     age = F.when(F.col("week_no") < origin, origin - 1 - F.col("week_no"))
     decay = F.pow(0.5, 1 / F.col("half_life"))
     weighted = F.sum((F.col("complaints") * F.pow(decay, age)).cast("decimal(28,12)"))

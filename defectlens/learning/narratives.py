@@ -82,7 +82,7 @@ def _train_classifier(examples: DataFrame) -> DataFrame:
 
 
 def _classify(narratives: DataFrame, model: DataFrame) -> DataFrame:
-    terms = narratives.select("complaint_pk", F.explode(F.array_append("terms", _ANY)).alias("term"))
+    terms = narratives.withColumn("term", F.explode(F.array_append("terms", _ANY))).drop("label")
     log_odds = F.log("prior") + _stable_sum(F.col("weight"))
     candidates = (
         lookup(terms, model, ["term"], "inner")

@@ -48,16 +48,15 @@ def recall_risk(
         materialize(scaled, "risk-features")
     )
     is_past = F.col("steps_back") > 0
-    scored = fit_and_score(
-        featured.where(is_past), featured.where(~is_past), "recalled", "risk", regParam=0.01, tol=1e-5
-    )
+    training, current = featured.where(is_past), featured.where(~is_past)
+    scored = fit_and_score(training, current, "recalled", "risk", regParam=0.01, tol=1e-5)
     return scored.select(*CASE, "past_complaints", "recalled", "risk")
 
 
 def _snapshots(
     events: DataFrame, makers: DataFrame, as_of: date, months: int, backtests: int
 ) -> DataFrame:
-    """Each case's history and outcome on ``as_of`` and on the days ``steps_back`` horizons earlier."""
+    """Each case's history and outcome on ``as_of`` and ``steps_back`` horizons earlier."""
     day, today = F.col("date_id"), F.add_months(F.lit(as_of), -months * F.col("steps_back"))
 
     def total(measure: str, counts: Column) -> Column:

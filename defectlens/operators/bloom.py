@@ -27,7 +27,7 @@ def build_filter(rows: DataFrame, key: str) -> DataFrame:
 
 
 def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, verdict: str) -> DataFrame:
-    """Add the boolean column ``verdict``, which is false only for keys that aren't in the filter."""
+    """Add the boolean column ``verdict``, false only for keys that aren't in the filter."""
     blocks = bloom.agg(F.max("blocks")).scalar()
     all_set = F.array(*(F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits(key))))
     return lookup(rows.select("*", _block(key, blocks)), bloom, ["block"]).select(

@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
-    """For each ``node``, the ``root`` that its chain of ``parent`` links ends in, and the ``depth``.
+    """For each ``node``, the ``root`` that its ``parent`` links end in, and the ``depth``.
 
     Roots have a null parent and every other parent is a node. Nodes that lead into a loop are left
     out. Each pass doubles how far up every node has looked.
@@ -66,10 +66,10 @@ def _lowest_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
     def rank(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("label"))
 
-    nearby = edges.groupBy("neighbor").agg(F.min(F.least(rank("node"), rank("neighbor"))).alias("best"))
-    return (
-        lookup(edges, nearby, ["neighbor"]).groupBy("node").agg(F.min("best")["label"].alias("label"))
-    )
+    lower_end = F.least(rank("node"), rank("neighbor"))
+    within_one_step = edges.groupBy("neighbor").agg(F.min(lower_end).alias("best"))
+    within_two_steps = lookup(edges, within_one_step, ["neighbor"])
+    return within_two_steps.groupBy("node").agg(F.min("best")["label"].alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
     return _as_changes(mart.read_commit(commit))
 
 
-def _touched_series(warehouse: Warehouse, since: RawVersions, until: RawVersions) -> DataFrame | None:
+def _touched_series(
+    warehouse: Warehouse, since: RawVersions, until: RawVersions
+) -> DataFrame | None:
     """The series that upserted records were in before or are in now; None if that isn't known."""
     touched = []
     for feed in FEEDS:
@@ -80,7 +82,9 @@ def _scope() -> Column:
 def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that are in only one of two sets, marked as present if that is the new one."""
     both = old.withColumn(PRESENT, F.lit(False)).unionByName(new.withColumn(PRESENT, F.lit(True)))
-    sides = both.groupBy(*new.columns).agg(F.count("*").alias("sides"), F.max(PRESENT).alias(PRESENT))
+    sides = both.groupBy(*new.columns).agg(
+        F.count("*").alias("sides"), F.max(PRESENT).alias(PRESENT)
+    )
     return sides.where(F.col("sides") == 1).drop("sides")
 
 

@@ -23,7 +23,7 @@ class Target(NamedTuple):
 def null_violations(
     models: Models, targets: Iterable[Target], row_keys: Mapping[str, str]
 ) -> DataFrame:
-    """One row per null in a target. ``row_keys`` names the column that identifies a model's rows."""
+    """One row per null in a target. ``row_keys`` names each model's identifying column."""
     return _cells(models, targets, row_keys).where(F.col("value").isNull()).drop("value")
 
 

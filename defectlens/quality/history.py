@@ -75,7 +75,9 @@ def restated_counts(raw: DataFrame, published_on: date) -> DataFrame:
         .where(F.col("date_id") < published_on)
         .groupBy("date_id", *SERIES)
         .agg(
-            F.count_if(~F.col("is_now")).alias("count_then"), F.count_if("is_now").alias("count_now")
+            F.count_if(
+                ~F.col("is_now")
+            ).alias("count_then"), F.count_if("is_now").alias("count_now")
         )
         .withColumn("difference", F.col("count_now") - F.col("count_then"))
         .where(F.col("difference") != 0)

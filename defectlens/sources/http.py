@@ -59,7 +59,7 @@ class HttpClient:
     def get(
         self, url: str, parameters: Mapping[str, object], headers: Mapping[str, str]
     ) -> Iterator[Attempt]:
-        """Yield each attempt at a request. Only timeouts, throttling and server errors are retried."""
+        """Yield each attempt at a request. Timeouts, throttling and server errors are retried."""
         policy = self._policy
         address = f"{url}?{urllib.parse.urlencode(parameters)}"
         headers = {"Accept": "application/json", "User-Agent": policy.user_agent, **headers}

@@ -1,6 +1,6 @@
 """The streaming jobs as functions of a session and a folder of input tables.
 
-Each replays its inputs as streams into a new scratch warehouse and returns what is stored at the end.
+Each replays its inputs as streams into a new scratch warehouse and returns what ends up stored.
 """
 
 from functools import partial
@@ -64,7 +64,8 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily complaint volume and its tenfold spikes after the raw complaints have streamed in."""
     warehouse = Warehouse.scratch(spark)
-    replay(_tables(spark, data_dir, COMPLAINTS.raw_table), partial(monitors.monitor_volume, warehouse))
+    job = partial(monitors.monitor_volume, warehouse)
+    replay(_tables(spark, data_dir, COMPLAINTS.raw_table), job)
     return monitors.volume_table(warehouse).read()
 
 
@@ -91,7 +92,8 @@ def stream_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed complaints whose brand and component were recalled within the year before."""
     warehouse, makers = Warehouse.scratch(spark), read_table(spark, data_dir, "maker_names")
-    periods = monitors.store_recall_periods(warehouse, read_staged(spark, data_dir, RECALLS), makers)
+    recalls = read_staged(spark, data_dir, RECALLS)
+    periods = monitors.store_recall_periods(warehouse, recalls, makers)
     replay(
         _tables(spark, data_dir, COMPLAINTS.landing_table),
         lambda records: monitors.monitor_recalled_complaints(warehouse, records, periods, makers),
@@ -101,9 +103,8 @@ def stream_recall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = scratch_copy(spark, data_dir, feed)
-    replay(
-        _tables(spark, data_dir, feed.landing_table), partial(loads.load_feed_stream, warehouse, feed)
-    )
+    job = partial(loads.load_feed_stream, warehouse, feed)
+    replay(_tables(spark, data_dir, feed.landing_table), job)
     return warehouse.raw(feed).records()
 
 

@@ -8,9 +8,22 @@ import json
 import random
 from datetime import UTC, date, datetime, timedelta
 
-from tests.support import as_text
+from tests.support import as_text, complaint, recall
 
-MAKES = ["ACME", "ACME", "ACME", "acme", " ACME ", "AC ME", "Acme, Inc.", "BÖLT", "A|B", "A", "", None]
+MAKES = [
+    "ACME",
+    "ACME",
+    "ACME",
+    "acme",
+    " ACME ",
+    "AC ME",
+    "Acme, Inc.",
+    "BÖLT",
+    "A|B",
+    "A",
+    "",
+    None,
+]
 MODELS = ["R", "R", "R", "r", "C", "B|C", " ", None]
 YEARS = [2020, 2020, 2020, 2021, 2024, 2025, 1993, 9999, None]
 COMPONENTS = [
@@ -24,6 +37,20 @@ UNREADABLE = ["", "null", "[]", '[{"a": 1}]', "gateway timeout", '{"a": 1', '{"a
 _FIRST_DAY = date(2023, 10, 2)
 _DAY_STEPS = [0, 1, 2, 6, 7, 8, 13, 14, 15, 29, 30, 83, 84, 89, 90, 91, 92, 180, 365, 366, 456, 457]
 
+# Cases that chance alone doesn't always bring about: one car that keeps failing without a recall,
+# and makers that no list names.
+_LEMON = [
+    complaint(
+        f"lemon {month}",
+        f"2024-{month:02d}-20",
+        component="CUP HOLDER",
+        incident_date=date(2024, month, 1),
+        payload={"vin": "lemon"},
+    )
+    for month in (2, 3, 7)
+]
+_UNLISTED = [recall(make, make=make) for make in ("United Acme Works", "Acmeville Ltd.", "???")]
+
 
 class MessyData:
     def __init__(self, seed: int):
@@ -32,8 +59,8 @@ class MessyData:
 
     def tables(self) -> dict[str, list[dict]]:
         return {
-            "raw_complaints": self.versions(self.raw_complaint, 900),
-            "raw_recalls": self.versions(self.raw_recall, 150),
+            "raw_complaints": self.versions(self.raw_complaint, 900) + _LEMON,
+            "raw_recalls": self.versions(self.raw_recall, 150) + _UNLISTED,
             "complaint_feed": self.feed(self.complaint_record, 300),
             "recall_feed": self.feed(self.recall_record, 80),
             "ingest_runs": [self.run(run_id) for run_id in range(1, 60)],
@@ -58,8 +85,12 @@ class MessyData:
 
     def instant(self) -> datetime:
         """Around the turn of 2023 to 2024, and around an hour that clocks repeat."""
-        base = self.pick([datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 11, 3, 4, 30, tzinfo=UTC)])
-        return base + timedelta(minutes=20 * self.random.randint(-6, 3), microseconds=self.pick([0, 1]))
+        base = self.pick(
+            [datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 11, 3, 4, 30, tzinfo=UTC)]
+        )
+        return base + timedelta(
+            minutes=20 * self.random.randint(-6, 3), microseconds=self.pick([0, 1])
+        )
 
     def vehicle(self) -> dict:
         if self.random.random() < 0.25:
@@ -67,12 +98,24 @@ class MessyData:
         if self.random.random() < 0.05:
             make, model = self.pick([("A|B", "C"), ("A", "B|C"), (None, "X|Y"), ("|X", "Y")])
             return {"make": make, "model": model, "model_year": self.pick([2020, 2021, 2022])}
-        return {"make": self.pick(MAKES), "model": self.pick(MODELS), "model_year": self.pick(YEARS)}
+        return {
+            "make": self.pick(MAKES),
+            "model": self.pick(MODELS),
+            "model_year": self.pick(YEARS),
+        }
 
     def date_text(self) -> object:
         day = self.day() or _FIRST_DAY
         iso, loose = day.isoformat(), f"{day.year}-{day.month}-{day.day}"
-        readable = [iso, iso, iso, f" {iso}\t", f"{iso}T00:00:00.000", f"{iso}T23:00:00-08:00", loose]
+        readable = [
+            iso,
+            iso,
+            iso,
+            f" {iso}\t",
+            f"{iso}T00:00:00.000",
+            f"{iso}T23:00:00-08:00",
+            loose,
+        ]
         return self.pick([*readable, "01/02/2024", "2024-02-30", "0000-01-01", 20240101, " "])
 
     def spelled(self, fields: dict[tuple[str, ...], object]) -> dict:
@@ -118,12 +161,13 @@ class MessyData:
 
     def recall_record(self) -> dict:
         number = self.random.randrange(120)
+        date_names = ("report_received_date",) * 5 + ("report_date", "recall_date", "date")
         return self.spelled(
             {
                 ("nhtsa_id", "NHTSA_ID"): self.pick([str(number), f" {number} ", number, " "]),
                 ("manufacturer", "manufacturer", "make"): self.pick([*MAKES, 5]),
                 ("component",): self.pick(COMPONENTS),
-                ("report_received_date",) * 5 + ("report_date", "recall_date", "date"): self.date_text(),
+                date_names: self.date_text(),
                 ("subject",): self.pick(["Loose bolt", " Loose bolt ", ""]),
                 ("potentially_affected",): self.pick([5, "5", 120, "1,200", 0, None]),
                 ("supersedes",): self.pick([str(number), f" {number} ", number, "unknown", None]),
@@ -163,7 +207,9 @@ class MessyData:
     def payload(self, record: dict) -> str:
         if self.random.random() < 0.08:
             return self.pick([*UNREADABLE, "{}", " { } "])
-        return json.dumps(record, ensure_ascii=self.pick([True, False]), indent=self.pick([None, 1]))
+        return json.dumps(
+            record, ensure_ascii=self.pick([True, False]), indent=self.pick([None, 1])
+        )
 
     def versions(self, make_row, count: int) -> list[dict]:
         """Rows that are equal in key and load time are copies, as the raw tables guarantee."""
@@ -192,7 +238,9 @@ class MessyData:
             "start_date": self.pick(["2023-01-01", "2023-01-01", "2023-10-09", "2026", " ", None]),
             "end_date": self.pick(["2023-10-16", "2025-01-01", "2024", "", None]),
             "model": self.pick(["R", "R", "C", "C", "r", "\xa0", None]),
-            "model_year": self.pick(["2020", "2021", " 2021\n", "02020", "MY20", "1234567890", None]),
+            "model_year": self.pick(
+                ["2020", "2021", " 2021\n", "02020", "MY20", "1234567890", None]
+            ),
         }
 
     def status(self) -> int | None:
@@ -213,7 +261,12 @@ class MessyData:
                     body = self.pick([None, "[", {"error": 1}, [{}, None], ["{}"], "[] []"])
                 found.append({"run_id": run_id, "page_offset": offset, "body": as_text(body)})
         return [
-            {"response_id": number, "http_status": self.status(), "fetched_at": self.instant(), **page}
+            {
+                "response_id": number,
+                "http_status": self.status(),
+                "fetched_at": self.instant(),
+                **page,
+            }
             for number, page in zip(self.ids(len(found)), found)
         ]
 

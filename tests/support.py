@@ -27,7 +27,7 @@ def day(text: str | None) -> date | None:
 
 
 def complaint(key: object, received: str | None = "2024-01-01", **values) -> dict:
-    """A raw complaint about the steering of a 2024 ACME ROADSTER, unless ``values`` say otherwise."""
+    """A raw complaint about the steering of a 2024 ACME ROADSTER, changed by ``values``."""
     return {
         "complaint_pk": f"odi:{key}",
         "source": "nhtsa",
@@ -64,7 +64,12 @@ def as_text(value: object) -> str | None:
 def landed(*payloads: object, first_id: int = 1, batch_id: int = 1) -> list[dict]:
     """Feed rows with consecutive record ids."""
     return [
-        {"record_id": number, "batch_id": batch_id, "fetched_at": START, "payload": as_text(payload)}
+        {
+            "record_id": number,
+            "batch_id": batch_id,
+            "fetched_at": START,
+            "payload": as_text(payload),
+        }
         for number, payload in enumerate(payloads, first_id)
     ]
 

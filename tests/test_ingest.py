@@ -124,7 +124,11 @@ def recorded():
         5: [],
         6: [],
     }
-    scans = [(n, offset, 200, it if offset == 0 else []) for n, it in first_pages.items() for offset in (0, 1000)]
+    scans = [
+        (n, offset, 200, it if offset == 0 else [])
+        for n, it in first_pages.items()
+        for offset in (0, 1000)
+    ]
     lookups = answers(
         ("DOWN", 200, {"results": [{"ODINumber": 5}]}),
         ("DOWN", 503, ""),
@@ -146,12 +150,14 @@ def test_runs_load_in_order_and_fail_alone(warehouse, recorded):
             ("nhtsa:1", "last of run 2", at(-2)),
             ("nhtsa:4", None, at(-4)),
         ]
-        assert rows_of(warehouse.raw(COMPLAINTS).read(), "complaint_pk", "state", "ingested_at") == [
+        complaints = warehouse.raw(COMPLAINTS).read()
+        assert rows_of(complaints, "complaint_pk", "state", "ingested_at") == [
             ("odi:1", "TX", at(-2)),
             ("odi:2", None, at(0)),
         ]
 
-    assert rows_of(result.report, "run_id", "recalls_loaded", "complaints_loaded", "failed_step") == [
+    outcome = ("run_id", "recalls_loaded", "complaints_loaded", "failed_step")
+    assert rows_of(result.report, *outcome) == [
         (1, 1, 2, None),
         (2, 2, 2, None),
         (3, 0, 0, "recalls"),
@@ -174,7 +180,9 @@ def test_recalls_stay_loaded_when_storing_complaints_breaks(warehouse, recorded,
 def test_a_feed_replaces_even_newer_rows_and_can_be_replayed(warehouse):
     table = warehouse.raw(COMPLAINTS)
     table.adopt(frame("raw_complaints", [complaint(1, ingested_at=at(99)), complaint(2)]))
-    sent = landed({"ODINumber": 1, "Make": "X"}, {"ODINumber": 1}, '{"ODINumber": 2', {"ODINumber": 3})
+    sent = landed(
+        {"ODINumber": 1, "Make": "X"}, {"ODINumber": 1}, '{"ODINumber": 2', {"ODINumber": 3}
+    )
 
     for records, counts in ((sent, (3, 1)), (sent, (3, 1)), ([], (0, 0))):
         assert load_feed(warehouse, COMPLAINTS, frame("complaint_feed", records)) == counts
@@ -205,7 +213,9 @@ def test_a_backfill_ends_the_same_however_it_is_interrupted(
         restarted().run(records, commits=2)
     assert table.read().count() > 0
     # Committed batches are emptied, so loading one again would show in the ledger.
-    spoiled = [{**it, "payload": ""} if it["batch_id"] in done else it for it in rows["complaint_feed"]]
+    spoiled = [
+        {**it, "payload": ""} if it["batch_id"] in done else it for it in rows["complaint_feed"]
+    ]
     restarted().run(frame("complaint_feed", spoiled), commits=1)
 
     assert_same_rows(restarted().ledger(), defined("resume_interrupted_load", data_dir))

@@ -15,12 +15,25 @@ TYPES = {dict: "object", list: "array", bool: "boolean", type(None): "null", str
 
 TRICKY = [
     *("", " ", "null", "1", '"{}"', "{}", " {\n} ", "[]", "[ ]\n", "{", "}", "]", "[,]", "{,}"),
-    *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1}}', '{"a":1},"b":{}', "[1]]", "[1] [2]", '[1],"x":[2]'),
+    *(
+        '{"a":1} x',
+        '{"a":1}{"a":2}',
+        '{"a":1}}',
+        '{"a":1},"b":{}',
+        "[1]]",
+        "[1] [2]",
+        '[1],"x":[2]',
+    ),
     *('{"a":1,}', "[1,]", "{'a':1}", "{a:1}", '{"a":NaN}', "[Infinity]", '{"a":01}', '{"a":+1}'),
     *('{"a":.5}', '{"a":1.}', '{"a":tru}', '{"a":"\t"}', '{"z":"\\x"}', '{"a":"\\u12"}', "{1:2}"),
     *('{"z":[1,}', '{"z":{"y":1,},"a":1}', '{"a":1}//', '/**/{"a":1}', '﻿{"a":1}', '{"a":1}\xa0'),
     *('{"a":1}\x0c', '{"a":"x}', '["x]', '{"a":1,"_seal":"1","_error":"x"}', '{"_seal":"1"} x}'),
-    *('{"a":"x","a":null}', '{"a":0,"a":"0"}', '{"a":"0","\\u0061":0}', '{"A":1,"a":2,"b":{"a":3}}'),
+    *(
+        '{"a":"x","a":null}',
+        '{"a":0,"a":"0"}',
+        '{"a":"0","\\u0061":0}',
+        '{"A":1,"a":2,"b":{"a":3}}',
+    ),
     *('{"a":1.50}', '{"a":1e3}', '{"a":7000000018.0}', '{"a":1e999}', '{"a":-0}', '{"a":0E5}'),
     *('{"a":"false","A":false}', '{"a":[ ],"A":"[]"}', '{"a":{ },"A":"\\u0030"}', '{"a":"0\\n"}'),
     *('{"":1,"a":{"k":1,"k":2}}', '["{\\"a\\":1}",{"a":1},null,[{}],"]",",",1.10,"\\\\"]'),
@@ -56,7 +69,7 @@ def agrees(text, value) -> bool:
 
 
 def evaluate(texts: list[str]) -> list[dict]:
-    fields, text = JsonFields("text", values=["a"], strings=["A"]), F.col("text")
+    fields, text = JsonFields("text", values=["a", "A"], strings=["A"]), F.col("text")
     members = F.when(fields.is_object, json_text.members(text))
     rows = SparkSession.active().createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
     found = fields.parse(rows).select(
@@ -121,7 +134,9 @@ VALUES = st.recursive(SCALARS, lambda it: st.lists(it) | st.dictionaries(NAMES,
 @st.composite
 def damaged_texts(draw) -> list[str]:
     """A valid text, and that text with each one of its characters removed or replaced."""
-    value = draw(st.dictionaries(NAMES, VALUES, min_size=1) | st.lists(VALUES, min_size=1, max_size=4))
+    value = draw(
+        st.dictionaries(NAMES, VALUES, min_size=1) | st.lists(VALUES, min_size=1, max_size=4)
+    )
     text = json.dumps(value, indent=draw(st.sampled_from([None, 0])), ensure_ascii=False)
     noise = draw(st.sampled_from('"\\{}[],:0 '))
     edits = [text[:at] + put + text[at + 1 :] for at in range(len(text)) for put in ("", noise)]

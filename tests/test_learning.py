@@ -1,4 +1,4 @@
-"""The learned models: which rows they cover, held-out accuracy, and that the future can't leak in."""
+"""The learned models: which rows they cover, held-out accuracy, and no leaks from the future."""
 
 from datetime import date, timedelta
 
@@ -74,7 +74,9 @@ def test_component_predictions(spark, data_dir, sample):
 
 
 def test_models_without_anything_to_learn_from(spark, tables):
-    data_dir = tables(raw_complaints=[complaint(1, payload={"Summary": "It stalled.", "fire": "Y"})])
+    data_dir = tables(
+        raw_complaints=[complaint(1, payload={"Summary": "It stalled.", "fire": "Y"})]
+    )
     assert rows_of(queries.predict_missing_component(spark, data_dir)) == [
         ("odi:1", "steering", None, None)
     ]
@@ -90,7 +92,10 @@ def test_the_end_of_a_long_narrative_counts(spark, tables):
 
     brakes = [told(f"b{n}", "2023-01-01", "BRAKES", "The pedal sank") for n in range(20)]
     others = [told(f"s{n}", "2023-01-01", "SEATS", "The cushion tore") for n in range(60)]
-    asked = [told("long", None, None, "Well. " * 5000 + "pedal sank"), told("mute", None, None, "?")]
+    asked = [
+        told("long", None, None, "Well. " * 5000 + "pedal sank"),
+        told("mute", None, None, "?"),
+    ]
 
     found = queries.predict_missing_component(spark, tables(raw_complaints=brakes + others + asked))
 
@@ -123,7 +128,9 @@ def test_recall_risk(spark, data_dir, sample):
     filed = defined("complaint_cases", data_dir).to_pandas()
     past = filed[is_single(filed.component) & (filed.received_date < as_of)].groupby(case).size()
     recalls = defined("recall_cases", data_dir).to_pandas()
-    recalled = set(recalls[recalls.report_date.between(as_of, date(2024, 12, 31))].set_index(case).index)
+    recalled = set(
+        recalls[recalls.report_date.between(as_of, date(2024, 12, 31))].set_index(case).index
+    )
 
     found = run(queries.predict_recall_risk, spark, data_dir).set_index(case, verify_integrity=True)
 
@@ -167,7 +174,9 @@ def test_later_rows_do_not_change_a_prediction(
     spark, tables, messy_rows, job, first_unknown_day, outcome
 ):
     later = {
-        "raw_complaints": [complaint(f"x{n}", first_unknown_day, component="BRAKES") for n in range(50)],
+        "raw_complaints": [
+            complaint(f"x{n}", first_unknown_day, component="BRAKES") for n in range(50)
+        ],
         "raw_recalls": [recall("x", first_unknown_day, component="NEVER RECALLED")],
     }
     extended = {name: rows + later.get(name, []) for name, rows in messy_rows.items()}
@@ -240,7 +249,9 @@ def background() -> list[dict]:
 
 def test_a_planted_surge_is_the_only_emerging_topic(spark, tables):
     surge = [
-        complaint(n, "2023-11-01", make="acme", component=None, payload={"summary": "BRAKE HOSE BURST!"})
+        complaint(
+            n, "2023-11-01", make="acme", component=None, payload={"summary": "BRAKE HOSE BURST!"}
+        )
         for n in range(12)
     ]
     odd = [
@@ -257,7 +268,9 @@ def test_a_planted_surge_is_the_only_emerging_topic(spark, tables):
         ("timing chain stalled", "engine"),
         ("lug stud wobbled", "wheels"),
     }
-    emerging = rows_of(found.where("is_emerging"), "topic", "quarter_start", "complaints", "expected")
+    emerging = rows_of(
+        found.where("is_emerging"), "topic", "quarter_start", "complaints", "expected"
+    )
     assert emerging == [("brake hose burst", date(2023, 10, 1), 15, 3.25)]
 
 
@@ -270,7 +283,9 @@ def test_topics_are_finer_than_components(spark, sample):
 
 def test_matching_prefers_wording_then_vehicle_then_time(spark, tables):
     def notice(key, reported, text, make="Acme, Inc."):
-        return recall(key, reported, make=make, component="BRAKES", payload={"defect_summary": text})
+        return recall(
+            key, reported, make=make, component="BRAKES", payload={"defect_summary": text}
+        )
 
     def told(key, received, text, **values):
         return complaint(key, received, **{"component": None, **values}, payload={"Summary": text})

@@ -102,7 +102,9 @@ def test_requests_are_paced_and_retries_back_off(monkeypatch):
         return next(statuses), ""
 
     client = HttpClient(HttpPolicy(workers=2, requests_per_second=4, transport=transport))
-    attempts = [[it.http_status for it in client.get("service", {"q": "a b"}, {})] for _ in range(3)]
+    attempts = [
+        [it.http_status for it in client.get("service", {"q": "a b"}, {})] for _ in range(3)
+    ]
 
     assert attempts == [[200], [404], [429, None, 503, 500]]
     assert sent_at == [0, 0.5, 1, 2, 4, 8]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
-from defectlens.functions.phrases import key_phrases, ngrams, words
+from defectlens.functions.phrases import key_phrases, ngrams, word_pairs, words
 from defectlens.operators.graph import connected_components, find_roots
 from defectlens.operators.joins import asof_join, period_join, with_totals
 from defectlens.operators.sequences import with_position_and_next, with_previous
@@ -16,7 +16,9 @@ from tests.support import rows_of
 
 
 def table(names: str, rows):
-    return SparkSession.active().createDataFrame(pa.table(list(map(list, zip(*rows))), names.split()))
+    return SparkSession.active().createDataFrame(
+        pa.table(list(map(list, zip(*rows))), names.split())
+    )
 
 
 def days(number: int) -> date:
@@ -37,7 +39,8 @@ def test_connected_components_of_chains_stars_and_loops():
         groups.update(dict.fromkeys(merged, merged))
 
     found = {}
-    for node, label in rows_of(connected_components(table("node neighbor", links)), "node", "label"):
+    labels = connected_components(table("node neighbor", links))
+    for node, label in rows_of(labels, "node", "label"):
         found.setdefault(label, []).append(node)
 
     assert set(map(tuple, found.values())) == {tuple(sorted(it)) for it in groups.values()}
@@ -66,7 +69,10 @@ def test_blocked_sequences_equal_plain_windows(block_size):
     pick = random.Random(3)
     rows = table(
         "key at value",
-        [(pick.choice("aaaabc"), at, pick.choice([1, 2, None])) for at in pick.sample(range(-99, 200), 120)],
+        [
+            (pick.choice("aaaabc"), at, pick.choice([1, 2, None]))
+            for at in pick.sample(range(-99, 200), 120)
+        ],
     )
     block, in_order = F.floor(F.col("at") / block_size), Window.partitionBy("key").orderBy("at")
 
@@ -87,7 +93,9 @@ def test_asof_and_period_joins_find_the_state_in_force():
     starts = [(key, days(n)) for key in "ab" for n in range(10, 190, 45)]
     rows = table("key day", events)
 
-    latest = asof_join(rows, table("key day since", [(*it, it[1]) for it in starts]), ["key"], "day")
+    latest = asof_join(
+        rows, table("key day since", [(*it, it[1]) for it in starts]), ["key"], "day"
+    )
     spans = table("key first_day", starts).select(
         "*", F.date_add("first_day", 39).alias("last_day"), F.col("first_day").alias("since")
     )
@@ -113,13 +121,16 @@ def test_totals_treat_null_as_a_group():
 
 
 def test_words_and_phrases():
-    texts = table("text", [("At 30 mph the Brake-pedal went soft. Café smell,\nhot plastic",), ("",)])
+    texts = table(
+        "text", [("At 30 mph the Brake-pedal went soft. Café smell,\nhot plastic",), ("",)]
+    )
     found = texts.withColumn("words", words(F.col("text"))).select(
         F.size("words"),
         F.slice(ngrams(F.array_join("words", " "), 2), 1, 2),
         key_phrases(F.col("text")),
+        word_pairs(F.col("words")) == ngrams(F.array_join("words", " "), 2),
     )
     assert rows_of(found) == [
-        (0, [], []),
-        (11, ["at mph", "mph the"], ["brake pedal went soft", "café smell", "hot plastic"]),
+        (0, [], [], True),
+        (11, ["at mph", "mph the"], ["brake pedal went soft", "café smell", "hot plastic"], True),
     ]

@@ -29,11 +29,15 @@ def final_plan(rows: DataFrame) -> str:
 def test_the_mart_never_reads_payloads_and_sorts_each_series_once(spark, data_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     daily = star.daily_events(star.read_events(spark, data_dir))
-    counting, rolling = final_plan(daily), final_plan(daily_quality_kpis(materialize(daily, "test")))
+    counting = final_plan(daily)
+    rolling = final_plan(daily_quality_kpis(materialize(daily, "test")))
 
     assert "ReadSchema: struct<complaint_pk" in counting and "raw_payload" not in counting
     assert len(re.findall(r"WindowGroupLimit .*, Partial", counting)) == 2
-    assert rolling.count("Exchange hashpartitioning(vehicle_id") == rolling.count("Sort [") == 1
+    # Only the vehicles that can share an id, which enter below the union, take further steps.
+    all_rows, _, sources = rolling.partition("Union")
+    assert all_rows.count("Exchange") == rolling.count("Sort [") == 1
+    assert "Join" not in all_rows and "Contains(concat_ws" in sources
 
 
 def test_mapping_is_one_parse_in_the_jvm_without_a_shuffle(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Keys and typed columns of source records. The records are made up, some deliberately corrupted."""
+"""Keys and typed columns of source records. All are made up, some deliberately corrupted."""
 
 import hashlib
 from datetime import date

@@ -78,7 +78,9 @@ def test_heavy_series_among_far_more_series_than_counters(spark):
     """Series 0 to 299 have 1, 3, 5... 599 rows, on both sides of both thresholds."""
     number = F.pmod(F.col("id") * 7919, F.lit(250_000))
     vehicle = F.when(number < 90_000, F.floor(F.sqrt(number))).otherwise(number).cast("string")
-    facts = spark.range(250_000).select(vehicle.alias("vehicle_id"), F.lit("c").alias("component_id"))
+    facts = spark.range(250_000).select(
+        vehicle.alias("vehicle_id"), F.lit("c").alias("component_id")
+    )
     assert_heavy(rows_of(sketches.heavy_series(facts)), Counter(rows_of(facts)))
 
 

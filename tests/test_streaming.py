@@ -70,7 +70,9 @@ def test_a_rejected_file_does_not_stop_the_stream(warehouse, inbox, crash_on_com
     files = inbox("upload_files")
     job = loads.load_file_stream(warehouse, files.stream)
 
-    files.deliver(uploaded("[", [{"nhtsa_id": "1", "make": "LAST"}], [{"ODINumber": 1}], first_id=5))
+    files.deliver(
+        uploaded("[", [{"nhtsa_id": "1", "make": "LAST"}], [{"ODINumber": 1}], first_id=5)
+    )
     with crash_on_commit(warehouse.raw(COMPLAINTS)):
         drain(job)
     files.deliver(uploaded([{"nhtsa_id": "2"}, {"nhtsa_id": "1", "make": "EARLY"}]))
@@ -168,7 +170,8 @@ def test_each_recall_alert_is_appended_once(spark, warehouse, inbox):
     records.deliver(landed(*filed("2023-03-01", "2024-02-29", "2024-03-01"), first_id=4))
     drain(job)
 
-    assert rows_of(spark.read.parquet(monitors.alerts_path(warehouse)), "record_id", "recall_pk") == [
+    alerts = spark.read.parquet(monitors.alerts_path(warehouse))
+    assert rows_of(alerts, "record_id", "recall_pk") == [
         (2, "nhtsa:a"),
         (3, "nhtsa:a"),
         (4, "nhtsa:c"),

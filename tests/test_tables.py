@@ -120,7 +120,9 @@ def test_merging_many_upserts_changes_nothing_that_readers_see(spark, table, mon
 def test_absent_raw_columns_take_their_defaults(warehouse):
     started = datetime.now(UTC)
     warehouse.raw(RECALLS).upsert(pairs(("nhtsa:1", 1)).toDF("recall_pk", "raw_payload"))
-    ((source, make, loaded),) = rows_of(warehouse.raw(RECALLS).records(), "source", "make", "ingested_at")
+    ((source, make, loaded),) = rows_of(
+        warehouse.raw(RECALLS).records(), "source", "make", "ingested_at"
+    )
     assert (source, make) == ("socrata", None)
     assert started <= loaded <= datetime.now(UTC)
 
@@ -163,7 +165,10 @@ def test_compaction_files_each_key_under_its_latest_month_in_order(warehouse):
     assert_same_rows(table.read(), before)
     (commit,) = table.live_commits()
     files = sorted(Path(table.folder(commit).removeprefix("file:")).glob("*/*.parquet"))
-    assert {path.parent.name for path in files} == {"received_month=2024-01", "received_month=undated"}
+    assert {path.parent.name for path in files} == {
+        "received_month=2024-01",
+        "received_month=undated",
+    }
     for path in files:
         stored = pq.ParquetFile(path).read(["received_date", "make"])
         assert [tuple(row.values()) for row in stored.to_pylist()] == rows_of(stored)

@@ -24,9 +24,10 @@ def fill(warehouse, rows):
 
 
 def test_staging_trims_spaces_only_and_keeps_the_latest_version(spark, tables):
+    latest = complaint(1, None, make="  Acme ", component=" SERVICE \t Brakes ", ingested_at=at(1))
     rows = [
         complaint(1, make="OLD"),
-        *[complaint(1, None, make="  Acme ", component=" SERVICE \t Brakes ", ingested_at=at(1))] * 2,
+        *[latest] * 2,
         complaint(2, make="   ", component="\tÉcran\xa0"),
     ]
     queries.stg_complaints(spark, tables(raw_complaints=rows))
@@ -52,7 +53,9 @@ def test_facts_hash_their_own_dimension_keys(spark, tables):
 def test_the_mart_sums_rows_where_the_calendar_form_sums_days(spark, tables):
     days = [f"2024-01-0{n}" for n in range(1, 9)] + ["2024-03-01"]
     data_dir = tables(
-        raw_complaints=[complaint(f"{d}/{n}", d) for size, d in enumerate(days, 1) for n in range(size)]
+        raw_complaints=[
+            complaint(f"{d}/{n}", d) for size, d in enumerate(days, 1) for n in range(size)
+        ]
     )
     assert rows_of(queries.daily_quality_kpis(spark, data_dir), *MEASURES)[-3:] == [
         (7, 28, 28, None),
@@ -108,7 +111,9 @@ def test_a_build_publishes_every_model_to_the_catalog(spark, warehouse, tables):
 def test_a_failed_build_leaves_all_previous_models(spark, warehouse, monkeypatch):
     fill(warehouse, {"raw_complaints": [complaint(1)]})
     before = rows_of(build.describe_models(build.rebuild(warehouse)).where("stored_as = 'table'"))
-    warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", [complaint(2, "2024-05-05", make="B")]))
+    warehouse.raw(COMPLAINTS).upsert(
+        frame("raw_complaints", [complaint(2, "2024-05-05", make="B")])
+    )
     failure = F.raise_error("boom").cast("int")
     monkeypatch.setattr(star, "fact", lambda rows, feed: rows.select(failure))
 
