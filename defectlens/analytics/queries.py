@@ -11,9 +11,8 @@ from defectlens.operators.bloom import build_filter, probe_filter
 from defectlens.plans import star
 from defectlens.plans.details import read_detailed
 from defectlens.plans.kpis import daily_quality_kpis
-from defectlens.plans.staging import read_staged
+from defectlens.plans.staging import read_all_staged, read_staged
 from defectlens.schemas import COMPLAINTS, FEEDS, RECALLS
-from defectlens.sinks.scratch import materialize
 from defectlens.sources.tables import read_table
 from defectlens.warehouse import Warehouse
 
@@ -63,7 +62,7 @@ def time_to_recall_curve(
 
 def top_rising_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly watch list of the ten vehicle and component pairs whose complaints grew most."""
-    daily = materialize(star.daily_events(star.read_events(spark, data_dir)), "daily-events")
+    daily = star.store_daily_events(read_all_staged(spark, data_dir))
     return trends.top_rising_series(daily_quality_kpis(daily))
 
 

@@ -10,6 +10,7 @@ from defectlens.operators.joins import lookup, union_all
 from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import COMPLAINTS, FEEDS, RECALLS, Feed
 from defectlens.session import concurrently
+from defectlens.sinks.raw_table import RawTable
 from defectlens.sinks.scratch import cached, materialize
 from defectlens.sinks.table import Table
 from defectlens.sources.json_files import read_json_folder
@@ -73,11 +74,11 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     def load(feed: Feed) -> DataFrame:
         table = warehouse.raw(feed)
         table.create()
-        stored = table.read()
+        before = table.version()
         with cached(routed_to(split, feed)) as mapped:
             table.upsert(latest_per_key(mapped, table.key, FILE_ORDER))
             deliveries = materialize(mapped.select(feed.key, "file_id").distinct(), "file-keys")
-        return _key_counts(deliveries, stored, feed.key)
+        return _key_counts(deliveries, table, before)
 
     key_counts = union_all(concurrently(load, FEEDS))
     outcomes = split.groupBy("file_id", "outcome").agg(F.count("record_no").alias("records_loaded"))
@@ -90,13 +91,14 @@ def load_folder(warehouse: Warehouse, folder: str, pattern: str = "*.json") -> D
     return files.select("file_id", "file_name").join(load_files(warehouse, files), "file_id")
 
 
-def _key_counts(deliveries: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def _key_counts(deliveries: DataFrame, table: RawTable, before: int) -> DataFrame:
     """Per file: the keys it was first to bring, its other keys, and those it was last to bring."""
-    known = lookup(stored, deliveries.select(key), [key], "semi")
+    key = table.feed.key
     spans = deliveries.groupBy(key).agg(
         F.min("file_id").alias("first_file"), F.max("file_id").alias("last_file")
     )
-    spans = lookup(spans, known.select(key, F.lit(True).alias("was_stored")), [key])
+    stored = table.read_keys(spans, before).select(key, F.lit(True).alias("was_stored"))
+    spans = spans.join(stored, key, "left")
     inserts = F.col("was_stored").isNull() & (F.col("file_id") == F.col("first_file"))
     return (
         lookup(deliveries, spans, [key])

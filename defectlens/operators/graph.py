@@ -6,7 +6,7 @@ Every pass is written to shared storage, so a lost executor costs at most part o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from defectlens.operators.joins import lookup
+from defectlens.operators.joins import lookup, union_all
 from defectlens.sinks.scratch import materialize
 
 
@@ -35,7 +35,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     """For each ``node``, the ``root`` that its ``parent`` links end in, and the ``depth``.
 
     Roots have a null parent and every other parent is a node. Nodes that lead into a loop are left
-    out. Each pass doubles how far up every node has looked.
+    out. Each pass doubles how far up a node has looked, and rewrites only those still walking.
     """
     is_root = F.col("parent").isNull()
     walks = materialize(
@@ -48,18 +48,20 @@ def find_roots(parents: DataFrame) -> DataFrame:
         "walks",
     )
     # While any walk can still end, the shortest of them ends in the next pass.
-    walking_before = None
+    arrived, walking_before = [], None
     while (walking := walks.where(~F.col("arrived")).count()) not in (0, walking_before):
-        ahead = walks.select(F.col("node").alias("root"), F.struct(*walks.columns).alias("ahead"))
+        ahead = union_all([*arrived, walks]).select(
+            F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("ahead")
+        )
         advanced = lookup(walks.where(~F.col("arrived")), ahead, ["root"], "inner").select(
             "node",
             "ahead.root",
             (F.col("depth") + F.col("ahead.depth")).alias("depth"),
             "ahead.arrived",
         )
-        walks = materialize(walks.where("arrived").unionByName(advanced), "walks")
-        walking_before = walking
-    return walks.where("arrived").drop("arrived")
+        arrived.append(walks.where("arrived"))
+        walks, walking_before = materialize(advanced, "walks"), walking
+    return union_all([*arrived, walks.where("arrived")]).drop("arrived")
 
 
 def _lowest_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:

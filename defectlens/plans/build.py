@@ -42,6 +42,11 @@ def built_from(table: Table) -> RawVersions | None:
     return dict(zip(FEEDS, map(int, tag.split("_")))) if tag else None
 
 
+def read_current(warehouse: Warehouse, versions: RawVersions) -> dict[Feed, DataFrame]:
+    """The raw tables' rows, staged. They hold one row per key, so cleaning is all it takes."""
+    return {feed: clean(warehouse.raw(feed).records(versions[feed]), feed) for feed in FEEDS}
+
+
 def write_models(
     warehouse: Warehouse,
     staged: Mapping[Feed, DataFrame],
@@ -65,10 +70,8 @@ def write_models(
         return prepare({feed.fact_model: star.fact(staged[feed], feed) for feed in feeds})
 
     def prepare_summaries() -> dict[str, Commit]:
-        events = star.events(staged)
         # The mart needs the daily sums stored, and the dimensions may as well read those.
-        if MART in summaries:
-            events = materialize(star.daily_events(events), "daily-events")
+        events = star.store_daily_events(staged) if MART in summaries else star.events(staged)
         return prepare({name: make(events) for name, make in summaries.items()})
 
     prepared = ChainMap(*side_by_side(prepare_facts, prepare_summaries))
@@ -78,18 +81,45 @@ def write_models(
     return {name: table.read_commit(prepared[name]) for name, table in tables.items()}
 
 
+def build_models(
+    warehouse: Warehouse,
+    staged: Mapping[Feed, DataFrame],
+    stored: Sequence[str] = STORED_MODELS,
+    tag: str = "",
+) -> dict[str, DataFrame]:
+    """Write the ``stored`` models, and return them with the rest of staging and the star schema.
+
+    Staging is computed once for all of them, without its payloads.
+    """
+
+    def compute(feed: Feed) -> DataFrame:
+        return materialize(staged[feed].drop("raw_payload"), feed.staging_model)
+
+    computed = dict(zip(staged, concurrently(compute, staged)))
+    events = star.events(computed)
+    return {
+        **{feed.staging_model: rows for feed, rows in computed.items()},
+        **{feed.fact_model: star.fact(rows, feed) for feed, rows in computed.items()},
+        **{name: make(events) for name, make in star.DIMENSIONS.items()},
+        **write_models(warehouse, computed, stored, tag),
+    }
+
+
+def build_current(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """:func:`build_models` from the warehouse's own raw tables, noting their versions."""
+    versions = raw_versions(warehouse)
+    return build_models(warehouse, read_current(warehouse, versions), tag=versions_tag(versions))
+
+
 def rebuild(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Build and publish all models from the warehouse's raw tables, and return them by name."""
-    versions = raw_versions(warehouse)
-    # A raw table holds one row per key, so there are no versions to choose between.
-    staged = {feed: clean(warehouse.raw(feed).records(versions[feed]), feed) for feed in FEEDS}
-    write_models(warehouse, staged, tag=versions_tag(versions))
+    build_current(warehouse)
     return publish(warehouse)
 
 
 def rebuild_from(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     """:func:`rebuild` from the raw tables in ``data_dir``, which are read where they lie."""
-    write_models(warehouse, read_all_staged(warehouse.spark, data_dir))
+    build_models(warehouse, read_all_staged(warehouse.spark, data_dir))
     return publish(warehouse, data_dir=data_dir)
 
 

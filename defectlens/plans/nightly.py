@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from defectlens.ingest.load import LoadCounts, load_feed
-from defectlens.plans.build import rebuild
+from defectlens.plans.build import build_current, publish
 from defectlens.quality.suite import SuiteResult, run_suite
 from defectlens.schemas import FEEDS, Feed
+from defectlens.session import side_by_side
 from defectlens.warehouse import Warehouse
 
 
@@ -24,5 +25,6 @@ def run_nightly(warehouse: Warehouse, landed: Mapping[Feed, DataFrame]) -> Night
     Every step gives the same tables when repeated, so after a stop just run the job again.
     """
     loaded = {feed: load_feed(warehouse, feed, landed[feed]) for feed in FEEDS}
-    models = rebuild(warehouse)
-    return NightlyResult(loaded, models, run_suite(warehouse, models))
+    built = build_current(warehouse)
+    models, checks = side_by_side(lambda: publish(warehouse), lambda: run_suite(warehouse, built))
+    return NightlyResult(loaded, models, checks)

@@ -16,12 +16,14 @@ from defectlens.plans.build import (
     built_from,
     model_table,
     raw_versions,
+    read_current,
     versions_tag,
     write_models,
 )
 from defectlens.plans.kpis import MART, daily_quality_kpis
 from defectlens.plans.staging import clean
 from defectlens.schemas import FEEDS, SERIES, VEHICLE
+from defectlens.sinks.raw_table import RawTable
 from defectlens.sinks.scratch import materialize
 from defectlens.sinks.table import PRESENT, VERSION
 from defectlens.warehouse import Warehouse
@@ -37,20 +39,20 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
     if since == versions:
         return _as_changes(mart.read().limit(0).withColumn(PRESENT, F.lit(True)))
 
-    staged = {feed: clean(warehouse.raw(feed).read(versions[feed]), feed) for feed in FEEDS}
     if not mart.version():
-        built = write_models(warehouse, staged, [MART], tag)[MART]
+        built = write_models(warehouse, read_current(warehouse, versions), [MART], tag)[MART]
         return _as_changes(built.withColumn(PRESENT, F.lit(True)))
 
-    events, stale = star.events(staged), mart.read()
     touched = _touched_series(warehouse, since, versions) if since else None
     if touched is None:
-        daily = materialize(star.daily_events(events), "daily-events")
+        daily = star.store_daily_events(read_current(warehouse, versions))
+        stale = mart.read()
     else:
-        in_scope = lookup(events.select("*", _scope()), touched.select("scope"), ["scope"], "semi")
-        daily = materialize(star.daily_events(in_scope), "daily-events")
+        daily = star.store_daily_events(
+            {feed: _in_scope(warehouse.raw(feed), versions[feed], touched) for feed in FEEDS}
+        )
         series = touched.select(*SERIES).union(daily.select(vehicle_id(), component_id()))
-        stale = lookup(stale, series.distinct(), SERIES, "semi")
+        stale = mart.read(narrow=lambda rows: lookup(rows, series.distinct(), SERIES, "semi"))
     commit = mart.upsert(_difference(stale, daily_quality_kpis(daily)), tag)
     return _as_changes(mart.read_commit(commit))
 
@@ -69,6 +71,16 @@ def _touched_series(
     return materialize(series, "touched-series")
 
 
+def _in_scope(raw: RawTable, version: int, touched: DataFrame) -> DataFrame:
+    """The staged rows that the ``touched`` series are computed from."""
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        scoped = clean(rows, raw.feed).select("*", _scope())
+        return lookup(scoped, touched.select("scope"), ["scope"], "semi")
+
+    return raw.read(version, narrow)
+
+
 def _scope() -> Column:
     """Events that must be recomputed together: a series, or a whole vehicle if its id is ambiguous.
 

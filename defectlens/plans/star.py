@@ -9,6 +9,7 @@ from defectlens.functions.keys import component_id, vehicle_id
 from defectlens.operators.joins import union_all
 from defectlens.plans.staging import read_all_staged
 from defectlens.schemas import COMPLAINTS, RECALLS, VEHICLE, Feed
+from defectlens.sinks.scratch import materialize
 
 COUNTS = ("recall_count", "complaint_count")
 
@@ -57,6 +58,11 @@ def daily_events(rows: DataFrame) -> DataFrame:
     return count_events(rows, *VEHICLE, "component_norm", "date_id")
 
 
+def store_daily_events(staged: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The :func:`daily_events` of staged rows, computed once for several readers."""
+    return materialize(daily_events(events(staged)), "daily-events")
+
+
 def dim_vehicle(rows: DataFrame) -> DataFrame:
     """Every vehicle with a make among the events, including those seen only undated."""
     vehicles = rows.where(F.col("make").isNotNull()).select(*VEHICLE).distinct()

@@ -1,20 +1,17 @@
 """The checks and audits as functions of a session and a folder of input tables."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from defectlens.operators.joins import union_all
 from defectlens.plans import star
-from defectlens.plans.build import STAR, write_models
+from defectlens.plans.build import STAR, build_models, write_models
 from defectlens.plans.kpis import MART
-from defectlens.plans.staging import read_staged, stage
+from defectlens.plans.staging import read_all_staged, read_staged, stage
 from defectlens.quality import assertions, audits, history, repairs, suite
-from defectlens.quality.assertions import Models, Target
-from defectlens.schemas import COMPLAINTS, FEEDS, Feed
-from defectlens.session import concurrently
-from defectlens.sinks.scratch import materialize
+from defectlens.quality.assertions import Target
+from defectlens.schemas import COMPLAINTS, FEEDS
 from defectlens.sources.tables import read_for_parsing, read_landed, read_table
 from defectlens.warehouse import Warehouse
 
@@ -22,7 +19,8 @@ from defectlens.warehouse import Warehouse
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema and count the failures of each of its assertions."""
     warehouse = Warehouse.scratch(spark)
-    return suite.run_suite(warehouse, _models(warehouse, data_dir, STAR)).report
+    models = build_models(warehouse, read_all_staged(spark, data_dir), stored=STAR)
+    return suite.run_suite(warehouse, models).report
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +37,15 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that repeat in the raw tables as given, or in the models built from them."""
     raw = {feed.raw_table: read_table(spark, data_dir, feed.raw_table) for feed in FEEDS}
-    models = {**raw, **_models(Warehouse.scratch(spark), data_dir)}
+    models = build_models(Warehouse.scratch(spark), read_all_staged(spark, data_dir), stored=())
     targets = [*(Target(feed.raw_table, feed.key) for feed in FEEDS), *suite.UNIQUE]
-    return assertions.unique_violations(models, targets)
+    return assertions.unique_violations(raw | models, targets)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose vehicle, component or date is missing from its dimension."""
-    models = _models(Warehouse.scratch(spark), data_dir, list(star.DIMENSIONS))
+    staged = read_all_staged(spark, data_dir)
+    models = build_models(Warehouse.scratch(spark), staged, stored=list(star.DIMENSIONS))
     return assertions.relationship_violations(models, suite.PARENTS, suite.MODEL_KEYS)
 
 
@@ -123,19 +122,3 @@ def restated_daily_counts(
 ) -> DataFrame:
     """How late and corrected complaints have changed daily counts that were already published."""
     return history.restated_counts(read_table(spark, data_dir, COMPLAINTS.raw_table), published_on)
-
-
-def _models(warehouse: Warehouse, data_dir: str, stored: Sequence[str] = ()) -> Models:
-    """The staging models and the star schema, of which the ``stored`` ones are written."""
-
-    def stage_once(feed: Feed) -> DataFrame:
-        rows = read_staged(warehouse.spark, data_dir, feed).drop("raw_payload")
-        return materialize(rows, feed.staging_model)
-
-    staged = dict(zip(FEEDS, concurrently(stage_once, FEEDS)))
-    return {
-        **{feed.staging_model: rows for feed, rows in staged.items()},
-        **{feed.fact_model: star.fact(rows, feed) for feed, rows in staged.items()},
-        **{name: make(star.events(staged)) for name, make in star.DIMENSIONS.items()},
-        **write_models(warehouse, staged, stored),
-    }

@@ -28,10 +28,16 @@ SETTINGS = {
 
 def get_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one; master and resources are left to spark-submit."""
-    settings = {**SETTINGS, **(overrides or {})}
+    defaults = {} if SparkSession.getActiveSession() else SETTINGS
+    settings = {**defaults, **(overrides or {})}
     return SparkSession.builder.appName("defectlens").config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit ``job`` for each of a few items at once and return the results in order.
 

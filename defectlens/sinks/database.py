@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from defectlens.schemas import Feed
+from defectlens.session import is_local
 from defectlens.sinks.files import Folder
 
 # Column types that differ by database. Derby can't compare CLOBs, so its key is a VARCHAR.
@@ -33,6 +34,8 @@ def embedded_database(spark: SparkSession, folder: str) -> str:
     Only the process that opens it can see it, so it suits local mode. On a cluster, give
     :class:`DatabaseTable` the URL of a database server instead.
     """
+    if not is_local(spark):
+        raise RuntimeError("executors can't reach an embedded database; use a database server")
     Folder(spark, folder).create()
     on_disk = folder.removeprefix("file:")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{on_disk}/derby.log")

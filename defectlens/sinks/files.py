@@ -20,8 +20,8 @@ class Folder:
         return self._files.exists(self._path)
 
     def size(self) -> int:
-        """The bytes in all files under it."""
-        return self._files.getContentSummary(self._path).getLength()
+        """The bytes in all files under it; 0 if it is missing."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def create(self) -> None:
         self._files.mkdirs(self._path)

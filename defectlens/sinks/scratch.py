@@ -8,6 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from defectlens.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
@@ -61,7 +63,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="defectlens-"))
     return context.getCheckpointDir()

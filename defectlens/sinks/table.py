@@ -7,7 +7,7 @@ has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +24,11 @@ from defectlens.sinks.files import Folder
 REPLACE, COMPACT, UPSERT, MERGE = "replace", "compact", "upsert", "merge"
 _FULL = (REPLACE, COMPACT)
 
-# Upserts are merged once there are this many, so a read costs no more after a million of them.
+# Upserts are merged once there are this many, which bounds the folders that a read has to list.
 MAX_UNMERGED = 24
 
+RowWise = Callable[[DataFrame], DataFrame]
+
 # Extra columns in the files of an upsert. A row that isn't present removes its key.
 VERSION, PRESENT = "_version", "_present"
 _UPSERT_COLUMNS = columns(**{VERSION: LONG, PRESENT: BooleanType()})
@@ -118,15 +120,24 @@ class Table:
         restated = max(commit for commit in commits if commit.kind != UPSERT)
         return [commit for commit in commits if commit == full or commit >= restated]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the last. Later writes don't affect the frame."""
+    def read(self, version: int | None = None, narrow: RowWise = lambda rows: rows) -> DataFrame:
+        """The rows as of ``version``, by default the last. Later writes don't affect the frame.
+
+        ``narrow`` picks or reshapes rows one by one and keeps the key. It runs before the join with
+        the upserts, so a semi-join there saves shuffling the whole table to get a few rows.
+        """
         full, *upserts = self.live_commits(version)
-        rows = self.read_commit(full)
+        rows = narrow(self.read_commit(full))
         if not upserts:
             return rows
         changes = self.read_commit(*upserts)
         untouched = lookup(rows, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(_present(self._last_changes(changes)))
+        return untouched.unionByName(narrow(_present(self._last_changes(changes))))
+
+    def read_keys(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows whose keys occur in ``wanted``."""
+        keys = wanted.select(*self.key)
+        return self.read(version, lambda rows: lookup(rows, keys, self.key, "left_semi"))
 
     def read_commit(self, *commits: Commit) -> DataFrame:
         """The rows written by one full write, or by any number of upserts."""
@@ -152,8 +163,7 @@ class Table:
             nothing = self.read(until).limit(0)
             return nothing, nothing
         written = self.read_commit(*upserts)
-        before = lookup(self.read(since), written.select(*self.key), self.key, "left_semi")
-        return before, _present(self._last_changes(written))
+        return self.read_keys(written, since), _present(self._last_changes(written))
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them read back."""

@@ -7,8 +7,8 @@ from defectlens.sinks import catalog
 from defectlens.sinks.files import Folder
 from defectlens.warehouse import Warehouse
 
-# Compressed; about a megabyte of JSON.
-_BYTES_WORTH_A_TASK = 128 * 1024
+# Compressed sizes; the JSON is about eight times as long.
+_FEWEST_BYTES_PER_TASK, _ENOUGH_BYTES_PER_CORE = 128 * 1024, 16 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,15 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_table` for a job that goes on to parse the table's JSON.
 
-    Spark splits files by their compressed size, so a few megabytes that take many seconds to parse
+    Spark splits files by compressed size and row group, so a few megabytes that take long to parse
     would go to one core. Only such a table is shuffled; one that fills the cluster is left alone.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    files = Folder(spark, f"{data_dir}/{name}.parquet")
-    if not files.exists() or (splits := rows.rdd.getNumPartitions()) >= cores:
-        return rows
-    wanted = min(cores, files.size() // _BYTES_WORTH_A_TASK)
-    return rows.repartition(wanted) if wanted > 2 * splits else rows
+    size = Folder(spark, f"{data_dir}/{name}.parquet").size()
+    tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
+    is_small = 0 < size < cores * _ENOUGH_BYTES_PER_CORE
+    return rows.repartition(tasks) if is_small and tasks > 2 * len(rows.inputFiles()) else rows
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:

@@ -22,6 +22,9 @@ from defectlens.sinks.table import Table
 from defectlens.streaming.loads import for_each_delivery
 from defectlens.warehouse import Warehouse
 
+# All that :func:`monitor_volume` reads of a raw complaint.
+VOLUME_COLUMNS = (COMPLAINTS.key, "ingested_at", COMPLAINTS.event_date)
+
 
 def feed_health_table(warehouse: Warehouse) -> Table:
     return warehouse.audit("feed_health", ["feed", "hour_start"])
@@ -108,7 +111,7 @@ def monitor_volume(warehouse: Warehouse, versions: DataFrame) -> DataStreamWrite
             counts = daily_volume(dates.read(version), day)
         volume.replace(flag_spikes(counts), tag=str(version))
 
-    narrow = versions.select(COMPLAINTS.key, "ingested_at", day)
+    narrow = versions.select(*VOLUME_COLUMNS)
     return for_each_delivery(warehouse, "complaint_volume", narrow, absorb)
 
 

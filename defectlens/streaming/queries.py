@@ -64,8 +64,8 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily complaint volume and its tenfold spikes after the raw complaints have streamed in."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(monitors.monitor_volume, warehouse)
-    replay(_tables(spark, data_dir, COMPLAINTS.raw_table), job)
+    versions = read_table(spark, data_dir, COMPLAINTS.raw_table).select(*monitors.VOLUME_COLUMNS)
+    replay({COMPLAINTS.raw_table: versions}, partial(monitors.monitor_volume, warehouse))
     return monitors.volume_table(warehouse).read()
 
 

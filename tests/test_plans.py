@@ -6,12 +6,24 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.ingest.pages import PageScan
 from defectlens.ingest.queries import map_complaint_records
+from defectlens.ingest.settings import resolve_settings
 from defectlens.jobs import JOBS
 from defectlens.operators.joins import lookup
 from defectlens.plans import star
 from defectlens.plans.kpis import daily_quality_kpis
 from defectlens.sinks.scratch import materialize
+from defectlens.sinks.table import Table
+from tests.support import frame, pages, rows_of
+
+# Settings under which Spark treats small tables the way it would treat very large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
 
 
 @pytest.fixture
@@ -47,20 +59,34 @@ def test_mapping_is_one_parse_in_the_jvm_without_a_shuffle(spark, data_dir):
 
 
 def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
+    configure(AS_IF_LARGE)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
     rows = spark.range(0, 150_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("value"))
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in final_plan(joined.groupBy("key").max("value", "count"))
 
 
+def test_extraction_splits_a_run_that_holds_most_records(configure):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    bodies = [[{"make": "ACME", "n": hash((page, n))} for n in range(200)] for page in range(60)]
+    long_scan = [(0, 1000 * page, 200, body) for page, body in enumerate([*bodies, []])]
+    scan = PageScan(frame("recall_pages", pages(*long_scan)))
+    settings = resolve_settings(frame("ingest_runs", [{"run_id": 0, "make": "A"}]))
+    assert "skew=true" in final_plan(scan.extract(settings))
+
+
+def test_reading_a_few_keys_does_not_shuffle_the_table(spark, tmp_path, configure):
+    table = Table(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(40_000))
+    table.upsert(spark.range(20_000))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+
+    found = table.read_keys(spark.range(19_999, 20_001))
+
+    assert rows_of(found) == [(19_999,), (20_000,)]
+    assert re.findall("LeftAnti|LeftSemi", final_plan(found))[:2] == ["LeftAnti", "LeftSemi"]
+
+
 @pytest.mark.parametrize(
     "name", ["component_signal_ratios", "state_component_hotspots", "top_components_per_vehicle"]
 )
