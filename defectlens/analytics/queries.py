@@ -72,7 +72,7 @@ def monthly_complaint_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_make_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each make's weekly volume against its own recent weeks."""
+    """Each make's weekly volume against its recent weeks, to catch surges of a single make."""
     return trends.weekly_anomalies(_complaints(spark, data_dir))
 
 
@@ -117,19 +117,19 @@ def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_age_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model year against the one before at the same age."""
+    """Each model year against the one before at the same age, to see whether a model improves."""
     return vehicles.age_cohorts(_complaints(spark, data_dir))
 
 
 def age_adjusted_complaint_rates(
     spark: SparkSession, data_dir: str, first_year: int = 2021, last_year: int = 2024
 ) -> DataFrame:
-    """Yearly complaint rates with the effect of age taken out."""
+    """Yearly complaint rates with age taken out, so that old and new vehicles compare fairly."""
     return vehicles.age_adjusted_rates(_complaints(spark, data_dir), first_year, last_year)
 
 
 def duplicate_complaint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complaints that report one incident under different keys."""
+    """Complaints that report one incident under different keys, and so inflate the counts."""
     return links.duplicate_groups(read_detailed(spark, data_dir, COMPLAINTS, "vin", "narrative"))
 
 

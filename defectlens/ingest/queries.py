@@ -37,7 +37,7 @@ def run_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_recall_pages(
     spark: SparkSession, data_dir: str, max_pages: int | None = None
 ) -> DataFrame:
-    """Every record of every complete scan. Failed scans are noted in an audit table."""
+    """Every record of every run whose pages were read to the end. Failed scans are noted."""
     scan = PageScan(read_table(spark, data_dir, "recall_pages"), max_pages)
     Warehouse.scratch(spark).audit("failed_scans").replace(scan.failures())
     return scan.records().select("run_id", "page_offset", *_record_columns())
@@ -111,12 +111,12 @@ def map_complaint_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw recalls after the landed ones are upserted."""
+    """Upsert the landed recalls, so that replays are harmless, and return the raw table."""
     return _loaded(spark, data_dir, RECALLS)
 
 
 def load_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw complaints after the landed ones are upserted."""
+    """Upsert the landed complaints, so that replays are harmless, and return the raw table."""
     return _loaded(spark, data_dir, COMPLAINTS)
 
 
@@ -128,7 +128,7 @@ def init_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_recalls_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`load_recalls` against an embedded database, which works in local mode only."""
+    """The recall upsert as one transaction in an embedded database; local mode only."""
     url = embedded_database(spark, scratch_path(spark, "database"))
     table = DatabaseTable(spark, url, "recalls", RECALLS)
     if table.create():

@@ -69,7 +69,8 @@ def maintain_mart(warehouse: Warehouse, versions: Mapping[Feed, DataFrame]) -> D
             rows = delivery.where(F.col("feed") == feed.name)
             warehouse.raw(feed).upsert_newer(rows, ["ingested_at"])
 
-        concurrently(upsert, FEEDS)
+        with cached(delivery):
+            concurrently(upsert, FEEDS)
         refresh_mart(warehouse)
 
     # One query for both feeds keeps the mart to a single writer.

@@ -1,5 +1,6 @@
 """Where the tables of one warehouse live."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from defectlens.sinks.raw_table import RawTable
 from defectlens.sinks.scratch import scratch_path
 from defectlens.sinks.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The tables under one folder on shared storage. All state is in that folder.
@@ -30,6 +33,7 @@ class Warehouse:
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the checkpoint folder, with catalog names of its own."""
         root = scratch_path(spark, "warehouse")
+        logger.info("this job's tables go to %s", root)
         return cls(spark, root, catalog_prefix=f"scratch_{root[-12:]}_")
 
     @staticmethod

@@ -1,6 +1,7 @@
 """The command line, from an empty folder to a checked mart."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -45,6 +46,11 @@ def test_named_jobs_are_listed_and_run(spark, tables, tmp_path, capsys):
     assert rows_of(spark.read.parquet(output), "component_name") == [("steering",)]
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_rows_move_from_a_database_into_a_warehouse_and_its_reports(spark, tables, tmp_path):
     notice = {"nhtsa_id": "1", "manufacturer": "Acme, Inc.", "report_date": "2024-01-02"}
     makers = [{"maker_name": "ACME, INC.", "brand": "ACME"}]
