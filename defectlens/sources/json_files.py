@@ -13,13 +13,15 @@ def read_json_folder(spark: SparkSession, folder: str, pattern: str = "*.json")
     ``file_id`` rises with the path, so files load in the order of their names. ``arrived_at`` is
     the modification time. Spark doesn't list files of zero bytes, which hold nothing to load.
     """
-    files = spark.read.text(
+    texts = spark.read.text(
         folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True
     ).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("file_text"),
     )
+    # Opening many small files is the slow part, so each is opened only once.
+    files = materialize(texts, "json-files")
     # Only the names are sorted, and the numbers are stored so that a retry can't change them.
     names = files.select("file_name").orderBy("file_name")
     numbers = materialize(names.withColumn("file_id", F.monotonically_increasing_id()), "file-ids")
