@@ -33,7 +33,7 @@ from defectlens.llm.arrays import (
     span_lists,
 )
 from defectlens.llm.fm_index import FmIndex
-from defectlens.llm.rows import text_of, whole_row
+from defectlens.llm.rows import text_of, total_length, whole_row
 from defectlens.sinks.scratch import materialize
 
 # Maps A-Z to a-z, and every byte that isn't part of a word to 0.
@@ -80,9 +80,8 @@ def _screen(docs: DataFrame, benchmark: DataFrame, screening: Screening) -> Data
     )
     for number, items in enumerate(_item_blocks(benchmark, screening.block_bytes)):
         found = _add_hits(materialize(found, "hits") if number else found, items, screening)
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, it: n + it["end"] - it["start"])
     is_enough = 100 * F.col("n_hit") >= screening.min_hit_percent * F.col("n_words")
-    return found.withColumn("n_hit", n_hit).withColumn(
+    return found.withColumn("n_hit", total_length(F.col("spans"))).withColumn(
         "contaminated", (F.col("n_hit") > 0) & is_enough
     )
 

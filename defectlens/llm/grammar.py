@@ -107,12 +107,22 @@ def _replace_pairs(symbols: np.ndarray, limit: int, first_rule: int) -> tuple[np
 
 
 def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
-    """The pairs that are worth a rule, the most frequent last."""
+    """The pairs that are worth a rule, the most frequent last.
+
+    Ties are broken by hash. If priorities rose steadily along a passage, only its last pair would win.
+    """
     ordered = np.sort(pairs)
     starts = np.flatnonzero(run_starts(ordered))
     uses = np.diff(starts, append=len(ordered))
     worthy = np.flatnonzero(uses >= MIN_USES)
-    return ordered[starts[worthy[np.argsort(uses[worthy], kind="stable")]]]
+    frequent = ordered[starts[worthy]]
+    return frequent[np.argsort(uses[worthy] << _SLOT_BITS | _slots(frequent), kind="stable")]
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    bits = 8 * pairs.itemsize
+    golden_ratio = pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))
+    return (pairs * golden_ratio >> (bits - _SLOT_BITS)).astype(np.intp)
 
 
 def _priorities(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -120,15 +130,9 @@ def _priorities(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
     Of two frequent pairs that hash to one slot, the rarer one gets 0 and waits for the next round.
     """
-    bits = 8 * pairs.itemsize
-    golden_ratio = pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))
-
-    def slots(values: np.ndarray) -> np.ndarray:
-        return (values * golden_ratio >> (bits - _SLOT_BITS)).astype(np.intp)
-
     table = np.zeros(1 << _SLOT_BITS, np.uint16)
-    np.maximum.at(table, slots(frequent), np.arange(1, len(frequent) + 1, dtype=np.uint16))
-    priority = table.take(slots(pairs))
+    np.maximum.at(table, _slots(frequent), np.arange(1, len(frequent) + 1, dtype=np.uint16))
+    priority = table.take(_slots(pairs))
     priority *= np.insert(frequent, 0, 0).take(priority) == pairs
     return priority
 

@@ -1,15 +1,31 @@
 """The corpus operators applied to a folder of tables, each reduced to a compact report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.llm.boilerplate import strip_boilerplate
 from defectlens.llm.decontamination import find_contamination
+from defectlens.llm.near_duplicates import find_near_duplicates
 from defectlens.llm.packing import pack_sequences
+from defectlens.llm.personal_data import find_personal_data
 from defectlens.llm.quality import REPEATED_PHRASES, TOO_FEW_WORDS, assess_quality
+from defectlens.llm.repeated_passages import remove_repeated_passages
+from defectlens.llm.rows import total_length
+from defectlens.llm.shingles import Similarity
 from defectlens.llm.token_files import read_token_files, write_token_files
 from defectlens.llm.tokens import tokenizer_file
-from defectlens.sinks.scratch import scratch_path
+from defectlens.llm.url_filter import ListedRule, judge_urls, mine_block_rules
+from defectlens.llm.warc import read_index, read_records, write_archive
+from defectlens.operators.joins import lookup
+from defectlens.sinks.scratch import materialize, scratch_path
+
+SITE_RULES = (
+    ListedRule("allow", "org", "/"),
+    ListedRule("block", "example.org", "/es/"),
+    ListedRule("block", "example.org", "/en/1"),
+    ListedRule("allow", "com", "/fr/"),
+    ListedRule("block", "com", "/de/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,13 +33,50 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80% of their four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(shingle_words=4, percent=80))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the site rules and else by rules mined from the labels.
+
+    A page is a bad example if the label with its id says low quality or toxic.
+    """
+    pages, labels = (read_corpus_table(spark, data_dir, it) for it in ("pages", "labels"))
+    is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    verdicts = labels.groupBy(F.col("doc_id").alias("page_id")).agg(F.max(is_bad).alias("is_bad"))
+    examples = pages.select("page_id", "url").join(verdicts, "page_id")
+    return judge_urls(pages, SITE_RULES, mine_block_rules(examples))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(entries, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda it: it["kind"] == kind)).cast("long")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
-    return packing_report(read_corpus_table(spark, data_dir, "documents"))
+    return training_sequences(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of up to 4,096 tokens, and list the pieces with checksums."""
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of up to 4,096 tokens: the pieces, with checksums and ids."""
     sequences = pack_sequences(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return sequences.select(
         "doc_id",
@@ -33,6 +86,7 @@ def packing_report(docs: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         F.lit(0).cast("long").alias("offset"),
+        "ids",
     )
 
 
@@ -45,6 +99,42 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as a web archive, and list what reading it back through its index gives."""
+    path = scratch_path(spark, "archive")
+    write_archive(read_corpus_table(spark, data_dir, "pages"), path)
+    records = read_records(read_index(spark, path), path).select(
+        "page_id",
+        "record_type",
+        F.col("position").alias("index_position"),
+        F.coalesce("refers_to_record", "record_id").alias("holder"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    records, is_response = materialize(records, "records"), F.col("record_type") == "response"
+    content = F.struct("page_id", "payload_bytes", "payload_digest").alias("response")
+    return lookup(records, records.where(is_response).select("holder", content), ["holder"]).select(
+        "page_id",
+        "response.payload_bytes",
+        "response.payload_digest",
+        "record_type",
+        F.when(~is_response, F.col("response.page_id")).alias("refers_to"),
+        "index_position",
+    )
+
+
+def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages of 200 bytes, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that ten or more sources share."""
     return strip_boilerplate(read_corpus_table(spark, data_dir, "documents"))

@@ -23,6 +23,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def total_length(spans: Column) -> Column:
+    """The summed lengths of an array of (``start``, ``end``)."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, it: n + it["end"] - it["start"])
+
+
 def with_row_key(rows: DataFrame, identifier: str, content: str) -> DataFrame:
     """Add ``row_key``: a unique, non-null long that ascends with the integer ``identifier``.
 

@@ -5,6 +5,7 @@ such borders, and only the chunks that a worker hasn't met yet go to the tokeniz
 """
 
 import os
+import re
 from array import array
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from defectlens.llm.arrays import binary_array, flat_bytes
 
 # A worker remembers this many chunks of up to so many characters: about 100 MB.
 _MEMO_ENTRIES, _MEMO_CHUNK_LENGTH = 690_000, 32
-_CHUNKS_PER_CALL = 2_000
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # A tokenizer that encodes this differently in chunks is given whole texts.
 _PROBE = " It's New York,  isn't it...\n\n of the  Café  1,234.5 e.g. a.b, x.\n(y) Σ, 中 文. "
@@ -41,38 +42,62 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo: dict[str, bytes] = {}
-        probe = pa.array([_PROBE])
-        self._by_word = np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
+        self._tokenize_piece = self._tokenizer.model.tokenize
+        self._spelling = [self._spelled(chr(code)) for code in range(256)]
+        self._spelling[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(token.content for token in added)])
+        by_word, _ = self._encode_by_word(pa.array([probe]))
+        self._by_word = by_word.tobytes() == self._encode_whole(probe)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids as 32-bit numbers with ``end_id`` after each text, and the texts' bounds."""
-        ids, bounds = self._encode(texts, self._by_word)
+        if self._by_word:
+            data, byte_bounds = self._encode_by_word(texts)
+        else:
+            encoded = [self._encode_whole(text or "") for text in texts.to_pylist()]
+            data, byte_bounds = flat_bytes(pa.array(encoded, pa.large_binary()))
+        ids, bounds = data.view(np.uint32), byte_bounds // 4
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode(self, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        is_cut = _word_borders(data) if by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_borders(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = pa.array(self._look_up(distinct), pa.large_binary()).take(chunks.indices)
         id_bytes, chunk_bounds = flat_bytes(encoded)
-        return id_bytes.view(np.uint32), chunk_bounds[np.searchsorted(cuts, bounds)] // 4
+        return id_bytes, chunk_bounds[np.searchsorted(cuts, bounds)]
 
     def _look_up(self, chunks: list[str]) -> list[bytes]:
-        memo = self._memo
-        found = list(map(memo.get, chunks))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[start : start + _CHUNKS_PER_CALL]
-            new = [chunks[at] for at in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for at, chunk, encoding in zip(places, new, encodings):
-                found[at] = ids = array("I", encoding.ids).tobytes()
-                if len(memo) < _MEMO_ENTRIES and len(chunk) <= _MEMO_CHUNK_LENGTH:
-                    memo[chunk] = ids
-        return found
+        return [
+            self._learn(chunk) if ids is None else ids
+            for chunk, ids in zip(chunks, map(self._memo.get, chunks))
+        ]
+
+    def _learn(self, chunk: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(chunk):
+            # Such a word is one piece already, and skipping to the model is three times as fast.
+            tokens = self._tokenize_piece(chunk.translate(self._spelling))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            ids = self._encode_whole(chunk)
+        if len(self._memo) < _MEMO_ENTRIES and len(chunk) <= _MEMO_CHUNK_LENGTH:
+            self._memo[chunk] = ids
+        return ids
+
+    def _encode_whole(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _spelled(self, text: str) -> str:
+        """The text as the normalizer and pre-tokenizer hand it to the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        pieces = [(text, None)] if splitter is None else splitter.pre_tokenize_str(text)
+        return "".join(piece for piece, _ in pieces)
 
 
 class SharedEncoder:
