@@ -20,14 +20,15 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": _ERROR_FIELD,
 }
 
-# Values nested deeper than this are respelled by Spark instead of being cut out verbatim.
-_VERBATIM_DEPTH = 16
+# One pattern cuts out values nested up to this deep. Deeper ones take a slower way to equal tokens.
+_PATTERN_DEPTH = 8
 
-_SPACE = r"[ \t\r\n]*+"
+_SPACES = " \t\r\n"
+_SPACE = f"[{_SPACES}]*+"
 # Nothing here backtracks. Java scans a run twice as fast in an atomic group as with ``*+``.
 _STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
 _BETWEEN_STRINGS = r'(?>[^"\[\]{}]*)'
-_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_LEXEME = rf'{_STRING}|[\[\]{{}},:]|\s++|[^\s"\[\]{{}},:]++'
 _EMPTY = r'\A(?:null|""|false|\[\s*+\]|\{\s*+\}|-?0(?:\.0++)?+(?:[eE].++)?+)\z'
 
 
@@ -39,7 +40,7 @@ def _token_pattern(depth: int) -> str:
     return rf'({_STRING}|{container}|[^\s,"\[\]{{}}]++)'
 
 
-_TOKEN = _token_pattern(_VERBATIM_DEPTH)
+_TOKEN = _token_pattern(_PATTERN_DEPTH)
 _NEXT_ELEMENT = rf"(?:\A\s*+\[|\G\s*+,)\s*+{_TOKEN}"
 _NEXT_MEMBER = rf"(?:\A\s*+\{{|\G\s*+,)\s*+{_STRING}\s*+:\s*+{_TOKEN}"
 
@@ -87,9 +88,8 @@ def element_tokens(text: Column) -> Column:
     """The tokens of an array's elements; null unless all of the text is one standard JSON array."""
 
     def elements(decoded: Column) -> Column:
-        unsealed = F.slice(decoded, 1, F.size(decoded) - 1)
         read_to_end = F.try_element_at(decoded, F.lit(-1)) == _seal(text)
-        tokens = _verbatim(text, _NEXT_ELEMENT, F.size(decoded) - 1, unsealed)
+        tokens = _verbatim(text, _NEXT_ELEMENT, F.size(decoded) - 1, _entries(text))
         return F.when(read_to_end, tokens).when(_is_only(text, "[", "]"), F.array())
 
     return _let(F.from_json(_sealed(text, "]", ""), "array<string>", _STANDARD_JSON), elements)
@@ -99,19 +99,32 @@ def members(text: Column) -> Column:
     """A map from each top-level name of a valid object to the token of its last value."""
 
     def last_values(names: Column) -> Column:
-        respelled = F.map_values(F.from_json(text, "map<string,string>"))
-        tokens = _verbatim(text, _NEXT_MEMBER, F.size(names), respelled)
-        entries = F.arrays_zip(names, tokens)
-        is_distinct = F.size(F.array_distinct(names)) == F.size(names)
-        last_entries = F.filter(
-            entries,
-            lambda _, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), names[at]),
+        values = F.filter(_entries(text), lambda _, at: at % 2 == 1)
+        tokens = _verbatim(text, _NEXT_MEMBER, F.size(names), values)
+        numbered = F.transform(
+            tokens, lambda it, at: F.struct(names[at].alias("name"), at, it.alias("token"))
         )
-        return F.map_from_entries(F.when(is_distinct, entries).otherwise(last_entries))
+        return _let(F.sort_array(numbered), last_of_each_name)
+
+    def last_of_each_name(ordered: Column) -> Column:
+        last = F.filter(ordered, lambda it, at: ~it["name"].eqNullSafe(F.get(ordered, at + 1)["name"]))
+        return F.map_from_entries(F.transform(last, lambda it: F.struct(it["name"], it["token"])))
 
     return _let(F.json_object_keys(text), last_values)
 
 
+def compact(token: Column, decoded: Column) -> Column:
+    """A non-string without white space: numbers as in its token, strings as Spark has ``decoded``."""
+
+    def lexemes(text: Column) -> Column:
+        return F.filter(F.regexp_extract_all(text, F.lit(_LEXEME), 0), lambda it: it.rlike(r"\S"))
+
+    def choose(spelled: Column, rewritten: Column) -> Column:
+        return F.when(spelled.startswith('"'), rewritten).otherwise(spelled)
+
+    return F.array_join(F.zip_with(lexemes(token), lexemes(decoded), choose), "")
+
+
 def field_count(text: Column) -> Column:
     """The number of different top-level names in a valid object."""
     return F.size(F.array_distinct(F.json_object_keys(text)))
@@ -130,8 +143,7 @@ def token_type(token: Column) -> Column:
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")
         .when(token.isNull() | (token == "null"), "null")
-        .when(token.rlike(rf"\A{_NUMBER}\z"), "number")
-        .otherwise("string")
+        .otherwise("number")
     )
 
 
@@ -145,9 +157,43 @@ def _is_only(text: Column, opener: str, closer: str) -> Column:
     return text.rlike(rf"\A{_SPACE}\{opener}{_SPACE}\{closer}{_SPACE}\z").eqNullSafe(True)
 
 
-def _verbatim(text: Column, pattern: str, expected: Column, respelled: Column) -> Column:
+def _verbatim(text: Column, pattern: str, expected: Column, at_any_depth: Column) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern))
-    return _let(found, lambda it: F.when(F.size(it) == expected, it).otherwise(respelled))
+    return _let(found, lambda it: F.when(F.size(it) == expected, it).otherwise(at_any_depth))
+
+
+def _entries(text: Column) -> Column:
+    """The tokens between a valid container's own commas and colons, at any depth of nesting."""
+
+    def tokens(lexemes: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            inside = F.transform(F.sequence(start + 1, end - 1), lambda at: lexemes[at])
+            return F.btrim(F.array_join(inside, ""), F.lit(_SPACES))
+
+        def pieces(cuts: Column) -> Column:
+            ends = F.array_append(cuts, F.size(lexemes) - 1)
+            return F.zip_with(F.array_prepend(cuts, 0), ends, between)
+
+        return _let(_own_separators(lexemes), pieces)
+
+    return _let(F.regexp_extract_all(F.btrim(text, F.lit(_SPACES)), F.lit(_LEXEME), 0), tokens)
+
+
+def _own_separators(lexemes: Column) -> Column:
+    """The positions of the commas and colons that have one more bracket opened than closed before.
+
+    SQL has no running sum over an array. But by how much a lexeme moves up when the opening brackets
+    are filtered out is their number before it, and likewise for the closing ones.
+    """
+
+    def among(symbols: str, marks: Column) -> Column:
+        kept = F.filter(marks, lambda ranks: F.contains(F.lit(symbols), lexemes[ranks[0]]))
+        return F.transform(kept, lambda ranks, rank: F.array_append(ranks, rank))
+
+    marks = F.transform(lexemes, lambda _, at: F.array(at))
+    separators = among(",:", among(",:]}", among(",:]}[{", marks)))
+    own = F.filter(separators, lambda rank: (rank[1] - rank[2]) - (rank[2] - rank[3]) == 1)
+    return F.transform(own, lambda ranks: ranks[0])
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

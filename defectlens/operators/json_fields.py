@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from defectlens.functions import json_text
 
-# Decoded text that may be an empty non-string or a respelled number.
-_MAYBE_EMPTY_OR_RESPELLED = r'\A(?:0|false|\[\]|\{\}|-?[0-9]++\.[0-9E-]++|"-?Infinity")\z'
+# Decoded text that may be an empty non-string, a respelled number or a container of one.
+_MAYBE_EMPTY_OR_RESPELLED = r'\A(?:(?:0|false|-?[0-9]++\.[0-9E-]++|"-?Infinity")\z|[\[{])'
 # Decoded text that may have come from anything but a string.
 _MAYBE_NOT_A_STRING = r'\A(?:(?:true|false|-?[0-9]++(?:\.[0-9E-]++)?|"-?Infinity")\z|[\[{])'
 
@@ -55,7 +55,7 @@ class JsonFields:
         return F.col(_RECORD).isNotNull()
 
     def text(self, name: str) -> Column:
-        """A string's content, a number as it was spelled, or any other value as compact JSON."""
+        """A string's content, or any other value as compact JSON with its numbers as spelled."""
         return F.expr(f"{_RECORD}.texts[{self._texts.index(name)}]")
 
     def string(self, name: str) -> Column:
@@ -107,7 +107,7 @@ def _corrected(
 
 
 def _as_spelled(decoded: Column, token: Column) -> Column:
-    return F.when(json_text.token_type(token) == "number", token).otherwise(decoded)
+    return F.when(token.startswith('"'), decoded).otherwise(json_text.compact(token, decoded))
 
 
 def _if_filled(decoded: Column, token: Column) -> Column:

@@ -3,13 +3,17 @@
 import json
 
 import pyarrow as pa
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.functions import json_text
+from defectlens.ingest import queries
 from defectlens.operators.json_fields import JsonFields
+from defectlens.quality.queries import feed_field_drift
+from tests.support import answers, landed, pages, rows_of, uploaded
 
 TYPES = {dict: "object", list: "array", bool: "boolean", type(None): "null", str: "string"}
 
@@ -65,7 +69,7 @@ def is_filled(value) -> bool:
 def agrees(text, value) -> bool:
     if value is None or isinstance(value, str):
         return text == value
-    return type(parse(text)) is type(value) and bool(parse(text)) == bool(value)
+    return type(parse(text)) is type(value) and parse(text) == value
 
 
 def evaluate(texts: list[str]) -> list[dict]:
@@ -121,6 +125,59 @@ def test_very_deep_nesting_still_gives_every_value():
     assert dict(record["types"]) == {"z": "array", "a": "number", "A": "string"}
 
 
+DEEP = ["[" * depth + "]" * depth for depth in (1, 8, 9, 16, 17, 100)]
+
+
+def test_nesting_in_another_value_changes_nothing():
+    objects = [text for text in TRICKY if text.startswith('{"')]
+    arrays = [text for text in TRICKY if text.startswith("[")]
+    check(
+        [f'{{"z" : {deep} ,{text[1:]}' for deep in DEEP for text in objects]
+        + [f"[ {deep},\n{text[1:]}" for deep in DEEP for text in arrays]
+    )
+
+
+def test_numbers_keep_their_spelling_inside_a_container():
+    (row,) = evaluate(['{"a":[1e3, {"k" : 0.50, "\\u0041":"x y"}, 1e999]}'])
+    assert row["filled"] == '[1e3,{"k":0.50,"A":"x y"},1e999]'
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (queries.key_complaint_records, "complaint_pk", {"odi:7000000018.0", "odi:[1e3]"}),
+        (queries.key_recall_records, "recall_pk", {"nhtsa:0"}),
+        (queries.scan_recall_pages, "payload", set()),
+        (queries.probe_recall_fields, "run_id", set()),
+        (queries.route_json_files, "payload", set()),
+        (queries.unwrap_complaint_responses, "payload", set()),
+    ],
+)
+def test_keys_and_refusals_hold_at_any_depth(spark, tables, job, column, expected):
+    def nested(*texts: str) -> list[str]:
+        return [text.replace("DEEP", deep) for text in texts for deep in DEEP]
+
+    first_pages = [(n, 0, 200, body) for n, body in enumerate(nested('[{"a":DEEP},"{oops"]'))]
+    data_dir = tables(
+        complaint_feed=landed(
+            *nested('{"ODINumber":7000000018.0,"z":DEEP}', '{"ODINumber":[1e3],"z":DEEP}')
+        ),
+        recall_feed=landed(*nested('{"nhtsa_id":"0","NHTSA_ID":"5","z":DEEP}')),
+        recall_pages=pages(*first_pages, *((n, 1000, 200, []) for n in range(len(DEEP)))),
+        upload_files=uploaded(*nested('[{"a":DEEP},"{\\"ODINumber\\":9}"]')),
+        complaint_responses=answers(
+            *(("R", 200, body) for body in nested('{"results":"[{\\"a\\":1}]","z":DEEP}'))
+        ),
+    )
+    assert {value for (value,) in rows_of(job(spark, data_dir), column)} == expected
+
+
+def test_a_quoted_number_is_a_string_at_any_depth(spark, tables):
+    records = landed(*(f'{{"n":"12","z":{deep}}}' for deep in DEEP))
+    drift = feed_field_drift(spark, tables(complaint_feed=records))
+    assert rows_of(drift, "field_name", "json_type") == [("n", "string"), ("z", "array")]
+
+
 NAMES = st.sampled_from(["a", "A", "b", '"', ""])
 SCALARS = st.one_of(
     st.sampled_from([None, True, False, 0, 0.0, "0", "false", "[]", "{}", "1.5"]),
