@@ -1,15 +1,10 @@
-"""Cutting whole narratives into words and phrases."""
+"""Cutting whole narratives into words and pairs of words."""
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WORD = r"\p{L}[\p{L}\p{M}]*"
 
-# A spaced text has single spaces between words, and this mark where a phrase must end.
-_BREAK = "|"
-_SPACED_WORD, _WORD_START = "(?>[^ |]+)", "(?<![^ ])"
-
 
 def words(text: Column) -> Column:
     """The lowercased words in order, without numbers and punctuation."""
@@ -20,27 +15,3 @@ def word_pairs(tokens: Column) -> Column:
     """Each two neighbors in an array of :func:`words`, joined by a space."""
     later = F.slice(tokens, 2, F.size(tokens))
     return F.transform(later, lambda word, before: F.concat_ws(" ", tokens[before], word))
-
-
-def content_words(text: Column) -> Column:
-    """The lowercased words as spaced text, broken at stop words, numbers and punctuation."""
-    # Whatever is neither a word nor plain spacing comes out as an empty token.
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(rf"({_WORD})|[^\p{{L}}\h-]+"), 1)
-    stops = ["", *StopWordsRemover.loadDefaultStopWords("english")]
-    marked = F.transform(tokens, lambda token: F.when(token.isin(stops), _BREAK).otherwise(token))
-    return F.array_join(marked, " ")
-
-
-def ngrams(spaced: Column, length: int) -> Column:
-    """Every unbroken run of ``length`` words in a spaced text, overlapping ones included."""
-    run = " ".join([_SPACED_WORD] * length)
-    return F.regexp_extract_all(spaced, F.lit(f"{_WORD_START}(?=({run})){_SPACED_WORD}"), 1)
-
-
-def key_phrases(text: Column) -> Column:
-    """The different longest runs of two or more :func:`content_words`.
-
-    These are the candidate keywords of the RAKE method, such as "brake pedal went soft".
-    """
-    run = f"{_WORD_START}{_SPACED_WORD}(?: {_SPACED_WORD})++"
-    return F.array_distinct(F.regexp_extract_all(content_words(text), F.lit(run), 0))

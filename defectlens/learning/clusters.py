@@ -1,24 +1,21 @@
 """Grouping vehicles by their mix of failing components."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.learning.evidence import names_one_component
 from defectlens.operators.joins import lookup, with_totals
-from defectlens.schemas import VEHICLE
+from defectlens.schemas import VEHICLE, columns
 from defectlens.sinks.scratch import materialize
 
-# Up to this many components each get an axis. Any further, rarer ones share axes by hash.
-MAX_AXES = 1024
-
 _SEEDS = range(5)
 _EXACT = "decimal(38,30)"
 
 
 def cluster_vehicles(
-    complaints: DataFrame, clusters: int = 8, min_complaints: int = 10, max_axes: int = MAX_AXES
+    complaints: DataFrame, clusters: int = 8, min_complaints: int = 10
 ) -> DataFrame:
     """K-means over each vehicle's shares of single-component complaints.
 
@@ -39,30 +36,30 @@ def cluster_vehicles(
     if shares.isEmpty():
         assigned = shares.withColumn("cluster_no", F.lit(0))
     else:
-        profiles = materialize(_profiles(shares, max_axes), "profiles")
+        profiles = materialize(_profiles(shares), "profiles")
         labels = _fit(profiles, clusters).transform(profiles).drop("features")
         assigned = materialize(shares.join(labels, list(VEHICLE)), "assigned")
     return _distances(assigned)
 
 
-def _profiles(shares: DataFrame, max_axes: int) -> DataFrame:
-    weights = shares.groupBy("component_norm").agg(F.sum("count").alias("weight"))
-    leading = weights.orderBy(F.desc("weight"), "component_norm").take(max_axes)
-    names = F.lit([row.component_norm for row in leading])
-    own_axis = F.nullif(F.array_position(names, F.col("component_norm")), F.lit(0))
-    axis = F.coalesce(own_axis, F.pmod(F.xxhash64("component_norm"), F.lit(len(leading))) + 1)
-    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "share")))
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(len(leading))),
-        lambda position: F.coalesce(F.col("by_axis")[position], F.lit(0.0)),
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each vehicle's shares as sparse ``features``, with an axis for every component."""
+    components = shares.select("component_norm").distinct()
+    # The window sees one row per component, as many as each cluster's mean has.
+    axes = components.withColumn("axis", F.row_number().over(Window.orderBy("component_norm")) - 1)
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(components.count()).alias("size"),
+        entries["axis"].alias("indices"),
+        entries["share"].alias("values"),
     )
+    # SQL has no constructor for sparse vectors, but it can read one from its stored form.
+    vector = F.from_json(F.to_json(F.struct(sparse.alias("it"))), columns(it=VectorUDT()))["it"]
     return (
-        shares.repartition(*VEHICLE)
-        .groupBy(*VEHICLE, axis.alias("axis"))
-        .agg(F.sum("share").alias("share"))
+        lookup(shares, axes, ["component_norm"])
         .groupBy(*VEHICLE)
-        .agg(by_axis.alias("by_axis"))
-        .select(*VEHICLE, array_to_vector(dense).alias("features"))
+        .agg(vector.alias("features"))
         .sortWithinPartitions(*VEHICLE)
     )
 

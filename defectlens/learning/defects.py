@@ -1,14 +1,16 @@
 """Defects as owners and makers word them, which is finer than the component.
 
-A defect phrase is a key phrase, such as "timing chain stalled", that is tied to one component.
-Boilerplate like "the warranty ran out" occurs with every component and so drops out by itself.
+A defect is a part together with its symptom, such as "timing chain stalled". A subject counts as a
+part if it is tied to a component; one like "the tow truck" occurs with all of them and drops out.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.analytics.brands import with_brand
-from defectlens.functions.phrases import content_words, key_phrases, ngrams
+from defectlens.functions.failure_phrases import failures, plain_text
 from defectlens.learning.evidence import learn_evidence, names_one_component, poisson_deviance
 from defectlens.operators.joins import asof_join, lookup
 from defectlens.operators.latest import top_per_group
@@ -19,132 +21,156 @@ from defectlens.sinks.scratch import materialize
 # A rise counts as emerging from this many complaints and this deviance (the 1% level) upwards.
 _MIN_COMPLAINTS, _MIN_SURPRISE = 3, 6.6
 
-_SHARED_WORDS = (2, 3, 4)
-# A model year and the first word of a model, the way that recall texts name a vehicle.
-_VEHICLE_MENTION = r"\b[0-9]{4} [\p{L}0-9-]+"
+# What a complaint and a recall score, out of 100, for agreeing on each of these.
+_POINTS = {"part": 30, "symptom": 45, "model": 15, "model_year": 10}
+MIN_SCORE = _POINTS["part"] + _POINTS["symptom"]
+
+# A model year and the whole model name after it, the way that recall texts name a vehicle.
+_VEHICLE_MENTION = (
+    r"(?U)\b(?:19|20)[0-9]{2}"
+    r"(?: (?!(?:and|are|built|cars?|equipped|may|or|the|trucks?|vehicles?|with)\b)\w++)++"
+)
+# Stand-ins that give an undated complaint the latest recall, and an undated recall the last place.
+_UNDATED = {COMPLAINTS: date(9999, 12, 30), RECALLS: date(9999, 12, 31)}
 
 
 def emerging_topics(complaints: DataFrame, baseline_quarters: int = 4) -> DataFrame:
-    """Complaints per defect phrase (``topic``), vehicle and quarter, against the quarters before.
+    """Complaints per defect (``topic``), vehicle and quarter, against the quarters before.
 
-    ``expected`` is the vehicle's smoothed mean for the topic over those quarters, and ``surprise``
-    the Poisson deviance of a count above it. Quarters without a full baseline are never emerging.
+    ``expected`` is the vehicle's whole volume in the quarter times the topic's smoothed share of it
+    in those quarters, so a vehicle that draws more of every complaint raises no flag. ``surprise`` is
+    the Poisson deviance of a count above that. A lone mention in all these quarters isn't a recurring
+    theme and has no row.
     """
-    quarter_no = F.year("quarter_start") * 4 + F.quarter("quarter_start")
-    phrased = materialize(
+    worded = materialize(
         complaints.dropna(subset="narrative").select(
             F.upper("make").alias("make"),
             F.upper("model").alias("model"),
             "model_year",
             F.trunc("received_date", "quarter").alias("quarter_start"),
-            F.when(names_one_component(), F.col("component_norm")).alias("label"),
-            key_phrases(F.col("narrative")).alias("terms"),
+            _label(),
+            failures(F.col("narrative")).alias("failures"),
         ),
-        "phrases",
+        "failures",
     )
-    topics = _defect_phrases(phrased).toDF("topic", "component")
-    placed = phrased.dropna(subset=[*VEHICLE, "quarter_start"])
-    mentions = placed.withColumn("topic", F.explode("terms"))
-
-    by_quarter = Window.partitionBy("topic", *VEHICLE).orderBy("quarter_no")
-    before = by_quarter.rangeBetween(-baseline_quarters, -1)
+    spot = [*VEHICLE, "quarter_start"]
+    placed = worded.dropna(subset=spot)
+
+    def counted(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        quarter_no = F.year("quarter_start") * 4 + F.quarter("quarter_start")
+        in_order = Window.partitionBy(*keys, *VEHICLE).orderBy(quarter_no)
+        earlier = F.sum(name).over(in_order.rangeBetween(-baseline_quarters, -1))
+        counts = rows.groupBy(*keys, *spot).agg(F.count("*").alias(name))
+        return counts.withColumn(f"{name}_before", F.zeroifnull(earlier))
+
+    mentions = lookup(placed.select(*spot, F.inline("failures")), _parts(worded), ["part"], "inner")
+    topics = mentions.withColumn("topic", F.concat_ws(" ", "part", "symptom"))
     count, expected = F.col("complaints"), F.col("expected")
-    earlier = F.coalesce(F.sum(count).over(before), F.lit(0))
+    recurring = counted(topics, "complaints", "topic", "component").where(
+        count + F.col("complaints_before") > 1
+    )
+    share = (F.col("complaints_before") + 1) / (F.col("vehicle_complaints_before") + 2)
     surprise = F.when(count > expected, poisson_deviance(count, expected)).otherwise(0.0)
-    first_quarter = phrased.agg(F.min(quarter_no)).scalar()
-    has_baseline = F.col("quarter_no") >= first_quarter + baseline_quarters
     return (
-        lookup(mentions, topics, ["topic"], "inner")
-        .groupBy("topic", "component", *VEHICLE, "quarter_start")
-        .agg(F.count("*").alias("complaints"))
-        .withColumn("quarter_no", quarter_no)
-        .withColumn("expected", (earlier + 1) / baseline_quarters)
+        lookup(recurring, counted(placed, "vehicle_complaints"), spot)
+        .withColumn("expected", F.col("vehicle_complaints") * share)
         .withColumn("surprise", surprise)
-        .withColumn(
-            "is_emerging",
-            has_baseline & (count >= _MIN_COMPLAINTS) & (F.col("surprise") >= _MIN_SURPRISE),
-        )
-        .drop("quarter_no")
+        .withColumn("is_emerging", (count >= _MIN_COMPLAINTS) & (F.col("surprise") >= _MIN_SURPRISE))
     )
 
 
-def match_to_recalls(complaints: DataFrame, recalls: DataFrame, makers: DataFrame) -> DataFrame:
-    """For each dated complaint, the recall of its brand that words the same defect, if any.
+def match_to_recalls(
+    complaints: DataFrame, recalls: DataFrame, makers: DataFrame, min_score: int = MIN_SCORE
+) -> DataFrame:
+    """For each complaint, the recall of its brand that words the same defect, with a ``score``.
 
-    The longest shared stretch of a defect phrase decides, then whether the recall names the
-    complaint's vehicle. Among recalls alike in both, it is the last one up to the complaint's date
-    or else the first one after. That choice is an as-of lookup, so a complaint has one candidate
-    per clue however many recalls its brand has. Its own component plays no part.
+    By default both part and symptom must agree, and naming the complaint's model and year scores
+    higher. Among recalls that score alike, it is the last one up to the complaint's date or else the
+    first one after. That choice is an as-of lookup, so a complaint has one candidate per clue however
+    many recalls its brand has. Its own component plays no part.
     """
-    own_vehicle = F.concat_ws(" ", F.col("model_year").cast("string"), "model")
+    own_vehicle = F.struct(F.trim(plain_text(F.col("model"))).alias("model"), "model_year")
     recall_text = F.concat_ws(". ", "subject", "defect_summary")
-    recalled_vehicles = F.concat_ws(". ", own_vehicle, recall_text)
+    named = F.transform(
+        F.regexp_extract_all(plain_text(recall_text), F.lit(_VEHICLE_MENTION), 0),
+        lambda it: F.struct(
+            F.substr(it, F.lit(6)).alias("model"), F.left(it, F.lit(4)).cast("int").alias("model_year")
+        ),
+    )
     asked, offered = side_by_side(
-        lambda: _worded(complaints, makers, COMPLAINTS, F.col("narrative"), own_vehicle),
-        lambda: _worded(recalls, makers, RECALLS, recall_text, recalled_vehicles),
+        lambda: _worded(complaints, makers, COMPLAINTS, F.col("narrative"), F.array(own_vehicle)),
+        lambda: _worded(recalls, makers, RECALLS, recall_text, F.array_append(named, own_vehicle)),
     )
-    defects = _defect_phrases(asked.unionByName(offered)).select("term")
+    parts = _parts(asked.unionByName(offered))
 
-    clue = ["brand", "term", "vehicle"]
+    clue = ["brand", *_POINTS]
     index = materialize(
-        _clues(offered, defects)
+        _clues(offered, parts, min_score)
         .groupBy(*clue, "day")
-        .agg(F.min(F.struct("day", "key", "label")).alias("recall")),
+        .agg(F.min(F.struct("day", "key", "label", "date")).alias("recall")),
         "recall-index",
     )
     firsts = index.groupBy(*clue).agg(F.min("recall").alias("first_recall"))
-    leads = materialize(lookup(_clues(asked, defects), firsts, clue, "inner"), "leads")
+    leads = materialize(lookup(_clues(asked, parts, min_score), firsts, clue, "inner"), "leads")
     recall = F.coalesce("recall", "first_recall")
     candidates = asof_join(leads, index, clue, "day").select(
         F.col("key").alias("complaint_pk"),
         "brand",
         recall["key"].alias("recall_pk"),
-        F.col("term").alias("shared_phrase"),
-        F.size(F.split("term", " ")).alias("shared_words"),
-        (F.col("vehicle") != "").alias("names_vehicle"),
+        F.concat_ws(" ", "part", "symptom").alias("shared_phrase"),
+        "score",
+        F.col("model_year").isNotNull().alias("names_vehicle"),
         (F.col("label") == recall["label"]).alias("same_component"),
-        F.datediff("day", recall["day"]).alias("days_since_recall"),
+        F.datediff("date", recall["date"]).alias("days_since_recall"),
     )
-    best_first = [
-        F.desc("shared_words"),
-        F.desc("names_vehicle"),
-        F.abs("days_since_recall"),
-        "recall_pk",
-        "shared_phrase",
-    ]
+    nearest = F.abs("days_since_recall").asc_nulls_last()
+    best_first = [F.desc("score"), nearest, "recall_pk", "shared_phrase"]
     return top_per_group(candidates, ["complaint_pk"], best_first, 1, "rank").drop("rank")
 
 
-def _defect_phrases(phrased: DataFrame) -> DataFrame:
-    """The terms that are tied to a component, each with the ``label`` it is most often used for."""
-    evidence = learn_evidence(phrased.dropna(subset="label"))
-    strongest = top_per_group(evidence, ["term"], [F.desc("count"), "label"], 1, "rank")
-    return materialize(strongest.select("term", "label"), "defect-phrases")
+def _label() -> Column:
+    return F.when(names_one_component(), F.col("component_norm")).alias("label")
+
+
+def _parts(worded: DataFrame) -> DataFrame:
+    """Each ``part`` that is tied to a component, with the ``component`` it is most often filed under."""
+    subjects = worded.dropna(subset="label").withColumn("terms", F.array_distinct("failures.part"))
+    strongest = top_per_group(learn_evidence(subjects), ["term"], [F.desc("count"), "label"], 1, "n")
+    return materialize(strongest.select("term", "label").toDF("part", "component"), "parts")
 
 
 def _worded(
-    staged: DataFrame, makers: DataFrame, feed: Feed, text: Column, naming_vehicles: Column
+    staged: DataFrame, makers: DataFrame, feed: Feed, text: Column, vehicles: Column
 ) -> DataFrame:
-    """Dated rows with their brand, stretches of their key phrases and the vehicles they name."""
-    stretches = F.concat(*(ngrams(F.col("content"), length) for length in _SHARED_WORDS))
-    vehicles = F.regexp_extract_all(F.lower(naming_vehicles), F.lit(_VEHICLE_MENTION), 0)
-    dated = with_brand(staged.dropna(subset=feed.event_date), makers)
+    """Rows with their brand, the failures that they tell of and the vehicles that they name."""
     return materialize(
-        dated.withColumn("content", content_words(text)).select(
+        with_brand(staged, makers).select(
             F.col(feed.key).alias("key"),
             "brand",
-            F.col(feed.event_date).alias("day"),
-            F.when(names_one_component(), F.col("component_norm")).alias("label"),
-            F.array_distinct(stretches).alias("terms"),
-            F.array_distinct(vehicles).alias("vehicles"),
+            F.col(feed.event_date).alias("date"),
+            F.coalesce(feed.event_date, F.lit(_UNDATED[feed])).alias("day"),
+            _label(),
+            failures(text).alias("failures"),
+            vehicles.alias("vehicles"),
         ),
         f"worded-{feed.name}",
     )
 
 
-def _clues(worded: DataFrame, defects: DataFrame) -> DataFrame:
-    """One row per defect ``term`` and named ``vehicle``, and one per term for any vehicle ("")."""
-    terms = lookup(worded.withColumn("term", F.explode("terms")), defects, ["term"], "semi")
-    return terms.withColumn("vehicle", F.explode(F.array_append("vehicles", ""))).drop(
-        "terms", "vehicles"
+def _clues(worded: DataFrame, parts: DataFrame, min_score: int) -> DataFrame:
+    """Every way in which a row could agree with another and score enough. Null leaves a value open."""
+
+    def or_open(value: Column) -> Column:
+        return F.explode(F.array_distinct(F.array(value, F.lit(None))))
+
+    score = sum(F.col(name).isNotNull().cast("int") * points for name, points in _POINTS.items())
+    return (
+        lookup(worded.select("*", F.inline("failures")), parts, ["part"], "semi")
+        .withColumn("vehicle", F.explode("vehicles"))
+        .withColumn("symptom", or_open(F.col("symptom")))
+        .withColumn("model", or_open(F.col("vehicle.model")))
+        .withColumn("model_year", or_open(F.nvl2("model", "vehicle.model_year", F.lit(None))))
+        .withColumn("score", score)
+        .where(F.col("score") >= min_score)
+        .drop("failures", "vehicles", "vehicle")
     )

@@ -7,9 +7,7 @@ import pandas as pd
 import pytest
 
 from defectlens.jobs import JOBS
-from defectlens.learning import clusters, queries
-from defectlens.plans.staging import read_staged
-from defectlens.schemas import COMPLAINTS
+from defectlens.learning import queries
 from tests.messy_data import MessyData
 from tests.support import complaint, defined, recall, rows_of, write_tables
 
@@ -214,10 +212,20 @@ def test_clusters(spark, data_dir):
         assert (found.distance**2).sum() <= 0.8 * spread
 
 
-def test_cluster_distances_stay_exact_when_components_share_axes(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
-    complaints = read_staged(spark, data_dir, COMPLAINTS)
-    check_clusters(clusters.cluster_vehicles(complaints, max_axes=5).toPandas(), data_dir)
+def test_clusters_use_every_one_of_very_many_components(spark, tables):
+    rows = [
+        complaint(f"{car}/{n}", model=f"M{car}", component=component)
+        for car in range(120)
+        for n, component in enumerate([f"SHARED {car % 8}"] * 8 + [f"{car}/{n}" for n in range(10)])
+    ]
+    data_dir = tables(raw_complaints=rows)
+    found = run(queries.cluster_vehicle_profiles, spark, data_dir)
+
+    profiles, distances = check_clusters(found, data_dir)
+
+    assert profiles.shape[1] > 1200
+    assert (found.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.95
+    assert (found.distance**2).sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
 def test_a_single_vehicle_is_its_own_cluster(spark, tables):
@@ -271,7 +279,14 @@ def test_a_planted_surge_is_the_only_emerging_topic(spark, tables):
     emerging = rows_of(
         found.where("is_emerging"), "topic", "quarter_start", "complaints", "expected"
     )
-    assert emerging == [("brake hose burst", date(2023, 10, 1), 15, 3.25)]
+    assert emerging == [("brake hose burst", date(2023, 10, 1), 15, 24 * (13 / 50))]
+
+
+def test_a_vehicle_that_draws_more_of_every_complaint_has_no_emerging_topic(spark, tables):
+    last_month = [row for row in background() if row["received_date"] == date(2023, 12, 15)]
+    more = [{**row, "complaint_pk": f"{row['complaint_pk']}/{n}"} for row in last_month for n in range(20)]
+    found = queries.emerging_defect_topics(spark, tables(raw_complaints=background() + more))
+    assert found.where("complaints = 23").count() == 4 and found.where("is_emerging").isEmpty()
 
 
 def test_topics_are_finer_than_components(spark, sample):
@@ -279,6 +294,7 @@ def test_topics_are_finer_than_components(spark, sample):
     assert found.topic.nunique() > 5 * found.component.nunique()
     assert not found.duplicated(["topic", *VEHICLE, "quarter_start"]).any()
     assert 0 < found.is_emerging.mean() < 0.05
+    assert not found.topic.str.contains("parked van|guard rail|car ran").any()
 
 
 def test_matching_prefers_wording_then_vehicle_then_time(spark, tables):
@@ -293,7 +309,7 @@ def test_matching_prefers_wording_then_vehicle_then_time(spark, tables):
     recalls = [
         notice("early", "2022-03-01", "On some 2019 Coupe vehicles the brake hose burst."),
         notice("late", "2023-03-01", "On some 2019 Coupe vehicles the brake hose burst."),
-        notice("van", "2021-01-01", "On some 2020 Van vehicles the brake hose burst."),
+        notice("van", "2021-01-01", "On some 2020 Model 3 vehicles the brake hose burst."),
         notice("part", "2023-05-30", "On some 2024 Roadster vehicles the brake hose chafed."),
         notice("rival", "2023-05-31", "The seat rail cracked.", make="BOLT"),
     ]
@@ -301,7 +317,9 @@ def test_matching_prefers_wording_then_vehicle_then_time(spark, tables):
         told("after", "2023-06-01", "My brake hose burst.", component="BRAKES"),
         told("between", "2022-06-01", "My brake hose burst.", component="SEATS"),
         told("before", "2020-06-01", "My brake hose burst."),
-        told("own", "2023-06-01", "My brake hose burst.", model="VAN XL", model_year=2020),
+        told("own", "2023-06-01", "My brake hose burst.", model="MODEL 3", model_year=2020),
+        told("sibling", "2023-06-01", "My brake hose burst.", model="MODEL Y", model_year=2020),
+        told("other part", "2023-06-01", "The timing chain burst."),
         told("vague", "2023-06-01", "The brake hose is odd."),
         told("none", "2023-06-01", "The seat rail cracked. The dealer found nothing."),
         told("undated", None, "My brake hose burst."),
@@ -319,8 +337,10 @@ def test_matching_prefers_wording_then_vehicle_then_time(spark, tables):
         ("odi:before", "nhtsa:van", "brake hose burst", None),
         ("odi:between", "nhtsa:early", "brake hose burst", False),
         ("odi:own", "nhtsa:van", "brake hose burst", None),
-        ("odi:vague", "nhtsa:part", "brake hose", None),
+        ("odi:sibling", "nhtsa:late", "brake hose burst", None),
+        ("odi:undated", "nhtsa:late", "brake hose burst", None),
     ]
+    assert rows_of(found.where("score > 75"), "complaint_pk", "score") == [("odi:own", 100)]
 
 
 def test_matches_mostly_agree_with_the_component_they_were_not_told(spark, sample):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
-from defectlens.functions.phrases import key_phrases, ngrams, word_pairs, words
+from defectlens.functions.failure_phrases import failures
+from defectlens.functions.phrases import word_pairs, words
 from defectlens.operators.graph import connected_components, find_roots
 from defectlens.operators.joins import asof_join, period_join, with_totals
 from defectlens.operators.sequences import with_position_and_next, with_previous
@@ -125,12 +126,25 @@ def test_words_and_phrases():
         "text", [("At 30 mph the Brake-pedal went soft. Café smell,\nhot plastic",), ("",)]
     )
     found = texts.withColumn("words", words(F.col("text"))).select(
-        F.size("words"),
-        F.slice(ngrams(F.array_join("words", " "), 2), 1, 2),
-        key_phrases(F.col("text")),
-        word_pairs(F.col("words")) == ngrams(F.array_join("words", " "), 2),
+        F.size("words"), F.size(word_pairs(F.col("words"))), F.slice(word_pairs(F.col("words")), 1, 2)
     )
-    assert rows_of(found) == [
-        (0, [], [], True),
-        (11, ["at mph", "mph the"], ["brake pedal went soft", "café smell", "hot plastic"], True),
-    ]
+    assert rows_of(found) == [(0, 0, []), (11, 10, ["at mph", "mph the"])]
+
+
+def test_failures_are_a_part_and_its_symptom_however_they_are_told():
+    expected = {
+        "At 30 mph the Brake-pedal went soft. Café smell": [("brake pedal", "went soft")],
+        "My brake hoses have suddenly burst on the highway": [("brake hose", "burst")],
+        "BRAKE HOSE BURST! Then the brake hose burst again.": [("brake hose", "burst")],
+        "the wheel speed sensor failed because of a weld": [("wheel speed sensor", "failed")],
+        "The harness smelled of hot plastic and the fuse blew": [
+            ("harness", "smelled of hot plastic"),
+            ("fuse", "blew"),
+        ],
+        "The car ran into a parked van. The dealer kept it for 6 days.": [],
+        "a " * 100_000: [],
+        "": [],
+    }
+    texts = table("text", [(text,) for text in expected])
+    found = texts.select("text", failures(F.col("text"))).collect()
+    assert {text: list(map(tuple, pairs)) for text, pairs in found} == expected
