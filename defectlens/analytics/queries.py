@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.analytics import brands, components, links, recalls, sketches, trends, vehicles
+from defectlens.analytics.alerts import backtest_alerts
 from defectlens.ingest.records import key_records
 from defectlens.operators.bloom import build_filter, probe_filter
 from defectlens.plans import star
@@ -66,6 +67,13 @@ def top_rising_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.top_rising_series(daily_quality_kpis(daily))
 
 
+def backtest_growth_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every threshold on complaint growth: how often a recall followed, and how much later."""
+    mart = daily_quality_kpis(star.store_daily_events(read_all_staged(spark, data_dir)))
+    recall_cases, _ = _cases(spark, data_dir)
+    return backtest_alerts(mart, recall_cases, _makers(spark, data_dir))
+
+
 def monthly_complaint_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly complaint totals for drilling down from the market to a model year."""
     return trends.monthly_rollup(_complaints(spark, data_dir))
@@ -111,6 +119,12 @@ def vehicle_harm_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.harm_totals(read_detailed(spark, data_dir, COMPLAINTS, *vehicles.HARM_DETAILS))
 
 
+def complaint_rates_per_vehicle_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's complaints per 10,000 sold, so that popular ones don't top every list."""
+    sales = read_table(spark, data_dir, "vehicle_sales")
+    return vehicles.rates_per_vehicle_sold(_complaints(spark, data_dir), sales)
+
+
 def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components that fail again on the same car, which points to repairs that don't hold."""
     return vehicles.repeat_failures(read_detailed(spark, data_dir, COMPLAINTS, "vin"))

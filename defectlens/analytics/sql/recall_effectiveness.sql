@@ -12,8 +12,11 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT *,
-       (complaints_after + 0.5) / (complaints_before + 0.5)
+       (complaints_after + 0.5) / (nullif(complaints_before, 0) + 0.5)
            / ((others_after + 0.5) / (others_before + 0.5)) AS rate_ratio,
        ln(rate_ratio) / sqrt(1 / (complaints_before + 0.5) + 1 / (complaints_after + 0.5)
-           + 1 / (others_before + 0.5) + 1 / (others_after + 0.5)) AS z_score
+           + 1 / (others_before + 0.5) + 1 / (others_after + 0.5)) AS z_score,
+       (report_date - 90 >= (SELECT min(received_date) FROM complaint_cases)
+           AND report_date + 89 <= (SELECT max(received_date) FROM complaint_cases)
+       ) IS NOT TRUE AS is_cut_short
 FROM counts

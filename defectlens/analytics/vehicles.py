@@ -5,6 +5,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from defectlens.functions.text import blank_to_null
+from defectlens.operators.joins import union_all
 from defectlens.schemas import VEHICLE
 from defectlens.sinks.scratch import materialize
 
@@ -31,6 +33,28 @@ def harm_totals(complaints: DataFrame) -> DataFrame:
     )
 
 
+def rates_per_vehicle_sold(complaints: DataFrame, sales: DataFrame) -> DataFrame:
+    """Complaints per 10,000 sold, for every vehicle on either side; case and padding don't matter.
+
+    Negative ``units`` subtract. The rate is null unless a vehicle's known sales add up to over 0.
+    """
+    names = {name: F.upper(blank_to_null(F.col(name))) for name in ("make", "model")}
+    both = union_all(
+        [complaints.select(*VEHICLE, F.lit(1).alias("filed")), sales.select(*VEHICLE, "units")]
+    )
+    filed, sold = F.count("filed"), F.sum("units")
+    return (
+        both.withColumns(names)
+        .dropna(subset=VEHICLE)
+        .groupBy(*VEHICLE)
+        .agg(
+            filed.alias("complaints"),
+            sold.alias("vehicles_sold"),
+            F.when(sold > 0, 10_000 * filed / sold).alias("complaints_per_10k"),
+        )
+    )
+
+
 def repeat_failures(complaints: DataFrame) -> DataFrame:
     """Per vehicle and component: how many cars (``vin``) had it fail on more than one day.
 

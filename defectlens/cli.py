@@ -11,35 +11,43 @@ from pyspark.sql import DataFrame
 
 from defectlens.ingest.backfill import Backfill
 from defectlens.ingest.compaction import compact
-from defectlens.ingest.live import ingest_live
+from defectlens.ingest.failures import IngestError
+from defectlens.ingest.lines import load_lines
+from defectlens.ingest.live import FieldNames, ingest_live
 from defectlens.ingest.load import load_feed, load_feed_to_database
-from defectlens.ingest.runs import IngestError
 from defectlens.ingest.settings import DEFAULTS
 from defectlens.ingest.setup import initialize
-from defectlens.ingest.uploads import load_folder
+from defectlens.ingest.uploads import file_reports, load_folder
 from defectlens.jobs import JOBS
 from defectlens.plans import build
 from defectlens.plans.kpis import MART
 from defectlens.plans.nightly import run_nightly
 from defectlens.plans.refresh import refresh_mart
 from defectlens.quality.suite import DataQualityError, SuiteResult, run_suite
-from defectlens.schemas import FEEDS, Feed
+from defectlens.schemas import FEEDS
 from defectlens.session import get_session
-from defectlens.sinks.database import DatabaseTable
+from defectlens.sinks.database import raw_database_table
 from defectlens.sinks.raw_table import ConstraintError
 from defectlens.sinks.scratch import temporary_scratch
 from defectlens.sources.http import HttpPolicy
 from defectlens.sources.services import Services
 from defectlens.sources.tables import read_landed, read_table
 from defectlens.streaming.replay import drain
-from defectlens.streaming.watch import STREAM_SETTINGS, STREAMS, Watch
+from defectlens.streaming.watch import STREAMS, Watch
 from defectlens.warehouse import Warehouse
 
 # Secrets come from the environment, so that they don't show in process listings.
 TOKEN_VARIABLE = "SOCRATA_APP_TOKEN"
-DATABASE_VARIABLES = {"user": "PGUSER", "password": "PGPASSWORD"}
 
 _ROWS_SHOWN = 50
+_KINDS = {feed.name: feed for feed in FEEDS}
+
+# The jobs whose results report failures: the error to raise, and which rows are those.
+_FAILURES = {
+    "check_suite": (DataQualityError, "NOT passed"),
+    "run_ingest": (IngestError, "failed_step IS NOT NULL"),
+    "explain_failed_runs": (IngestError, "failed_step IS NOT NULL"),
+}
 
 Options = argparse.Namespace
 Command = Callable[[Options], None]
@@ -63,7 +71,7 @@ def _init(warehouse: Warehouse, options: Options) -> None:
     existing = {}
     for feed in FEEDS:
         if options.database:
-            existing[feed] = _database_table(options, feed).read()
+            existing[feed] = raw_database_table(warehouse.spark, options.database, feed).read()
         elif options.data:
             existing[feed] = read_table(warehouse.spark, options.data, feed.raw_table)
     initialize(warehouse, existing)
@@ -82,6 +90,8 @@ def _ingest(warehouse: Warehouse, options: Options) -> None:
         options.model_year,
         services=Services(app_token=os.environ.get(TOKEN_VARIABLE), policy=policy),
         max_pages=options.max_pages,
+        open_ended=options.open_ended,
+        fields=FieldNames(options.make_field, options.date_field),
     )
     result.report.show(vertical=True, truncate=False)
     result.raise_for_failures()
@@ -100,7 +110,22 @@ def _load(warehouse: Warehouse, options: Options) -> None:
 @_in_warehouse
 def _load_files(warehouse: Warehouse, options: Options) -> None:
     """Upsert a folder of JSON array files and report on each."""
-    _show(load_folder(warehouse, options.folder))
+    report = load_folder(warehouse, options.folder, kind=_KINDS.get(options.kind))
+    _show(report.groupBy("outcome").count())
+    print(f"each file's report is in {file_reports(warehouse).path}")
+
+
+@_in_warehouse
+def _load_lines(warehouse: Warehouse, options: Options) -> None:
+    """Upsert a folder of JSON Lines files as --kind, and store what became of each line."""
+    _show(load_lines(warehouse, options.folder, _KINDS[options.kind]).groupBy("outcome").count())
+
+
+@_in_warehouse
+def _load_sales(warehouse: Warehouse, options: Options) -> None:
+    """Replace the sales reports, which complaint rates per vehicle sold need."""
+    sales = read_table(warehouse.spark, options.data, "vehicle_sales")
+    warehouse.landing("vehicle_sales").replace(sales)
 
 
 @_in_warehouse
@@ -113,7 +138,7 @@ def _load_makers(warehouse: Warehouse, options: Options) -> None:
 def _load_database(options: Options) -> None:
     """Upsert both landed feeds into a database's raw tables, in one transaction each."""
     for feed, records in read_landed(get_session(), options.data).items():
-        load_feed_to_database(_database_table(options, feed), records)
+        load_feed_to_database(raw_database_table(get_session(), options.database, feed), records)
 
 
 @_in_warehouse
@@ -150,14 +175,14 @@ def _compact(warehouse: Warehouse, _: Options) -> None:
     """Fold past upserts into the raw tables and the mart, so that reading them needs no join."""
     for feed in FEEDS:
         compact(warehouse.raw(feed))
-    mart = build.model_table(warehouse, MART)
-    if mart.version() and len(mart.live_commits()) > 1:
-        mart.compact()
+    for table in (build.model_table(warehouse, name) for name in (build.DAILY_COUNTS, MART)):
+        if table.version() and len(table.live_commits()) > 1:
+            table.compact()
 
 
 def _stream(options: Options) -> None:
     """Run a streaming job on what has arrived in --inbox; with --every, keep it running."""
-    warehouse = Warehouse(get_session(STREAM_SETTINGS), options.warehouse)
+    warehouse = Warehouse(get_session(), options.warehouse)
     writer = STREAMS[options.stream](Watch(warehouse, options.inbox))
     if options.every is None:
         drain(writer)
@@ -172,6 +197,10 @@ def _run(options: Options) -> None:
         result.write.parquet(options.output)
     else:
         _show(result)
+    if options.job in _FAILURES:
+        error, condition = _FAILURES[options.job]
+        if failures := result.where(condition).count():
+            raise error(f"{options.job} reports {failures} failures")
 
 
 def _jobs(_: Options) -> None:
@@ -180,13 +209,6 @@ def _jobs(_: Options) -> None:
         print(f"{name:30}{job.__doc__.splitlines()[0]}")
 
 
-def _database_table(options: Options, feed: Feed) -> DatabaseTable:
-    login = {
-        key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ
-    }
-    return DatabaseTable(get_session(), options.database, f"raw.{feed.name}", feed, login)
-
-
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=60)
 
@@ -202,12 +224,16 @@ _ARGUMENTS = {
     "--warehouse": dict(metavar="FOLDER", help="the warehouse, on shared storage"),
     "--data": dict(metavar="FOLDER", help="a folder of input tables, or a warehouse"),
     "--database": dict(metavar="JDBC_URL", help="a database with raw.recalls and raw.complaints"),
-    "--folder": dict(help="searched for *.json at any depth"),
+    "--folder": dict(help="the files to load; load-files takes *.json at any depth"),
+    "--kind": dict(choices=_KINDS, help="load every record as this kind"),
     "--inbox": dict(metavar="FOLDER", help="has a subfolder of Parquet files per input table"),
     "--output": dict(metavar="FOLDER", help="a new folder for the result as Parquet"),
     "--make": dict(default=DEFAULTS["make"], help="a prefix; by default %(default)s"),
-    "--start-date": dict(default=DEFAULTS["start_date"], help="by default %(default)s"),
-    "--end-date": dict(default=DEFAULTS["end_date"], help="by default %(default)s"),
+    "--start-date": dict(help=f"by default {DEFAULTS['start_date']}"),
+    "--end-date": dict(help=f"by default {DEFAULTS['end_date']}"),
+    "--open-ended": dict(action="store_true", help="let a date that isn't given set no bound"),
+    "--make-field": dict(help="the recall field that holds the make; by default probed"),
+    "--date-field": dict(help="the recall field that holds the date; by default probed"),
     "--model": dict(help="needed for complaints"),
     "--model-year": dict(help="needed for complaints"),
     "--max-pages": dict(type=int, help="stop after this many pages of recalls"),
@@ -223,10 +249,13 @@ _COMMANDS = {
     "ingest": (
         _ingest,
         "--warehouse",
-        "--make --start-date --end-date --model --model-year --max-pages --rate --user-agent",
+        "--make --start-date --end-date --open-ended --model --model-year "
+        "--make-field --date-field --max-pages --rate --user-agent",
     ),
     "load": (_load, "--warehouse --data", "--commits"),
-    "load-files": (_load_files, "--warehouse --folder", ""),
+    "load-files": (_load_files, "--warehouse --folder", "--kind"),
+    "load-lines": (_load_lines, "--warehouse --folder --kind", ""),
+    "load-sales": (_load_sales, "--warehouse --data", ""),
     "load-makers": (_load_makers, "--warehouse --data", ""),
     "load-database": (_load_database, "--database --data", ""),
     "build": (_build, "--warehouse", "--data"),

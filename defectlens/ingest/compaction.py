@@ -28,8 +28,7 @@ def compact(table: RawTable, versions: DataFrame | None = None) -> None:
         rows, kind = table.read(), COMPACT
     else:
         rows, kind = latest_per_key(versions, table.key, ["ingested_at"]), REPLACE
-    # The key ends the ordering so that a crowded day or make is cut into several ranges.
-    layout = Layout(month_column(feed), _month(feed), [feed.event_date, "make", feed.key])
+    layout = Layout(month_column(feed), _month(feed), [feed.event_date, "make"])
     table.commit(table.prepare(rows, kind, layout=layout))
 
 

@@ -1,13 +1,15 @@
 """Running ingest against the live services."""
 
+from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.ingest.failures import IngestResult
 from defectlens.ingest.pages import probe_fields
-from defectlens.ingest.runs import IngestResult, ingest
+from defectlens.ingest.runs import ingest
 from defectlens.ingest.settings import requested_vehicles, resolve_settings, single_run
 from defectlens.operators.joins import union_all
 from defectlens.schemas import VEHICLE
@@ -15,12 +17,28 @@ from defectlens.sources.services import Services, fetch_complaints, fetch_recall
 from defectlens.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class FieldNames:
+    """The recall fields that hold the make and the date, where the caller overrules the probe."""
+
+    make: str | None = None
+    date: str | None = None
+
+    def __post_init__(self):
+        if not all(map(str.isidentifier, self.given())):
+            raise ValueError(f"not field names: {self}")
+
+    def given(self) -> list[str]:
+        return [name for name in astuple(self) if name is not None]
+
+
 class Fetched(NamedTuple):
-    """Stored responses: of the probes, of the recall scans and of the vehicle lookups."""
+    """The stored responses of each step, and the fields and ``filter`` that each scan has used."""
 
     probes: DataFrame
     pages: DataFrame
     responses: DataFrame
+    scans: DataFrame
 
 
 def fetch_sources(
@@ -28,33 +46,41 @@ def fetch_sources(
     runs: DataFrame,
     services: Services = Services(),
     max_pages: int | None = None,
-    stripes: int = 1,
+    stripes: int | None = None,
+    open_ended: bool = False,
+    fields: FieldNames = FieldNames(),
 ) -> Fetched:
     """Download what a table like ``ingest_runs`` asks for into the warehouse's landing area.
 
     Each run first reads one unfiltered page to learn the service's field names, and then scans
-    with a filter on them. A run whose probe fails gets no pages.
+    with a filter on them, by default in one stripe per worker. A run whose probe fails gets no pages.
     """
-    settings = resolve_settings(runs)
+    settings = resolve_settings(runs, open_ended)
     unfiltered = settings.withColumn("filter", F.lit(None).cast("string"))
     probes = warehouse.landing("recall_probes").replace(
         fetch_recall_pages(unfiltered, services, max_pages=1)
     )
-    scans = settings.join(probe_fields(probes), "run_id").withColumn("filter", service_filter())
+    probed = probe_fields(probes).select(
+        "run_id",
+        F.coalesce(F.lit(fields.make), "make_field").alias("make_field"),
+        F.coalesce(F.lit(fields.date), "date_field").alias("date_field"),
+    )
+    scans = warehouse.landing("recall_scans").replace(
+        settings.join(probed, "run_id").select(*probed.columns, service_filter().alias("filter"))
+    )
     pages = warehouse.landing("recall_pages").replace(
-        fetch_recall_pages(scans, services, max_pages, stripes)
+        fetch_recall_pages(scans, services, max_pages, stripes or services.policy.workers)
     )
     responses = warehouse.landing("complaint_responses").replace(
         fetch_complaints(requested_vehicles(settings), services)
     )
-    return Fetched(probes, pages, responses)
+    return Fetched(probes, pages, responses, scans)
 
 
 def fetch_log(fetched: Fetched) -> DataFrame:
     """One row per attempt of each ``step``: what was asked, its status and the bytes received."""
-    return union_all(
-        rows.select(F.lit(step).alias("step"), "*") for step, rows in fetched._asdict().items()
-    ).select(
+    steps = {"probes": fetched.probes, "pages": fetched.pages, "responses": fetched.responses}
+    return union_all(rows.withColumn("step", F.lit(step)) for step, rows in steps.items()).select(
         "step",
         "response_id",
         "run_id",
@@ -75,13 +101,13 @@ def service_filter() -> Column:
         return F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
 
     make = F.format_string("starts_with(upper(%s), %s)", "make_field", literal(F.upper("make")))
-    window = F.format_string(
-        "%s between %s and %s",
-        "date_field",
-        literal(F.col("start_date")),
-        literal(F.col("end_date")),
+    start, end = literal(F.col("start_date")), literal(F.col("end_date"))
+    window = F.coalesce(
+        F.concat("date_field", F.lit(" between "), start, F.lit(" and "), end),
+        F.concat("date_field", F.lit(" >= "), start),
+        F.concat("date_field", F.lit(" <= "), end),
     )
-    return F.concat_ws(" AND ", make, F.when(F.col("date_field").isNotNull(), window))
+    return F.concat_ws(" AND ", make, window)
 
 
 def ingest_live(
@@ -94,11 +120,30 @@ def ingest_live(
     *,
     services: Services = Services(),
     max_pages: int | None = None,
+    open_ended: bool = False,
+    fields: FieldNames = FieldNames(),
 ) -> IngestResult:
-    """Fetch and load one make's recalls and, given a model and year, that vehicle's complaints."""
+    """Fetch and load one make's recalls and, given a model and year, that vehicle's complaints.
+
+    A missing date takes its default. If the run is ``open_ended`` it sets no bound instead, and
+    without either date the make's whole history is loaded, undated recalls included.
+    """
     started_at = datetime.now(UTC)
     run = warehouse.landing("ingest_runs").replace(
         single_run(warehouse.spark, make, start_date, end_date, model, model_year)
     )
-    fetched = fetch_sources(warehouse, run, services, max_pages, stripes=services.policy.workers)
-    return ingest(warehouse, run, fetched.pages, fetched.responses, max_pages, started_at)
+    fetched = fetch_sources(warehouse, run, services, max_pages, None, open_ended, fields)
+    # A refused probe stands in for the first page, so that the report can tell what went wrong.
+    refusals = fetched.probes.join(fetched.scans, "run_id", "anti")
+    return ingest(
+        warehouse,
+        run.join(fetched.scans.select("run_id", "filter"), "run_id", "left"),
+        fetched.pages.unionByName(refusals),
+        fetched.responses,
+        max_pages=max_pages,
+        open_ended=open_ended,
+        probed=fetched.scans,
+        other_fields=fields.given(),
+        services=services,
+        started_at=started_at,
+    )

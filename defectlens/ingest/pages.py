@@ -4,6 +4,9 @@ A scan visits offsets 0, 1000, 2000... until a page is empty. A short page doesn
 visited page is missing, refused or malformed, the whole scan fails and yields no records.
 """
 
+from collections.abc import Sequence
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ DATE_FIELDS = ("report_received_date", "report_receive_date", "recall_date", "da
 # The service reads a bound without a time as that day's opening midnight.
 MIDNIGHT = "T00:00:00.000"
 
-COMPLETE = "complete"
+COMPLETE, PAGE_LIMIT = "complete", "page_limit"
 MISSING_PAGE, HTTP_ERROR, BAD_BODY = "missing_page", "http_error", "bad_body"
 _HAS_RECORDS = "has_records"
 
@@ -31,7 +34,7 @@ _RECORD = ("run_id", "page_offset", "record_no", "payload")
 class PageScan:
     """The scans of all runs in a table like ``recall_pages``. Each body is parsed only once.
 
-    With ``max_pages``, a scan that gets through that many pages is complete.
+    With ``max_pages``, a scan that gets through that many pages succeeds with outcome "page_limit".
     """
 
     def __init__(self, responses: DataFrame, max_pages: int | None = None):
@@ -39,70 +42,50 @@ class PageScan:
         if self._limit is not None:
             responses = responses.where(F.col("page_offset") < self._limit)
         self._split = materialize(_split_pages(responses), "pages")
+        self._outcomes = self._find_stops()
 
     def outcomes(self) -> DataFrame:
         """Per run, the ``stop_offset`` at which its scan ended and the ``outcome`` there."""
-        pages = self._split.where(F.coalesce("record_no", F.lit(0)) == 0)
-        offset = F.col("page_offset").cast("long")
-        # A scan can only stop at its start or one step after a page with records. The earliest
-        # such offset without records is the stop, so no run's pages have to be put in order.
-        leads_on = _on_path() & (F.col("state") == _HAS_RECORDS)
+        return self._outcomes
 
-        def sighting(at: Column, may_stop: Column | bool, state: Column | None = None) -> Column:
-            return F.struct(
-                at.cast("long").alias("offset"),
-                F.lit(may_stop).alias("may_stop"),
-                F.lit(state).cast("string").alias("state"),
-            )
-
-        sightings = F.array(
-            sighting(offset, False, F.col("state")),
-            sighting(F.lit(0), True),
-            sighting(offset + PAGE_SIZE, leads_on),
-        )
-        at_limit = F.when(F.col("offset") == F.lit(self._limit), COMPLETE)
-        state = F.coalesce(F.max("state"), at_limit, F.lit(MISSING_PAGE))
-        return (
-            pages.select("run_id", F.inline(sightings))
-            .groupBy("run_id", "offset")
-            .agg(F.max("may_stop").alias("may_stop"), state.alias("state"))
-            .where(F.col("may_stop") & (F.col("state") != _HAS_RECORDS))
-            .groupBy("run_id")
-            .agg(
-                F.min_by("state", "offset").alias("outcome"),
-                F.min("offset").cast("int").alias("stop_offset"),
-            )
-        )
+    def with_stored_outcomes(self) -> Self:
+        """Compute the outcomes now, for a caller that will need them more than once."""
+        self._outcomes = materialize(self._outcomes, "scan-outcomes")
+        return self
 
     def failures(self) -> DataFrame:
-        """The outcomes of the scans that didn't complete."""
-        return self.outcomes().where(F.col("outcome") != COMPLETE)
+        """The outcomes of the scans that failed."""
+        return self.outcomes().where(~has_succeeded())
 
     def visited_records(self) -> DataFrame:
         """Every record read before a scan stopped, whatever the scan's outcome."""
         return self._records_of(self.outcomes()).select(*_RECORD)
 
     def records(self) -> DataFrame:
-        """The records of the complete scans, repeats included."""
-        return self._records_of(self._complete()).select(*_RECORD)
+        """The records of the successful scans, repeats included."""
+        return self._records_of(self._successful()).select(*_RECORD)
 
-    def extract(self, settings: DataFrame) -> DataFrame:
+    def extract(
+        self, settings: DataFrame, probed: DataFrame | None = None, other_fields: Sequence[str] = ()
+    ) -> DataFrame:
         """Each run's records that fit its make prefix and date window.
 
-        The service is asked to filter as well, but it can't be relied on to do so.
+        The service is asked to filter as well, but it can't be relied on to do so. Pages that it has
+        filtered need the ``make_field`` and ``date_field`` that were ``probed`` beforehand, since
+        their own first record may have others. Those may also be among the ``other_fields``.
         """
+        probed = _probe(self._split) if probed is None else probed
         wanted = settings.select("run_id", "requested_at", "make", "start_date", "end_date")
-        scans = self._complete().join(wanted, "run_id").join(_probe(self._split), "run_id")
-        fields = JsonFields("payload", strings=[*MAKE_FIELDS, *DATE_FIELDS])
+        wanted = wanted.join(probed.select("run_id", "make_field", "date_field"), "run_id")
+        scans = self._successful().join(wanted, "run_id")
+        names = [*MAKE_FIELDS, *DATE_FIELDS, *other_fields]
+        fields = JsonFields("payload", strings=names)
 
-        def probed_field(choice: str, names: tuple[str, ...]) -> Column:
+        def probed_field(choice: str) -> Column:
             return F.coalesce(*(F.when(F.col(choice) == it, fields.string(it)) for it in names))
 
         described = fields.parse(self._records_of(scans)).withColumns(
-            {
-                "make_text": probed_field("make_field", MAKE_FIELDS),
-                "date_text": probed_field("date_field", DATE_FIELDS),
-            }
+            {"make_text": probed_field("make_field"), "date_text": probed_field("date_field")}
         )
         in_window = in_date_window(F.col("date_text"), F.col("start_date"), F.col("end_date"))
         return (
@@ -119,8 +102,41 @@ class PageScan:
             )
         )
 
-    def _complete(self) -> DataFrame:
-        return self.outcomes().where(F.col("outcome") == COMPLETE)
+    def _find_stops(self) -> DataFrame:
+        pages = self._split.where(F.coalesce("record_no", F.lit(0)) == 0)
+        offset = F.col("page_offset").cast("long")
+        # A scan can only stop at its start or one step after a page with records. The earliest
+        # such offset without records is the stop, so no run's pages have to be put in order.
+        leads_on = _on_path() & (F.col("state") == _HAS_RECORDS)
+
+        def sighting(at: Column, may_stop: Column | bool, state: Column | None = None) -> Column:
+            return F.struct(
+                at.cast("long").alias("offset"),
+                F.lit(may_stop).alias("may_stop"),
+                F.lit(state).cast("string").alias("state"),
+            )
+
+        sightings = F.array(
+            sighting(offset, False, F.col("state")),
+            sighting(F.lit(0), True),
+            sighting(offset + PAGE_SIZE, leads_on),
+        )
+        at_limit = F.when(F.col("offset") == F.lit(self._limit), PAGE_LIMIT)
+        state = F.coalesce(F.max("state"), at_limit, F.lit(MISSING_PAGE))
+        return (
+            pages.select("run_id", F.inline(sightings))
+            .groupBy("run_id", "offset")
+            .agg(F.max("may_stop").alias("may_stop"), state.alias("state"))
+            .where(F.col("may_stop") & (F.col("state") != _HAS_RECORDS))
+            .groupBy("run_id")
+            .agg(
+                F.min_by("state", "offset").alias("outcome"),
+                F.min("offset").cast("int").alias("stop_offset"),
+            )
+        )
+
+    def _successful(self) -> DataFrame:
+        return self.outcomes().where(has_succeeded())
 
     def _records_of(self, scans: DataFrame) -> DataFrame:
         """The records before each scan's ``stop_offset``, along with the scan's columns."""
@@ -129,14 +145,23 @@ class PageScan:
         return joined.where(F.col("page_offset") < F.col("stop_offset"))
 
 
+def has_succeeded() -> Column:
+    """Whether a scan's ``outcome`` lets its records count. Never null."""
+    return F.col("outcome").isin(COMPLETE, PAGE_LIMIT).eqNullSafe(True)
+
+
 def has_make_prefix(make: Column, prefix: Column) -> Column:
     """A literal, caseless prefix match, so that a brand finds its maker's legal name."""
     return F.upper(make).startswith(F.upper(prefix))
 
 
 def in_date_window(date_text: Column, start_date: Column, end_date: Column) -> Column:
-    """An inclusive comparison as text, in which the last day ends at its opening midnight."""
-    return date_text.between(start_date, F.concat(end_date, F.lit(MIDNIGHT)))
+    """An inclusive comparison as text, in which the last day ends at its opening midnight.
+
+    A null bound holds for every record, undated ones included.
+    """
+    started = start_date.isNull() | (date_text >= start_date)
+    return started & (end_date.isNull() | (date_text <= F.concat(end_date, F.lit(MIDNIGHT))))
 
 
 def probe_fields(responses: DataFrame) -> DataFrame:

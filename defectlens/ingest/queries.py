@@ -10,35 +10,49 @@ from defectlens.functions import json_text
 from defectlens.ingest import uploads
 from defectlens.ingest.backfill import Backfill
 from defectlens.ingest.compaction import compact, compaction_report
+from defectlens.ingest.failures import explain_failures
+from defectlens.ingest.history import load_recall_history
 from defectlens.ingest.load import load_feed, load_feed_to_database
 from defectlens.ingest.pages import PageScan, probe_fields
 from defectlens.ingest.records import key_records, map_records
 from defectlens.ingest.responses import look_up_vehicles, records_of, split_responses
-from defectlens.ingest.runs import ingest
+from defectlens.ingest.runs import REPORT_DETAILS, ingest
 from defectlens.ingest.settings import requested_vehicles, resolve_settings
 from defectlens.ingest.setup import describe_raw_table, initialize, scratch_copy
 from defectlens.operators.joins import union_all
 from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import COMPLAINTS, FEEDS, RECALLS, VEHICLE, Feed
-from defectlens.sinks.database import DatabaseTable, embedded_database
+from defectlens.sinks.database import URL_SETTING, embedded_database, raw_database_table
 from defectlens.sinks.scratch import scratch_path
-from defectlens.sources.tables import read_for_parsing, read_table
+from defectlens.sources.tables import read_table
 from defectlens.warehouse import Warehouse
 
 
 def run_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and load every requested run, and report its counts and the step that failed."""
-    inputs = ("ingest_runs", "recall_pages", "complaint_responses")
-    warehouse = scratch_copy(spark, data_dir, *FEEDS)
-    result = ingest(warehouse, *(read_table(spark, data_dir, name) for name in inputs))
-    return result.report.drop("started_at", "finished_at")
+    result = ingest(scratch_copy(spark, data_dir, *FEEDS), *_recordings(spark, data_dir))
+    result.log_failures()
+    return result.report.drop(*REPORT_DETAILS)
+
+
+def explain_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each failed run failed: the request that broke it, its status and the answer."""
+    result = explain_failures(Warehouse.scratch(spark), *_recordings(spark, data_dir))
+    result.log_failures()
+    return result.report.drop("request")
+
+
+def backfill_recall_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each run's recalls with blank dates as open bounds, and show what the table gains."""
+    runs, pages, _ = _recordings(spark, data_dir)
+    return load_recall_history(scratch_copy(spark, data_dir, RECALLS), runs, pages).gains
 
 
 def scan_recall_pages(
     spark: SparkSession, data_dir: str, max_pages: int | None = None
 ) -> DataFrame:
     """Every record of every run whose pages were read to the end. Failed scans are noted."""
-    scan = PageScan(read_table(spark, data_dir, "recall_pages"), max_pages)
+    scan = PageScan(read_table(spark, data_dir, "recall_pages"), max_pages).with_stored_outcomes()
     Warehouse.scratch(spark).audit("failed_scans").replace(scan.failures())
     return scan.records().select("run_id", "page_offset", *_record_columns())
 
@@ -58,7 +72,7 @@ def extract_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_complaint_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every recorded complaint response."""
-    split = split_responses(read_for_parsing(spark, data_dir, "complaint_responses"))
+    split = split_responses(read_table(spark, data_dir, "complaint_responses"))
     return records_of(split).select("response_id", *_record_columns())
 
 
@@ -76,7 +90,7 @@ def extract_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the uploaded files, with the feed that each file goes to."""
-    files = read_for_parsing(spark, data_dir, "upload_files")
+    files = read_table(spark, data_dir, "upload_files")
     split = uploads.route_files(Warehouse.scratch(spark), files)
     record_no, *content = _record_columns()
     return split.where(record_no.isNotNull()).select(
@@ -87,7 +101,7 @@ def route_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded files into copies of the raw tables, and report on every file."""
     warehouse = scratch_copy(spark, data_dir, *FEEDS)
-    return uploads.load_files(warehouse, read_for_parsing(spark, data_dir, "upload_files"))
+    return uploads.load_files(warehouse, read_table(spark, data_dir, "upload_files"))
 
 
 def key_recall_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,10 +141,17 @@ def init_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(describe_raw_table(warehouse.raw(feed)) for feed in FEEDS)
 
 
-def upsert_recalls_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recall upsert as one transaction in an embedded database; local mode only."""
-    url = embedded_database(spark, scratch_path(spark, "database"))
-    table = DatabaseTable(spark, url, "recalls", RECALLS)
+def upsert_recalls_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """The recall upsert as one transaction in a relational database.
+
+    Its JDBC ``url`` may also be set as ``spark.defectlens.database.url``. Without one, the job uses
+    an embedded database, which works only in local mode.
+    """
+    url = url or spark.conf.get(URL_SETTING, None)
+    url = url or embedded_database(spark, scratch_path(spark, "database"))
+    table = raw_database_table(spark, url, RECALLS)
     if table.create():
         versions = read_table(spark, data_dir, RECALLS.raw_table)
         table.upsert(latest_per_key(versions, [RECALLS.key], ["ingested_at"]))
@@ -140,7 +161,7 @@ def upsert_recalls_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a complaint backfill halfway, finish it from stored state and return its ledger."""
-    records = read_for_parsing(spark, data_dir, COMPLAINTS.landing_table)
+    records = read_table(spark, data_dir, COMPLAINTS.landing_table)
     warehouse = scratch_copy(spark, data_dir, COMPLAINTS)
     Backfill(warehouse, COMPLAINTS).run(records, commits=2, stop_after=1)
     restarted = Backfill(Warehouse(spark, warehouse.root), COMPLAINTS)
@@ -156,22 +177,27 @@ def compact_raw_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction_report(versions, table)
 
 
+def _recordings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    names = ("ingest_runs", "recall_pages", "complaint_responses")
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def _record_columns() -> list[Column]:
     payload = F.col("payload")
     return [F.col("record_no"), json_text.field_count(payload).alias("field_count"), payload]
 
 
 def _keyed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    records = read_for_parsing(spark, data_dir, feed.landing_table)
+    records = read_table(spark, data_dir, feed.landing_table)
     return key_records(records, feed).select("record_id", feed.key)
 
 
 def _mapped(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    records = read_for_parsing(spark, data_dir, feed.landing_table)
+    records = read_table(spark, data_dir, feed.landing_table)
     return map_records(records, feed).select("record_id", *feed.schema.names)
 
 
 def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = scratch_copy(spark, data_dir, feed)
-    load_feed(warehouse, feed, read_for_parsing(spark, data_dir, feed.landing_table))
+    load_feed(warehouse, feed, read_table(spark, data_dir, feed.landing_table))
     return warehouse.raw(feed).records()

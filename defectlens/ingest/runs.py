@@ -4,42 +4,26 @@ All requested runs are handled together, with the outcome of running them one by
 of their ids. A failed run doesn't affect the others.
 """
 
-import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defectlens.ingest.pages import COMPLETE, PageScan
+from defectlens.ingest.failures import CAUSE_COLUMNS, IngestResult, with_causes
+from defectlens.ingest.pages import PAGE_LIMIT, PageScan, has_succeeded
 from defectlens.ingest.records import map_records
 from defectlens.ingest.responses import look_up_vehicles, records_of
 from defectlens.ingest.settings import resolve_settings
 from defectlens.operators.joins import lookup
 from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import COMPLAINTS, RECALLS, VEHICLE, Feed
-from defectlens.session import side_by_side
-from defectlens.sinks.scratch import materialize
 from defectlens.sinks.table import Table
+from defectlens.sources.services import Services
 from defectlens.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
-
-class IngestError(RuntimeError):
-    """Some runs failed. Whatever the others loaded is committed."""
-
-
-@dataclass(frozen=True)
-class IngestResult:
-    """One report row per run, and how many of them name a ``failed_step``."""
-
-    report: DataFrame
-    failed_runs: int
-
-    def raise_for_failures(self) -> None:
-        if self.failed_runs:
-            raise IngestError(f"{self.failed_runs} ingest runs failed")
+# What a stored report holds beyond a run's settings, counts and failed step.
+REPORT_DETAILS = ("recalls_cut_off", *CAUSE_COLUMNS, "started_at", "finished_at")
 
 
 def run_reports(warehouse: Warehouse) -> Table:
@@ -52,41 +36,40 @@ def ingest(
     runs: DataFrame,
     pages: DataFrame,
     responses: DataFrame,
+    *,
     max_pages: int | None = None,
+    open_ended: bool = False,
+    probed: DataFrame | None = None,
+    other_fields: Sequence[str] = (),
+    services: Services = Services(),
     started_at: datetime | None = None,
 ) -> IngestResult:
-    """Load what ``runs`` ask for from the services' recorded ``pages`` and ``responses``.
+    """Load what ``runs`` ask for from the ``pages`` and ``responses`` that the services have sent.
 
-    Recalls are committed before complaints start, and stay loaded if those fail.
+    Recalls are committed before complaints start, and stay loaded if those fail. See
+    :func:`resolve_settings` for ``open_ended`` and :meth:`PageScan.extract` for the fields.
     """
     started_at = started_at or datetime.now(UTC)
-    progress = _ingest_recalls(warehouse, resolve_settings(runs), PageScan(pages, max_pages))
-    lookups = _ingest_complaints(warehouse, progress.where("scanned"), responses)
-    report = _report(lookup(progress, lookups, VEHICLE)).withColumns(
+    settings = resolve_settings(runs, open_ended)
+    scan = PageScan(pages, max_pages).with_stored_outcomes()
+    recalls = _ingest_recalls(warehouse, scan.extract(settings, probed, other_fields))
+    progress = settings.join(scan.outcomes(), "run_id", "left")
+    complaints = _ingest_complaints(warehouse, progress.where(has_succeeded()), responses)
+
+    counted = lookup(progress.join(recalls, "run_id", "left"), complaints, VEHICLE)
+    counted = counted.withColumn("answered", F.col("complaints").isNotNull())
+    report = _report(with_causes(counted, pages, responses, services)).withColumns(
         {"started_at": F.lit(started_at), "finished_at": F.lit(datetime.now(UTC))}
     )
     reports = run_reports(warehouse)
-    stored = reports.read_commit(reports.upsert(report)).select(*report.columns)
-    failed_runs = stored.where(F.col("failed_step").isNotNull()).count()
-    if failed_runs:
-        logger.warning("%d ingest runs failed; see %s", failed_runs, reports.path)
-    return IngestResult(stored, failed_runs)
-
-
-def _ingest_recalls(warehouse: Warehouse, settings: DataFrame, scan: PageScan) -> DataFrame:
-    """Load the recalls, and return the settings with ``scanned`` and the ``recalls`` found."""
-    extracted = warehouse.landing("extracted_recalls").replace(scan.extract(settings))
-    found = extracted.groupBy("run_id").agg(F.count("*").alias("recalls"))
-    progress = (
-        settings.join(scan.outcomes(), "run_id", "left")
-        .join(found, "run_id", "left")
-        .withColumn("scanned", F.col("outcome").eqNullSafe(COMPLETE))
-    )
-    _, stored = side_by_side(
-        lambda: _upsert(warehouse, RECALLS, extracted, ["run_id", "page_offset", "record_no"]),
-        lambda: materialize(progress, "runs"),
-    )
-    return stored
+    return IngestResult(reports.read_commit(reports.upsert(report)).select(*report.columns))
+
+
+def _ingest_recalls(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Load the extracted records, and return how many ``recalls`` each run has."""
+    extracted = warehouse.landing("extracted_recalls").replace(records)
+    _upsert(warehouse, RECALLS, extracted, ["run_id", "page_offset", "record_no"])
+    return extracted.groupBy("run_id").agg(F.count("*").alias("recalls"))
 
 
 def _ingest_complaints(
@@ -111,10 +94,7 @@ def _upsert(warehouse: Warehouse, feed: Feed, records: DataFrame, order: list[st
 
 def _report(progress: DataFrame) -> DataFrame:
     recalls = F.coalesce("recalls", F.lit(0))
-    complaints = F.coalesce(F.when(F.col("scanned"), F.col("complaints")), F.lit(0))
-    failed_step = F.when(~F.col("scanned"), RECALLS.name).when(
-        ~F.col("complaints_skipped") & F.col("complaints").isNull(), COMPLAINTS.name
-    )
+    complaints = F.coalesce(F.when(has_succeeded(), F.col("complaints")), F.lit(0))
     return progress.select(
         "run_id",
         "make",
@@ -125,5 +105,7 @@ def _report(progress: DataFrame) -> DataFrame:
         complaints.alias("complaints_extracted"),
         complaints.alias("complaints_loaded"),
         "complaints_skipped",
-        failed_step.alias("failed_step"),
+        "failed_step",
+        F.col("outcome").eqNullSafe(PAGE_LIMIT).alias("recalls_cut_off"),
+        *CAUSE_COLUMNS,
     )

@@ -32,19 +32,23 @@ def single_run(
     )
 
 
-def resolve_settings(runs: DataFrame) -> DataFrame:
+def resolve_settings(runs: DataFrame, open_ended: bool = False) -> DataFrame:
     """Fill in the defaults and work out whether each run asks for complaints. Nothing is trimmed.
 
     ``complaints_skipped`` is true when the model or the year is blank. ``model_year`` becomes a
-    number, which is null unless the run names a vehicle that can be looked up.
+    number, which is null unless the run names a vehicle that can be looked up; ``typed_year`` keeps
+    the text. If the runs are ``open_ended``, a blank date sets no bound and becomes null.
     """
     skipped = is_blank(F.col("model")) | is_blank(F.col("model_year"))
+    defaults = DEFAULTS | (dict(start_date=None, end_date=None) if open_ended else {})
     filled = {
         name: F.when(is_blank(F.col(name)), default).otherwise(F.col(name))
-        for name, default in DEFAULTS.items()
+        for name, default in defaults.items()
     }
     year = F.when(~skipped, whole_number(strip(F.col("model_year"))))
-    return runs.withColumns({**filled, "complaints_skipped": skipped, "model_year": year})
+    return runs.withColumn("typed_year", F.col("model_year")).withColumns(
+        {**filled, "complaints_skipped": skipped, "model_year": year}
+    )
 
 
 def requested_vehicles(settings: DataFrame) -> DataFrame:

@@ -23,18 +23,19 @@ BLANK, REJECTED = "blank", "rejected"
 FILE_ORDER = ("file_id", "record_no")
 
 
-def split_files(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame, kind: Feed | None = None) -> DataFrame:
     """One row per record, or a single row for a file that has none to load.
 
     ``outcome`` is "blank", "rejected", or the name of the feed that the whole file goes to. A file
-    is rejected unless it is one non-empty array of nothing but objects.
+    is rejected unless it is one non-empty array of nothing but objects. Its first record decides the
+    feed, unless the caller names that ``kind``.
     """
     tokens = F.col("tokens")
     marked = F.arrays_overlap(F.json_object_keys(F.get(tokens, 0)), F.lit(list(RECALL_MARKS)))
     outcome = (
         F.when(F.col("text").isNull() | (F.col("text") == ""), BLANK)
         .when(~json_text.all_objects(tokens) | (F.size(tokens) == 0), REJECTED)
-        .when(marked, RECALLS.name)
+        .when(F.lit(kind == RECALLS) if kind else marked, RECALLS.name)
         .otherwise(COMPLAINTS.name)
     )
     records = F.posexplode_outer(F.when(F.col("outcome") != REJECTED, tokens))
@@ -47,15 +48,23 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def rejected_files(warehouse: Warehouse) -> Table:
-    """The files that were set aside, with their text."""
+    """The files that were set aside, with their text. One from a folder has its path and no id."""
     return warehouse.audit("rejected_files", ["file_id", "file_name"])
 
 
-def route_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def file_reports(warehouse: Warehouse) -> Table:
+    """What became of each file of a folder when it was last loaded, by path."""
+    return warehouse.audit("file_reports", ["file_name"])
+
+
+def route_files(
+    warehouse: Warehouse, files: DataFrame, kind: Feed | None = None, lasting_ids: bool = True
+) -> DataFrame:
     """Split the files once, set the rejected ones aside and return the stored split."""
-    split = materialize(split_files(files), "files")
-    rejected = split.where(F.col("outcome") == REJECTED)
-    rejected_files(warehouse).upsert(files.join(rejected, "file_id", "left_semi"))
+    split = materialize(split_files(files, kind), "files")
+    rejected = files.join(split.where(F.col("outcome") == REJECTED), "file_id", "left_semi")
+    file_id = F.when(F.lit(lasting_ids), F.col("file_id"))
+    rejected_files(warehouse).upsert(rejected.withColumn("file_id", file_id))
     return split
 
 
@@ -64,12 +73,14 @@ def routed_to(split: DataFrame, feed: Feed) -> DataFrame:
     return map_records(split.where(F.col("outcome") == feed.name), feed, ingested_at="arrived_at")
 
 
-def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def load_files(
+    warehouse: Warehouse, files: DataFrame, kind: Feed | None = None, lasting_ids: bool = True
+) -> DataFrame:
     """Upsert a table like ``upload_files`` into both raw tables and report on every file.
 
     Per key the last record of the last file replaces any stored row.
     """
-    split = route_files(warehouse, files)
+    split = route_files(warehouse, files, kind, lasting_ids)
 
     def load(feed: Feed) -> DataFrame:
         table = warehouse.raw(feed)
@@ -85,10 +96,18 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return outcomes.join(key_counts, "file_id", "left").fillna(0)
 
 
-def load_folder(warehouse: Warehouse, folder: str, pattern: str = "*.json") -> DataFrame:
-    """:func:`load_files` for the files under a folder, in the order of their paths."""
+def load_folder(
+    warehouse: Warehouse, folder: str, pattern: str = "*.json", kind: Feed | None = None
+) -> DataFrame:
+    """:func:`load_files` for the files under a folder, in the order of their paths.
+
+    The report is also stored. Its ``file_id`` is only a position in this listing.
+    """
     files = read_json_folder(warehouse.spark, folder, pattern)
-    return files.select("file_id", "file_name").join(load_files(warehouse, files), "file_id")
+    loaded = load_files(warehouse, files, kind, lasting_ids=False)
+    report = files.select("file_id", "file_name").join(loaded, "file_id")
+    reports = file_reports(warehouse)
+    return reports.read_commit(reports.upsert(report)).select(*report.columns)
 
 
 def _key_counts(deliveries: DataFrame, table: RawTable, before: int) -> DataFrame:

@@ -2,29 +2,58 @@
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.functions.dates import month_start
 from defectlens.operators.joins import union_all
 from defectlens.plans import publishing, star
-from defectlens.plans.kpis import MART, MART_KEY, daily_quality_kpis
+from defectlens.plans.kpis import MART, MART_KEY, daily_quality_kpis, series_scope
 from defectlens.plans.staging import clean, read_all_staged
 from defectlens.schemas import FEEDS, Feed
 from defectlens.session import concurrently, side_by_side
 from defectlens.sinks.scratch import materialize
-from defectlens.sinks.table import Commit, Table
+from defectlens.sinks.table import Commit, Layout, Table, new_token
 from defectlens.warehouse import Warehouse
 
 STAR = (*star.DIMENSIONS, *(feed.fact_model for feed in FEEDS))
 STORED_MODELS = (*STAR, MART)
 _SUMMARIES = {**star.DIMENSIONS, MART: daily_quality_kpis}
 
+# The daily sums behind the mart, kept in shards of whole series so that a refresh reads only a few.
+DAILY_COUNTS, SHARDS = "daily_counts", 32
+
 RawVersions = dict[Feed, int]
 
 
 def model_table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.mart(name, MART_KEY if name == MART else ())
+    """Facts and the mart have one subfolder per month, ordered by date."""
+    if name in star.DIMENSIONS:
+        return warehouse.mart(name)
+    if name == DAILY_COUNTS:
+        by_series = Layout("shard", F.pmod(series_scope(), F.lit(SHARDS)), star.DAY_KEY)
+        return warehouse.mart(name, star.DAY_KEY, by_series)
+    by_month = Layout("month", month_start("date_id"), ["date_id", "vehicle_id"])
+    return warehouse.mart(name, MART_KEY if name == MART else (), by_month)
+
+
+def finished_version(warehouse: Warehouse, name: str) -> int:
+    """The model's version in the last build that ran to its end; 0 if there is none.
+
+    A build commits the mart last, so that one commit makes all its tables count.
+    """
+    finished = {commit.token for commit in model_table(warehouse, MART).commits()}
+    commits = model_table(warehouse, name).commits()
+    return max((commit.version for commit in commits if commit.token in finished), default=0)
+
+
+def read_dates(warehouse: Warehouse, name: str, first: date, last: date) -> DataFrame:
+    """The rows of a fact or the mart between two dates, read from only those months' folders."""
+    months = F.col("month").between(first.replace(day=1), last)
+    rows = model_table(warehouse, name).read(finished_version(warehouse, name), parts=months)
+    return rows.where(F.col("date_id").between(first, last))
 
 
 def raw_versions(warehouse: Warehouse) -> RawVersions:
@@ -55,13 +84,15 @@ def write_models(
 ) -> dict[str, DataFrame]:
     """Replace the named models and return them read back.
 
-    None is committed until all are written, so a failed build leaves the previous ones in place.
+    None is committed until all are written, and the mart comes last; see :func:`finished_version`.
+    With a ``tag``, the daily counts that a refresh starts from are stored as well.
     """
     summaries = {name: make for name, make in _SUMMARIES.items() if name in names}
+    token = new_token()
 
     def prepare(models: dict[str, DataFrame]) -> dict[str, Commit]:
         def write(name: str) -> Commit:
-            return model_table(warehouse, name).prepare(models[name], tag=tag)
+            return model_table(warehouse, name).prepare(models[name], tag=tag, token=token)
 
         return dict(zip(models, concurrently(write, models)))
 
@@ -71,14 +102,18 @@ def write_models(
 
     def prepare_summaries() -> dict[str, Commit]:
         # The mart needs the daily sums stored, and the dimensions may as well read those.
-        events = star.store_daily_events(staged) if MART in summaries else star.events(staged)
-        return prepare({name: make(events) for name, make in summaries.items()})
+        events, counts = star.events(staged), {}
+        if tag:
+            counts = prepare({DAILY_COUNTS: star.daily_events(events)})
+            events = model_table(warehouse, DAILY_COUNTS).read_commit(counts[DAILY_COUNTS])
+        elif MART in summaries:
+            events = star.store_daily_events(staged)
+        return counts | prepare({name: make(events) for name, make in summaries.items()})
 
     prepared = ChainMap(*side_by_side(prepare_facts, prepare_summaries))
-    tables = {name: model_table(warehouse, name) for name in names}
-    for name, table in tables.items():
-        table.commit(prepared[name])
-    return {name: table.read_commit(prepared[name]) for name, table in tables.items()}
+    for name in sorted(prepared, key=MART.__eq__):
+        model_table(warehouse, name).commit(prepared[name])
+    return {name: model_table(warehouse, name).read_commit(prepared[name]) for name in names}
 
 
 def build_models(
@@ -126,13 +161,14 @@ def rebuild_from(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
 def publish(
     warehouse: Warehouse, stored: Sequence[str] = STORED_MODELS, data_dir: str | None = None
 ) -> dict[str, DataFrame]:
-    """Point the catalog at the current staging views and stored models, and return them by name."""
+    """Point the catalog at the staging views and the last finished build, and return the models."""
     views = {feed.staging_model: feed for feed in FEEDS}
 
     def publish_one(name: str) -> DataFrame:
         if name in views:
             return publishing.publish_staging(warehouse, views[name], data_dir)
-        return publishing.publish_model(warehouse, name, model_table(warehouse, name))
+        version = finished_version(warehouse, name)
+        return publishing.publish_model(warehouse, name, model_table(warehouse, name), version)
 
     publishing.create_namespaces(warehouse)
     names = [*views, *stored]

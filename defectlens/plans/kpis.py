@@ -73,6 +73,16 @@ def calendar_quality_kpis(events: DataFrame) -> DataFrame:
     )
 
 
+def series_scope() -> Column:
+    """Events that must be recomputed together: a series, or a whole vehicle if its id is ambiguous.
+
+    Names that contain the key separator can share an id, and then a new or vanished spelling
+    changes every row of that id. A hash collision only adds work.
+    """
+    series = F.xxhash64(*VEHICLE, "component_norm")
+    return F.when(may_share_id(), F.xxhash64(vehicle_id())).otherwise(series)
+
+
 def _by_dimension_row(daily: DataFrame) -> DataFrame:
     """The dated counts per ``vehicle_id``, as if left-joined to the vehicle dimension.
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from defectlens.ingest.compaction import compact
 from defectlens.ingest.load import LoadCounts, load_feed
 from defectlens.plans.build import build_current, publish
 from defectlens.quality.suite import SuiteResult, run_suite
@@ -25,6 +26,9 @@ def run_nightly(warehouse: Warehouse, landed: Mapping[Feed, DataFrame]) -> Night
     Every step gives the same tables when repeated, so after a stop just run the job again.
     """
     loaded = {feed: load_feed(warehouse, feed, landed[feed]) for feed in FEEDS}
+    for table in map(warehouse.raw, FEEDS):
+        if table.needs_compaction():
+            compact(table)
     built = build_current(warehouse)
     models, checks = side_by_side(lambda: publish(warehouse), lambda: run_suite(warehouse, built))
     return NightlyResult(loaded, models, checks)

@@ -29,14 +29,15 @@ def publish_raw(warehouse: Warehouse, feed: Feed, data_dir: str | None = None) -
 
 def publish_staging(warehouse: Warehouse, feed: Feed, data_dir: str | None = None) -> DataFrame:
     """Publish the feed's raw table and the staging view over it, and return that view."""
-    query = staging_sql(publish_raw(warehouse, feed, data_dir), feed)
+    has_versions = not Warehouse.exists_at(warehouse.spark, data_dir or warehouse.root)
+    query = staging_sql(publish_raw(warehouse, feed, data_dir), feed, has_versions)
     return warehouse.spark.table(_publish(warehouse, "stg", feed.staging_model, query))
 
 
-def publish_model(warehouse: Warehouse, name: str, table: Table) -> DataFrame:
-    """Publish a stored model and return its rows."""
-    rows = table.read()
-    _publish(warehouse, "mart", name, catalog.current_rows_sql(table, rows.columns))
+def publish_model(warehouse: Warehouse, name: str, table: Table, version: int) -> DataFrame:
+    """Publish one version of a stored model and return its rows."""
+    rows = table.read(version)
+    _publish(warehouse, "mart", name, catalog.current_rows_sql(table, rows.columns, version))
     return rows
 
 

@@ -1,17 +1,21 @@
 """Bringing the stored mart up to date without rebuilding it.
 
-The mart's last commit names the versions of the raw tables that it reflects. A refresh recomputes
-only the series that records upserted since then have left or entered, and commits the difference
-together with the new versions. So it can be repeated, or interrupted, at any point.
+The mart's last commit names the versions of the raw tables that it reflects. A refresh turns the
+records upserted since then into signed daily counts, and adds them to the stored counts of the series
+that they have left or entered. Those series are computed before and after, and the difference is
+committed together with the new versions. So it can be repeated, or interrupted, at any point.
+
+It reads the changed keys' buckets of the raw tables and the touched shards of the counts. The mart
+itself isn't read at all.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defectlens.functions.keys import component_id, may_share_id, vehicle_id
-from defectlens.operators.joins import lookup, union_all
+from defectlens.operators.joins import union_all
 from defectlens.plans import star
 from defectlens.plans.build import (
+    DAILY_COUNTS,
     RawVersions,
     built_from,
     model_table,
@@ -20,22 +24,25 @@ from defectlens.plans.build import (
     versions_tag,
     write_models,
 )
-from defectlens.plans.kpis import MART, daily_quality_kpis
+from defectlens.plans.kpis import MART, daily_quality_kpis, series_scope
 from defectlens.plans.staging import clean
-from defectlens.schemas import FEEDS, SERIES, VEHICLE
-from defectlens.sinks.raw_table import RawTable
+from defectlens.plans.star import COUNTS, DAY_KEY
+from defectlens.schemas import FEEDS
+from defectlens.session import side_by_side
 from defectlens.sinks.scratch import materialize
-from defectlens.sinks.table import PRESENT, VERSION
+from defectlens.sinks.table import PRESENT, VERSION, Table
 from defectlens.warehouse import Warehouse
 
 
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Update the mart in one commit and return its "removed" and "added" rows.
 
-    A missing mart is built. If a raw table was replaced outright, every series is recomputed.
+    A missing mart is built. Every series is recomputed if a raw table was replaced outright, or if a
+    refresh stopped between committing the counts and the mart.
     """
-    mart, versions = model_table(warehouse, MART), raw_versions(warehouse)
-    since, tag = built_from(mart), versions_tag(versions)
+    mart, counts = model_table(warehouse, MART), model_table(warehouse, DAILY_COUNTS)
+    since, versions = built_from(mart), raw_versions(warehouse)
+    tag = versions_tag(versions)
     if since == versions:
         return _as_changes(mart.read().limit(0).withColumn(PRESENT, F.lit(True)))
 
@@ -43,52 +50,53 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
         built = write_models(warehouse, read_current(warehouse, versions), [MART], tag)[MART]
         return _as_changes(built.withColumn(PRESENT, F.lit(True)))
 
-    touched = _touched_series(warehouse, since, versions) if since else None
-    if touched is None:
-        daily = star.store_daily_events(read_current(warehouse, versions))
-        stale = mart.read()
+    in_step = since and since == built_from(counts)
+    signed = _signed_counts(warehouse, since, versions) if in_step else None
+    if signed is None:
+        daily = counts.replace(star.daily_events(star.events(read_current(warehouse, versions))), tag)
+        commit = mart.upsert(_difference(mart.read(), daily_quality_kpis(daily)), tag)
     else:
-        daily = star.store_daily_events(
-            {feed: _in_scope(warehouse.raw(feed), versions[feed], touched) for feed in FEEDS}
+        days = _touched_days(counts, signed)
+        old, new = (_side(days, side).where(PRESENT).drop(PRESENT) for side in ("old", "new"))
+        _, commit = side_by_side(
+            lambda: counts.upsert(_side(days.where(F.col("old") != F.col("new")), "new"), tag),
+            lambda: mart.upsert(_difference(daily_quality_kpis(old), daily_quality_kpis(new)), tag),
         )
-        series = touched.select(*SERIES).union(daily.select(vehicle_id(), component_id()))
-        stale = mart.read(narrow=lambda rows: lookup(rows, series.distinct(), SERIES, "semi"))
-    commit = mart.upsert(_difference(stale, daily_quality_kpis(daily)), tag)
     return _as_changes(mart.read_commit(commit))
 
 
-def _touched_series(
-    warehouse: Warehouse, since: RawVersions, until: RawVersions
-) -> DataFrame | None:
-    """The series that upserted records were in before or are in now; None if that isn't known."""
-    touched = []
-    for feed in FEEDS:
+def _signed_counts(warehouse: Warehouse, since: RawVersions, until: RawVersions) -> DataFrame | None:
+    """What the upserts add to each day's counts or take from them; None if that isn't known."""
+    signed = []
+    for feed in (feed for feed in FEEDS if since[feed] != until[feed]):
         before_and_after = warehouse.raw(feed).changes(since[feed], until[feed])
         if before_and_after is None:
             return None
-        touched.append(star.events({feed: clean(union_all(before_and_after), feed)}))
-    series = union_all(touched).select(vehicle_id(), component_id(), _scope()).distinct()
-    return materialize(series, "touched-series")
-
-
-def _in_scope(raw: RawTable, version: int, touched: DataFrame) -> DataFrame:
-    """The staged rows that the ``touched`` series are computed from."""
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        scoped = clean(rows, raw.feed).select("*", _scope())
-        return lookup(scoped, touched.select("scope"), ["scope"], "semi")
-
-    return raw.read(version, narrow)
-
+        before, after = (star.events({feed: clean(rows, feed)}) for rows in before_and_after)
+        signed += before.withColumns({name: -F.col(name) for name in COUNTS}), after
+    changed = F.greatest(*map(F.abs, COUNTS)) > 0
+    return materialize(star.daily_events(union_all(signed)).where(changed), "signed-counts")
+
+
+def _touched_days(counts: Table, signed: DataFrame) -> DataFrame:
+    """Every day of the series that change, with its ``old`` and ``new`` counts."""
+    shards = [shard for (shard,) in signed.select(counts.layout.value).distinct().collect()]
+    scopes = signed.select(series_scope().alias("scope")).distinct()
+    stored = counts.read(
+        narrow=lambda rows: rows.join(scopes, series_scope() == F.col("scope"), "semi"),
+        parts=F.col(counts.layout.name).isin(shards),
+    )
+    both = union_all([stored.withColumn("is_old", F.lit(1)), signed.withColumn("is_old", F.lit(0))])
+    days = both.groupBy(*DAY_KEY).agg(
+        F.struct(*(F.sum(F.col(it) * F.col("is_old")).alias(it) for it in COUNTS)).alias("old"),
+        F.struct(*(F.sum(it).alias(it) for it in COUNTS)).alias("new"),
+    )
+    return materialize(days, "touched-days")
 
-def _scope() -> Column:
-    """Events that must be recomputed together: a series, or a whole vehicle if its id is ambiguous.
 
-    Names that contain the key separator can share an id, and then a new or vanished spelling
-    changes every row of that id. A hash collision only adds work.
-    """
-    series = F.xxhash64(*VEHICLE, "component_norm")
-    return F.when(may_share_id(), F.xxhash64(vehicle_id())).otherwise(series).alias("scope")
+def _side(days: DataFrame, side: str) -> DataFrame:
+    """The old or new counts, marked as present if the day has any event."""
+    return days.select(*DAY_KEY, f"{side}.*").withColumn(PRESENT, F.greatest(*COUNTS) > 0)
 
 
 def _difference(old: DataFrame, new: DataFrame) -> DataFrame:

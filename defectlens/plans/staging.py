@@ -38,10 +38,10 @@ def read_all_staged(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]
     return {feed: read_staged(spark, data_dir, feed) for feed in FEEDS}
 
 
-def staging_sql(raw_view: str, feed: Feed) -> str:
-    """:func:`stage` as a query over a table or view in the catalog."""
-    latest = latest_rows_sql(raw_view, [feed.key], ["ingested_at"])
-    return f"SELECT {', '.join(_staged_columns(feed))} FROM ({latest})"
+def staging_sql(raw_view: str, feed: Feed, has_versions: bool) -> str:
+    """:func:`stage` as a query over a view in the catalog, or :func:`clean` if its keys are unique."""
+    latest = f"({latest_rows_sql(raw_view, [feed.key], ['ingested_at'])})"
+    return f"SELECT {', '.join(_staged_columns(feed))} FROM {latest if has_versions else raw_view}"
 
 
 def _staged_columns(feed: Feed) -> list[str]:

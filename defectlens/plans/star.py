@@ -12,6 +12,7 @@ from defectlens.schemas import COMPLAINTS, RECALLS, VEHICLE, Feed
 from defectlens.sinks.scratch import materialize
 
 COUNTS = ("recall_count", "complaint_count")
+DAY_KEY = (*VEHICLE, "component_norm", "date_id")
 
 _FACT_DETAILS = {RECALLS: (), COMPLAINTS: ("odi_number", "state")}
 _FACT_LINEAGE = ("source", "source_id", "component_raw", "component_norm", "ingested_at")
@@ -55,7 +56,7 @@ def count_events(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def daily_events(rows: DataFrame) -> DataFrame:
     """Events summed per vehicle, component and day: all that the dimensions and the mart need."""
-    return count_events(rows, *VEHICLE, "component_norm", "date_id")
+    return count_events(rows, *DAY_KEY)
 
 
 def store_daily_events(staged: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from defectlens.operators.joins import union_all
 from defectlens.plans import star
-from defectlens.plans.build import STAR, build_models, write_models
+from defectlens.plans.build import build_models, write_models
 from defectlens.plans.kpis import MART
 from defectlens.plans.staging import read_all_staged, read_staged, stage
 from defectlens.quality import assertions, audits, history, repairs, suite
 from defectlens.quality.assertions import Target
 from defectlens.schemas import COMPLAINTS, FEEDS
-from defectlens.sources.tables import read_for_parsing, read_landed, read_table
+from defectlens.sources.tables import read_landed, read_table
 from defectlens.warehouse import Warehouse
 
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema and count the failures of each of its assertions."""
     warehouse = Warehouse.scratch(spark)
-    models = build_models(warehouse, read_all_staged(spark, data_dir), stored=STAR)
+    models = build_models(warehouse, read_all_staged(spark, data_dir), stored=())
     return suite.run_suite(warehouse, models).report
 
 
@@ -106,7 +106,7 @@ def vehicle_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what each landed complaint would change, since an upsert leaves no trace of it."""
     log = history.change_log(
-        read_for_parsing(spark, data_dir, COMPLAINTS.landing_table),
+        read_table(spark, data_dir, COMPLAINTS.landing_table),
         read_table(spark, data_dir, COMPLAINTS.raw_table),
     )
     return Warehouse.scratch(spark).audit("complaint_changes").replace(log)

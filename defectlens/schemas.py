@@ -78,6 +78,9 @@ INPUTS = {
     ),
     "upload_files": columns(file_id=LONG, file_name=TEXT, arrived_at=TIME, file_text=TEXT),
     "maker_names": columns(maker_name=TEXT, brand=TEXT),
+    "vehicle_sales": columns(
+        report_id=LONG, make=TEXT, model=TEXT, model_year=INT, sales_month=DATE, units=INT
+    ),
 }
 
 VEHICLE = ("make", "model", "model_year")

@@ -1,8 +1,9 @@
 """Creating a Spark session, and keeping it busy with independent jobs."""
 
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -18,6 +19,8 @@ SETTINGS = {
     # Joins carry no hints: adaptive execution picks them by measured size and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A table has a folder per month; that many are listed faster here than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and micro-batches repeat their plans; these two let them reuse the compiled code.
@@ -38,6 +41,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def restoring(spark: SparkSession, settings: Iterable[str]) -> Iterator[None]:
+    """Put the named settings back after the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit ``job`` for each of a few items at once and return the results in order.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from defectlens.sinks.table import PRESENT, VERSION, Commit, Table
+from defectlens.sinks.table import PRESENT, VERSION, BucketedTable, Table
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
@@ -29,22 +29,21 @@ def files_sql(path: str, schema: StructType) -> str:
     return f"SELECT {typed} FROM parquet.{_quoted(path)}"
 
 
-def current_rows_sql(table: Table, names: Sequence[str]) -> str:
-    """A query for the given columns of the table's current version."""
+def current_rows_sql(table: Table, names: Sequence[str], version: int | None = None) -> str:
+    """``table.read(version)`` as a query for the given columns, which include the key."""
     listed = ", ".join(map(_quoted, names))
-
-    def files(commit: Commit) -> str:
-        return f"parquet.{_quoted(table.folder(commit))}"
-
-    full, *upserts = table.live_commits()
+    full, *upserts = map(table.sql_source, table.live_commits(version))
     if not upserts:
-        return f"SELECT {listed} FROM {files(full)}"
-    versions = " UNION ALL ".join(
-        [f"SELECT {listed}, 0 AS {VERSION}, true AS {PRESENT} FROM {files(full)}"]
-        + [f"SELECT {listed}, {VERSION}, {PRESENT} FROM {files(commit)}" for commit in upserts]
+        return f"SELECT {listed} FROM {full}"
+    changes = " UNION ALL ".join(f"SELECT {listed}, {VERSION}, {PRESENT} FROM {it}" for it in upserts)
+    # Only plain equality can make use of buckets.
+    equals = "=" if isinstance(table, BucketedTable) else "<=>"
+    same_key = " AND ".join(f"base.{key} {equals} changes.{key}" for key in map(_quoted, table.key))
+    latest = latest_rows_sql(f"({changes})", table.key, [VERSION, PRESENT])
+    return (
+        f"SELECT {listed} FROM {full} AS base ANTI JOIN ({changes}) AS changes ON {same_key} "
+        f"UNION ALL SELECT {listed} FROM ({latest}) WHERE {PRESENT}"
     )
-    latest = latest_rows_sql(f"({versions})", table.key, [VERSION, PRESENT])
-    return f"SELECT {listed} FROM ({latest}) WHERE {PRESENT}"
 
 
 def latest_rows_sql(source: str, keys: Sequence[str], order: Sequence[str]) -> str:

@@ -4,6 +4,7 @@ Executors write the batch to a staging table in parallel. One transaction inside
 swaps those rows into the target, so a failure at any point leaves the target as it was.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,6 +28,17 @@ _ALREADY_EXISTS = ("X0Y32", "42P07")
 
 ROWS_PER_STATEMENT = 500
 
+# The session setting that names a database's JDBC URL.
+URL_SETTING = "spark.defectlens.database.url"
+# A login comes from the environment, so that it doesn't show in process listings.
+_LOGIN_VARIABLES = {"user": "PGUSER", "password": "PGPASSWORD"}
+
+
+def raw_database_table(spark: SparkSession, url: str, feed: Feed) -> "DatabaseTable":
+    """The feed's table in the schema ``raw`` of the database at ``url``."""
+    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
+    return DatabaseTable(spark, url, f"raw.{feed.name}", feed, login)
+
 
 def embedded_database(spark: SparkSession, folder: str) -> str:
     """The URL of a Derby database in ``folder`` that needs no server.

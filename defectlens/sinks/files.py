@@ -1,5 +1,7 @@
 """The few folder operations that the library needs, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,19 +25,29 @@ class Folder:
         """The bytes in all files under it; 0 if it is missing."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def count_subfolders(self) -> int:
+        return self._files.getContentSummary(self._path).getDirectoryCount() - 1
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def names(self, pattern: str = "*") -> list[str]:
+    def names(self, pattern: str = "*", subfolder: str = ".") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
-        if not self.exists():
+        path = self._to_path(self._path, subfolder)
+        if not self._files.exists(path):
             return []
-        entries = self._files.listStatus(self._path, self._to_filter(pattern))
+        entries = self._files.listStatus(path, self._to_filter(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._files.create(self._to_path(self._path, name), False).close()
+    def claim(self, subfolder: str, name: str) -> bool:
+        """Create a subfolder that holds one empty file. Of rivals for it, only one succeeds.
+
+        The subfolder appears by a rename. A rename that comes second lands inside the first.
+        """
+        draft = self._to_path(self._path, f"draft-{uuid.uuid4().hex}")
+        self._files.create(self._to_path(draft, name), False).close()
+        self._files.rename(draft, self._to_path(self._path, subfolder))
+        return name in self.names(subfolder=subfolder)
 
     def move_in(self, source: str, name: str) -> None:
         """Move a file or folder of the same file system here."""

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 
 from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import INT, LONG, Feed, columns
-from defectlens.sinks.table import PRESENT, REPLACE, UPSERT, Commit, Layout, Table
+from defectlens.sinks.table import PRESENT, REPLACE, UPSERT, BucketedTable, Commit
 
 # What a column holds when a write doesn't bring it, as SQL. The other columns are then null.
 DEFAULTS = {"source": "'socrata'", "ingested_at": "current_timestamp()"}
@@ -23,11 +23,11 @@ class ConstraintError(ValueError):
     """A write was refused and the table is unchanged."""
 
 
-class RawTable(Table):
+class RawTable(BucketedTable):
     """The stored records of one feed. Every write is checked before it is committed."""
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
-        super().__init__(spark, path, [feed.key], StructType([*feed.schema, *LINEAGE]))
+        super().__init__(spark, path, feed.key, StructType([*feed.schema, *LINEAGE]))
         self.feed = feed
 
     def create(self) -> None:
@@ -46,14 +46,12 @@ class RawTable(Table):
         """The declared columns, without lineage."""
         return self.read(version).select(*self.feed.schema.names)
 
-    def prepare(
-        self, rows: DataFrame, kind: str = REPLACE, tag: str = "", layout: Layout | None = None
-    ) -> Commit:
+    def prepare(self, rows: DataFrame, kind: str = REPLACE, tag: str = "", **options) -> Commit:
         # The other kinds restate rows that were checked when they came in.
         if kind in (REPLACE, UPSERT):
             rows = self._checked(self._conform(rows))
         try:
-            return super().prepare(rows, kind, tag, layout)
+            return super().prepare(rows, kind, tag, **options)
         except PySparkException as error:
             message = (error.getMessageParameters() or {}).get("errorMessage", "")
             if message.startswith(_REFUSAL):

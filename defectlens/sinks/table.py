@@ -2,8 +2,8 @@
 
 Plain Parquet can't be merged into or safely overwritten. Here each write goes to a folder of its
 own and counts only once an empty marker file names it, so a failed write changes nothing and
-readers never see half of one. An upsert writes just its batch. Nothing is ever deleted. A table
-has one writer at a time.
+readers never see half of one. An upsert writes just its batch. Nothing is ever deleted. Of two
+writers that race for a version, one is refused.
 """
 
 import uuid
@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, StructType
 from defectlens.operators.joins import lookup, union_all
 from defectlens.operators.latest import latest_per_key
 from defectlens.schemas import LONG, columns
+from defectlens.sinks import buckets
 from defectlens.sinks.files import Folder
 
 # The kinds of write. A compaction restates the whole table and a merge the upserts since the last
@@ -27,6 +28,11 @@ _FULL = (REPLACE, COMPACT)
 # Upserts are merged once there are this many, which bounds the folders that a read has to list.
 MAX_UNMERGED = 24
 
+# Up to this many wanted keys are listed in a filter, which lets Spark skip the other buckets.
+MAX_LISTED_KEYS = 200
+
+_NEGLIGIBLE_BYTES = 64 * 1024**2
+
 RowWise = Callable[[DataFrame], DataFrame]
 
 # Extra columns in the files of an upsert. A row that isn't present removes its key.
@@ -39,21 +45,25 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Commit(NamedTuple):
-    """One write. The ``tag`` is the writer's note, such as the input versions it has covered."""
+    """One write. The ``tag`` is the writer's note, such as the input versions it has covered.
+
+    Writes to several tables that belong together share a ``token``.
+    """
 
     version: int
     kind: str
     token: str
+    buckets: int
     tag: str
 
     @classmethod
     def parse(cls, name: str) -> "Commit":
-        version, *rest = name.split("-", 3)
-        return cls(int(version), *rest)
+        version, kind, token, bucket_count, tag = name.split("-", 4)
+        return cls(int(version), kind, token, int(bucket_count), tag)
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}-{self.kind}-{self.token}-{self.tag}"
+        return f"{self.version:010d}-{self.kind}-{self.token}-{self.buckets}-{self.tag}"
 
 
 class Layout(NamedTuple):
@@ -64,15 +74,24 @@ class Layout(NamedTuple):
     order: Sequence[str]
 
     def write(self, rows: DataFrame, folder: Folder) -> None:
-        ordered = rows.withColumn(self.name, self.value).orderBy(self.name, *self.order)
+        # Rebalancing gives each subfolder one file, and a crowded one several.
+        dealt = rows.withColumn(self.name, self.value).hint("rebalance", self.name)
+        ordered = dealt.sortWithinPartitions(self.name, *self.order)
         ordered.write.parquet(folder.path, partitionBy=self.name)
-        if not folder.names(f"{self.name}=*"):
+        if folder.count_subfolders() == 0:
             # No rows means no subfolders, but SQL readers need a file to learn the columns from.
             rows.limit(0).write.parquet(folder.path, mode="append")
 
 
+def new_token() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 class Table:
-    """A versioned table at ``path``. Upserts need a ``key``, in which nulls equal each other."""
+    """A versioned table at ``path``. Upserts need a ``key``, in which nulls equal each other.
+
+    Full writes follow the ``layout``, whose value must depend on the key alone if there is one.
+    """
 
     def __init__(
         self,
@@ -80,21 +99,23 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         schema: StructType | None = None,
+        layout: Layout | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
+        self.layout = layout
         self._written_schemas: dict[Commit, StructType] = {}
         self._known: list[Commit] = []
         self._markers = Folder(spark, f"{path}/_commits")
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        # Markers are only ever added, so after one full listing it is enough to look for the next.
-        known = self._known or [Commit.parse(name) for name in self._markers.names()]
-        while known and (newer := self._markers.names(f"{known[-1].version + 1:010d}-*")):
-            known = [*known, *map(Commit.parse, newer)]
+        # Markers are only ever added, so it is enough to look for the next.
+        known = list(self._known)
+        while marker := self._markers.names("[0-9]*", subfolder=str(len(known) + 1)):
+            known.append(Commit.parse(*marker))
         self._known = known
         return known
 
@@ -120,35 +141,48 @@ class Table:
         restated = max(commit for commit in commits if commit.kind != UPSERT)
         return [commit for commit in commits if commit == full or commit >= restated]
 
-    def read(self, version: int | None = None, narrow: RowWise = lambda rows: rows) -> DataFrame:
+    def read(
+        self,
+        version: int | None = None,
+        narrow: RowWise = lambda rows: rows,
+        parts: Column | None = None,
+    ) -> DataFrame:
         """The rows as of ``version``, by default the last. Later writes don't affect the frame.
 
         ``narrow`` picks or reshapes rows one by one and keeps the key. It runs before the join with
         the upserts, so a semi-join there saves shuffling the whole table to get a few rows.
+        ``parts`` is a condition on the layout's name; the subfolders that fail it aren't read.
         """
         full, *upserts = self.live_commits(version)
-        rows = narrow(self.read_commit(full))
+        rows = narrow(self.read_commit(full, parts=parts))
         if not upserts:
             return rows
-        changes = self.read_commit(*upserts)
-        untouched = lookup(rows, changes.select(*self.key), self.key, "left_anti")
+        changes = self.read_commit(*upserts, parts=parts)
+        untouched = self._join_keys(rows, changes, "left_anti")
         return untouched.unionByName(narrow(_present(self._last_changes(changes))))
 
     def read_keys(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows whose keys occur in ``wanted``."""
-        keys = wanted.select(*self.key)
-        return self.read(version, lambda rows: lookup(rows, keys, self.key, "left_semi"))
+        return self.read(version, self._having_keys(wanted))
 
-    def read_commit(self, *commits: Commit) -> DataFrame:
+    def read_commit(self, *commits: Commit, parts: Column | None = None) -> DataFrame:
         """The rows written by one full write, or by any number of upserts."""
-        folders = [self.folder(commit) for commit in commits]
-        schema = self._written_schemas.get(commits[-1])
-        if self.schema:
-            extra = [] if commits[-1].kind in _FULL else _UPSERT_COLUMNS.fields
-            schema = StructType([*self.schema.fields, *extra])
-        if schema is None:
-            return self.spark.read.parquet(*folders)
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        rows = self._read_files(commits)
+        if self.layout is None:
+            return rows
+        name, value, _ = self.layout
+        if parts is not None:
+            rows = (rows if name in rows.columns else rows.withColumn(name, value)).where(parts)
+        return rows.drop(name)
+
+    def sql_source(self, commit: Commit) -> str:
+        """What a query names to read one write's files."""
+        return "parquet.`" + self.folder(commit).replace("`", "``") + "`"
+
+    def needs_compaction(self) -> bool:
+        """Whether the upserts that every read has to merge have outgrown the rest of the table."""
+        full, *upserts = (Folder(self.spark, self.folder(it)).size() for it in self.live_commits())
+        return sum(upserts) > max(full, _NEGLIGIBLE_BYTES)
 
     def changes(self, since: int, until: int) -> tuple[DataFrame, DataFrame] | None:
         """The rows of the keys upserted between two versions, as they were and as they became.
@@ -198,7 +232,7 @@ class Table:
             full, *upserts = self.live_commits()
             files = union_all(self.read_commit(*part) for part in ([full], upserts) if part)
             recent = files.where(F.col(order[0]) >= rows.agg(F.min(order[0])).scalar())
-            rivals = lookup(recent, rows.select(*self.key).distinct(), self.key, "left_semi")
+            rivals = self._having_keys(rows.select(*self.key).distinct())(recent)
             contenders = union_all(
                 [contenders, rivals.select(*self.key, *order, F.lit(True).alias("_stored"))]
             )
@@ -210,29 +244,106 @@ class Table:
         return self.commit(self.prepare(self.read(), COMPACT, self.tag()))
 
     def prepare(
-        self, rows: DataFrame, kind: str = REPLACE, tag: str = "", layout: Layout | None = None
+        self,
+        rows: DataFrame,
+        kind: str = REPLACE,
+        tag: str = "",
+        layout: Layout | None = None,
+        token: str | None = None,
     ) -> Commit:
         """Write the files of the next version, which stay invisible until :meth:`commit`."""
-        prepared = Commit(self.version() + 1, kind, uuid.uuid4().hex[:12], tag)
-        if kind not in _FULL:
-            rows = rows.withColumn(VERSION, F.lit(prepared.version).cast(LONG))
-        if layout:
-            layout.write(rows, Folder(self.spark, self.folder(prepared)))
+        prepared = Commit(self.version() + 1, kind, token or new_token(), 0, tag)
+        if kind in _FULL:
+            prepared = self._write_in_full(rows, prepared, layout or self.layout)
         else:
+            rows = rows.withColumn(VERSION, F.lit(prepared.version).cast(LONG))
             rows.write.parquet(self.folder(prepared))
         self._written_schemas[prepared] = rows.schema
         return prepared
 
     def commit(self, prepared: Commit) -> Commit:
         """Make a prepared write visible."""
-        if self.version() != prepared.version - 1:
+        is_next = self.version() == prepared.version - 1
+        if not (is_next and self._markers.claim(str(prepared.version), prepared.name)):
             raise ConcurrentWriteError(f"{self.path} changed while it was being written")
-        self._markers.touch(prepared.name)
         return prepared
 
+    def _write_in_full(self, rows: DataFrame, commit: Commit, layout: Layout | None) -> Commit:
+        if layout:
+            layout.write(rows, Folder(self.spark, self.folder(commit)))
+        else:
+            rows.write.parquet(self.folder(commit))
+        return commit
+
+    def _read_files(self, commits: Sequence[Commit]) -> DataFrame:
+        schema = self._written_schemas.get(commits[-1])
+        if self.schema:
+            extra = [] if commits[-1].kind in _FULL else _UPSERT_COLUMNS.fields
+            schema = StructType([*self.schema.fields, *extra])
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*map(self.folder, commits))
+
+    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, others.select(*self.key), self.key, how)
+
+    def _having_keys(self, wanted: DataFrame) -> RowWise:
+        return lambda rows: self._join_keys(rows, wanted, "left_semi")
+
     def _last_changes(self, upserted: DataFrame) -> DataFrame:
         return latest_per_key(upserted, self.key, [VERSION, PRESENT]).drop(VERSION)
 
 
+class BucketedTable(Table):
+    """A table with a declared schema and one key column that is never null, bucketed by that key.
+
+    Merging the upserts on read shuffles only them, and looking up a few keys reads only their buckets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType):
+        super().__init__(spark, Folder(spark, path).absolute_path(), [key], schema)
+        self._declared: dict[Commit, str] = {}
+
+    def sql_source(self, commit: Commit) -> str:
+        if not commit.buckets:
+            return super().sql_source(commit)
+        if commit not in self._declared:
+            folder = self.folder(commit)
+            subfolders = Folder(self.spark, folder).names("*=*")
+            partition = subfolders[0].partition("=")[0] if subfolders else None
+            self._declared[commit] = buckets.declare_bucketed(
+                self.spark, folder, self.schema, self.key, commit.buckets, partition
+            )
+        return self._declared[commit]
+
+    def _write_in_full(self, rows: DataFrame, commit: Commit, layout: Layout | None) -> Commit:
+        rows = rows.select(*self.schema.names)
+        if layout:
+            count = buckets.buckets_by_size(rows)
+            bucket = F.pmod(F.hash(*self.key), F.lit(count))
+            dealt = rows.withColumn(layout.name, layout.value).repartition(layout.name, bucket)
+            writer = dealt.write.partitionBy(layout.name).sortBy(*layout.order)
+        else:
+            # New rows come from picking one per key, which has shuffled them by it.
+            count = buckets.bucket_per_partition(self.spark)
+            writer = (rows.repartition(count, *self.key) if commit.kind == COMPACT else rows).write
+        commit = commit._replace(buckets=count)
+        buckets.write_bucketed(self.spark, writer, self.folder(commit), self.key, count)
+        return commit
+
+    def _read_files(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits[0].buckets:
+            return super()._read_files(commits)
+        return self.spark.table(self.sql_source(commits[0])).select(*self.schema.names)
+
+    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        return rows.join(others.select(*self.key), self.key, how).select(*rows.columns)
+
+    def _having_keys(self, wanted: DataFrame) -> RowWise:
+        listed = [key for (key,) in wanted.select(*self.key).take(MAX_LISTED_KEYS + 1)]
+        if len(listed) > MAX_LISTED_KEYS:
+            return super()._having_keys(wanted)
+        return lambda rows: rows.where(F.col(*self.key).isin(listed))
+
+
 def _present(changes: DataFrame) -> DataFrame:
     return changes.where(PRESENT).drop(PRESENT)

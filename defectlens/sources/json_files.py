@@ -1,30 +1,93 @@
-"""Reading a folder of JSON files as a table with one row per file."""
+"""Reading folders of JSON: whole files as one row each, or JSON Lines as one row per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+
+import pyarrow as pa
+import pyarrow.fs as pafs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from defectlens.operators.joins import lookup
+from defectlens.sinks.files import Folder
 from defectlens.sinks.scratch import materialize
+from defectlens.sinks.stores import open_store
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# One task parses a whole array, so larger inputs have to come as JSON Lines.
+MAX_FILE_BYTES = 256 * 1024**2
 
+_LISTED = pa.schema({"name": pa.string(), "size": pa.int64(), "nanos": pa.int64()})
 
-def read_json_folder(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+
+def read_json_folder(
+    spark: SparkSession, folder: str, pattern: str = "*.json", max_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
     """The matching files under ``folder``, with the columns of ``upload_files``.
 
     ``file_id`` rises with the path, so files load in the order of their names. ``arrived_at`` is
-    the modification time. Spark doesn't list files of zero bytes, which hold nothing to load.
+    the modification time. Tasks list and open the files themselves, because Spark's readers pass
+    over empty files and names that begin with a dot or underscore. A file over ``max_bytes`` is
+    refused before any is read.
     """
-    texts = spark.read.text(
-        folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True
-    ).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("file_text"),
+    root = Folder(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
+    address = root.absolute_path()
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_store(address)
+        for _ in batches:
+            entries = [
+                {"name": it.path.removeprefix(path), "size": it.size, "nanos": it.mtime_ns}
+                for it in store.get_file_info(pafs.FileSelector(path, recursive=True))
+                if it.is_file and fnmatchcase(it.base_name, pattern)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, _LISTED)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_store(address)
+        for entry in (row for batch in batches for row in batch.to_pylist()):
+            with store.open_input_stream(path + entry["name"]) as stream:
+                text = stream.read().decode("utf-8", errors="replace")
+            yield pa.RecordBatch.from_pylist([{**entry, "text": text}])
+
+    # The numbers are stored, so that a retry can't change them.
+    listed = spark.range(0, 1, 1, 1).mapInArrow(list_files, "name string, size long, nanos long")
+    numbered = listed.sortWithinPartitions("name").withColumn("id", F.monotonically_increasing_id())
+    entries = materialize(numbered, "file-names")
+    if oversized := entries.where(F.col("size") > max_bytes).first():
+        raise ValueError(f"{address}{oversized['name']} is too large; convert it to JSON Lines")
+    texts = entries.repartition(spark.sparkContext.defaultParallelism, "id").mapInArrow(
+        read_files, "name string, size long, nanos long, id long, text string"
+    )
+    files = texts.select(
+        F.col("id").alias("file_id"),
+        F.concat(F.lit(address), "name").alias("file_name"),
+        F.timestamp_micros(F.expr("nanos div 1000")).alias("arrived_at"),
+        F.col("text").alias("file_text"),
     )
-    # Opening many small files is the slow part, so each is opened only once.
-    files = materialize(texts, "json-files")
-    # Only the names are sorted, and the numbers are stored so that a retry can't change them.
-    names = files.select("file_name").orderBy("file_name")
-    numbers = materialize(names.withColumn("file_id", F.monotonically_increasing_id()), "file-ids")
-    return lookup(files, numbers, ["file_name"], "inner").select(
-        "file_id", "file_name", "arrived_at", "file_text"
+    return materialize(files, "json-files")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of the folder's files, with its ``line_no`` from 1 in the order of their names.
+
+    Large files are read in splits, and no line is shuffled to number it.
+    """
+    if hidden := Folder(spark, folder).names("[._]*.{json,jsonl,ndjson,txt}{,.gz,.bz2}"):
+        raise ValueError(f"Spark would pass over {', '.join(hidden)} in {folder}; rename them")
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split")
+    texts = spark.read.text(folder).select(
+        split, F.monotonically_increasing_id().alias("read_as"), F.col("value").alias("line")
     )
+    lines = materialize(texts, "lines")
+    # A split's lines are read one after another, and the running total sees one row per split.
+    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("read_as").alias("last"))
+    shift = F.sum("lines").over(Window.orderBy("split")) - F.col("last")
+    shifts = materialize(splits.select("split", shift.alias("shift")), "line-splits")
+    line_no = (F.col("read_as") + F.col("shift")).alias("line_no")
+    return lookup(lines, shifts, ["split"]).select(line_no, "line")

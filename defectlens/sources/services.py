@@ -21,8 +21,7 @@ from defectlens.schemas import INPUTS, VEHICLE
 from defectlens.sources import http
 from defectlens.sources.http import HttpClient, HttpPolicy
 
-# This is the library's only code that runs in Python on executors. Sending it along with the
-# tasks means that they don't need the package installed.
+# This code runs on executors. Sent along with the tasks, it needs no package installed there.
 cloudpickle.register_pickle_by_value(http)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

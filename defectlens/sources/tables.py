@@ -7,9 +7,6 @@ from defectlens.sinks import catalog
 from defectlens.sinks.files import Folder
 from defectlens.warehouse import Warehouse
 
-# Compressed sizes; the JSON is about eight times as long.
-_FEWEST_BYTES_PER_TASK, _ENOUGH_BYTES_PER_CORE = 128 * 1024, 16 * 1024**2
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``, or a warehouse's own table."""
@@ -18,22 +15,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_table` for a job that goes on to parse the table's JSON.
-
-    Spark splits files by compressed size and row group, so a few megabytes that take long to parse
-    would go to one core. Only such a table is shuffled; one that fills the cluster is left alone.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = Folder(spark, f"{data_dir}/{name}.parquet").size()
-    tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
-    is_small = 0 < size < cores * _ENOUGH_BYTES_PER_CORE
-    return rows.repartition(tasks) if is_small and tasks > 2 * len(rows.inputFiles()) else rows
-
-
 def read_landed(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     """Each feed's records that wait to be loaded."""
-    return {feed: read_for_parsing(spark, data_dir, feed.landing_table) for feed in FEEDS}
+    return {feed: read_table(spark, data_dir, feed.landing_table) for feed in FEEDS}
 
 
 def raw_table_sql(spark: SparkSession, data_dir: str, feed: Feed) -> str:

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from defectlens.analytics.brands import CASE, with_case
 from defectlens.analytics.recalls import recall_days
@@ -18,10 +19,17 @@ from defectlens.operators.joins import period_join, union_all
 from defectlens.plans.staging import clean
 from defectlens.quality.assertions import daily_volume, flag_spikes
 from defectlens.schemas import COMPLAINTS, Feed
-from defectlens.sinks.table import Table
+from defectlens.sinks.table import BucketedTable, Table
 from defectlens.streaming.loads import for_each_delivery
 from defectlens.warehouse import Warehouse
 
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # All that :func:`monitor_volume` reads of a raw complaint.
 VOLUME_COLUMNS = (COMPLAINTS.key, "ingested_at", COMPLAINTS.event_date)
 
@@ -55,8 +63,10 @@ def monitor_redeliveries(warehouse: Warehouse, records: DataFrame) -> DataStream
     """Count the deliveries of every complaint and payload; see :func:`redeliveries`.
 
     The state has one small row per distinct payload, so none grows with a much repeated key. It is
-    never expired: use the RocksDB state store for a long-running query.
+    never expired, so this sets the stream's session to keep state in RocksDB, off the heap.
     """
+    for name, value in OFF_HEAP_STATE.items():
+        records.sparkSession.conf.set(name, value)
     texts = (
         key_records(records, COMPLAINTS)
         .groupBy(COMPLAINTS.key, F.sha2("payload", 256).alias("payload_digest"))
@@ -98,7 +108,9 @@ def monitor_volume(warehouse: Warehouse, versions: DataFrame) -> DataStreamWrite
     are tagged with the version of the per-complaint table that they include.
     """
     day = COMPLAINTS.event_date
-    dates, volume = warehouse.audit("complaint_dates", [COMPLAINTS.key]), volume_table(warehouse)
+    schema = StructType([COMPLAINTS.schema[name] for name in VOLUME_COLUMNS])
+    path, volume = warehouse.audit("complaint_dates").path, volume_table(warehouse)
+    dates = BucketedTable(warehouse.spark, path, COMPLAINTS.key, schema)
 
     def absorb(delivery: DataFrame) -> None:
         version = dates.upsert_newer(delivery, ["ingested_at"]).version

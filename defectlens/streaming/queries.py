@@ -15,6 +15,7 @@ from defectlens.plans.build import model_table
 from defectlens.plans.kpis import MART
 from defectlens.plans.staging import read_staged
 from defectlens.schemas import COMPLAINTS, FEEDS, RECALLS, Feed
+from defectlens.session import restoring
 from defectlens.sources.tables import read_table
 from defectlens.streaming import loads, monitors
 from defectlens.streaming.replay import replay
@@ -82,10 +83,11 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaints that the source sent more than once, plainly repeated or changed."""
     warehouse = Warehouse.scratch(spark)
-    replay(
-        _tables(spark, data_dir, COMPLAINTS.landing_table),
-        partial(monitors.monitor_redeliveries, warehouse),
-    )
+    with restoring(spark, monitors.OFF_HEAP_STATE):
+        replay(
+            _tables(spark, data_dir, COMPLAINTS.landing_table),
+            partial(monitors.monitor_redeliveries, warehouse),
+        )
     return monitors.redeliveries(warehouse)
 
 

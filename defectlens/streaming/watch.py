@@ -12,14 +12,6 @@ from defectlens.sources.tables import read_stream
 from defectlens.streaming import loads, monitors
 from defectlens.warehouse import Warehouse
 
-# No state ever expires, so a job that runs for long has to keep it off the heap.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class Watch:
     """Jobs that feed a warehouse from the Parquet files arriving under ``<inbox>/<table name>``."""

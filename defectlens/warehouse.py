@@ -9,7 +9,7 @@ from defectlens.schemas import FEEDS, Feed
 from defectlens.sinks.files import Folder
 from defectlens.sinks.raw_table import RawTable
 from defectlens.sinks.scratch import scratch_path
-from defectlens.sinks.table import Table
+from defectlens.sinks.table import Layout, Table
 
 logger = logging.getLogger(__name__)
 
@@ -49,8 +49,8 @@ class Warehouse:
     def landing(self, name: str) -> Table:
         return self._table("landing", name, ())
 
-    def mart(self, name: str, key: Sequence[str] = ()) -> Table:
-        return self._table("mart", name, key)
+    def mart(self, name: str, key: Sequence[str] = (), layout: Layout | None = None) -> Table:
+        return self._table("mart", name, key, layout)
 
     def audit(self, name: str, key: Sequence[str] = ()) -> Table:
         return self._table("audit", name, key)
@@ -63,8 +63,10 @@ class Warehouse:
         feeds = {feed.raw_table: feed for feed in FEEDS}
         return self.raw(feeds[name]).records() if name in feeds else self.landing(name).read()
 
-    def _table(self, area: str, name: str, key: Sequence[str]) -> Table:
-        handle = (area, name, *key)
+    def _table(
+        self, area: str, name: str, key: Sequence[str], layout: Layout | None = None
+    ) -> Table:
+        handle, path = (area, name, layout and layout.name, *key), f"{self.root}/{area}/{name}"
         if handle not in self._tables:
-            self._tables[handle] = Table(self.spark, f"{self.root}/{area}/{name}", key)
+            self._tables[handle] = Table(self.spark, path, key, layout=layout)
         return self._tables[handle]

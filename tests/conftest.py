@@ -7,8 +7,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import SparkSession
 
-from defectlens.session import get_session
+from defectlens.session import get_session, restoring
 from defectlens.sinks.table import Commit, Table
+from defectlens.streaming.monitors import OFF_HEAP_STATE
 from defectlens.warehouse import Warehouse
 from tests.support import write_tables
 
@@ -34,8 +35,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def default_state_store(spark: SparkSession) -> Iterator[None]:
+    with restoring(spark, OFF_HEAP_STATE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

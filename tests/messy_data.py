@@ -71,6 +71,10 @@ class MessyData:
                 {"maker_name": "ACME, INC.", "brand": "ACME"},
                 {"maker_name": "A", "brand": "BÖLT"},
             ],
+            "vehicle_sales": [
+                {"report_id": n, **self.vehicle(), "units": self.pick([None, -5, 0, 5, 2**31 - 1])}
+                for n in range(150)
+            ],
         }
 
     def ids(self, count: int) -> list[int]:

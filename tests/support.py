@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from defectlens.definitions import definition
 from defectlens.schemas import INPUTS
+from defectlens.sources.tables import read_stream
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -131,6 +132,19 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+class Inbox:
+    """A watched folder for one input table."""
+
+    def __init__(self, spark, folder: Path, table: str):
+        folder.mkdir()
+        self._folder, self._table, self._files = folder, table, 0
+        self.stream = read_stream(spark, str(folder), table)
+
+    def deliver(self, rows: list[dict]) -> None:
+        self._files += 1
+        pq.write_table(arrow_table(self._table, rows), self._folder / f"{self._files}.parquet")
+
+
 def rows_of(result: DataFrame | pa.Table, *names: str) -> list[tuple]:
     """The named columns, or all, as sorted tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -11,7 +11,7 @@ from defectlens.jobs import JOBS
 from defectlens.schemas import RECALLS
 from defectlens.sinks.database import embedded_database
 from defectlens.streaming import monitors
-from defectlens.streaming.watch import STREAM_SETTINGS, STREAMS
+from defectlens.streaming.watch import STREAMS
 from tests.support import arrow_table, complaint, frame, landed, recall, rows_of, uploaded
 
 
@@ -46,6 +46,28 @@ def test_named_jobs_are_listed_and_run(spark, tables, tmp_path, capsys):
     assert rows_of(spark.read.parquet(output), "component_name") == [("steering",)]
 
 
+def test_a_job_that_reports_failures_ends_with_status_1(tables):
+    healthy = tables(raw_complaints=[complaint(1)])
+    broken = tables(raw_complaints=[complaint(1, make=None)], ingest_runs=[{"run_id": 1}])
+    assert main(["run", "check_suite", "--data", healthy]) == 0
+    assert main(["run", "check_suite", "--data", broken]) == 1
+    assert main(["run", "run_ingest", "--data", broken]) == 1
+
+
+def test_dumps_and_sales_reach_the_reports(spark, tables, tmp_path):
+    vehicle = {"make": "ACME", "model": "R", "model_year": 2024}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.jsonl").write_text(json.dumps(vehicle))
+    root, output = ["--warehouse", str(tmp_path / "warehouse")], str(tmp_path / "out")
+    sales = tables(vehicle_sales=[{**vehicle, "units": 500}])
+
+    assert main(["load-lines", *root, "--folder", str(tmp_path / "in"), "--kind", "complaints"]) == 0
+    assert main(["load-sales", *root, "--data", sales]) == 0
+    assert main(["run", "complaint_rates_per_vehicle_sold", "--data", root[1], "--output", output]) == 0
+
+    assert rows_of(spark.read.parquet(output)) == [("ACME", "R", 2024, 1, 500, 20.0)]
+
+
 def test_the_readme_describes_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
@@ -91,8 +113,7 @@ STREAM_OUTCOMES = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_each_stream_takes_in_what_has_arrived(warehouse, tmp_path, configure, name):
-    configure(STREAM_SETTINGS)
+def test_each_stream_takes_in_what_has_arrived(warehouse, tmp_path, name):
     warehouse.raw(RECALLS).adopt(frame("raw_recalls", [recall(1)]))
     warehouse.landing("maker_names").replace(frame("maker_names", []))
     filed = {"Make": "ACME", "Component": "STEERING", "DateReceived": "2024-01-02"}

@@ -6,12 +6,16 @@ import pytest
 
 from defectlens.ingest import uploads
 from defectlens.ingest.backfill import Backfill
+from defectlens.ingest.failures import IngestError, explain_failures
+from defectlens.ingest.history import load_recall_history
+from defectlens.ingest.lines import line_outcomes, load_lines, rejected_lines
 from defectlens.ingest.load import load_feed, unreadable_records
 from defectlens.ingest.pages import PageScan, probe_fields
 from defectlens.ingest.responses import split_responses
-from defectlens.ingest.runs import IngestError, ingest, run_reports
+from defectlens.ingest.runs import ingest, run_reports
 from defectlens.ingest.settings import resolve_settings
 from defectlens.schemas import COMPLAINTS, RECALLS
+from defectlens.sources.json_files import read_json_folder, read_lines
 from defectlens.warehouse import Warehouse
 from tests.messy_data import MessyData
 from tests.support import (
@@ -23,6 +27,7 @@ from tests.support import (
     frame,
     landed,
     pages,
+    recall,
     rows_of,
 )
 
@@ -252,3 +257,94 @@ def test_a_folder_loads_in_the_order_of_its_names(warehouse, tmp_path):
         ("2", None),
     ]
     assert rows_of(uploads.rejected_files(warehouse).read(), "file_text") == [(texts["d.json"],)]
+
+
+def test_every_file_gets_a_stored_outcome_and_a_bad_one_is_kept_once(warehouse, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name, text in {"_c.json": '[{"ODINumber": 1}]', "empty.json": "", "bad.json": "["}.items():
+        (folder / name).write_text(text)
+    uploads.load_folder(warehouse, str(folder))
+    (folder / ".first.json").write_text('[{"ODINumber": 2}]')
+    uploads.load_folder(warehouse, str(folder))
+
+    reports = rows_of(uploads.file_reports(warehouse).read(), "file_name", "outcome")
+    assert [(name.rpartition("/")[2], outcome) for name, outcome in reports] == [
+        (".first.json", "complaints"),
+        ("_c.json", "complaints"),
+        ("bad.json", "rejected"),
+        ("empty.json", "blank"),
+    ]
+    assert uploads.rejected_files(warehouse).read().count() == 1
+    with pytest.raises(ValueError, match="JSON Lines"):
+        read_json_folder(warehouse.spark, str(folder), max_bytes=5)
+
+
+def test_a_named_kind_overrules_the_fields(warehouse, tmp_path):
+    (tmp_path / "a.json").write_text('[{"NHTSA_ID": "7", "make": "ACME"}]')
+    uploads.load_folder(warehouse, str(tmp_path), kind=RECALLS)
+    assert rows_of(warehouse.raw(RECALLS).read(), "recall_pk") == [("nhtsa:7",)]
+
+
+def test_a_dump_accounts_for_every_line(warehouse, tmp_path):
+    folder, table = tmp_path / "in", warehouse.raw(RECALLS)
+    folder.mkdir()
+    (folder / "a.jsonl").write_text('{"NHTSA_ID":"1","make":"OLD"}\n \t\n[1]\n{"NHTSA_ID":"2"}')
+    (folder / "b.jsonl").write_text('\n{"NHTSA_ID":"1","make":"NEW"}\n')
+    table.adopt(frame("raw_recalls", [recall(2)]))
+
+    report = load_lines(warehouse, str(folder), RECALLS)
+    load_lines(warehouse, str(folder), RECALLS)
+
+    assert rows_of(report, "line_no", "outcome", "row_key", "make") == [
+        (1, "superseded", "nhtsa:1", None),
+        (2, "blank", None, None),
+        (3, "rejected", None, None),
+        (4, "updated", "nhtsa:2", None),
+        (5, "blank", None, None),
+        (6, "inserted", "nhtsa:1", "NEW"),
+    ]
+    assert rows_of(table.read(), "recall_pk", "make") == [("nhtsa:1", "NEW"), ("nhtsa:2", None)]
+    assert rows_of(rejected_lines(warehouse, RECALLS).read(), "line_no", "line") == [(3, "[1]")]
+    assert line_outcomes(warehouse, RECALLS).read().count() == 6
+
+
+def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    for name, numbers in {"a": range(1, 3000), "b": range(3000, 3005), "c": range(3005, 9000)}.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
+    assert rows_of(read_lines(spark, str(tmp_path))) == [(n, str(n)) for n in range(1, 9000)]
+
+    (tmp_path / "_d.jsonl").write_text("{}")
+    with pytest.raises(ValueError, match="_d.jsonl"):
+        read_lines(spark, str(tmp_path))
+
+
+def test_each_failure_is_explained(warehouse, recorded):
+    result = explain_failures(warehouse, *recorded)
+
+    assert rows_of(result.report, "run_id", "cause", "model_year", "page_offset", "http_status") == [
+        (3, "no_response", None, 0, None),
+        (4, "http_error", "2024", None, 503),
+        (5, "unusable_year", "MY24", None, None),
+    ]
+    with pytest.raises(IngestError, match=r"\?make=ACME&model=DOWN&modelYear=2024, status 503"):
+        result.raise_for_failures()
+
+
+def test_a_history_has_open_bounds_and_takes_undated_recalls(warehouse):
+    page = [notice(1, reported="1999-01-01"), notice(2), notice(3, reported=None)]
+    runs = [run(1, end_date=" "), run(2, start_date="2000"), run(3, end_date="1999-01-01"), run(4)]
+    scans = [(n, offset, 200, body) for n in (1, 2, 3) for offset, body in ((0, page), (1000, []))]
+    warehouse.raw(RECALLS).adopt(frame("raw_recalls", [recall(2)]))
+
+    result = load_recall_history(
+        warehouse, frame("ingest_runs", runs), frame("recall_pages", pages(*scans))
+    )
+
+    assert rows_of(result.gains, "recall_pk", "run_id", "deliveries", "is_new") == [
+        ("nhtsa:1", 3, 2, True),
+        ("nhtsa:2", 2, 2, False),
+        ("nhtsa:3", 1, 1, True),
+    ]
+    assert rows_of(result.failed_scans) == [(4, "missing_page", 0)]

@@ -10,7 +10,9 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from defectlens.ingest.live import fetch_log, fetch_sources, ingest_live, service_filter
+from defectlens.ingest.failures import IngestError
+from defectlens.ingest.live import FieldNames, fetch_log, fetch_sources, ingest_live, service_filter
+from defectlens.ingest.runs import run_reports
 from defectlens.ingest.settings import single_run
 from defectlens.schemas import COMPLAINTS, RECALLS
 from defectlens.sources import http
@@ -52,6 +54,7 @@ def test_a_live_run_loads_both_tables(warehouse, max_pages, recalls):
     )
     result.raise_for_failures()
     assert rows_of(result.report, "recalls_loaded", "complaints_loaded") == [(recalls, 1)]
+    assert rows_of(result.report, "recalls_cut_off") == [(max_pages is not None,)]
     assert warehouse.raw(RECALLS).read().count() == recalls
     assert rows_of(warehouse.raw(COMPLAINTS).read(), "model") == [("R & T",)]
 
@@ -71,6 +74,47 @@ def test_a_refused_probe_ends_the_scan(spark, warehouse):
     assert rows_of(fetch_log(fetched), "step", "http_status") == [("probes", 403)]
 
 
+def test_a_refusal_reaches_the_stored_report_and_the_error(warehouse):
+    result = ingest_live(warehouse, services=services(token=None))
+
+    stored = run_reports(warehouse).read()
+    assert rows_of(stored, "cause", "http_status", "body_start") == [("http_error", 403, "Forbidden")]
+    with pytest.raises(IngestError, match=r"https://.*\$offset=0, status 403, body 'Forbidden'"):
+        result.raise_for_failures()
+
+
+def filtering_service(unfiltered: dict, expected_filter: str, matches: list[dict]) -> Services:
+    def transport(url, headers, timeout):
+        query = dict(parse_qsl(urlsplit(url).query))
+        records = {None: [unfiltered], expected_filter: matches}[query.get("$where")]
+        return 200, json.dumps(records if query["$offset"] == "0" else [])
+
+    return Services(policy=HttpPolicy(2, requests_per_second=math.inf, transport=transport))
+
+
+def test_the_fields_are_probed_once_before_filtering(warehouse):
+    matches = [{"nhtsa_id": n, "manufacturer": "Acme, Inc.", "make": "OTHER"} for n in (1, 2, 3)]
+    probed = {"manufacturer": "Bolt", "date": "2020-01-01"}
+    service = filtering_service(probed, "starts_with(upper(manufacturer), 'ACME')", matches)
+
+    result = ingest_live(warehouse, "acme", services=service, open_ended=True)
+
+    assert rows_of(result.report, "recalls_loaded", "failed_step") == [(3, None)]
+
+
+def test_the_caller_can_name_the_fields_and_give_one_bound(warehouse):
+    matches = [{"brand": "ACME", "issued": "2030-01-01"}, {"brand": "ACME"}]
+    wanted = "starts_with(upper(brand), 'ACME') AND issued >= '2020-01-01'"
+    options = dict(open_ended=True, fields=FieldNames("brand", "issued"))
+    service = filtering_service({"make": "Bolt"}, wanted, matches)
+
+    result = ingest_live(warehouse, "acme", "2020-01-01", services=service, **options)
+
+    assert rows_of(result.report, "recalls_loaded") == [(1,)]
+    with pytest.raises(ValueError, match="not field names"):
+        FieldNames("make) or true")
+
+
 def test_settings_are_quoted_in_the_service_filter(spark):
     scans = single_run(spark, "l'a%", "2024-01-01", "x' or '1").withColumns(
         {"make_field": F.lit("make"), "date_field": F.explode(F.lit(["date", None]))}

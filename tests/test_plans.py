@@ -1,7 +1,10 @@
 """Properties of the physical plans that keep the jobs fast on large or skewed tables."""
 
 import re
+from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +14,15 @@ from defectlens.ingest.queries import map_complaint_records
 from defectlens.ingest.settings import resolve_settings
 from defectlens.jobs import JOBS
 from defectlens.operators.joins import lookup
-from defectlens.plans import star
-from defectlens.plans.kpis import daily_quality_kpis
+from defectlens.plans import build, publishing, star
+from defectlens.plans.kpis import MART, daily_quality_kpis
+from defectlens.plans.refresh import refresh_mart
+from defectlens.schemas import COMPLAINTS, RECALLS
 from defectlens.sinks.scratch import materialize
 from defectlens.sinks.table import Table
-from tests.support import frame, pages, rows_of
+from defectlens.streaming import loads, monitors
+from defectlens.streaming.replay import drain
+from tests.support import Inbox, at, complaint, frame, pages, recall, rows_of
 
 # Settings under which Spark treats small tables the way it would treat very large ones.
 AS_IF_LARGE = {
@@ -25,6 +32,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
 }
 
+MANY_SERIES = [complaint(n, f"2024-0{1 + n % 4}-01", component=f"PART {n}") for n in range(80)]
+
 
 @pytest.fixture
 def data_dir(data_root):
@@ -87,6 +96,80 @@ def test_reading_a_few_keys_does_not_shuffle_the_table(spark, tmp_path, configur
     assert re.findall("LeftAnti|LeftSemi", final_plan(found))[:2] == ["LeftAnti", "LeftSemi"]
 
 
+def test_views_push_a_date_to_the_stored_rows_and_never_shuffle_them(warehouse, configure):
+    configure({**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"})
+    table = warehouse.raw(COMPLAINTS)
+    table.upsert(frame("raw_complaints", MANY_SERIES))
+    table.upsert(frame("raw_complaints", [complaint(1, "2024-03-03")]))
+    publishing.create_namespaces(warehouse)
+
+    for rows in (publishing.publish_staging(warehouse, COMPLAINTS), table.read()):
+        plan = final_plan(rows.where("received_date = DATE '2024-03-01'"))
+        above_scan, _, scan = plan.partition("FileScan")
+        assert "Join" in above_scan and "Exchange" not in above_scan and "Window" not in above_scan
+        assert "Bucketed: true" in scan.splitlines()[0]
+        assert "EqualTo(received_date,2024-03-01)" in scan.splitlines()[0]
+
+
+def spoil_files(folder: str, column: str, needed: object) -> int:
+    """Overwrite every data file that lacks the value, so that reading it would fail."""
+    files = Path(folder.removeprefix("file:")).rglob("*.parquet")
+    others = [it for it in files if needed not in pq.ParquetFile(it).read()[column].to_pylist()]
+    for file in others:
+        file.write_bytes(b"spoiled on purpose")
+    return len(others)
+
+
+def test_a_date_range_reads_only_its_months(warehouse):
+    warehouse.raw(RECALLS).create()
+    warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", MANY_SERIES))
+    build.build_current(warehouse)
+
+    for name in (COMPLAINTS.fact_model, MART):
+        assert spoil_files(warehouse.mart(name).path, "date_id", date(2024, 3, 1)) == 3
+        assert build.read_dates(warehouse, name, date(2024, 3, 1), date(2024, 3, 31)).count() == 20
+
+
+def test_one_changed_row_reads_one_bucket_one_shard_and_none_of_the_mart(spark, warehouse, tmp_path):
+    arrivals = Inbox(spark, tmp_path / "in", "raw_complaints")
+    no_recalls = Inbox(spark, tmp_path / "none", "raw_recalls")
+    warehouse.raw(RECALLS).upsert(frame("raw_recalls", [recall(1)]))
+    warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", MANY_SERIES))
+    refresh_mart(warehouse)
+    assert spoil_files(warehouse.raw(COMPLAINTS).path, "complaint_pk", "odi:7") == 7
+    assert spoil_files(warehouse.mart(build.DAILY_COUNTS).path, "component_norm", "part 7") > 20
+    assert spoil_files(warehouse.raw(RECALLS).path, "make", "") > 0
+    assert spoil_files(warehouse.mart(MART).path, "make", "") > 0
+
+    warehouse.raw(COMPLAINTS).upsert(
+        frame("raw_complaints", [complaint(7, "2024-06-06", component="PART 7")])
+    )
+    changes = refresh_mart(warehouse)
+    arrivals.deliver([complaint(7, "2024-07-07", component="PART 7", ingested_at=at(1))])
+    drain(loads.maintain_mart(warehouse, {RECALLS: no_recalls.stream, COMPLAINTS: arrivals.stream}))
+
+    assert rows_of(changes, "change_type", "date_id") == [
+        ("added", date(2024, 6, 6)),
+        ("removed", date(2024, 4, 1)),
+    ]
+    mart = build.model_table(warehouse, MART)
+    streamed = mart.read_commit(mart.commits()[-1])
+    assert rows_of(streamed, "date_id") == [(date(2024, 6, 6),), (date(2024, 7, 7),)]
+
+
+def test_the_volume_monitor_reads_only_the_bucket_of_a_changed_row(spark, warehouse, tmp_path):
+    arrivals = Inbox(spark, tmp_path / "in", "raw_complaints")
+    job = monitors.monitor_volume(warehouse, arrivals.stream)
+    arrivals.deliver(MANY_SERIES)
+    drain(job)
+    assert spoil_files(warehouse.audit("complaint_dates").path, "complaint_pk", "odi:7") == 7
+
+    arrivals.deliver([complaint(7, "2024-01-01", ingested_at=at(1))])
+    drain(job)
+
+    assert rows_of(monitors.volume_table(warehouse).read(), "n") == [(19,), (20,), (20,), (21,)]
+
+
 @pytest.mark.parametrize(
     "name", ["component_signal_ratios", "state_component_hotspots", "top_components_per_vehicle"]
 )

@@ -3,7 +3,6 @@
 from datetime import date
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from defectlens.ingest.load import unreadable_records
@@ -12,23 +11,9 @@ from defectlens.plans.build import model_table
 from defectlens.plans.kpis import MART
 from defectlens.plans.staging import stage
 from defectlens.schemas import COMPLAINTS, RECALLS
-from defectlens.sources.tables import read_stream
 from defectlens.streaming import loads, monitors
 from defectlens.streaming.replay import drain
-from tests.support import arrow_table, at, complaint, frame, landed, recall, rows_of, uploaded
-
-
-class Inbox:
-    """A watched folder for one input table."""
-
-    def __init__(self, spark, folder: Path, table: str):
-        folder.mkdir()
-        self._folder, self._table, self._files = folder, table, 0
-        self.stream = read_stream(spark, str(folder), table)
-
-    def deliver(self, rows: list[dict]) -> None:
-        self._files += 1
-        pq.write_table(arrow_table(self._table, rows), self._folder / f"{self._files}.parquet")
+from tests.support import Inbox, at, complaint, frame, landed, recall, rows_of, uploaded
 
 
 @pytest.fixture
@@ -151,6 +136,8 @@ def test_redeliveries_are_recognised_across_restarts(warehouse, inbox):
     drain(job)
 
     assert rows_of(monitors.redeliveries(warehouse)) == [("odi:1", 3, 2, at(0), at(0), 7)]
+    checkpoint = Path(warehouse.stream_checkpoint("redeliveries").removeprefix("file:"))
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
 
 
 def test_each_recall_alert_is_appended_once(spark, warehouse, inbox):

@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 
 from defectlens.ingest.compaction import compact
 from defectlens.ingest.load import load_feed_to_database
+from defectlens.ingest.queries import upsert_recalls_to_database
 from defectlens.ingest.setup import initialize
 from defectlens.schemas import COMPLAINTS, RECALLS
 from defectlens.session import concurrently
 from defectlens.sinks import scratch
 from defectlens.sinks.catalog import current_rows_sql
-from defectlens.sinks.database import DatabaseTable, embedded_database
+from defectlens.sinks.database import (
+    URL_SETTING,
+    DatabaseTable,
+    embedded_database,
+    raw_database_table,
+)
 from defectlens.sinks.raw_table import ConstraintError
 from defectlens.sinks.table import PRESENT, ConcurrentWriteError, Table
+from defectlens.warehouse import Warehouse
 from tests.support import assert_same_rows, at, complaint, frame, landed, recall, rows_of
 
 
@@ -78,6 +85,18 @@ def test_a_write_that_was_overtaken_is_refused(table):
     assert rows_of(table.read()) == [("fast", 1)]
 
 
+def test_of_two_writers_that_pass_the_check_together_only_one_commits(spark, table, monkeypatch):
+    rival = Table(spark, table.path, ["k"])
+    slow, fast = rival.prepare(pairs(("slow", 1))), table.prepare(pairs(("fast", 1)))
+    monkeypatch.setattr(rival, "version", lambda: 1)
+    table.commit(fast)
+
+    with pytest.raises(ConcurrentWriteError):
+        rival.commit(slow)
+
+    assert rows_of(Table(spark, table.path, ["k"]).read()) == [("fast", 1)]
+
+
 def test_a_missing_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
@@ -174,6 +193,20 @@ def test_compaction_files_each_key_under_its_latest_month_in_order(warehouse):
         assert [tuple(row.values()) for row in stored.to_pylist()] == rows_of(stored)
 
 
+def test_a_session_that_has_never_seen_a_raw_table_can_read_it(spark, tmp_path):
+    root = str(tmp_path / "it's a warehouse")
+    table = Warehouse(spark, root).raw(COMPLAINTS)
+    table.upsert(frame("raw_complaints", [complaint(1), complaint(2, None)]))
+    compact(table)
+    expected = rows_of(table.read())
+    for commit in table.commits():
+        spark.sql(f"DROP TABLE {table.sql_source(commit)}")
+
+    reopened = Warehouse(spark, root).raw(COMPLAINTS)
+
+    assert rows_of(reopened.read(1)) == rows_of(reopened.read(2)) == expected
+
+
 def test_scratch_results_need_a_shared_folder_on_a_cluster():
     cluster = Mock()
     cluster.conf.get.return_value = "hdfs://shared/checkpoints/"
@@ -237,3 +270,10 @@ def test_a_database_load_counts_repeats_and_keeps_the_last(database):
     for _ in range(2):
         assert load_feed_to_database(database, frame("recall_feed", landed(*sent))) == 2
         assert rows_of(database.read(), "make", "report_date") == [(None, date(2024, 2, 3))]
+
+
+def test_the_database_job_delivers_to_the_configured_address(spark, tables, tmp_path, configure):
+    url = embedded_database(spark, str(tmp_path))
+    configure({URL_SETTING: url})
+    upsert_recalls_to_database(spark, tables(recall_feed=landed({"nhtsa_id": "1"})))
+    assert rows_of(raw_database_table(spark, url, RECALLS).read(), "recall_pk") == [("nhtsa:1",)]

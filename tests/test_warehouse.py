@@ -124,6 +124,21 @@ def test_a_failed_build_leaves_all_previous_models(spark, warehouse, monkeypatch
     assert rows_of(after) == before
 
 
+def test_a_crash_before_any_commit_leaves_the_previous_build(warehouse, crash_on_commit):
+    fill(warehouse, {"raw_complaints": [complaint(1)]})
+    before = {name: rows_of(rows) for name, rows in build.rebuild(warehouse).items()}
+    warehouse.raw(RECALLS).upsert(frame("raw_recalls", [recall(1, component="SEATS")]))
+    warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", [complaint(2, "2024-01-05")]))
+
+    for doomed in build.STORED_MODELS:
+        with crash_on_commit(build.model_table(warehouse, doomed)):
+            build.build_current(warehouse)
+        assert {build.finished_version(warehouse, name) for name in build.STORED_MODELS} == {1}
+
+    after = build.publish(warehouse)
+    assert all(rows_of(after[name]) == before[name] for name in build.STORED_MODELS)
+
+
 def test_the_nightly_job_can_be_restarted_after_any_step(warehouse, tables, crash_on_commit):
     rows = MessyData(seed=6).tables()
     fill(warehouse, rows)
@@ -165,6 +180,9 @@ def test_refreshes_follow_every_kind_of_correction(warehouse, tables, crash_on_c
     with crash_on_commit(mart):
         refresh_mart(warehouse)
     compact(raw)
+    assert_refreshes()
+    correct(complaint(5, "2024-02-02"), complaint(6, None), complaint(3), complaint(7))
+    compact(raw)
     # Undated spellings of other components still relabel every row of the id that they share.
     correct(
         complaint("twin", None, make="A", model="B|C", component="SEATS"),
