@@ -109,14 +109,14 @@ def _replace_pairs(symbols: np.ndarray, limit: int, first_rule: int) -> tuple[np
 def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
     """The pairs that are worth a rule, the most frequent last.
 
-    Ties are broken by hash. If priorities rose steadily along a passage, only its last pair would win.
+    Ties are shuffled. If priorities rose steadily along a passage, only its last pair would win.
     """
     ordered = np.sort(pairs)
     starts = np.flatnonzero(run_starts(ordered))
     uses = np.diff(starts, append=len(ordered))
     worthy = np.flatnonzero(uses >= MIN_USES)
-    frequent = ordered[starts[worthy]]
-    return frequent[np.argsort(uses[worthy] << _SLOT_BITS | _slots(frequent), kind="stable")]
+    np.random.default_rng(0).shuffle(worthy)
+    return ordered[starts[worthy[np.argsort(uses[worthy], kind="stable")]]]
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
