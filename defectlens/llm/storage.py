@@ -8,11 +8,11 @@ which leaves out whatever a lost attempt wrote.
 import uuid
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 import xxhash
 from pyspark.sql import SparkSession
 
 from defectlens.sinks.files import Folder
+from defectlens.sinks.stores import open_store
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -27,7 +27,7 @@ def new_folder(spark: SparkSession, path: str) -> str:
 def write_file(folder: str, stem: str, extension: str, content: bytes) -> str:
     """Store ``content`` and return the name of its file."""
     name = f"{stem}-{xxhash.xxh3_64_hexdigest(content)}{extension}"
-    files, root = _locate(folder)
+    files, root = open_store(folder)
     partial = f"{root}/.{uuid.uuid4().hex}.partial"
     with files.open_output_stream(partial, compression=None) as stream:
         stream.write(content)
@@ -37,12 +37,5 @@ def write_file(folder: str, stem: str, extension: str, content: bytes) -> str:
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """A stored file, open for random access."""
-    files, root = _locate(folder)
+    files, root = open_store(folder)
     return files.open_input_file(f"{root}/{name}")
-
-
-def _locate(folder: str) -> tuple[pafs.FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return pafs.LocalFileSystem(), rest
-    return pafs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)
