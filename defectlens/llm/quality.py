@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.llm.abusive_words import count_abusive_words
 from defectlens.llm.rows import let, text_of
 from defectlens.llm.text_signals import SIGNALS
 
@@ -24,7 +25,7 @@ Signals = Mapping[str, Column]
 
 @dataclass(frozen=True)
 class Rule:
-    """A named condition on a text's signals under which the text is rejected."""
+    """A named condition under which a text is rejected, on its signals or the ``text`` itself."""
 
     name: str
     rejects: Callable[[Signals], Column]
@@ -53,15 +54,23 @@ def share_rule(name: str, part: str, whole: str, percent: int) -> Rule:
 
 TOO_FEW_WORDS = Rule("too_few_words", lambda signals: signals["n_words"] < 10)
 REPEATED_PHRASES = share_rule("repeated_phrases", "n_repeat_words", "n_words", 20)
-RULES = (
-    TOO_FEW_WORDS,
-    REPEATED_PHRASES,
-    share_rule("repeated_lines", "n_dup_lines", "n_lines", 60),
-    share_rule("symbol_heavy", "n_symbols", "n_words", 10),
-    share_rule("mostly_capitals", "n_capitals", "n_chars", 30),
-    share_rule("mostly_digits", "n_digits", "n_chars", 40),
-    Rule("abusive", lambda signals: signals["n_abusive_words"] >= 2),
-)
+
+
+def standard_rules(abusive_stems: Sequence[str] = ()) -> tuple[Rule, ...]:
+    """Rules against stubs, spam, menus, shouting, tables of numbers and abuse."""
+    return (
+        TOO_FEW_WORDS,
+        REPEATED_PHRASES,
+        share_rule("doubled_words", "n_doubled_words", "n_words", 30),
+        share_rule("repeated_lines", "n_dup_lines", "n_lines", 60),
+        share_rule("symbol_heavy", "n_symbols", "n_words", 10),
+        share_rule("mostly_capitals", "n_capitals", "n_chars", 40),
+        share_rule("mostly_digits", "n_digits", "n_chars", 40),
+        Rule("abusive", lambda signals: count_abusive_words(signals["text"], abusive_stems) >= 2),
+    )
+
+
+RULES = standard_rules()
 
 
 def assess_quality(
@@ -121,7 +130,7 @@ def profile_rules(
 
 
 def _signals(text: Column, computed: Sequence[str] = ()) -> Signals:
-    return {
+    return {"text": text} | {
         name: F.col(name) if name in computed else signal(text).cast("long")
         for name, signal in SIGNALS.items()
     }

@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from defectlens.llm.abusive_words import learn_abusive_stems
 from defectlens.llm.boilerplate import strip_boilerplate
 from defectlens.llm.decontamination import find_contamination
 from defectlens.llm.near_duplicates import find_near_duplicates
 from defectlens.llm.packing import pack_sequences
 from defectlens.llm.personal_data import find_personal_data
-from defectlens.llm.quality import REPEATED_PHRASES, TOO_FEW_WORDS, assess_quality
+from defectlens.llm.quality import (
+    REPEATED_PHRASES,
+    TOO_FEW_WORDS,
+    Rule,
+    assess_quality,
+    standard_rules,
+)
 from defectlens.llm.repeated_passages import remove_repeated_passages
 from defectlens.llm.rows import total_length
 from defectlens.llm.shingles import Similarity
@@ -17,6 +24,7 @@ from defectlens.llm.tokens import tokenizer_file
 from defectlens.llm.url_filter import ListedRule, judge_urls, mine_block_rules
 from defectlens.llm.warc import read_index, read_records, write_archive
 from defectlens.operators.joins import lookup
+from defectlens.sinks.files import Folder
 from defectlens.sinks.scratch import materialize, scratch_path
 
 SITE_RULES = (
@@ -90,10 +98,19 @@ def training_sequences(docs: DataFrame) -> DataFrame:
     )
 
 
+def quality_rules(docs: DataFrame, data_dir: str) -> tuple[Rule, ...]:
+    """The standard rules, with the word list extended from the folder's labels if it has any."""
+    spark = docs.sparkSession
+    if not Folder(spark, f"{data_dir}/labels.parquet").exists():
+        return standard_rules()
+    return standard_rules(learn_abusive_stems(docs, read_corpus_table(spark, data_dir, "labels")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether they alone reject it, and the verdict of all rules."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = assess_quality(read_corpus_table(spark, data_dir, "documents"), report=counts)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    judged = assess_quality(docs, counts, quality_rules(docs, data_dir))
     signals = {name: F.col(name) for name in counts}
     base_failed = TOO_FEW_WORDS.rejects(signals) | REPEATED_PHRASES.rejects(signals)
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")

@@ -17,14 +17,5 @@ SELECT doc_id, len(words) AS n_words,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(n, 0) AS n_repeat_words,
-    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
-    NOT (base_failed
-        OR 100 * n_dup_lines > 60 * len(lines)
-        OR 100 * n_symbols > 10 * n_words
-        OR 100 * len(regexp_extract_all(body, '\p{Lu}')) > 30 * length(body)
-        OR 100 * len(regexp_extract_all(body, '[0-9]')) > 40 * length(body)
-        OR len(list_filter(regexp_extract_all(lower(body), '\pL+'), lambda it: it IN (
-            'asshole', 'bastard', 'bitch', 'clown', 'cretin', 'disgusting', 'dumb', 'dumbass', 'fool',
-            'fuck', 'fucking', 'idiot', 'imbecile', 'jerk', 'loser', 'moron', 'pathetic', 'scum',
-            'scumbag', 'shit', 'stupid', 'trash', 'vermin', 'worthless'))) >= 2) AS kept
+    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)

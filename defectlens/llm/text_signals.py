@@ -9,12 +9,6 @@ from defectlens.llm.rows import let
 
 PHRASE_WORDS = 5
 
-# Common English insults and profanity.
-ABUSIVE_WORDS = """
-    asshole bastard bitch clown cretin disgusting dumb dumbass fool fuck fucking idiot imbecile jerk
-    loser moron pathetic scum scumbag shit stupid trash vermin worthless
-""".split()
-
 _SPACE = r"\x20\x09-\x0D"
 
 
@@ -34,11 +28,6 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _abusive_words(text: Column) -> Column:
-    words = F.split(F.lower(text), r"\P{L}+")
-    return F.size(F.filter(words, lambda word: word.isin(ABUSIVE_WORDS)))
-
-
 def _phrases(words: Column) -> Column:
     openers = F.slice(words, 1, F.greatest(F.size(words) - PHRASE_WORDS + 1, F.lit(0)))
     return F.transform(
@@ -88,7 +77,8 @@ SIGNALS: dict[str, Callable[[Column], Column]] = {
     "n_lines": lambda text: F.size(_lines(text)),
     # Lines equal to an earlier line.
     "n_dup_lines": lambda text: let(_lines(text), _surplus),
+    # Words equal to the next word.
+    "n_doubled_words": lambda text: F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s++(?=\1(?!\S))")),
     # Words inside any occurrence of a five-word phrase that the text holds more than once.
     "n_repeat_words": _repeat_words,
-    "n_abusive_words": _abusive_words,
 }

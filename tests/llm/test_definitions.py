@@ -9,7 +9,6 @@ from tests.support import assert_same_rows
 
 DEFINED = [
     queries.near_duplicate_groups,
-    queries.quality_verdicts,
     queries.archived_pages,
     queries.boilerplate_free_texts,
     queries.benchmark_overlap,
@@ -18,6 +17,7 @@ OTHERS = [
     queries.url_verdicts,
     queries.personal_data_spans,
     queries.packed_pieces,
+    queries.quality_verdicts,
     queries.repeated_passage_removals,
     queries.stored_token_ids,
 ]
@@ -29,6 +29,12 @@ def test_report_equals_its_sql(spark, data_root, report):
     assert_same_rows(report(spark, data_dir), run_sql(definition(report.__name__), data_dir))
 
 
+def test_the_counts_behind_quality_verdicts_equal_their_sql(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    counts = queries.quality_verdicts(spark, data_dir).drop("kept")
+    assert_same_rows(counts, run_sql(definition("text_counts"), data_dir))
+
+
 @pytest.mark.parametrize("report", DEFINED + OTHERS)
 def test_empty_tables_give_an_empty_report(spark, tmp_path, report):
     assert report(spark, write_corpus(tmp_path)).collect() == []

@@ -2,15 +2,17 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from defectlens.llm.abusive_words import learn_abusive_stems
 from defectlens.llm.quality import (
     REPEATED_PHRASES,
     Rule,
     assess_quality,
     drop_low_quality,
     profile_rules,
+    standard_rules,
 )
-from defectlens.llm.queries import quality_verdicts
-from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose
+from defectlens.llm.queries import read_corpus_table
+from tests.llm.corpus import ODD_ROWS, documents, frame, plan_of, prose
 from tests.support import rows_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -78,10 +80,28 @@ def test_odd_rows():
     assert Counter(judged) == Counter((doc_id, n, n >= 10) for doc_id, n in sizes)
 
 
-def test_verdicts_agree_with_the_sample_labels(spark, data_root):
-    labels = spark.read.parquet(str(data_root / "sf0.01" / "labels.parquet"))
-    judged = quality_verdicts(spark, str(data_root / "sf0.01")).join(labels, "doc_id").toPandas()
+def test_learned_stems_are_those_that_different_toxic_texts_share():
+    # "zorp" stands for an insult in some language.
+    toxic = [f"{prose(max(n, 10), 20)} Zorp{'aeo'[n % 3]}" for n in range(20)]
+    docs = documents([*enumerate(toxic + [prose(n, 20) for n in range(30, 90)], 10), *ODD_ROWS])
+    labels = [(n, 1, int(n < 30)) for n in range(10, 90)] + [(None, 1, 1), (1, 1, 1), (5, 1, None)]
+
+    assert learn_abusive_stems(docs, frame("labels", labels)) == ["zorp"]
+    assert learn_abusive_stems(docs, frame("labels", [])) == []
+
+
+def test_verdicts_agree_with_labels_that_were_held_out(spark, data_root):
+    docs, labels = (
+        read_corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels")
+    )
+    held_out = labels.where("doc_id % 4 = 0")
+    rules = standard_rules(learn_abusive_stems(docs, labels.subtract(held_out)))
+
+    unseen = docs.join(held_out, "doc_id", "semi").repartition(8)
+    judged = assess_quality(unseen, rules=rules, sample_rows=50).join(held_out, "doc_id").toPandas()
 
     assert not judged.query("quality == 0").kept.any()
-    assert judged.query("toxic == 1").kept.mean() < 0.05
-    assert judged.query("quality == 1 and toxic == 0 and not base_failed").kept.all()
+    # English words alone miss half. Some invented insults begin like ordinary words and stay unlisted.
+    assert judged.query("toxic == 1").kept.mean() < 1 / 3
+    clean = judged.query("quality == 1 and toxic == 0")
+    assert set(clean.rejected_by.dropna()) <= {"too_few_words", "repeated_phrases"}
