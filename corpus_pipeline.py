@@ -14,13 +14,13 @@ from defectlens.llm.boilerplate import without_boilerplate
 from defectlens.llm.decontamination import drop_contaminated
 from defectlens.llm.near_duplicates import drop_near_duplicates
 from defectlens.llm.quality import drop_low_quality
-from defectlens.llm.queries import read_corpus_table, training_sequences
+from defectlens.llm.queries import quality_rules, read_corpus_table, training_sequences
 from defectlens.sinks.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, quality_rules(docs, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
