@@ -21,14 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.llm.lsh_forest import Forest
+from defectlens.llm.prefix_filter import candidate_pairs
 from defectlens.llm.rows import text_of, whole_row, with_row_key
-from defectlens.llm.shingles import (
-    Similarity,
-    hashed_shingles,
-    plausible_pairs,
-    similar_pairs,
-    sketch_texts,
-)
+from defectlens.llm.shingles import Similarity, plausible_pairs, similar_pairs, sketch_texts
 from defectlens.operators.graph import connected_components
 from defectlens.operators.joins import lookup
 from defectlens.sinks.scratch import materialize
@@ -109,7 +104,9 @@ def _label_nodes(
     groups.link(apart.select("node", "neighbor").union(neighbors.drop("prefix")).distinct())
 
     unsettled = groups.mixed(roots.where(~is_sparse)).select("node", "label").distinct()
-    groups.link(_pairs_by_rarest_shingles(suspects.join(unsettled, "node"), similarity))
+    crowd = materialize(suspects.join(unsettled, "node").drop("signature"), "crowd")
+    if not crowd.isEmpty():
+        groups.link(candidate_pairs(crowd, similarity))
     return groups.labels
 
 
@@ -148,44 +145,3 @@ def _at_both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     values = nodes.select("node", column)
     near = lookup(pairs, values, ["node"], "inner")
     return lookup(near, values.toDF("neighbor", f"neighbor_{column}"), ["neighbor"], "inner")
-
-
-def _pairs_by_rarest_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Candidates that include every similar pair of nodes with different labels.
-
-    With shingles ordered from rare to common, a pair's overlap is at most what either side has left
-    from their first common shingle on. That rules out texts that share only a common passage.
-    """
-    nodes = materialize(nodes.select("node", "label", "text"), "unsettled")
-    shingles = materialize(hashed_shingles(nodes, similarity), "shingles")
-    counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"], "inner")
-    own = Window.partitionBy("node")
-    placed = counted.withColumns(
-        {
-            "left": F.row_number().over(own.orderBy(F.desc("count"), "shingle")).cast("long"),
-            "size": F.count("*").over(own),
-        }
-    )
-    percent = similarity.percent
-    may_lead = (F.col("count") > 1) & (100 * F.col("left") >= percent * F.col("size"))
-    leading = placed.where(may_lead).drop("count").join(nodes.select("node", "label"), "node")
-    leading = materialize(leading, "leading-shingles")
-
-    # Each pair has an end outside its shingle's largest group, so that group isn't paired up.
-    largest = (
-        leading.groupBy("shingle", "label")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    )
-    outsiders = lookup(leading, largest, ["shingle", "label"], "anti")
-    others = outsiders.select("shingle", F.struct("node", "label", "left", "size").alias("other"))
-    most_shared = F.least("left", "other.left")
-    return (
-        lookup(leading, others, ["shingle"], "inner")
-        .where(F.col("label") != F.col("other.label"))
-        .where((100 + percent) * most_shared >= percent * (F.col("size") + F.col("other.size")))
-        .select(F.greatest("node", "other.node"), F.least("node", "other.node"))
-        .toDF("node", "neighbor")
-        .distinct()
-    )

@@ -68,16 +68,10 @@ def sketch_texts(texts: DataFrame, similarity: Similarity, labels: int) -> DataF
     )
 
 
-def hashed_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per ``node`` and distinct ``shingle`` of its ``text``."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, _BATCH_BYTES):
-            sets = [_hashes(similarity.shingles(_words(text))) for text in _encoded(batch["text"])]
-            nodes = np.repeat(batch["node"].to_numpy(), [len(hashes) for hashes in sets])
-            yield pa.record_batch({"node": nodes, "shingle": np.concatenate(sets).view(np.int64)})
-
-    return texts.select("node", "text").mapInArrow(work, "node long, shingle long")
+def shingle_hashes(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's distinct shingles, one text after another, and how many each has."""
+    sets = [_hashes(similarity.shingles(_words(text))) for text in _encoded(texts)]
+    return np.concatenate(sets).view(np.int64), np.array([len(hashes) for hashes in sets])
 
 
 def plausible_pairs(pairs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from defectlens.llm.lsh_forest import Forest
 from defectlens.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from defectlens.llm.prefix_filter import candidate_pairs
 from defectlens.llm.shingles import Similarity, sketch_texts
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
@@ -89,3 +90,10 @@ def test_a_crowd_gives_a_few_neighbors_per_node_rather_than_all_pairs():
 
     assert len(pairs) <= 400 * forest.trees
     assert {node for pair in pairs for node in pair} == set(range(400))
+
+
+def test_a_common_passage_alone_makes_no_candidates_in_a_crowd():
+    texts = [f"{prose(1, 70)} {prose(100 + n // 2, 25)} {n}" for n in range(60)]
+    nodes = documents(enumerate(texts)).selectExpr("doc_id AS node", "doc_id AS label", "text")
+    pairs = candidate_pairs(nodes, Similarity(), block_bytes=5_000)
+    assert rows_of(pairs) == [(n + 1, n) for n in range(0, 60, 2)]
