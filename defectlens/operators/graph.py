@@ -7,23 +7,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from defectlens.operators.joins import lookup, union_all
-from defectlens.sinks.scratch import materialize
+from defectlens.sinks.scratch import materialize, tasks_for
 
+_EDGES_PER_TASK = 2_000_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, tasks: int | None = None) -> DataFrame:
     """Give each ``node`` of the undirected ``links`` (node, neighbor) its component's ``label``.
 
     This is randomized contraction: each node merges into the node with the lowest hash within two
     steps. A star collapses at once, and any graph shrinks by a constant factor per pass. The label
-    is an arbitrary member of the component.
+    is an arbitrary member of the component. A caller that knows the links to be few can limit the
+    first pass's ``tasks``; later passes follow the number of edges.
     """
     mirrored = links.select(F.col("neighbor").alias("node"), F.col("node").alias("neighbor"))
-    edges = _stored_edges(links.unionByName(mirrored))
+    edges = _stored_edges(links.unionByName(mirrored), tasks)
     merges = []
-    while not edges.isEmpty():
-        merge = materialize(_lowest_within_two_steps(edges, seed=len(merges)), "merges")
+    while n_edges := edges.count():
+        tasks = tasks_for(links.sparkSession, n_edges, _EDGES_PER_TASK)
+        merge = materialize(_lowest_within_two_steps(edges, seed=len(merges)), "merges", tasks)
         merges.append(merge)
-        edges = _stored_edges(_relabel(_relabel(edges, "node", merge), "neighbor", merge))
+        edges = _stored_edges(_relabel(_relabel(edges, "node", merge), "neighbor", merge), tasks)
 
     labels = merges.pop() if merges else edges.withColumnRenamed("neighbor", "label")
     for merge in reversed(merges):
@@ -80,5 +84,5 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("node") != F.col("neighbor")).distinct(), "edges")
+def _stored_edges(edges: DataFrame, tasks: int | None) -> DataFrame:
+    return materialize(edges.where(F.col("node") != F.col("neighbor")).distinct(), "edges", tasks)

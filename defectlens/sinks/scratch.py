@@ -21,18 +21,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, tasks: int | None = None) -> DataFrame:
     """Compute the rows now and read them back from shared storage, which cuts their lineage.
 
     Parquet is used rather than ``checkpoint()`` so that later steps can prune columns and Spark
-    knows the result's real size.
+    knows the result's real size. ``tasks`` limits the writing tasks, and so the files.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    (rows.coalesce(tasks) if tasks else rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to fill the cluster and to give each at most so many rows.
+
+    The passes of an iteration work on ever fewer rows. At the session's partition count they would
+    spend their time on opening tiny files.
+    """
+    return max(spark.sparkContext.defaultParallelism, rows // rows_per_task + 1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during the block. Parts that get lost are computed again."""
