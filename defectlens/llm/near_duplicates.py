@@ -26,9 +26,10 @@ from defectlens.llm.rows import text_of, whole_row, with_row_key
 from defectlens.llm.shingles import Similarity, plausible_pairs, similar_pairs, sketch_texts
 from defectlens.operators.graph import connected_components
 from defectlens.operators.joins import lookup
-from defectlens.sinks.scratch import materialize
+from defectlens.sinks.scratch import materialize, tasks_for
 
 _FIRST_ROUND_NEIGHBORS = 2
+_SUSPECTS_PER_TASK = 5_000
 
 
 def find_near_duplicates(
@@ -90,7 +91,7 @@ def _label_nodes(
     signatures = suspects.select("node", "signature")
     groups = _Groups(suspects, similarity)
 
-    neighbors = materialize(forest.neighbors(roots, signatures), "neighbors")
+    neighbors = groups.store(forest.neighbors(roots, signatures), "neighbors")
     nearest_first = Window.partitionBy("node").orderBy(F.desc("prefix"), "neighbor")
     ranked = neighbors.withColumn("rank", F.row_number().over(nearest_first))
     groups.link(ranked.where(F.col("rank") <= _FIRST_ROUND_NEIGHBORS))
@@ -104,7 +105,7 @@ def _label_nodes(
     groups.link(apart.select("node", "neighbor").union(neighbors.drop("prefix")).distinct())
 
     unsettled = groups.mixed(roots.where(~is_sparse)).select("node", "label").distinct()
-    crowd = materialize(suspects.join(unsettled, "node").drop("signature"), "crowd")
+    crowd = groups.store(suspects.join(unsettled, "node").drop("signature"), "crowd")
     if not crowd.isEmpty():
         groups.link(candidate_pairs(crowd, similarity))
     return groups.labels
@@ -116,20 +117,25 @@ class _Groups:
     def __init__(self, suspects: DataFrame, similarity: Similarity):
         self._suspects, self._similarity = suspects, similarity
         self.labels = suspects.select("node", F.col("node").alias("label"))
+        self._tasks = tasks_for(suspects.sparkSession, suspects.count(), _SUSPECTS_PER_TASK)
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store a table whose size follows the suspects, which may be far fewer than the documents."""
+        return materialize(rows, label, self._tasks)
 
     def link(self, candidates: DataFrame) -> None:
         """Merge the groups of each similar pair among the candidates (``node``, ``neighbor``)."""
         pairs = _at_both_ends(candidates.select("node", "neighbor"), self.labels, "label")
         pairs = pairs.where(F.col("label") != F.col("neighbor_label"))
         pairs = plausible_pairs(_at_both_ends(pairs, self._suspects, "signature"), self._similarity)
-        pairs = materialize(pairs, "candidates")
+        pairs = self.store(pairs, "candidates")
         if pairs.isEmpty():
             return
         pairs = similar_pairs(_at_both_ends(pairs, self._suspects, "text"), self._similarity)
-        links = materialize(pairs.select("label", "neighbor_label").toDF("node", "neighbor"), "links")
-        merged = connected_components(links).toDF("label", "merged")
+        links = self.store(pairs.select("label", "neighbor_label").toDF("node", "neighbor"), "links")
+        merged = connected_components(links, self._tasks).toDF("label", "merged")
         relabeled = lookup(self.labels, merged, ["label"])
-        self.labels = materialize(
+        self.labels = self.store(
             relabeled.select("node", F.coalesce("merged", "label").alias("label")), "labels"
         )
 
