@@ -80,15 +80,19 @@ def mine_block_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFram
     if n_bad < needed:
         return examples.sparkSession.range(0).select(F.inline(F.lit(None).cast(_RULES)))
 
-    measures = (
-        F.count_if("is_bad").alias("support"),
-        F.avg(F.col("is_bad").cast("double")).alias("confidence"),
-    )
     uses = baskets.select("example", "is_bad", F.explode("held").alias("token"))
-    tokens = uses.groupBy("token").agg(*measures, F.count("*").alias("uses"))
-    frequent = materialize(tokens.where(F.col("support") >= needed), "frequent-tokens")
-    proposals = _propose(uses.where("is_bad"), frequent, needed, mining)
-    measured = _matches(baskets, proposals).groupBy("tokens", "key").agg(*measures)
+    counts = F.count_if("is_bad").alias("bad"), F.count("*").alias("uses")
+    tokens = uses.groupBy("token").agg(*counts)
+    frequent = materialize(tokens.where(F.col("bad") >= needed), "frequent-tokens")
+    reduced = materialize(_frequent_only(uses, frequent), "reduced-baskets")
+    proposals = _propose(reduced.where("is_bad"), frequent, needed, mining)
+    # A large site's URLs mostly differ in rare tokens only, so they become a handful of rows.
+    patterns = reduced.groupBy("held").agg(*counts)
+    measured = (
+        _matches(patterns, proposals)
+        .groupBy("tokens", "key")
+        .agg(F.sum("bad").alias("support"), (F.sum("bad") / F.sum("uses")).alias("confidence"))
+    )
     is_sound = (F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)
     rules = materialize(measured.where(is_sound), "rules")
 
@@ -125,15 +129,19 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     )
 
 
-def _propose(bad_uses: DataFrame, frequent: DataFrame, needed: float, mining: Mining) -> DataFrame:
-    """The combinations of ``tokens`` that enough bad examples share, each with its ``key``."""
-    telling_first = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    baskets = (
-        lookup(bad_uses, frequent, ["token"], "inner")
-        .groupBy("example")
-        .agg(F.slice(telling_first["token"], 1, mining.proposing_tokens).alias("items"))
+def _frequent_only(uses: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent tokens that each example has ``held``, the most telling first."""
+    telling = F.struct(F.col("bad") / F.col("uses"), "token")
+    return (
+        lookup(uses, frequent, ["token"], "inner")
+        .groupBy("example", "is_bad")
+        .agg(F.sort_array(F.collect_list(telling), asc=False)["token"].alias("held"))
     )
-    baskets = materialize(baskets, "bad-baskets")
+
+
+def _propose(bad: DataFrame, frequent: DataFrame, needed: float, mining: Mining) -> DataFrame:
+    """The combinations of ``tokens`` that enough bad examples share, each with its ``key``."""
+    baskets = bad.select(F.slice("held", 1, mining.proposing_tokens).alias("items"))
     share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
     model = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets)).fit(baskets)
     members = model.freqItemsets.select(
