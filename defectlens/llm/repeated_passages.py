@@ -83,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, sort: SuffixSort = SuffixSort()) -
         partial(_sorted_runs, sort=sort, buckets=buckets), "bucket long, run binary, copies binary"
     )
     found = (
-        runs.repartition(shuffle_partitions(docs), "bucket")
+        runs.repartitionById(shuffle_partitions(docs), F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_merge_buckets, sort=sort), "row_key long, start long, end long")
     )
@@ -152,18 +152,28 @@ class _RunSorter:
     def __init__(self, buckets: int):
         self._buckets, self.size = buckets, 0
         self._origins: dict[int, dict[tuple[bytes, bytes], tuple]] = defaultdict(dict)
-        self._copies: dict[int, list[int]] = defaultdict(list)
+        self._copies: dict[int, list[list[int]]] = defaultdict(list)
+        self._last_copy = [0, 0, -1]
 
     def add(self, seed: int, suffix: bytes, lead: bytes, row_key: int, place: int) -> None:
         bucket = (seed >> 16) % self._buckets
         origins = self._origins[bucket]
         if known := origins.get((suffix, lead)):
             origins[suffix, lead] = *known[:2], True
-            self._copies[bucket] += row_key, place - len(lead), place + len(suffix)
+            self._add_copy(bucket, row_key, place - len(lead), place + len(suffix))
         else:
             origins[suffix, lead] = row_key, place, False
         self.size += 1
 
+    def _add_copy(self, bucket: int, row_key: int, start: int, end: int) -> None:
+        """A row's suffixes come in order, so a copied stretch of any length becomes one span."""
+        last_row, _, last_end = self._last_copy
+        if row_key == last_row and start <= last_end:
+            self._last_copy[2] = end
+        else:
+            self._last_copy = [row_key, start, end]
+            self._copies[bucket].append(self._last_copy)
+
     def finish(self) -> pa.RecordBatch:
         runs = [
             write_run(
