@@ -17,7 +17,7 @@ _MEASURES = ("alerts", "alerts_confirmed", "recalls_foretold", "lead_days")
 def backtest_alerts(
     mart: DataFrame, recalls: DataFrame, makers: DataFrame, days: int = 180
 ) -> DataFrame:
-    """Per ``threshold``: the mart rows with that much growth, and the recalls within ``days`` after.
+    """Per ``threshold``: the mart rows with that much growth, and the recalls within ``days``.
 
     ``recalls`` come from ``with_case``. Signals from the last ``days`` before the latest recall are
     left out, as their outcome isn't known yet.
@@ -54,12 +54,12 @@ def backtest_alerts(
     )
     timeline = materialize(timeline, "alert-days")
     raised = timeline.select("followed_by", F.inline("signals")).dropna(subset="threshold")
-    raised = raised.withColumn("alerts_confirmed", F.when(F.col("followed_by") > 0, F.col("alerts")))
+    confirmed = F.when(F.col("followed_by") > 0, F.col("alerts"))
 
     # One row per distinct growth value.
     from_the_top = Window.orderBy(F.desc("threshold"))
     totals = (
-        union_all([raised, _foretelling_gains(timeline)])
+        union_all([raised.withColumn("alerts_confirmed", confirmed), _foretelling_gains(timeline)])
         .groupBy("threshold")
         .agg(*(F.sum(name).alias(name) for name in _MEASURES))
         .withColumns({it: F.zeroifnull(F.sum(it).over(from_the_top)) for it in _MEASURES})
@@ -76,7 +76,7 @@ def _foretelling_gains(timeline: DataFrame) -> DataFrame:
     """A recall is foretold from its strongest warning down; weaker, earlier ones add lead time."""
     warnings = timeline.select(*CASE, "day", "recalls", F.explode("warnings").alias("warning"))
     lead = F.col("day") - F.col("warning.day")
-    strongest_first = Window.partitionBy(*CASE, "day").orderBy(F.desc("warning.peak"), "warning.day")
+    strongest_first = Window.partitionBy(*CASE, "day").orderBy(F.desc("warning.peak"), -lead)
     so_far = F.max(lead).over(strongest_first.rowsBetween(Window.unboundedPreceding, -1))
     return warnings.select(
         F.col("warning.peak").alias("threshold"),

@@ -67,8 +67,9 @@ def recall_effectiveness(recalls: DataFrame, complaints: DataFrame, days: int =
 
     The comparison takes out seasons and market-wide trends. A ``rate_ratio`` below 1 means that
     complaints fell; ``z_score`` tells it from chance. Half a complaint is added to each count, so
-    that zeros are usable, but both are null if there was no complaint before that could have fallen.
-    ``is_cut_short`` marks a recall whose days reach past the first or last of all complaints.
+    that zeros are usable, but both are null if there was no complaint before that could have
+    fallen. ``is_cut_short`` marks a recall whose days reach past the first or last of all
+    complaints.
     """
     recalls = materialize(recalls.select("recall_pk", *CASE, "report_date"), "recall-cases")
     complaints = materialize(complaints.select(*CASE, "received_date"), "complaint-cases")
@@ -82,7 +83,8 @@ def recall_effectiveness(recalls: DataFrame, complaints: DataFrame, days: int =
     }
     counts = [F.col(name) + 0.5 for name in ("complaints_before", "complaints_after", *others)]
     before, after, others_before, others_after = counts
-    ratio = F.when(F.col("complaints_before") > 0, (after / before) / (others_after / others_before))
+    could_fall = F.col("complaints_before") > 0
+    ratio = F.when(could_fall, (after / before) / (others_after / others_before))
     first, last = (complaints.agg(end("received_date")).scalar() for end in (F.min, F.max))
     is_covered = F.col("report_date").between(F.date_add(first, days), F.date_sub(last, days - 1))
     z_score = F.log(ratio) / F.sqrt(sum(1 / count for count in counts))

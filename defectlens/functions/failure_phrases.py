@@ -1,8 +1,8 @@
 """Reading what failed, and how, out of a sentence such as "my brake hoses suddenly burst today".
 
 A failure is a clause with a short subject, the part, and a verb in the past tense. The symptom is
-that verb with what follows it, up to where the circumstances begin. Case, plurals, helping verbs and
-adverbs make no difference, so the example gives "brake hose" and "burst".
+that verb with what follows it, up to where the circumstances begin. Case, plurals, helping verbs
+and adverbs make no difference, so the example gives "brake hose" and "burst".
 """
 
 from pyspark.sql import Column
@@ -36,10 +36,10 @@ _NOT_A_PART = _one_of("""
 """)
 
 _WORD = r"\p{L}[\p{L}\p{M}']*+"
-_GRAMMAR = "|".join([_DETERMINER, _PRONOUN, _CONJUNCTION, _CIRCUMSTANCE, _PREPOSITION, _HELPER, _ADVERB])
-_ASIDE = (
-    rf"{_CONJUNCTION}|{_ADVERB}|{_PRONOUN}|{_CIRCUMSTANCE} \w|and (?:{_DETERMINER}|{_PRONOUN})"
+_GRAMMAR = "|".join(
+    [_DETERMINER, _PRONOUN, _CONJUNCTION, _CIRCUMSTANCE, _PREPOSITION, _HELPER, _ADVERB]
 )
+_ASIDE = rf"{_CONJUNCTION}|{_ADVERB}|{_PRONOUN}|{_CIRCUMSTANCE} \w|and (?:{_DETERMINER}|{_PRONOUN})"
 _CLAUSE = (
     rf"(?U)(?:^ ?|[.!?;:,] ?|\b{_DETERMINER} )((?:(?!{_GRAMMAR}){_WORD} ){{1,3}}?)"
     rf"(?:(?:{_HELPER}|{_ADVERB}) )*+"

@@ -107,14 +107,16 @@ def members(text: Column) -> Column:
         return _let(F.sort_array(numbered), last_of_each_name)
 
     def last_of_each_name(ordered: Column) -> Column:
-        last = F.filter(ordered, lambda it, at: ~it["name"].eqNullSafe(F.get(ordered, at + 1)["name"]))
+        last = F.filter(
+            ordered, lambda it, at: ~it["name"].eqNullSafe(F.get(ordered, at + 1)["name"])
+        )
         return F.map_from_entries(F.transform(last, lambda it: F.struct(it["name"], it["token"])))
 
     return _let(F.json_object_keys(text), last_values)
 
 
 def compact(token: Column, decoded: Column) -> Column:
-    """A non-string without white space: numbers as in its token, strings as Spark has ``decoded``."""
+    """A non-string without white space: numbers as in its token, strings as ``decoded``."""
 
     def lexemes(text: Column) -> Column:
         return F.filter(F.regexp_extract_all(text, F.lit(_LEXEME), 0), lambda it: it.rlike(r"\S"))
@@ -182,8 +184,8 @@ def _entries(text: Column) -> Column:
 def _own_separators(lexemes: Column) -> Column:
     """The positions of the commas and colons that have one more bracket opened than closed before.
 
-    SQL has no running sum over an array. But by how much a lexeme moves up when the opening brackets
-    are filtered out is their number before it, and likewise for the closing ones.
+    SQL has no running sum over an array. But by how much a lexeme moves up when the opening
+    brackets are filtered out is their number before it, and likewise for the closing ones.
     """
 
     def among(symbols: str, marks: Column) -> Column:

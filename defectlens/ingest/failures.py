@@ -66,7 +66,8 @@ def explain_failures(
         VEHICLE,
     )
     in_lookup = F.col("failed_step") == COMPLAINTS.name
-    failures = with_causes(progress, pages, responses).dropna(subset="failed_step").select(
+    explained = with_causes(progress, pages, responses)
+    failures = explained.dropna(subset="failed_step").select(
         "run_id",
         "failed_step",
         "cause",
@@ -83,7 +84,8 @@ def with_causes(
 ) -> DataFrame:
     """Add ``failed_step`` and the :data:`CAUSE_COLUMNS`, all null for a run that succeeded.
 
-    ``progress`` has each run's settings, its scan's outcome and whether its lookup was ``answered``.
+    ``progress`` has each run's settings, its scan's outcome and whether its lookup was
+    ``answered``.
     """
 
     def last_answers(rows: DataFrame, request: list[str], name: str) -> DataFrame:

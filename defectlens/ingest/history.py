@@ -42,7 +42,8 @@ def load_recall_history(warehouse: Warehouse, runs: DataFrame, pages: DataFrame)
         )
         tallies = materialize(tallies, "deliveries")
     known = table.read_keys(tallies, before).select(RECALLS.key, F.lit(True).alias("was_stored"))
-    gains = stored.join(tallies, RECALLS.key).join(known, RECALLS.key, "left").select(
+    loaded = stored.join(tallies, RECALLS.key)
+    gains = loaded.join(known, RECALLS.key, "left").select(
         RECALLS.key,
         "run_id",
         "make",

@@ -52,8 +52,8 @@ def fetch_sources(
 ) -> Fetched:
     """Download what a table like ``ingest_runs`` asks for into the warehouse's landing area.
 
-    Each run first reads one unfiltered page to learn the service's field names, and then scans
-    with a filter on them, by default in one stripe per worker. A run whose probe fails gets no pages.
+    Each run first reads one unfiltered page to learn the service's field names, and then scans with
+    a filter on them, by default in one stripe per worker. A run whose probe fails gets no pages.
     """
     settings = resolve_settings(runs, open_ended)
     unfiltered = settings.withColumn("filter", F.lit(None).cast("string"))

@@ -70,9 +70,9 @@ class PageScan:
     ) -> DataFrame:
         """Each run's records that fit its make prefix and date window.
 
-        The service is asked to filter as well, but it can't be relied on to do so. Pages that it has
-        filtered need the ``make_field`` and ``date_field`` that were ``probed`` beforehand, since
-        their own first record may have others. Those may also be among the ``other_fields``.
+        The service is asked to filter as well, but it can't be relied on to do so. Pages that it
+        has filtered need the ``make_field`` and ``date_field`` that were ``probed`` beforehand,
+        since their own first record may have others. Those may also be among the ``other_fields``.
         """
         probed = _probe(self._split) if probed is None else probed
         wanted = settings.select("run_id", "requested_at", "make", "start_date", "end_date")

@@ -27,8 +27,8 @@ def split_files(files: DataFrame, kind: Feed | None = None) -> DataFrame:
     """One row per record, or a single row for a file that has none to load.
 
     ``outcome`` is "blank", "rejected", or the name of the feed that the whole file goes to. A file
-    is rejected unless it is one non-empty array of nothing but objects. Its first record decides the
-    feed, unless the caller names that ``kind``.
+    is rejected unless it is one non-empty array of nothing but objects. Its first record decides
+    the feed, unless the caller names that ``kind``.
     """
     tokens = F.col("tokens")
     marked = F.arrays_overlap(F.json_object_keys(F.get(tokens, 0)), F.lit(list(RECALL_MARKS)))

@@ -38,9 +38,9 @@ def emerging_topics(complaints: DataFrame, baseline_quarters: int = 4) -> DataFr
     """Complaints per defect (``topic``), vehicle and quarter, against the quarters before.
 
     ``expected`` is the vehicle's whole volume in the quarter times the topic's smoothed share of it
-    in those quarters, so a vehicle that draws more of every complaint raises no flag. ``surprise`` is
-    the Poisson deviance of a count above that. A lone mention in all these quarters isn't a recurring
-    theme and has no row.
+    in those quarters, so a vehicle that draws more of every complaint raises no flag. ``surprise``
+    is the Poisson deviance of a count above that. A lone mention in all these quarters isn't a
+    recurring theme and has no row.
     """
     worded = materialize(
         complaints.dropna(subset="narrative").select(
@@ -75,7 +75,7 @@ def emerging_topics(complaints: DataFrame, baseline_quarters: int = 4) -> DataFr
         lookup(recurring, counted(placed, "vehicle_complaints"), spot)
         .withColumn("expected", F.col("vehicle_complaints") * share)
         .withColumn("surprise", surprise)
-        .withColumn("is_emerging", (count >= _MIN_COMPLAINTS) & (F.col("surprise") >= _MIN_SURPRISE))
+        .withColumn("is_emerging", (count >= _MIN_COMPLAINTS) & (surprise >= _MIN_SURPRISE))
     )
 
 
@@ -85,16 +85,17 @@ def match_to_recalls(
     """For each complaint, the recall of its brand that words the same defect, with a ``score``.
 
     By default both part and symptom must agree, and naming the complaint's model and year scores
-    higher. Among recalls that score alike, it is the last one up to the complaint's date or else the
-    first one after. That choice is an as-of lookup, so a complaint has one candidate per clue however
-    many recalls its brand has. Its own component plays no part.
+    higher. Among recalls that score alike, it is the last one up to the complaint's date or else
+    the first one after. That choice is an as-of lookup, so a complaint has one candidate per clue
+    however many recalls its brand has. Its own component plays no part.
     """
     own_vehicle = F.struct(F.trim(plain_text(F.col("model"))).alias("model"), "model_year")
     recall_text = F.concat_ws(". ", "subject", "defect_summary")
     named = F.transform(
         F.regexp_extract_all(plain_text(recall_text), F.lit(_VEHICLE_MENTION), 0),
         lambda it: F.struct(
-            F.substr(it, F.lit(6)).alias("model"), F.left(it, F.lit(4)).cast("int").alias("model_year")
+            F.substr(it, F.lit(6)).alias("model"),
+            F.left(it, F.lit(4)).cast("int").alias("model_year"),
         ),
     )
     asked, offered = side_by_side(
@@ -133,9 +134,10 @@ def _label() -> Column:
 
 
 def _parts(worded: DataFrame) -> DataFrame:
-    """Each ``part`` that is tied to a component, with the ``component`` it is most often filed under."""
+    """Each ``part`` that is tied to a component, with its most frequent ``component``."""
     subjects = worded.dropna(subset="label").withColumn("terms", F.array_distinct("failures.part"))
-    strongest = top_per_group(learn_evidence(subjects), ["term"], [F.desc("count"), "label"], 1, "n")
+    evidence = learn_evidence(subjects)
+    strongest = top_per_group(evidence, ["term"], [F.desc("count"), "label"], 1, "rank")
     return materialize(strongest.select("term", "label").toDF("part", "component"), "parts")
 
 
@@ -158,7 +160,7 @@ def _worded(
 
 
 def _clues(worded: DataFrame, parts: DataFrame, min_score: int) -> DataFrame:
-    """Every way in which a row could agree with another and score enough. Null leaves a value open."""
+    """Every way for a row to agree with another and score enough. Null leaves a value open."""
 
     def or_open(value: Column) -> Column:
         return F.explode(F.array_distinct(F.array(value, F.lit(None))))

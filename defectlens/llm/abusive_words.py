@@ -33,13 +33,12 @@ def learn_abusive_stems(
 ) -> list[str]:
     """Word beginnings that only texts labeled ``toxic`` have, which covers other languages.
 
-    At most ``max_examples`` labeled ids are used. Each toxic text nominates its most widespread such
-    beginning, so the harmless words that the copies of one toxic text share aren't listed. Null
-    labels are ignored, and with too few labels nothing is learned.
+    At most ``max_examples`` labeled ids are used. Each toxic text nominates its most widespread
+    such beginning, so the harmless words that the copies of one toxic text share aren't listed.
+    Null labels are ignored, and with too few labels nothing is learned.
     """
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(
-        F.max(F.col("toxic") == 1).alias("is_toxic")
-    )
+    known = labels.dropna(subset=["doc_id", "toxic"])
+    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("is_toxic"))
     chosen = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     examples = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
     words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
@@ -58,6 +57,7 @@ def learn_abusive_stems(
         .where((toxic >= _MIN_TOXIC_TEXTS) & (toxic >= _MIN_TOXIC_SHARE * F.col("texts")))
     )
     widest = F.max(F.struct(toxic, -F.length("stem"), "stem"))["stem"].alias("stem")
-    nominations = lookup(uses.where("is_toxic"), telling, ["stem"], "inner").groupBy("doc_id").agg(widest)
+    eligible = lookup(uses.where("is_toxic"), telling, ["stem"], "inner")
+    nominations = eligible.groupBy("doc_id").agg(widest)
     elected = nominations.groupBy("stem").count().where(F.col("count") >= _MIN_NOMINATIONS)
     return sorted(row.stem for row in elected.orderBy(F.desc("count"), "stem").take(max_stems))

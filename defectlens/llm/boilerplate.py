@@ -29,9 +29,9 @@ def strip_boilerplate(
 ) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed``.
 
-    A line goes if at least ``min_sites`` sites use it. With ``keep_first``, it stays in the document
-    with the smallest id, so that a widely syndicated text doesn't vanish altogether. Other input
-    columns are ignored.
+    A line goes if at least ``min_sites`` sites use it. With ``keep_first``, it stays in the
+    document with the smallest id, so that a widely syndicated text doesn't vanish altogether. Other
+    input columns are ignored.
     """
     stripped = _strip(docs.select("doc_id", "text", site), site, min_sites, keep_first)
     return stripped.select("row.doc_id", "text", "n_lines", "n_removed")
@@ -47,7 +47,7 @@ def without_boilerplate(
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """From (``line_hash``, ``site``, ``row_key``): the lines of enough sites, and their first row."""
+    """From (``line_hash``, ``site``, ``row_key``): lines of enough sites, and their first row."""
     sketch = F.hll_sketch_agg(F.xxhash64("site"), _SKETCH_BITS)
     spreads = lines.groupBy("line_hash").agg(
         F.hll_sketch_estimate(sketch).alias("estimate"), F.min("row_key").alias("first_row")

@@ -1,8 +1,8 @@
 """Re-Pair compression of one shard of token ids.
 
 Symbols below ``len(alphabet)`` stand for the shard's distinct ids, and each later one for a pair of
-earlier symbols. Rather than one pair at a time, a round replaces many of the most frequent pairs,
-the more frequent one winning where two overlap. That makes a round a few array operations.
+earlier symbols. Rather than one pair at a time, a pass replaces many of the most frequent pairs,
+the more frequent one winning where two overlap. That makes a pass a few array operations.
 """
 
 from dataclasses import dataclass
@@ -15,8 +15,8 @@ from defectlens.llm.arrays import binary_array, bounds_of, flat_bytes, run_start
 # A rule takes the room of four symbols, so it pays off from its fifth use.
 MIN_USES = 5
 
-_FIRST_ROUND_RULES, _ROUND_GROWTH = 512, 4
-_LEAST_ROUND_GAIN = 0.03
+_FIRST_PASS_RULES, _PASS_GROWTH = 512, 4
+_LEAST_PASS_GAIN = 0.03
 _SLOT_BITS = 18
 
 
@@ -65,27 +65,27 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs until a round gains little or the symbols' width is used up."""
+    """Replace frequent pairs until a pass gains little or the symbols' width is used up."""
     is_used = np.zeros(int(ids.max(initial=0)) + 1, bool)
     is_used[ids] = True
     alphabet = np.flatnonzero(is_used).astype(np.uint32)
     width = np.uint16 if len(alphabet) <= 3 << 14 else np.uint32
     symbols = (np.cumsum(is_used) - 1).astype(width).take(ids)
     rules, lengths = np.empty((0, 2), width), np.ones(len(alphabet), np.uint32)
-    quota = _FIRST_ROUND_RULES
+    quota = _FIRST_PASS_RULES
     while room := min(quota, np.iinfo(width).max + 1 - len(lengths), np.iinfo(np.uint16).max):
         before = len(symbols)
         symbols, pairs = _replace_pairs(symbols, room, len(lengths))
         rules = np.concatenate([rules, pairs])
         lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1, dtype=np.uint32)])
-        if before - len(symbols) <= _LEAST_ROUND_GAIN * before:
+        if before - len(symbols) <= _LEAST_PASS_GAIN * before:
             break
-        quota *= _ROUND_GROWTH
+        quota *= _PASS_GROWTH
     return Grammar(alphabet, rules, lengths[len(alphabet) :], symbols)
 
 
 def _replace_pairs(symbols: np.ndarray, limit: int, first_rule: int) -> tuple[np.ndarray, ...]:
-    """One round: the shorter sequence, and the pairs that its new symbols stand for."""
+    """One pass: the shorter sequence, and the pairs that its new symbols stand for."""
     bits = 8 * symbols.itemsize
     pairs = symbols[:-1].astype(f"u{2 * symbols.itemsize}")
     pairs <<= bits
@@ -128,7 +128,7 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
 def _priorities(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Each pair's position in ``frequent`` from 1, or 0.
 
-    Of two frequent pairs that hash to one slot, the rarer one gets 0 and waits for the next round.
+    Of two frequent pairs that hash to one slot, the rarer one gets 0 and waits for the next pass.
     """
     table = np.zeros(1 << _SLOT_BITS, np.uint16)
     np.maximum.at(table, _slots(frequent), np.arange(1, len(frequent) + 1, dtype=np.uint16))

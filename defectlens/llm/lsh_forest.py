@@ -85,10 +85,10 @@ class Forest:
         levels = crowded.withColumn("depth", F.explode(F.lit(list(self.deeper_levels))))
         levels = levels.withColumn("subtree", F.xxhash64("tree", prefix))
         sized = lookup(levels, levels.groupBy("subtree").count(), ["subtree"], "inner")
-        is_final = (F.col("count") <= self.region_size) | (F.col("depth") == max(self.deeper_levels))
-        region = F.when(F.col("count") == 1, dealt("root", "size")).otherwise(dealt("subtree", "count"))
+        count, is_deepest = F.col("count"), F.col("depth") == max(self.deeper_levels)
+        region = F.when(count == 1, dealt("root", "size")).otherwise(dealt("subtree", "count"))
         return (
-            sized.where(is_final)
+            sized.where((count <= self.region_size) | is_deepest)
             .groupBy("node", "tree", "path")
             .agg(F.min_by(region, "depth").alias("region"))
             .drop("tree")

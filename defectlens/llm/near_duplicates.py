@@ -1,10 +1,10 @@
 """Grouping near-duplicate documents with MinHash and an LSH forest.
 
-Texts with equal words are first reduced to one node. Candidates then come in three rounds. Each is
+Texts with equal words are first reduced to one node. Candidates then come in three passes. Each is
 confirmed on the full shingle sets, and a pair that is already connected is never looked at again.
 
-1. Every node's longest-common-prefix neighbors in the forest. These join most groups, however large,
-   with a few comparisons per node.
+1. Every node's longest-common-prefix neighbors in the forest. These join most groups, however
+   large, with a few comparisons per node.
 2. The other adjacent pairs, and what is still apart within a root of bounded size.
 3. What is still apart within a crowded root. Going deeper there has separated pairs that may be
    similar, so they are searched exactly, by their rarest shingles.
@@ -28,8 +28,8 @@ from defectlens.operators.graph import connected_components
 from defectlens.operators.joins import lookup
 from defectlens.sinks.scratch import materialize, tasks_for
 
-_FIRST_ROUND_NEIGHBORS = 2
-_SUSPECTS_PER_TASK = 5_000
+_FIRST_PASS_NEIGHBORS = 2
+_SUSPECTS_PER_TASK = 2_000
 
 
 def find_near_duplicates(
@@ -37,8 +37,8 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id that a chain of similar documents leads to, and that document
-    is the one kept. Other input columns are ignored.
+    ``component_id`` is the smallest id that a chain of similar documents leads to, and that
+    document is the one kept. Other input columns are ignored.
     """
     rows = _keyed(docs.select("doc_id", "text"))
     return _components(rows, similarity, forest).drop("row_key")
@@ -94,7 +94,7 @@ def _label_nodes(
     neighbors = groups.store(forest.neighbors(roots, signatures), "neighbors")
     nearest_first = Window.partitionBy("node").orderBy(F.desc("prefix"), "neighbor")
     ranked = neighbors.withColumn("rank", F.row_number().over(nearest_first))
-    groups.link(ranked.where(F.col("rank") <= _FIRST_ROUND_NEIGHBORS))
+    groups.link(ranked.where(F.col("rank") <= _FIRST_PASS_NEIGHBORS))
 
     is_sparse = F.col("size") <= forest.region_size
     mixed = groups.mixed(roots.where(is_sparse))
@@ -116,27 +116,31 @@ class _Groups:
 
     def __init__(self, suspects: DataFrame, similarity: Similarity):
         self._suspects, self._similarity = suspects, similarity
-        self.labels = suspects.select("node", F.col("node").alias("label"))
+        self._members = suspects.select("node", F.col("node").alias("label"), "signature")
         self._tasks = tasks_for(suspects.sparkSession, suspects.count(), _SUSPECTS_PER_TASK)
 
+    @property
+    def labels(self) -> DataFrame:
+        return self._members.select("node", "label")
+
     def store(self, rows: DataFrame, label: str) -> DataFrame:
-        """Store a table whose size follows the suspects, which may be far fewer than the documents."""
+        """Store a table whose size follows the suspects, of which there may be few."""
         return materialize(rows, label, self._tasks)
 
     def link(self, candidates: DataFrame) -> None:
         """Merge the groups of each similar pair among the candidates (``node``, ``neighbor``)."""
-        pairs = _at_both_ends(candidates.select("node", "neighbor"), self.labels, "label")
-        pairs = pairs.where(F.col("label") != F.col("neighbor_label"))
-        pairs = plausible_pairs(_at_both_ends(pairs, self._suspects, "signature"), self._similarity)
-        pairs = self.store(pairs, "candidates")
-        if pairs.isEmpty():
+        pairs = _at_both_ends(candidates.select("node", "neighbor"), self._members)
+        apart = pairs.where(F.col("label") != F.col("neighbor_label"))
+        plausible = self.store(plausible_pairs(apart, self._similarity), "candidates")
+        if plausible.isEmpty():
             return
-        pairs = similar_pairs(_at_both_ends(pairs, self._suspects, "text"), self._similarity)
-        links = self.store(pairs.select("label", "neighbor_label").toDF("node", "neighbor"), "links")
+        with_texts = _at_both_ends(plausible, self._suspects.select("node", "text"))
+        similar = similar_pairs(with_texts, self._similarity).select("label", "neighbor_label")
+        links = self.store(similar.toDF("node", "neighbor"), "links")
         merged = connected_components(links, self._tasks).toDF("label", "merged")
-        relabeled = lookup(self.labels, merged, ["label"])
-        self.labels = self.store(
-            relabeled.select("node", F.coalesce("merged", "label").alias("label")), "labels"
+        relabeled = lookup(self._members, merged, ["label"])
+        self._members = self.store(
+            relabeled.withColumn("label", F.coalesce("merged", "label")).drop("merged"), "members"
         )
 
     def mixed(self, roots: DataFrame) -> DataFrame:
@@ -146,8 +150,8 @@ class _Groups:
         return lookup(members, spread.where("is_mixed"), ["root"], "semi")
 
 
-def _at_both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add a column of the nodes, once under its name and once as ``neighbor_<name>``."""
-    values = nodes.select("node", column)
-    near = lookup(pairs, values, ["node"], "inner")
-    return lookup(near, values.toDF("neighbor", f"neighbor_{column}"), ["neighbor"], "inner")
+def _at_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the columns of the nodes, once under their names and once as ``neighbor_<name>``."""
+    far = {name: f"neighbor_{name}" for name in nodes.columns} | {"node": "neighbor"}
+    near = lookup(pairs, nodes, ["node"], "inner")
+    return lookup(near, nodes.withColumnsRenamed(far), ["neighbor"], "inner")

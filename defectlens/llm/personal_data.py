@@ -147,7 +147,8 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
     """Drop added spans that overlap a certain one, or that lie inside another added one."""
     in_order = Window.partitionBy("row_key").orderBy("start", F.desc("end"), "kind")
     in_reverse = Window.partitionBy("row_key").orderBy(F.desc("start"), "end", F.desc("kind"))
-    earlier, later = (it.rowsBetween(Window.unboundedPreceding, -1) for it in (in_order, in_reverse))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    later = in_reverse.rowsBetween(Window.unboundedPreceding, -1)
 
     def keep_unless(rows: DataFrame, collides: Column) -> DataFrame:
         stays = F.col("certain") | ~F.coalesce(collides, F.lit(False))

@@ -1,8 +1,11 @@
 """An exact search for similar texts in a crowd, by their rarest shingles.
 
-With shingles ordered from rare to common, a pair's overlap is at most what either side has left from
-their first common shingle on. So only a text's first few shingles can lead to a partner, and texts
-that share nothing but a common passage have no such shingle at all.
+With shingles ordered from rare to common, a pair's overlap is at most what either side has left
+from their first common shingle on. So only a text's first few shingles can lead to a partner, and
+texts that share nothing but a common passage have no such shingle at all.
+
+Each shingle also flips one bit of its text's ``parity``. Two texts differ in at least as many
+shingles as bits, which rules out variants of one text that have each lost other parts of it.
 
 Shingles are counted per block of texts before any shuffle. What a whole crowd has in common thus
 travels once per block, not once per text.
@@ -21,13 +24,15 @@ from defectlens.sinks.scratch import materialize
 
 BLOCK_BYTES = 1 << 20
 
+_PARITY_WORDS = 16
+_LEADING = "node long, label long, shingle long, left long, size long, parity array<long>"
 _TALLIES = "block long, bucket long, shingles array<long>, counts array<long>"
 
 
 def candidate_pairs(
     nodes: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """From (``node``, ``label``, ``text``): pairs that include all similar ones of different labels."""
+    """From (``node``, ``label``, ``text``): at least all similar pairs of different labels."""
     leading = materialize(_leading_shingles(nodes, similarity, block_bytes), "leading-shingles")
     # Each pair has an end outside its shingle's largest group, so that group isn't paired up.
     largest = (
@@ -37,12 +42,17 @@ def candidate_pairs(
         .agg(F.max(F.struct("count", "label"))["label"].alias("label"))
     )
     outsiders = lookup(leading, largest, ["shingle", "label"], "anti")
-    others = outsiders.select("shingle", F.struct("node", "label", "left", "size").alias("other"))
-    most_shared, percent = F.least("left", "other.left"), similarity.percent
+    others = outsiders.select("shingle", F.struct("*").alias("other"))
+    sizes, percent = F.col("size") + F.col("other.size"), similarity.percent
+    least_different = sum(
+        F.bit_count(F.col("parity")[at].bitwiseXOR(F.col("other.parity")[at]))
+        for at in range(_PARITY_WORDS)
+    )
     return (
         lookup(leading, others, ["shingle"], "inner")
         .where(F.col("label") != F.col("other.label"))
-        .where((100 + percent) * most_shared >= percent * (F.col("size") + F.col("other.size")))
+        .where((100 + percent) * F.least("left", "other.left") >= percent * sizes)
+        .where((100 + percent) * least_different <= (100 - percent) * sizes)
         .select(F.greatest("node", "other.node"), F.least("node", "other.node"))
         .toDF("node", "neighbor")
         .distinct()
@@ -50,11 +60,12 @@ def candidate_pairs(
 
 
 def _leading_shingles(nodes: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Each shared ``shingle`` that has enough of its text's ``size`` ``left`` to begin an overlap."""
+    """Each shared ``shingle`` with enough of its text's ``size`` ``left`` to begin an overlap."""
     n_blocks = (nodes.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
 
     def tally(texts: pa.Table) -> pa.Table:
-        shingles, counts = np.unique(shingle_hashes(texts["text"], similarity)[0], return_counts=True)
+        hashes, _ = shingle_hashes(texts["text"], similarity)
+        shingles, counts = np.unique(hashes, return_counts=True)
         # Buckets are ranges of hashes, so the sorted shingles fall into them in order.
         buckets = (shingles >> 32) * n_blocks >> 32
         firsts = np.flatnonzero(run_starts(buckets))
@@ -65,7 +76,8 @@ def _leading_shingles(nodes: DataFrame, similarity: Similarity, block_bytes: int
         shingles, counts = _flat(tallies)
         _, same = np.unique(shingles, return_inverse=True)
         totals = np.bincount(same, counts).astype(np.int64)[same]
-        bounds = bounds_of(totals > 1)[bounds_of(pc.list_value_length(tallies["shingles"]).to_numpy())]
+        lengths = pc.list_value_length(tallies["shingles"]).to_numpy()
+        bounds = bounds_of(totals > 1)[bounds_of(lengths)]
         return _tallies(
             tallies["block"], tallies["bucket"], bounds, shingles[totals > 1], totals[totals > 1]
         )
@@ -78,6 +90,8 @@ def _leading_shingles(nodes: DataFrame, similarity: Similarity, block_bytes: int
         rarest_first = np.lexsort((shingles, counts, text))
         left = bounds_of(sizes)[text + 1] - np.arange(len(text))
         leads = (counts[rarest_first] > 1) & (100 * left >= similarity.percent * sizes[text])
+        parity = np.zeros((len(sizes), _PARITY_WORDS), np.int64)
+        np.bitwise_xor.at(parity, (text, (shingles >> 6) % _PARITY_WORDS), 1 << (shingles & 63))
         return pa.table(
             {
                 "node": texts["node"].take(text[leads]),
@@ -85,6 +99,7 @@ def _leading_shingles(nodes: DataFrame, similarity: Similarity, block_bytes: int
                 "shingle": shingles[rarest_first[leads]],
                 "left": left[leads],
                 "size": sizes[text[leads]],
+                "parity": pa.array(parity.tolist()).take(text[leads]),
             }
         )
 
@@ -97,7 +112,7 @@ def _leading_shingles(nodes: DataFrame, similarity: Similarity, block_bytes: int
         blocks()
         .groupBy("block")
         .cogroup(totals.groupBy("block"))
-        .applyInArrow(choose, "node long, label long, shingle long, left long, size long")
+        .applyInArrow(choose, _LEADING)
     )
 
 

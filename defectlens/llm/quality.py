@@ -46,10 +46,11 @@ class RuleProfile:
 
 def share_rule(name: str, part: str, whole: str, percent: int) -> Rule:
     """Reject when one signal exceeds a percentage of another, which is computed only if needed."""
-    return Rule(
-        name,
-        lambda signals: let(signals[part], lambda n: (n > 0) & (100 * n > percent * signals[whole])),
-    )
+
+    def rejects(signals: Signals) -> Column:
+        return let(signals[part], lambda n: (n > 0) & (100 * n > percent * signals[whole]))
+
+    return Rule(name, rejects)
 
 
 TOO_FEW_WORDS = Rule("too_few_words", lambda signals: signals["n_words"] < 10)

@@ -63,8 +63,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain ones."""
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(entries, ",")
+        parts = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(parts, ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter(certain, lambda it: it["kind"] == kind)).cast("long")
@@ -141,7 +141,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages of 200 bytes, and a digest of the rest."""
+    """How much of each document lies in repeats of 200 bytes, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select(
         "doc_id",

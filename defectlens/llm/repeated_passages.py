@@ -66,8 +66,8 @@ def remove_repeated_passages(docs: DataFrame, sort: SuffixSort = SuffixSort()) -
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A UTF-8 byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in the
-    same document or another. All occurrences go. Spans are maximal, with exclusive ends, and may cut
-    through a character.
+    same document or another. All occurrences go. Spans are maximal, with exclusive ends, and may
+    cut through a character.
 
     Every row is a document, also if its id is null or repeated, so repeated rows remove each other.
     A null text is empty, texts of any length are read whole, and an empty table gives an empty one.
@@ -110,7 +110,8 @@ def _repeated_anchors(texts: DataFrame, sort: SuffixSort) -> tuple[DataFrame, in
                 }
             )
 
-    seeds = materialize(texts.mapInArrow(count_seeds, "row_key long, seed long, uses long"), "seeds")
+    counted = texts.mapInArrow(count_seeds, "row_key long, seed long, uses long")
+    seeds = materialize(counted, "seeds")
     totals = seeds.groupBy("seed").agg(F.sum("uses").alias("total"))
     repeats = materialize(totals.where(F.col("total") > 1), "repeated-seeds")
     crowded = F.when(F.col("total") > sort.max_anchor_uses, F.col("seed"))
@@ -199,8 +200,8 @@ def _repeated_spans(suffixes: Iterable[Entry], width: int) -> np.ndarray:
     """Rows of (row key, start, end) that cover the repeated windows of sorted suffixes.
 
     The window that starts ``back`` bytes before a suffix equals that of another if both lie in one
-    interval of the suffix order with ``width - back`` common bytes, and in one interval of the order
-    of their reversed leads with ``back`` common bytes.
+    interval of the suffix order with ``width - back`` common bytes, and in one interval of the
+    order of their reversed leads with ``back`` common bytes.
     """
     shared, lengths, values = zip(*((n, len(suffix), value) for n, suffix, value in suffixes))
     origins = np.frombuffer(b"".join(value[: _ORIGIN.itemsize] for value in values), _ORIGIN)

@@ -69,7 +69,7 @@ def sketch_texts(texts: DataFrame, similarity: Similarity, labels: int) -> DataF
 
 
 def shingle_hashes(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles, one text after another, and how many each has."""
+    """The hashes of each text's distinct shingles, text by text, and how many each has."""
     sets = [_hashes(similarity.shingles(_words(text))) for text in _encoded(texts)]
     return np.concatenate(sets).view(np.int64), np.array([len(hashes) for hashes in sets])
 

@@ -94,6 +94,8 @@ class Kind:
 
 _DIGITS = "0123456789"
 _MAIL_CUES = _any_of("contact courriel correo email e-mail kontakt mail reach write")
+_INTRODUCTIONS = _any_of("dear dr frau herr mme mr mrs ms name patient señor señora signed")
+_SECRET_NAMES = "(?:key|pass|passwd|password|passwort|pwd|secret|token)"
 _PHONE_CUES = _any_of("call cell fax mobile móvil phone tel telefon teléfono téléphone telephone")
 
 # Patterns use possessive repeats and start only where a match can, so that none backtracks or
@@ -180,7 +182,7 @@ KINDS = (
         r"(?<![\w+/!#$%-])(?=[A-Za-z_+/!#$%-]*+[0-9]|A[KS]IA)[\w+/!#$%-]{8,}+",
         _hints(rf"^(?:{_ACCESS_TOKEN})$", "^[^A-Za-z]*$"),
         needs=_DIGITS + "K",
-        cues=r"(?i)(?:key|pass(?:word|wort|wd)?|pwd|secret|token)\W{0,2}(?:[=:]|is)\W{0,2}$|bearer $",
+        cues=rf"(?i){_SECRET_NAMES}\W{{0,2}}(?:[=:]|is)\W{{0,2}}$|bearer $",
         counter_cues=_any_of("checksum commit digest md5 sha1 sha256"),
     ),
     Kind(
@@ -199,7 +201,7 @@ KINDS = (
         lambda value: F.when(value.rlike(r"^(\S+) \1\b"), False),
         listed=_NAMES,
         excluded=_NOT_PEOPLE,
-        cues=r"(?i)\b(?:dear|dr|frau|herr|mme|mr|mrs|ms|name is|name|patient|señora?|signed)\W{1,2}$",
+        cues=rf"(?:{_INTRODUCTIONS}|name is)\W{{1,2}}$",
         trailing_cues=r"^,? (?:aged|born|lives|said|was born|wrote)\b",
     ),
 )

@@ -81,9 +81,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 shard = Shard(file)
                 ids, documents = shard.read_all(), shard.documents
             bounds = bounds_of(documents["n_tokens"])
+            doc_ids = pa.array(documents["doc_id"].copy(), mask=documents["is_null"].copy())
             yield pa.record_batch(
                 {
-                    "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["is_null"].copy()),
+                    "doc_id": doc_ids,
                     "start": entry["first_token"] + bounds[:-1],
                     "n_tokens": np.diff(bounds),
                     "ids": binary_array(ids, bounds).cast(pa.binary()),

@@ -97,20 +97,20 @@ def mine_block_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFram
     rules = materialize(measured.where(is_sound), "rules")
 
     implied = _matches(rules.select(F.col("tokens").alias("held")), rules)
-    redundant = implied.where(F.size("held") > F.size("tokens")).select(F.col("held").alias("tokens"))
+    redundant = implied.where(F.size("held") > F.size("tokens")).selectExpr("held AS tokens")
     return materialize(rules.join(redundant, "tokens", "anti"), "rules")
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``mined_rule``.
 
-    The longest listed rule that fits decides and is named in ``rule``; of two equal ones, the first.
-    Otherwise a page is blocked if it holds all tokens of a mined rule. ``mined_rule`` names the most
-    reliable of those, and on a tie the last in sorted order.
+    The longest listed rule that fits decides and is named in ``rule``; of two equal ones, the
+    first. Otherwise a page is blocked if it holds all tokens of a mined rule. ``mined_rule`` names
+    the most reliable of those, and on a tie the last in sorted order.
 
-    Every row gets a verdict, also if its id is null or repeated. A null URL, or one without ``://``,
-    has an empty host and path and is allowed. URLs of any length are read whole, and an empty table
-    gives an empty one. Other input columns are ignored.
+    Every row gets a verdict, also if its id is null or repeated. A null URL, or one without
+    ``://``, has an empty host and path and is allowed. URLs of any length are read whole, and an
+    empty table gives an empty one. Other input columns are ignored.
     """
     urls = pages.select("url").distinct().withColumn("held", url_tokens(F.col("url")))
     best = F.max(F.struct("confidence", F.array_join("tokens", " ").alias("name")))["name"]

@@ -1,7 +1,7 @@
 """Web archives with a globally ordered index of captures, built by an external merge.
 
-Tasks write ``.warc.gz`` files where their pages lie, and with each file its captures as sorted runs,
-one per key range. Each range's runs then go through a loser tree. The resulting Parquet table
+Tasks write ``.warc.gz`` files where their pages lie, and with each file its captures as sorted
+runs, one per key range. Each range's runs then go through a loser tree. The resulting Parquet table
 ``index`` lists every capture by URL key and time, with its ``position`` in that order and the
 ``file``, ``offset`` and ``length`` of its record.
 """
@@ -19,7 +19,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 

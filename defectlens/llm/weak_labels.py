@@ -8,7 +8,7 @@ import numpy as np
 
 # Each labeler starts out as if it had been right this often in this many votes.
 PRIOR_RELIABILITY, _PRIOR_VOTES = 0.8, 20
-_MAX_ROUNDS, _TOLERANCE = 500, 1e-7
+_MAX_ITERATIONS, _TOLERANCE = 500, 1e-7
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -19,7 +19,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         is_true = soft_labels(votes, reliabilities)
         right = (counts * is_true) @ (votes > 0) + (counts * (1 - is_true)) @ (votes < 0)
         cast = counts @ (votes != 0)
@@ -43,7 +43,7 @@ def fit_classifier(
     # This bounds the curvature everywhere, so no step can overshoot.
     curvature = (features.T * counts) @ features / 4 + np.eye(len(prior))
     weights = prior.astype(float)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         slope = features.T @ (counts * (_sigmoid(features @ weights) - labels)) + weights - prior
         step = np.linalg.solve(curvature, slope)
         weights -= step

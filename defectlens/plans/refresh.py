@@ -1,9 +1,10 @@
 """Bringing the stored mart up to date without rebuilding it.
 
 The mart's last commit names the versions of the raw tables that it reflects. A refresh turns the
-records upserted since then into signed daily counts, and adds them to the stored counts of the series
-that they have left or entered. Those series are computed before and after, and the difference is
-committed together with the new versions. So it can be repeated, or interrupted, at any point.
+records upserted since then into signed daily counts, and adds them to the stored counts of the
+series that they have left or entered. Those series are computed before and after, and the
+difference is committed together with the new versions. So it can be repeated, or interrupted, at
+any point.
 
 It reads the changed keys' buckets of the raw tables and the touched shards of the counts. The mart
 itself isn't read at all.
@@ -37,8 +38,8 @@ from defectlens.warehouse import Warehouse
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Update the mart in one commit and return its "removed" and "added" rows.
 
-    A missing mart is built. Every series is recomputed if a raw table was replaced outright, or if a
-    refresh stopped between committing the counts and the mart.
+    A missing mart is built. Every series is recomputed if a raw table was replaced outright, or if
+    a refresh stopped between committing the counts and the mart.
     """
     mart, counts = model_table(warehouse, MART), model_table(warehouse, DAILY_COUNTS)
     since, versions = built_from(mart), raw_versions(warehouse)
@@ -53,7 +54,8 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
     in_step = since and since == built_from(counts)
     signed = _signed_counts(warehouse, since, versions) if in_step else None
     if signed is None:
-        daily = counts.replace(star.daily_events(star.events(read_current(warehouse, versions))), tag)
+        events = star.events(read_current(warehouse, versions))
+        daily = counts.replace(star.daily_events(events), tag)
         commit = mart.upsert(_difference(mart.read(), daily_quality_kpis(daily)), tag)
     else:
         days = _touched_days(counts, signed)
@@ -65,7 +67,9 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
     return _as_changes(mart.read_commit(commit))
 
 
-def _signed_counts(warehouse: Warehouse, since: RawVersions, until: RawVersions) -> DataFrame | None:
+def _signed_counts(
+    warehouse: Warehouse, since: RawVersions, until: RawVersions
+) -> DataFrame | None:
     """What the upserts add to each day's counts or take from them; None if that isn't known."""
     signed = []
     for feed in (feed for feed in FEEDS if since[feed] != until[feed]):

@@ -39,7 +39,7 @@ def read_all_staged(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]
 
 
 def staging_sql(raw_view: str, feed: Feed, has_versions: bool) -> str:
-    """:func:`stage` as a query over a view in the catalog, or :func:`clean` if its keys are unique."""
+    """:func:`stage` as a query over a catalog view, or :func:`clean` if its keys are unique."""
     latest = f"({latest_rows_sql(raw_view, [feed.key], ['ingested_at'])})"
     return f"SELECT {', '.join(_staged_columns(feed))} FROM {latest if has_versions else raw_view}"
 

@@ -35,7 +35,9 @@ def current_rows_sql(table: Table, names: Sequence[str], version: int | None = N
     full, *upserts = map(table.sql_source, table.live_commits(version))
     if not upserts:
         return f"SELECT {listed} FROM {full}"
-    changes = " UNION ALL ".join(f"SELECT {listed}, {VERSION}, {PRESENT} FROM {it}" for it in upserts)
+    changes = " UNION ALL ".join(
+        f"SELECT {listed}, {VERSION}, {PRESENT} FROM {source}" for source in upserts
+    )
     # Only plain equality can make use of buckets.
     equals = "=" if isinstance(table, BucketedTable) else "<=>"
     same_key = " AND ".join(f"base.{key} {equals} changes.{key}" for key in map(_quoted, table.key))

@@ -296,7 +296,8 @@ class Table:
 class BucketedTable(Table):
     """A table with a declared schema and one key column that is never null, bucketed by that key.
 
-    Merging the upserts on read shuffles only them, and looking up a few keys reads only their buckets.
+    Merging the upserts on read shuffles only them, and looking up a few keys reads only their
+    buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType):

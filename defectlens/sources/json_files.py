@@ -74,7 +74,7 @@ def read_json_folder(
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` of the folder's files, with its ``line_no`` from 1 in the order of their names.
+    """Every ``line`` of the folder's files, with its ``line_no`` from 1, in the order of names.
 
     Large files are read in splits, and no line is shuffled to number it.
     """

@@ -12,6 +12,8 @@ from defectlens.llm.fm_index import FmIndex, suffix_array
 from tests.llm.corpus import ODD_ROWS, documents, frame, prose
 from tests.support import rows_of
 
+SYMBOLS = st.integers(1, 5)
+
 
 def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
@@ -34,7 +36,7 @@ def scan(text: str | None, items: list[tuple]) -> tuple:
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 5), max_size=80), st.lists(st.integers(1, 5), min_size=1, max_size=3))
+@given(st.lists(SYMBOLS, max_size=80), st.lists(SYMBOLS, min_size=1, max_size=3))
 def test_the_index_finds_every_occurrence(text, phrase):
     text = [*text, 5, 0]
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda n: text[n:])

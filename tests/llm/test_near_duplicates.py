@@ -15,7 +15,8 @@ from tests.support import rows_of
 def compare_all_pairs(texts: list[str], width: int) -> list[tuple]:
     def shingles(text: str) -> set[tuple]:
         words = text.encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        starts = range(max(len(words) - width, 0) + 1)
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets, component = [shingles(text) for text in texts], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
@@ -83,7 +84,8 @@ def test_odd_rows():
 def test_a_crowd_gives_a_few_neighbors_per_node_rather_than_all_pairs():
     generator, forest = random.Random(2), Forest(trees=8)
     docs = documents((n, edited(prose(1, 200), 1, generator)) for n in range(400))
-    sketches = sketch_texts(docs.withColumn("row_key", F.col("doc_id")), Similarity(), forest.labels)
+    keyed = docs.withColumn("row_key", F.col("doc_id"))
+    sketches = sketch_texts(keyed, Similarity(), forest.labels)
     nodes = sketches.select(F.col("row_key").alias("node"), "signature")
 
     pairs = rows_of(forest.neighbors(forest.shared_roots(nodes), nodes), "node", "neighbor")
@@ -97,3 +99,14 @@ def test_a_common_passage_alone_makes_no_candidates_in_a_crowd():
     nodes = documents(enumerate(texts)).selectExpr("doc_id AS node", "doc_id AS label", "text")
     pairs = candidate_pairs(nodes, Similarity(), block_bytes=5_000)
     assert rows_of(pairs) == [(n + 1, n) for n in range(0, 60, 2)]
+
+
+def test_variants_of_one_text_are_paired_with_it_rather_than_with_each_other():
+    generator, base = random.Random(3), prose(1, 150)
+    texts = [base, *(edited(base, 3, generator) for _ in range(300))]
+    nodes = documents(enumerate(texts)).selectExpr("doc_id AS node", "doc_id AS label", "text")
+
+    pairs = rows_of(candidate_pairs(nodes, Similarity()))
+
+    assert {(n, 0) for n in range(1, 301)} <= set(pairs)
+    assert len(pairs) < 300 * 299 / 2 / 20

@@ -101,7 +101,7 @@ def test_verdicts_agree_with_labels_that_were_held_out(spark, data_root):
     judged = assess_quality(unseen, rules=rules, sample_rows=50).join(held_out, "doc_id").toPandas()
 
     assert not judged.query("quality == 0").kept.any()
-    # English words alone miss half. Some invented insults begin like ordinary words and stay unlisted.
+    # English words alone miss half. Insults that begin like ordinary words can't be learned.
     assert judged.query("toxic == 1").kept.mean() < 1 / 3
     clean = judged.query("quality == 1 and toxic == 0")
     assert set(clean.rejected_by.dropna()) <= {"too_few_words", "repeated_phrases"}

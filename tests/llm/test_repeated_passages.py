@@ -20,7 +20,7 @@ from tests.support import rows_of
 def count_all_windows(rows: list[tuple], width: int) -> list[tuple]:
     """Per row: its id, size, spans and remaining bytes."""
     texts = [(text or "").encode() for _, text in rows]
-    windows = Counter(text[at : at + width] for text in texts for at in range(len(text) - width + 1))
+    windows = Counter(it[at : at + width] for it in texts for at in range(len(it) - width + 1))
     results = []
     for (doc_id, _), text in zip(rows, texts):
         marks = bytearray(len(text))

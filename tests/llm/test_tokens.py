@@ -118,7 +118,8 @@ def test_repetition_is_compressed_with_any_number_of_distinct_ids(distinct):
 
 
 def test_token_files_round_trip_in_order_and_can_be_read_from_anywhere(spark, tmp_path):
-    rows, path = [*ODD_ROWS, *((99 - n, prose(n % 7, 300)) for n in range(40))], str(tmp_path / "a b")
+    rows = [*ODD_ROWS, *((99 - n, prose(n % 7, 300)) for n in range(40))]
+    path = str(tmp_path / "a b")
     write_token_files(documents(rows), path, tokenizer_file(BYTES), 0, shard_bytes=20_000)
 
     stored = rows_of(read_token_files(spark, path), "start", "doc_id", "n_tokens", "ids")
@@ -154,7 +155,8 @@ def test_reports_on_the_sample_documents(spark, data_root):
     assert rows_of(stored_token_ids(spark, str(data_dir))) == expected
 
     ids, covered = {doc_id: plain_ids(WORDS, text, 2) for doc_id, text in texts}, defaultdict(int)
-    for doc_id, start, length, crc, total, _, offset in rows_of(packed_pieces(spark, str(data_dir))):
+    pieces = rows_of(packed_pieces(spark, str(data_dir)))
+    for doc_id, start, length, crc, total, _, offset in pieces:
         assert (start, total, offset) == (covered[doc_id], len(ids[doc_id]), 0)
         assert crc == zlib.crc32(as_bytes(ids[doc_id][start : start + length]))
         covered[doc_id] += length

@@ -38,7 +38,8 @@ def test_the_longest_listed_rule_wins_and_odd_urls_are_allowed(spark, tmp_path):
         None: ("", "", None, "allow"),
     }
     pages = [(None, None), *enumerate(expected), (12, None)]
-    data_dir = write_corpus(tmp_path, pages=pages, labels=[(0, None, None), (None, 0, 1), (1, 0, 0)])
+    labels = [(0, None, None), (None, 0, 1), (1, 0, 0)]
+    data_dir = write_corpus(tmp_path, pages=pages, labels=labels)
 
     verdicts = url_verdicts(spark, data_dir).drop("mined_rule")
 

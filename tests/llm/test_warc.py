@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from defectlens.llm.queries import archived_pages
-from defectlens.llm.warc import Archiving, capture_histories, read_index, read_records, write_archive
+from defectlens.llm.warc import (
+    Archiving,
+    capture_histories,
+    read_index,
+    read_records,
+    write_archive,
+)
 from defectlens.llm.warc_records import decode_record, encode_record
 from tests.llm.corpus import frame, prose, write_corpus
 from tests.support import rows_of
@@ -57,7 +63,7 @@ def test_the_index_orders_all_captures_by_url_and_time(spark, tmp_path):
     ]
     captures = Counter(keys[url] for url in urls)
     assert rows_of(capture_histories(index), "url_key", "capture_number", "n_captures") == [
-        (key, number + 1, total) for key, total in sorted(captures.items()) for number in range(total)
+        (key, n + 1, total) for key, total in sorted(captures.items()) for n in range(total)
     ]
     files = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz")]
     assert len(files) > 10

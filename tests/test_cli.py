@@ -59,11 +59,12 @@ def test_dumps_and_sales_reach_the_reports(spark, tables, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.jsonl").write_text(json.dumps(vehicle))
     root, output = ["--warehouse", str(tmp_path / "warehouse")], str(tmp_path / "out")
+    dumps, job = str(tmp_path / "in"), "complaint_rates_per_vehicle_sold"
     sales = tables(vehicle_sales=[{**vehicle, "units": 500}])
 
-    assert main(["load-lines", *root, "--folder", str(tmp_path / "in"), "--kind", "complaints"]) == 0
+    assert main(["load-lines", *root, "--folder", dumps, "--kind", "complaints"]) == 0
     assert main(["load-sales", *root, "--data", sales]) == 0
-    assert main(["run", "complaint_rates_per_vehicle_sold", "--data", root[1], "--output", output]) == 0
+    assert main(["run", job, "--data", root[1], "--output", output]) == 0
 
     assert rows_of(spark.read.parquet(output)) == [("ACME", "R", 2024, 1, 500, 20.0)]
 

@@ -311,7 +311,8 @@ def test_a_dump_accounts_for_every_line(warehouse, tmp_path):
 
 def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
-    for name, numbers in {"a": range(1, 3000), "b": range(3000, 3005), "c": range(3005, 9000)}.items():
+    files = {"a": range(1, 3000), "b": range(3000, 3005), "c": range(3005, 9000)}
+    for name, numbers in files.items():
         (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
     assert rows_of(read_lines(spark, str(tmp_path))) == [(n, str(n)) for n in range(1, 9000)]
 
@@ -323,7 +324,8 @@ def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path, co
 def test_each_failure_is_explained(warehouse, recorded):
     result = explain_failures(warehouse, *recorded)
 
-    assert rows_of(result.report, "run_id", "cause", "model_year", "page_offset", "http_status") == [
+    shown = ("run_id", "cause", "model_year", "page_offset", "http_status")
+    assert rows_of(result.report, *shown) == [
         (3, "no_response", None, 0, None),
         (4, "http_error", "2024", None, 503),
         (5, "unusable_year", "MY24", None, None),

@@ -137,6 +137,12 @@ def test_nesting_in_another_value_changes_nothing():
     )
 
 
+def test_text_nested_beyond_the_parser_is_unreadable_rather_than_misread():
+    texts = [f'{{"a":0,"A":"x","z":{"[" * depth}{"]" * depth}}}' for depth in (990, 1010, 50_000)]
+    found = [(row["is_object"], row["filled"]) for row in evaluate(texts)]
+    assert found == [(True, "x"), (False, None), (False, None)]
+
+
 def test_numbers_keep_their_spelling_inside_a_container():
     (row,) = evaluate(['{"a":[1e3, {"k" : 0.50, "\\u0041":"x y"}, 1e999]}'])
     assert row["filled"] == '[1e3,{"k":0.50,"A":"x y"},1e999]'

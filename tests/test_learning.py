@@ -284,7 +284,7 @@ def test_a_planted_surge_is_the_only_emerging_topic(spark, tables):
 
 def test_a_vehicle_that_draws_more_of_every_complaint_has_no_emerging_topic(spark, tables):
     last_month = [row for row in background() if row["received_date"] == date(2023, 12, 15)]
-    more = [{**row, "complaint_pk": f"{row['complaint_pk']}/{n}"} for row in last_month for n in range(20)]
+    more = [{**row, "complaint_pk": f"odi:{n}"} for n, row in enumerate(last_month * 20)]
     found = queries.emerging_defect_topics(spark, tables(raw_complaints=background() + more))
     assert found.where("complaints = 23").count() == 4 and found.where("is_emerging").isEmpty()
 

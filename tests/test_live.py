@@ -77,8 +77,8 @@ def test_a_refused_probe_ends_the_scan(spark, warehouse):
 def test_a_refusal_reaches_the_stored_report_and_the_error(warehouse):
     result = ingest_live(warehouse, services=services(token=None))
 
-    stored = run_reports(warehouse).read()
-    assert rows_of(stored, "cause", "http_status", "body_start") == [("http_error", 403, "Forbidden")]
+    stored = run_reports(warehouse).read().select("cause", "http_status", "body_start")
+    assert rows_of(stored) == [("http_error", 403, "Forbidden")]
     with pytest.raises(IngestError, match=r"https://.*\$offset=0, status 403, body 'Forbidden'"):
         result.raise_for_failures()
 

@@ -125,8 +125,9 @@ def test_words_and_phrases():
     texts = table(
         "text", [("At 30 mph the Brake-pedal went soft. Café smell,\nhot plastic",), ("",)]
     )
+    pairs = word_pairs(F.col("words"))
     found = texts.withColumn("words", words(F.col("text"))).select(
-        F.size("words"), F.size(word_pairs(F.col("words"))), F.slice(word_pairs(F.col("words")), 1, 2)
+        F.size("words"), F.size(pairs), F.slice(pairs, 1, 2)
     )
     assert rows_of(found) == [(0, 0, []), (11, 10, ["at mph", "mph the"])]
 

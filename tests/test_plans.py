@@ -130,7 +130,7 @@ def test_a_date_range_reads_only_its_months(warehouse):
         assert build.read_dates(warehouse, name, date(2024, 3, 1), date(2024, 3, 31)).count() == 20
 
 
-def test_one_changed_row_reads_one_bucket_one_shard_and_none_of_the_mart(spark, warehouse, tmp_path):
+def test_one_changed_row_reads_one_bucket_one_shard_and_no_mart(spark, warehouse, tmp_path):
     arrivals = Inbox(spark, tmp_path / "in", "raw_complaints")
     no_recalls = Inbox(spark, tmp_path / "none", "raw_recalls")
     warehouse.raw(RECALLS).upsert(frame("raw_recalls", [recall(1)]))

@@ -23,7 +23,7 @@ def filed(days: list[int], **values) -> list[dict]:
 
 def test_recall_effectiveness_needs_complaints_that_could_fall(spark, tables):
     data_dir = tables(
-        raw_recalls=[recall(1, on(0)), recall(2, on(2), make="QUIET"), recall(3, on(1), make="NEW")],
+        raw_recalls=[recall(1, on(0)), recall(2, on(2), make="OLD"), recall(3, on(1), make="NEW")],
         raw_complaints=filed([-91, -90, -1, -1, 0, 90]) + filed([-5, 5, 89], make="BOLT"),
     )
     found = queries.recall_effectiveness(spark, data_dir)
@@ -75,7 +75,8 @@ def test_the_time_to_recall_curve_keeps_open_cases_at_risk(spark, tables):
 
 def test_age_adjusted_rates_rank_by_complaints_at_equal_age(spark, tables):
     older = filed([-1, 0, 0, 0, 366, -366], model_year=2023)
-    found = queries.age_adjusted_complaint_rates(spark, tables(raw_complaints=older + filed([0, 365])))
+    data_dir = tables(raw_complaints=older + filed([0, 365]))
+    found = queries.age_adjusted_complaint_rates(spark, data_dir)
 
     old, new = rows_of(found, "model_year", "years_observed", "complaints", "adjusted_rate")
     assert (old[:3], new[:3]) == ((2023, 2, 4), (2024, 1, 2))
@@ -92,7 +93,9 @@ def test_a_weekly_anomaly_needs_twelve_weeks_and_counts_quiet_ones(spark, tables
 
 def test_a_burst_survives_seven_quiet_days_but_not_eight(spark, tables):
     found = queries.complaint_bursts(spark, tables(raw_complaints=filed([0, 7, 7, 14, 14, 22, 23])))
-    assert [row[2:] for row in rows_of(found)] == [(MONDAY, date(2024, 1, 15), 5, 3, date(2024, 1, 8))]
+    assert [row[2:] for row in rows_of(found)] == [
+        (MONDAY, date(2024, 1, 15), 5, 3, date(2024, 1, 8))
+    ]
 
 
 def test_reporting_lags_are_ranked_without_interpolation(spark, tables):
@@ -114,7 +117,9 @@ def test_reconciling_uses_the_last_good_listing(spark, tables):
 
     data_dir = tables(
         complaint_responses=answers(
-            ("ROADSTER", 200, listing(9)), ("ROADSTER", 200, listing(1, 2, 3, 3)), ("ROADSTER", 400, {})
+            ("ROADSTER", 200, listing(9)),
+            ("ROADSTER", 200, listing(1, 2, 3, 3)),
+            ("ROADSTER", 400, {}),
         ),
         raw_complaints=[complaint(1), complaint(2, model_year=2023), complaint(4, None)],
     )
@@ -135,7 +140,11 @@ def test_rates_need_sales_above_zero(spark, tables):
         vehicle_sales=sold("Roadster", 300, 300, -100, None) + sold("VAN", 5, -5) + sold(" ", 9),
     )
     found = queries.complaint_rates_per_vehicle_sold(spark, data_dir).drop("make", "model_year")
-    assert rows_of(found) == [("ROADSTER", 2, 500, 40.0), ("UNSOLD", 1, None, None), ("VAN", 0, 0, None)]
+    assert rows_of(found) == [
+        ("ROADSTER", 2, 500, 40.0),
+        ("UNSOLD", 1, None, None),
+        ("VAN", 0, 0, None),
+    ]
 
 
 def test_a_lower_threshold_foretells_more_recalls_and_earlier(spark, tables):
