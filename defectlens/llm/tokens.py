@@ -5,23 +5,25 @@ such borders, and only the chunks that a worker hasn't met yet go to the tokeniz
 """
 
 import os
-import re
 from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from defectlens.llm.arrays import binary_array, flat_bytes
+from defectlens.llm.memo import Memo
 
-# A worker remembers this many chunks of up to so many characters: about 100 MB.
-_MEMO_ENTRIES, _MEMO_CHUNK_LENGTH = 690_000, 32
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # A tokenizer that encodes this differently in chunks is given whole texts.
-_PROBE = " It's New York,  isn't it...\n\n of the  Café  1,234.5 e.g. a.b, x.\n(y) Σ, 中 文. "
+_PROBE = (
+    " It's New York,  isn't it...\n\n of the  Café  1,234.5 e.g. a.b, x.\n(y) Σ, 中 文. "
+    "One line\nand the next.\n\nA third \n\n\n'tis. "
+)
 
 # Bytes that can't be, or begin, a white space character in UTF-8.
 _VISIBLE = np.zeros(256, bool)
@@ -41,11 +43,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[str, bytes] = {}
+        self._memo = Memo()
         self._tokenize_piece = self._tokenizer.model.tokenize
         self._spelling = [self._spelled(chr(code)) for code in range(256)]
         self._spelling[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
         added = self._tokenizer.get_added_tokens_decoder().values()
+        # Added tokens are split off first, which leaves the white space before them in one piece.
+        self._is_opener = _VISIBLE.copy()
+        self._is_opener[[token.content.encode()[0] for token in added]] = False
         probe = " ".join([_PROBE, *(token.content for token in added)])
         by_word, _ = self._encode_by_word(pa.array([probe]))
         self._by_word = by_word.tobytes() == self._encode_whole(probe)
@@ -62,31 +67,25 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        is_cut = _word_borders(data)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct), pa.large_binary()).take(chunks.indices)
+        cuts = _chunk_bounds(data, bounds, self._is_opener)
+        chunks = binary_array(data, cuts).dictionary_encode()
+        encoded = self._memo.get(chunks.dictionary, self._encode_chunks).take(chunks.indices)
         id_bytes, chunk_bounds = flat_bytes(encoded)
         return id_bytes, chunk_bounds[np.searchsorted(cuts, bounds)]
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        return [
-            self._learn(chunk) if ids is None else ids
-            for chunk, ids in zip(chunks, map(self._memo.get, chunks))
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        texts = chunks.view(pa.large_string())
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD)
+        encoded = [
+            self._encode_plain(text) if plain else self._encode_whole(text)
+            for text, plain in zip(np.asarray(texts).tolist(), np.asarray(is_plain).tolist())
         ]
+        return pa.array(encoded, pa.large_binary())
 
-    def _learn(self, chunk: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(chunk):
-            # Such a word is one piece already, and skipping to the model is three times as fast.
-            tokens = self._tokenize_piece(chunk.translate(self._spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        else:
-            ids = self._encode_whole(chunk)
-        if len(self._memo) < _MEMO_ENTRIES and len(chunk) <= _MEMO_CHUNK_LENGTH:
-            self._memo[chunk] = ids
-        return ids
+    def _encode_plain(self, word: str) -> bytes:
+        """Such a word is one piece already, and skipping to the model is three times as fast."""
+        tokens = self._tokenize_piece(word.translate(self._spelling))
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def _encode_whole(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -114,11 +113,21 @@ class SharedEncoder:
         return state["encoder"]
 
 
-def _word_borders(data: np.ndarray) -> np.ndarray:
-    """Marks each space before a visible character, and each comma or full stop after a letter."""
+def _chunk_bounds(data: np.ndarray, bounds: np.ndarray, is_opener: np.ndarray) -> np.ndarray:
+    """Where the texts can be cut.
+
+    That is at a space before a byte that opens a word, on both sides of a line break before one,
+    and at a comma or full stop after a letter.
+    """
     is_border = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_border[spaces] = _VISIBLE[data[1:][spaces]]
+    is_border[spaces] = is_opener[data[1:][spaces]]
+    breaks = np.flatnonzero(data[:-1] == ord("\n"))
+    breaks = breaks[is_opener[data[1:][breaks]]]
+    is_border[breaks] = is_border[breaks + 1] = True
+    # White space that ends a text is not before the next text's first word.
+    is_border[bounds - 1] = False
     stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_border[stops + 1] = (data[stops] >= ord("a")) & (data[stops] <= ord("z"))
-    return is_border
+    is_border[bounds] = True
+    return np.flatnonzero(is_border)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -49,6 +49,7 @@ def as_bytes(ids: list[int]) -> bytes:
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text()))
+@example(["a\n\n<|endoftext|>", "b\n\n", "One.\nTwo \n\n\n're", "\t", ","])
 def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
     ids, bounds = encoder(name).encode(pa.array(texts, pa.string()), 7)
     expected = [plain_ids(name, text, 7) for text in texts]
