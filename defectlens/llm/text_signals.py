@@ -28,22 +28,30 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _phrases(words: Column) -> Column:
+def _phrase_at(words: Column, start: Column) -> list[Column]:
+    return [words[start + n] for n in range(PHRASE_WORDS)]
+
+
+def _phrase_hashes(words: Column) -> Column:
     openers = F.slice(words, 1, F.greatest(F.size(words) - PHRASE_WORDS + 1, F.lit(0)))
-    return F.transform(
-        openers,
-        lambda word, at: F.concat_ws(" ", word, *(words[at + n] for n in range(1, PHRASE_WORDS))),
-    )
+    return F.transform(openers, lambda _, start: F.xxhash64(*_phrase_at(words, start)))
+
 
+def _entry(phrase: Column, start: Column) -> Column:
+    return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-def _repeated_starts(ranked: Column) -> Column:
-    """The ordered starts of the phrases that equal a neighbor in sorted order."""
 
-    def has_twin(entry: Column, rank: Column) -> Column:
-        before, after = (F.get(ranked, rank + step)["phrase"] for step in (-1, 1))
-        return (entry["phrase"] == before) | (entry["phrase"] == after)
+def _repeated_starts(entries: Column) -> Column:
+    """The ordered starts of the entries whose phrase equals that of another."""
 
-    return F.sort_array(F.filter(ranked, has_twin)["start"])
+    def twins(ranked: Column) -> Column:
+        def has_twin(entry: Column, rank: Column) -> Column:
+            before, after = (F.get(ranked, rank + step)["phrase"] for step in (-1, 1))
+            return (entry["phrase"] == before) | (entry["phrase"] == after)
+
+        return F.filter(ranked, has_twin)
+
+    return F.sort_array(let(F.sort_array(entries), twins)["start"])
 
 
 def _words_covered(starts: Column) -> Column:
@@ -55,14 +63,20 @@ def _words_covered(starts: Column) -> Column:
 
 
 def _repeat_words(text: Column) -> Column:
-    def covered(phrases: Column) -> Column:
-        placed = F.transform(
-            phrases, lambda phrase, at: F.struct(phrase.alias("phrase"), at.alias("start"))
+    """Hashes rule out most phrases; only those whose hash repeats are spelled out and compared."""
+
+    def covered(words: Column, hashes: Column) -> Column:
+        spelled = F.transform(
+            _repeated_starts(F.transform(hashes, _entry)),
+            lambda start: _entry(F.concat_ws(" ", *_phrase_at(words, start)), start),
         )
-        starts = let(F.sort_array(placed), _repeated_starts)
-        return F.when(_surplus(phrases) == 0, 0).otherwise(let(starts, _words_covered))
+        starts = _repeated_starts(spelled)
+        return F.when(_surplus(hashes) == 0, 0).otherwise(let(starts, _words_covered))
 
-    return let(let(_words(text), _phrases), covered)
+    return let(
+        _words(text),
+        lambda words: let(_phrase_hashes(words), lambda hashes: covered(words, hashes)),
+    )
 
 
 # Words are separated by ASCII white space, lines count only if they hold a word, and characters
