@@ -35,7 +35,8 @@ def learn_abusive_stems(
 
     At most ``max_examples`` labeled ids are used. Each toxic text nominates its most widespread
     such beginning, so the harmless words that the copies of one toxic text share aren't listed.
-    Null labels are ignored, and with too few labels nothing is learned.
+    Of equally widespread ones it takes the longest, which fits the fewest harmless words. Null
+    labels are ignored, and with too few labels nothing is learned.
     """
     known = labels.dropna(subset=["doc_id", "toxic"])
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("is_toxic"))
@@ -56,7 +57,7 @@ def learn_abusive_stems(
         .agg(F.count_if("is_toxic").alias("toxic"), F.count("*").alias("texts"))
         .where((toxic >= _MIN_TOXIC_TEXTS) & (toxic >= _MIN_TOXIC_SHARE * F.col("texts")))
     )
-    widest = F.max(F.struct(toxic, -F.length("stem"), "stem"))["stem"].alias("stem")
+    widest = F.max(F.struct(toxic, F.length("stem"), "stem"))["stem"].alias("stem")
     eligible = lookup(uses.where("is_toxic"), telling, ["stem"], "inner")
     nominations = eligible.groupBy("doc_id").agg(widest)
     elected = nominations.groupBy("stem").count().where(F.col("count") >= _MIN_NOMINATIONS)

@@ -90,6 +90,14 @@ def test_learned_stems_are_those_that_different_toxic_texts_share():
     assert learn_abusive_stems(docs, frame("labels", [])) == []
 
 
+def test_a_learned_stem_is_no_shorter_than_the_labels_call_for():
+    docs = documents((n, prose(n, 20) + " pathogre" * (n < 10)) for n in range(40))
+    labels = frame("labels", [(n, 1, int(n < 10)) for n in range(40)])
+
+    # "pathogre" is an insult made up for the test; "path" would reject harmless texts.
+    assert learn_abusive_stems(docs, labels) == ["pathogre"]
+
+
 def test_verdicts_agree_with_labels_that_were_held_out(spark, data_root):
     docs, labels = (
         read_corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels")
