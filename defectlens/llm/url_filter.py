@@ -3,8 +3,12 @@
 A URL is a set of tokens: its host's suffixes and labels, and the words of its path and query.
 FP-growth finds the combinations that are frequent among bad URLs. Those that are also reliable
 become rules, and URLs meet them through an inverted index. All of it runs in the JVM.
+
+A URL with n tokens has 2 ** n combinations, so the search skips those that can't give a new rule:
+the ones that hold a rule already, and the ones with a token that rules out no example.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -15,11 +19,15 @@ from pyspark.sql import functions as F
 
 from defectlens.llm.rows import let, shuffle_partitions
 from defectlens.llm.urls import url_host, url_path, url_query
-from defectlens.operators.joins import lookup
+from defectlens.operators.joins import lookup, union_all
 from defectlens.sinks.scratch import materialize
 
 _RULES = "array<struct<tokens: array<string>, key: string, support: long, confidence: double>>"
 
+# FP-growth lists every subset of a frequent basket. While a bad basket is longer than this, the
+# search goes size by size instead, which can skip subsets. The rules are the same either way.
+_SHORT_BASKET = 12
+
 
 class ListedRule(NamedTuple):
     """A verdict on the paths that start with ``path``, on ``host`` and all its subdomains."""
@@ -34,15 +42,13 @@ class Mining:
     """What a combination of tokens needs to become a rule.
 
     It must occur in ``min_support`` of the bad examples and in at least ``min_examples`` of them,
-    and ``min_confidence`` of all examples that hold it must be bad. A URL with n tokens has 2 ** n
-    combinations, so each example proposes those of its ``proposing_tokens`` most telling ones.
-    Support and confidence are then counted on all tokens of all examples.
+    and ``min_confidence`` of all examples that hold it must be bad. Both are counted on all
+    examples, and every token of a URL takes part.
     """
 
     min_support: float = 0.002
     min_examples: int = 10
     min_confidence: float = 0.8
-    proposing_tokens: int = 10
 
 
 def url_tokens(url: Column) -> Column:
@@ -76,29 +82,32 @@ def mine_block_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFram
     )
     baskets = materialize(baskets, "baskets")
     n_bad = baskets.where("is_bad").count()
-    needed = max(mining.min_examples, mining.min_support * n_bad, 1)
+    needed = max(mining.min_examples, math.ceil(mining.min_support * n_bad), 1)
     if n_bad < needed:
         return examples.sparkSession.range(0).select(F.inline(F.lit(None).cast(_RULES)))
 
     uses = baskets.select("example", "is_bad", F.explode("held").alias("token"))
     counts = F.count_if("is_bad").alias("bad"), F.count("*").alias("uses")
-    tokens = uses.groupBy("token").agg(*counts)
-    frequent = materialize(tokens.where(F.col("bad") >= needed), "frequent-tokens")
-    reduced = materialize(_frequent_only(uses, frequent), "reduced-baskets")
-    proposals = _propose(reduced.where("is_bad"), frequent, needed, mining)
-    # A large site's URLs mostly differ in rare tokens only, so they become a handful of rows.
-    patterns = reduced.groupBy("held").agg(*counts)
-    measured = (
-        _matches(patterns, proposals)
-        .groupBy("tokens", "key")
-        .agg(F.sum("bad").alias("support"), (F.sum("bad") / F.sum("uses")).alias("confidence"))
+    # Tokens with the same 128-bit digest of their examples are twins, and one stands for them all.
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "example")) for seed in (0, 1)))
+    tokens = uses.groupBy("token").agg(*counts, digest.alias("digest"))
+    twins = F.min("token").alias("token"), F.collect_list("token").alias("twins")
+    frequent = tokens.where(F.col("bad") >= needed).groupBy("digest", "bad", "uses").agg(*twins)
+    frequent = materialize(frequent.drop("digest"), "frequent-tokens")
+
+    is_sound = (F.col("bad") >= needed) & (F.col("bad") / F.col("uses") >= mining.min_confidence)
+    reduced = (
+        lookup(uses, frequent.where(~is_sound), ["token"], "semi")
+        .groupBy("example", "is_bad")
+        .agg(F.sort_array(F.collect_list("token")).alias("held"))
     )
-    is_sound = (F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)
-    rules = materialize(measured.where(is_sound), "rules")
+    # A large site's URLs mostly differ in rare tokens only, so they become a handful of rows.
+    patterns = materialize(reduced.groupBy("held").agg(*counts), "patterns")
+    rules = materialize(_sound_sets(patterns, frequent, needed, is_sound), "rules")
 
     implied = _matches(rules.select(F.col("tokens").alias("held")), rules)
     redundant = implied.where(F.size("held") > F.size("tokens")).selectExpr("held AS tokens")
-    return materialize(rules.join(redundant, "tokens", "anti"), "rules")
+    return materialize(_spell_out(rules.join(redundant, "tokens", "anti"), frequent), "rules")
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -129,19 +138,46 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     )
 
 
-def _frequent_only(uses: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The frequent tokens that each example has ``held``, the most telling first."""
-    telling = F.struct(F.col("bad") / F.col("uses"), "token")
-    return (
-        lookup(uses, frequent, ["token"], "inner")
-        .groupBy("example", "is_bad")
-        .agg(F.sort_array(F.collect_list(telling), asc=False)["token"].alias("held"))
-    )
-
-
-def _propose(bad: DataFrame, frequent: DataFrame, needed: float, mining: Mining) -> DataFrame:
+def _sound_sets(
+    patterns: DataFrame, frequent: DataFrame, needed: int, is_sound: Column
+) -> DataFrame:
+    """Sound sets of ``tokens``, all minimal ones included, with ``key``, ``bad`` and ``uses``."""
+    level = frequent.selectExpr("array(token) AS tokens", "token AS key", "bad", "uses")
+    levels, remaining = [level], patterns
+    while not remaining.where((F.col("bad") > 0) & (F.size("held") > _SHORT_BASKET)).isEmpty():
+        level = materialize(_grow(remaining, level.where(~is_sound), needed), "sets")
+        remaining = materialize(_narrow(remaining, level.where(~is_sound)), "patterns")
+        levels.append(level)
+    larger = _propose(remaining, frequent, needed).where(F.size("tokens") > len(levels))
+    measured = _totals(_matches(patterns, larger), "tokens", "key")
+    return union_all([*levels, measured]).where(is_sound)
+
+
+def _grow(patterns: DataFrame, weak: DataFrame, needed: int) -> DataFrame:
+    """The frequent sets of one more token whose subsets are all ``weak`` and fit more examples."""
+    later = F.filter("held", lambda token: token > F.array_max("tokens"))
+    steps = _matches(patterns, weak.select("tokens", "key")).withColumn("next", F.explode(later))
+    grown = _totals(steps, F.array_append("tokens", F.col("next")).alias("tokens"), "key")
+    subset = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    subsets = grown.where(F.col("bad") >= needed).withColumn("subset", subset)
+    known = weak.selectExpr("tokens AS subset", "uses AS subset_uses")
+    wider = lookup(subsets, known, ["subset"], "inner").where("subset_uses > uses")
+    return wider.groupBy(*grown.columns).count().where("count = size(tokens)").drop("count")
+
+
+def _narrow(patterns: DataFrame, weak: DataFrame) -> DataFrame:
+    """Each pattern with only the tokens of its ``weak`` sets, of which any larger rule consists."""
+    holders = _matches(patterns, weak.select("tokens", "key"))
+    members = holders.withColumn("token", F.explode("tokens")).groupBy(*patterns.columns)
+    narrowed = members.agg(F.sort_array(F.collect_set("token")).alias("kept"))
+    return _totals(narrowed, F.col("kept").alias("held"))
+
+
+def _propose(patterns: DataFrame, frequent: DataFrame, needed: int) -> DataFrame:
     """The combinations of ``tokens`` that enough bad examples share, each with its ``key``."""
-    baskets = bad.select(F.slice("held", 1, mining.proposing_tokens).alias("items"))
+    # At `needed` copies a basket is frequent on its own; the true counts are taken afterwards.
+    copies = F.explode(F.sequence(F.lit(1), F.least("bad", F.lit(needed))))
+    baskets = patterns.where("bad > 0").select("held", copies).selectExpr("held AS items")
     share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
     model = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets)).fit(baskets)
     members = model.freqItemsets.select(
@@ -151,6 +187,30 @@ def _propose(bad: DataFrame, frequent: DataFrame, needed: float, mining: Mining)
     return materialize(lookup(members, frequent, ["token"]).groupBy("tokens").agg(rarest), "sets")
 
 
+def _spell_out(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """One rule for each way to pick a twin of every token of a set."""
+    counts = "bad AS support", "bad / uses AS confidence"
+    members = sets.selectExpr("tokens", *counts, "explode(tokens) AS token")
+    twins = F.transform("twins", lambda twin: F.struct("uses", twin.alias("token")))
+    by_set = lookup(members, frequent, ["token"]).groupBy("tokens", "support", "confidence")
+    rules = materialize(by_set.agg(F.collect_list(twins).alias("choices")), "choices")
+    picks = [f"pick_{n}" for n in range(rules.agg(F.max(F.size("tokens"))).first()[0] or 1)]
+    rules = rules.withColumns({pick: F.get("choices", n) for n, pick in enumerate(picks)})
+    for pick in picks:
+        rules = rules.withColumn(pick, F.explode_outer(pick))
+    picked = F.array_compact(F.array(*picks))
+    return rules.select(
+        F.sort_array(picked["token"]).alias("tokens"),
+        F.array_min(picked)["token"].alias("key"),
+        "support",
+        "confidence",
+    )
+
+
+def _totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("bad").alias("bad"), F.sum("uses").alias("uses"))
+
+
 def _matches(holders: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose tokens are all among those it has in ``held``."""
     postings = lookup(holders.withColumn("key", F.explode("held")), rules, ["key"], "inner")

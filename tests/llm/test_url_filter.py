@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from defectlens.llm.queries import url_verdicts
@@ -75,3 +77,51 @@ def test_a_common_url_with_many_tokens_does_not_blow_up_the_mining(spark):
     rules = mine_block_rules(spark.createDataFrame(examples, ["url", "is_bad"]), Mining())
 
     assert rows_of(judge_urls(frame("pages", [(1, spam)]), [], rules), "verdict") == [("block",)]
+
+
+def test_a_sites_own_tokens_do_not_crowd_out_a_weak_combination(spark):
+    # The addresses are made up for the test.
+    examples = [("https://m.casino-win.spam.test/a/b/c/free/prize", True)] * 20
+    examples += [(f"https://fine.example/{word}", False) for word in ("free", "prize")] * 20
+    pages = enumerate(["https://new.example/free-prize", "https://new.example/free"])
+
+    rules = mine_block_rules(spark.createDataFrame(examples, ["url", "is_bad"]))
+
+    verdicts = judge_urls(frame("pages", pages), [], rules)
+    assert rows_of(verdicts, "page_id", "verdict") == [(0, "block"), (1, "allow")]
+
+
+@pytest.mark.parametrize("n_words", [10, 13])
+def test_rules_of_long_urls_equal_a_count_of_every_combination(spark, n_words):
+    generator, examples = random.Random(3), []
+    for _ in range(70):
+        words = generator.sample([*"abcdefghijklmno", "x-y"], n_words)
+        is_bad = {"a", "b", "x-y"} <= set(words) or generator.random() < 0.2
+        examples.append((f"https:///{'/'.join(words)}", is_bad))
+    examples = spark.createDataFrame(examples, ["url", "is_bad"])
+    bad, uses = Counter(), Counter()
+    for held, is_bad in examples.select(F.sort_array(url_tokens(F.col("url"))), "is_bad").collect():
+        subsets = [it for size in range(len(held)) for it in combinations(held, size + 1)]
+        uses.update(subsets)
+        bad.update(subsets * is_bad)
+    expected = {}
+    for tokens in sorted(bad, key=len):
+        confidence, members = bad[tokens] / uses[tokens], frozenset(tokens)
+        if bad[tokens] >= 10 and confidence >= 0.8 and not any(it < members for it in expected):
+            key = min(tokens, key=lambda token: uses[(token,)])
+            expected[members] = list(tokens), key, bad[tokens], confidence
+
+    rules = mine_block_rules(examples)
+
+    assert sorted(map(tuple, rules.collect())) == sorted(expected.values())
+
+
+def test_a_long_url_of_unrelated_weak_tokens_gives_all_its_pairs(spark):
+    words = [f"w{n:02d}" for n in range(40)]
+    examples = [(f"https:///{'/'.join(words)}", True)] * 10
+    examples += [(f"https:///{word}", False) for word in words] * 5
+
+    rules = mine_block_rules(spark.createDataFrame(examples, ["url", "is_bad"]))
+
+    pairs = combinations([f"path:{word}" for word in words], 2)
+    assert rows_of(rules, "tokens", "support") == [(list(pair), 10) for pair in pairs]
