@@ -1,13 +1,13 @@
 """The word list behind the quality rule against abuse, and how labels extend it."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from defectlens.llm.rows import text_of
-from defectlens.operators.joins import lookup
 from defectlens.sinks.scratch import materialize
 
 # Common English insults and profanity.
@@ -16,49 +16,84 @@ ABUSIVE_WORDS = """
     loser moron pathetic scum scumbag shit stupid trash vermin worthless
 """.split()
 
-MAX_EXAMPLES, MAX_STEMS = 5_000, 200
+MAX_EXAMPLES = 5_000
 
-_STEM_LENGTHS = range(4, 9)
-_MIN_TOXIC_TEXTS, _MIN_TOXIC_SHARE, _MIN_NOMINATIONS = 8, 0.97, 2
+# Closes a stem that counts only as a whole word.
+WORD_END = "$"
+
+_MIN_STEM_LENGTH = 4
+_MIN_TOXIC_TEXTS, _MIN_TOXIC_SHARE = 8, 0.97
 
 
 def count_abusive_words(text: Column, stems: Sequence[str] = ()) -> Column:
-    """How many of a text's words are listed, or begin with one of the learned ``stems``."""
-    entries = [*(rf"{word}(?!\p{{L}})" for word in ABUSIVE_WORDS), *map(re.escape, stems)]
-    return F.regexp_count(F.lower(text), F.lit(rf"(?<!\p{{L}})(?:{'|'.join(entries)})"))
+    """How many of a text's words are listed, or fit one of the learned ``stems``."""
+
+    def rest(stem: str) -> str:
+        return r"(?!\p{L})".join(map(re.escape, stem[1:].split(WORD_END)))
+
+    # Grouped by first letter, so that a word is compared with few entries of a long list.
+    entries = sorted([*(word + WORD_END for word in ABUSIVE_WORDS), *stems])
+    branches = (
+        f"{re.escape(letter)}(?:{'|'.join(map(rest, group))})"
+        for letter, group in groupby(entries, lambda stem: stem[0])
+    )
+    return F.regexp_count(F.lower(text), F.lit(rf"(?<!\p{{L}})(?:{'|'.join(branches)})"))
 
 
 def learn_abusive_stems(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_stems: int = MAX_STEMS
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> list[str]:
-    """Word beginnings that only texts labeled ``toxic`` have, which covers other languages.
+    """Words and their beginnings that only texts labeled ``toxic`` have, in any language.
 
-    At most ``max_examples`` labeled ids are used. Each toxic text nominates its most widespread
-    such beginning, so the harmless words that the copies of one toxic text share aren't listed.
-    Of equally widespread ones it takes the longest, which fits the fewest harmless words. Null
-    labels are ignored, and with too few labels nothing is learned.
+    At most ``max_examples`` labeled ids are used. Texts with the same words count once, so the
+    harmless words that the copies of one toxic text share aren't listed. An insult that is short
+    or begins like a harmless word is listed whole, with :data:`WORD_END`. Null labels are ignored,
+    and with too few labels nothing is learned.
     """
     known = labels.dropna(subset=["doc_id", "toxic"])
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("is_toxic"))
     chosen = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    examples = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
-    words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
-    beginnings = F.transform(
-        words, lambda word: F.array(*(F.substring(word, 1, n) for n in _STEM_LENGTHS))
-    )
-    stems = F.array_distinct(F.flatten(beginnings)).alias("stems")
-    examples = materialize(examples.select("doc_id", "is_toxic", stems), "examples")
-    uses = examples.select("doc_id", "is_toxic", F.explode("stems").alias("stem"))
+    texts = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
+    copies = texts.groupBy(F.sort_array(words).alias("words"))
+    examples = materialize(copies.agg(F.max("is_toxic").alias("is_toxic")), "examples")
+
+    # A beginning can't be longer than the longest word of any of the toxic texts that share it.
+    longest = F.array_max(F.transform("words", lambda word: F.length(word))).alias("longest")
+    lengths = examples.where("is_toxic").select(longest).dropna()
+    reaches = lengths.orderBy(F.desc("longest")).take(_MIN_TOXIC_TEXTS)
+    if len(reaches) < _MIN_TOXIC_TEXTS:
+        return []
 
-    toxic = F.col("toxic")
+    def candidates(word: Column) -> Column:
+        reach = F.least(F.length(word), F.lit(reaches[-1].longest))
+        sizes = F.when(reach >= _MIN_STEM_LENGTH, F.sequence(F.lit(_MIN_STEM_LENGTH), reach))
+        beginnings = F.transform(sizes.otherwise(F.array()), lambda size: F.left(word, size))
+        return F.array_append(beginnings, F.concat(word, F.lit(WORD_END)))
+
+    stems, toxic = F.array_distinct(F.flatten(F.transform("words", candidates))), F.col("toxic")
     telling = (
-        uses.where(F.length("stem") >= min(_STEM_LENGTHS))
+        examples.select("is_toxic", F.explode(stems).alias("stem"))
         .groupBy("stem")
         .agg(F.count_if("is_toxic").alias("toxic"), F.count("*").alias("texts"))
         .where((toxic >= _MIN_TOXIC_TEXTS) & (toxic >= _MIN_TOXIC_SHARE * F.col("texts")))
     )
-    widest = F.max(F.struct(toxic, F.length("stem"), "stem"))["stem"].alias("stem")
-    eligible = lookup(uses.where("is_toxic"), telling, ["stem"], "inner")
-    nominations = eligible.groupBy("doc_id").agg(widest)
-    elected = nominations.groupBy("stem").count().where(F.col("count") >= _MIN_NOMINATIONS)
-    return sorted(row.stem for row in elected.orderBy(F.desc("count"), "stem").take(max_stems))
+    return _without_overlaps(dict(telling.select("stem", "toxic").collect()))
+
+
+def _without_overlaps(toxic_texts: Mapping[str, int]) -> list[str]:
+    """A shorter list that fits the same toxic texts.
+
+    Of equally widespread beginnings of a word, the longest stays, which fits the fewest harmless
+    words. Whatever starts with a beginning that stays is found through it.
+    """
+    extended = {
+        stem[:-1]
+        for stem, count in toxic_texts.items()
+        if not stem.endswith(WORD_END) and toxic_texts.get(stem[:-1]) == count
+    }
+    listed = []
+    for stem in sorted(toxic_texts.keys() - extended):
+        if not (listed and stem.startswith(listed[-1])):
+            listed.append(stem)
+    return listed

@@ -1,8 +1,9 @@
 from collections import Counter
+from itertools import product
 
 from pyspark.sql import functions as F
 
-from defectlens.llm.abusive_words import learn_abusive_stems
+from defectlens.llm.abusive_words import count_abusive_words, learn_abusive_stems
 from defectlens.llm.quality import (
     REPEATED_PHRASES,
     Rule,
@@ -98,6 +99,28 @@ def test_a_learned_stem_is_no_shorter_than_the_labels_call_for():
     assert learn_abusive_stems(docs, labels) == ["pathogre"]
 
 
+def test_every_telling_word_of_a_text_is_learned():
+    # The insults are made up for the test.
+    insults = ["".join(letters) + "z" for letters in product("bcdfgh", repeat=3)]
+    docs = documents((n, " ".join([prose(n, 20), *insults * (n < 10)])) for n in range(40))
+    labels = frame("labels", [(n, 1, int(n < 10)) for n in range(40)])
+
+    assert learn_abusive_stems(docs, labels) == insults
+
+
+def test_insults_that_are_short_or_begin_like_harmless_words_are_learned():
+    # The insults and their harmless neighbors are made up for the test.
+    harmless = "zugel blorfen wunderbarlich"
+    endings = [f"zug blorf wunderbarzog{letter}" for letter in "abcdefghij"] + [harmless] * 30
+    docs = documents((n, f"{prose(n, 20)} {ending}") for n, ending in enumerate(endings))
+    labels = frame("labels", [(n, 1, int(n < 10)) for n in range(40)])
+
+    hits = count_abusive_words(F.col("text"), learn_abusive_stems(docs, labels))
+
+    unseen = documents([(1, "Zug, blorf! wunderbarzogz"), (2, harmless)])
+    assert rows_of(unseen.select("doc_id", hits.alias("hits"))) == [(1, 3), (2, 0)]
+
+
 def test_verdicts_agree_with_labels_that_were_held_out(spark, data_root):
     docs, labels = (
         read_corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels")
