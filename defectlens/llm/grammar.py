@@ -16,7 +16,6 @@ from defectlens.llm.arrays import binary_array, bounds_of, flat_bytes, run_start
 MIN_USES = 5
 
 _FIRST_PASS_RULES, _PASS_GROWTH = 512, 4
-_LEAST_PASS_GAIN = 0.03
 _SLOT_BITS = 18
 
 
@@ -65,22 +64,26 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs until a pass gains little or the symbols' width is used up."""
+    """Replace frequent pairs until none has :data:`MIN_USES` uses.
+
+    Symbols take 16 bits, or 32 if the ids and rules together are too many for that.
+    """
     is_used = np.zeros(int(ids.max(initial=0)) + 1, bool)
     is_used[ids] = True
     alphabet = np.flatnonzero(is_used).astype(np.uint32)
-    width = np.uint16 if len(alphabet) <= 3 << 14 else np.uint32
+    width = np.uint16 if len(alphabet) <= 1 << 16 else np.uint32
     symbols = (np.cumsum(is_used) - 1).astype(width).take(ids)
     rules, lengths = np.empty((0, 2), width), np.ones(len(alphabet), np.uint32)
     quota = _FIRST_PASS_RULES
-    while room := min(quota, np.iinfo(width).max + 1 - len(lengths), np.iinfo(np.uint16).max):
-        before = len(symbols)
-        symbols, pairs = _replace_pairs(symbols, room, len(lengths))
-        rules = np.concatenate([rules, pairs])
-        lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1, dtype=np.uint32)])
-        if before - len(symbols) <= _LEAST_PASS_GAIN * before:
+    while True:
+        room = np.iinfo(symbols.dtype).max + 1 - len(lengths)
+        source = symbols if room else symbols.astype(np.uint32)
+        shorter, pairs = _replace_pairs(source, min(quota, room or quota), len(lengths))
+        if not len(pairs):
             break
-        quota *= _PASS_GROWTH
+        symbols, rules = shorter, np.concatenate([rules, pairs])
+        lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1, dtype=np.uint32)])
+        quota = min(quota * _PASS_GROWTH, np.iinfo(np.uint16).max)
     return Grammar(alphabet, rules, lengths[len(alphabet) :], symbols)
 
 

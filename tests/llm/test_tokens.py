@@ -13,7 +13,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from defectlens.llm.grammar import compress
+from defectlens.llm.grammar import MIN_USES, compress
 from defectlens.llm.packing import pack_sequences, write_buckets
 from defectlens.llm.queries import packed_pieces, stored_token_ids
 from defectlens.llm.token_files import read_token_files, read_token_range, write_token_files
@@ -118,6 +118,19 @@ def test_repetition_is_compressed_with_any_number_of_distinct_ids(distinct):
     assert len(grammar.symbols) < distinct + 6_000
 
 
+@pytest.mark.parametrize("distinct", [30_000, 49_000, 65_536, 70_000])
+def test_no_pair_that_is_worth_a_rule_is_left(distinct):
+    varied = np.random.default_rng(1).permutation(distinct).astype(np.uint32)
+    ids = np.append(varied, np.tile(varied[:20_000], MIN_USES))
+
+    grammar = compress(ids)
+
+    symbols = grammar.symbols.tolist()
+    assert max(Counter(zip(symbols, symbols[1:])).values()) < MIN_USES
+    assert grammar.rules.dtype == grammar.symbols.dtype
+    assert np.array_equal(grammar.decode(), ids)
+
+
 def test_token_files_round_trip_in_order_and_can_be_read_from_anywhere(spark, tmp_path):
     rows = [*ODD_ROWS, *((99 - n, prose(n % 7, 300)) for n in range(40))]
     path = str(tmp_path / "a b")
