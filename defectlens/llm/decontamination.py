@@ -4,8 +4,8 @@ Words are runs of letters, digits and non-ASCII characters, with A-Z in lower ca
 consecutive words of a benchmark item, or all words of a shorter item. Each task indexes its
 documents shard by shard, searches every window and merges the occurrences into spans of words.
 
-Documents are never shuffled. The benchmark is broadcast in blocks of at most ``block_bytes`` of
-text plus one item, and the corpus is read once per block.
+Documents are never shuffled. The benchmark is stored in the checkpoint folder, in blocks of at most
+``block_bytes`` of text plus one item. Tasks load those, and the corpus is read once per block.
 
 Rows are judged one by one, so ids may be null or repeat. Null and empty texts have no words, in
 either table, and texts of any length are read whole. Items that share an id count as one item, and
@@ -18,7 +18,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from defectlens.llm.arrays import (
@@ -34,7 +36,10 @@ from defectlens.llm.arrays import (
 )
 from defectlens.llm.fm_index import FmIndex
 from defectlens.llm.rows import text_of, total_length, whole_row
-from defectlens.sinks.scratch import materialize
+from defectlens.operators.joins import SALT, salt
+from defectlens.sinks.files import Folder
+from defectlens.sinks.scratch import materialize, scratch_path
+from defectlens.sinks.stores import open_store
 
 # Maps A-Z to a-z, and every byte that isn't part of a word to 0.
 _FOLDED = bytes(n if n > 127 or chr(n).isalnum() else 0 for n in range(256)).lower()
@@ -78,35 +83,54 @@ def _screen(docs: DataFrame, benchmark: DataFrame, screening: Screening) -> Data
         F.lit(None).cast(SPANS_TYPE).alias("spans"),
         F.lit(None).cast("array<string>").alias("item_ids"),
     )
-    for number, items in enumerate(_item_blocks(benchmark, screening.block_bytes)):
-        found = _add_hits(materialize(found, "hits") if number else found, items, screening)
+    for number, block in enumerate(_store_blocks(benchmark, screening.block_bytes) or [None]):
+        found = _add_hits(materialize(found, "hits") if number else found, block, screening)
     is_enough = 100 * F.col("n_hit") >= screening.min_hit_percent * F.col("n_words")
     return found.withColumn("n_hit", total_length(F.col("spans"))).withColumn(
         "contaminated", (F.col("n_hit") > 0) & is_enough
     )
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The items' ids and texts, in at least one block."""
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    block, size = [], 0
-    for name, text in benchmark.select(item_id, text_of()).toLocalIterator():
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((name, text))
-        size += len(name) + len(text.encode()) + 1
-    yield block
-
+def _store_blocks(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """Write the items' ids and texts to one folder per block, and return those addresses."""
 
-def _add_hits(found: DataFrame, items: list[tuple[str, str]], screening: Screening) -> DataFrame:
-    shared_items = found.sparkSession.sparkContext.broadcast(items)
+    def bytes_before(order: WindowSpec) -> Column:
+        return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    size = F.octet_length("item_id") + F.octet_length("text") + 1
+    items = benchmark.select(item_id.alias("item_id"), text_of().alias("text"))
+    items = items.select("*", size.alias("size"), salt("item_id", "text"))
+    # The overall running total sees one row per salt.
+    totals = items.groupBy(SALT).agg(F.sum("size").alias("size"))
+    origins = totals.select(SALT, bytes_before(Window.orderBy(SALT)).alias("origin"))
+    placed = items.withColumn("at", bytes_before(Window.partitionBy(SALT).orderBy("item_id")))
+    block = F.floor((F.col("origin") + F.col("at")) / block_bytes).alias("block")
+
+    spark = benchmark.sparkSession
+    folder = Folder(spark, scratch_path(spark, "benchmark"))
+    numbered = placed.join(origins, SALT).select("item_id", "text", block)
+    numbered.write.parquet(folder.path, partitionBy="block")
+    return [f"{folder.absolute_path()}/{name}" for name in folder.names("block=*")]
+
+
+def _load_block(address: str) -> list[tuple[str, str]]:
+    files, root = open_store(address)
+    items = []
+    for entry in files.get_file_info(FileSelector(root)):
+        if entry.extension == "parquet":
+            with files.open_input_file(entry.path) as file:
+                part = pq.ParquetFile(file).read(use_threads=False)
+            items += zip(part["item_id"].to_pylist(), part["text"].to_pylist())
+    return items
+
+
+def _add_hits(found: DataFrame, block: str | None, screening: Screening) -> DataFrame:
     def texts_of(batch: pa.RecordBatch) -> pa.Array:
         return batch["row"].field("text")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _Windows(shared_items.value, screening.window_words)
+        windows = _Windows(_load_block(block) if block else [], screening.window_words)
         for shard in bounded_batches(batches, screening.shard_bytes, texts_of):
             words, word_bounds = _words(texts_of(shard))
             window, starts = windows.find_in(words, word_bounds)

@@ -75,3 +75,15 @@ def test_a_document_goes_from_one_hit_word_in_twenty():
 
     assert rows_of(kept) == rows_of(docs.where("doc_id > 1"))
     assert drop_contaminated(docs, frame("benchmark", [])).count() == 3
+
+
+def test_the_benchmark_stays_on_the_executors(spark, monkeypatch):
+    items = [(n, prose(n, 13)) for n in range(6)]
+    docs, benchmark = documents(items), frame("benchmark", items)
+
+    with monkeypatch.context() as patched:
+        for name in ("toLocalIterator", "collect", "toArrow", "toPandas"):
+            patched.setattr(type(benchmark), name, lambda *_: pytest.fail("rows were gathered"))
+        found = find_contamination(docs, benchmark, Screening(block_bytes=250))
+
+    assert rows_of(found, "doc_id", "item_ids", "n_hit") == [(n, [str(n)], 13) for n in range(6)]
