@@ -277,3 +277,11 @@ def test_the_database_job_delivers_to_the_configured_address(spark, tables, tmp_
     configure({URL_SETTING: url})
     upsert_recalls_to_database(spark, tables(recall_feed=landed({"nhtsa_id": "1"})))
     assert rows_of(raw_database_table(spark, url, RECALLS).read(), "recall_pk") == [("nhtsa:1",)]
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_an_embedded_database_takes_a_path_or_a_file_uri(spark, tables, tmp_path, scheme):
+    url = embedded_database(spark, f"{scheme}{tmp_path}")
+    stored = upsert_recalls_to_database(spark, tables(recall_feed=landed({"nhtsa_id": "1"})), url)
+    assert rows_of(stored, "recall_pk") == [("nhtsa:1",)]
+    assert (tmp_path / "database").is_dir()
