stream_daily_kpis: read the mart's upserts once

Symptom: Reading the mart after a few large deliveries was the costliest step of stream_daily_kpis.
Evidence: Its 574,004 upserted rows were scanned and shuffled twice, for the anti-join and for the latest row per key; that read took 1,302,174 rows, 4 stages and 78 MB of shuffle.
Fix: When a partitioned table's upserts are larger than its last full write, rank both together in one pass. Smaller upserts keep the join, which can leave the stored rows unshuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1700 -> 1646 s, shuffle 3.82 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 24.37 -> 24.40 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 527 -> 352 MB; at 6 GB of input CPU 4738 -> 3863 s, shuffle 24.30 -> 22.47 GB, spill 0.00 -> 0.00 GB, read 196.13 -> 145.50 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1242 -> 1631 s, shuffle 3.87 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 24.25 -> 24.20 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 526 -> 352 MB.

@@ -90,7 +90,8 @@ def new_token() -> str:
 class Table:
     """A versioned table at ``path``. Upserts need a ``key``, in which nulls equal each other.
 
-    Full writes follow the ``layout``, whose value must depend on the key alone if there is one.
+    Full writes follow the ``layout``. If there is a key as well, they must hold one row per key,
+    and the layout's value must depend on the key alone.
     """
 
     def __init__(
@@ -154,11 +155,16 @@ class Table:
         ``parts`` is a condition on the layout's name; the subfolders that fail it aren't read.
         """
         full, *upserts = self.live_commits(version)
-        rows = narrow(self.read_commit(full, parts=parts))
+        rows = self.read_commit(full, parts=parts)
         if not upserts:
-            return rows
+            return narrow(rows)
         changes = self.read_commit(*upserts, parts=parts)
-        untouched = self._join_keys(rows, changes, "left_anti")
+        if self.layout and self._size(*upserts) > self._size(full):
+            # The join spares the full write a shuffle at the price of reading the upserts twice,
+            # which no longer pays once they are the larger part.
+            oldest = rows.withColumns({VERSION: F.lit(full.version), PRESENT: F.lit(True)})
+            return narrow(_present(self._last_changes(oldest.unionByName(changes))))
+        untouched = self._join_keys(narrow(rows), changes, "left_anti")
         return untouched.unionByName(narrow(_present(self._last_changes(changes))))
 
     def read_keys(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
@@ -181,8 +187,8 @@ class Table:
 
     def needs_compaction(self) -> bool:
         """Whether the upserts that every read has to merge have outgrown the rest of the table."""
-        full, *upserts = (Folder(self.spark, self.folder(it)).size() for it in self.live_commits())
-        return sum(upserts) > max(full, _NEGLIGIBLE_BYTES)
+        full, *upserts = self.live_commits()
+        return self._size(*upserts) > max(self._size(full), _NEGLIGIBLE_BYTES)
 
     def changes(self, since: int, until: int) -> tuple[DataFrame, DataFrame] | None:
         """The rows of the keys upserted between two versions, as they were and as they became.
@@ -275,6 +281,9 @@ class Table:
             rows.write.parquet(self.folder(commit))
         return commit
 
+    def _size(self, *commits: Commit) -> int:
+        return sum(Folder(self.spark, self.folder(commit)).size() for commit in commits)
+
     def _read_files(self, commits: Sequence[Commit]) -> DataFrame:
         schema = self._written_schemas.get(commits[-1])
         if self.schema:

@@ -19,7 +19,7 @@ from defectlens.plans.kpis import MART, daily_quality_kpis
 from defectlens.plans.refresh import refresh_mart
 from defectlens.schemas import COMPLAINTS, RECALLS
 from defectlens.sinks.scratch import materialize
-from defectlens.sinks.table import Table
+from defectlens.sinks.table import PRESENT, Layout, Table
 from defectlens.streaming import loads, monitors
 from defectlens.streaming.replay import drain
 from tests.support import Inbox, at, complaint, frame, pages, recall, rows_of
@@ -96,6 +96,32 @@ def test_reading_a_few_keys_does_not_shuffle_the_table(spark, tmp_path, configur
     assert re.findall("LeftAnti|LeftSemi", final_plan(found))[:2] == ["LeftAnti", "LeftSemi"]
 
 
+def test_upserts_are_read_once_when_they_outweigh_the_stored_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["id"], layout=Layout("odd", F.col("id") % 2, ["id"]))
+    table.replace(spark.createDataFrame([(None, 0), (1, 0), (2, 0), (3, 0)], "id long, v long"))
+    table.upsert(spark.range(4, 5000).withColumn("v", F.xxhash64("id")))
+    assert rows_of(table.read().where("v = 0"), "id") == [(None,), (1,), (2,), (3,)]
+
+    changes = [(None, 7, True), (None, 7, True), (2, 0, False), (3, 0, False), (3, 7, True)]
+    table.upsert(spark.createDataFrame(changes, f"id long, v long, {PRESENT} boolean"))
+    table.upsert(table.read().limit(0))
+
+    plan = final_plan(table.read())
+    assert plan.count("FileScan") == 2 and plan.count("Exchange") == 1
+    assert rows_of(table.read().where("v IN (0, 7)")) == [(None, 7), (1, 0), (3, 7)]
+    assert rows_of(table.read(narrow=lambda rows: rows.where("v = 0"))) == [(1, 0)]
+    assert table.read(parts=F.col("odd") == 1).count() == 2500
+
+
+def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["id"], layout=Layout("odd", F.col("id") % 2, ["id"]))
+    table.replace(spark.range(40_000))
+    table.upsert(spark.range(3))
+
+    above_scan, _, _ = final_plan(table.read()).partition("FileScan")
+    assert "BroadcastHashJoin" in above_scan and "Exchange" not in above_scan
+
+
 def test_views_push_a_date_to_the_stored_rows_and_never_shuffle_them(warehouse, configure):
     configure({**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"})
     table = warehouse.raw(COMPLAINTS)
