@@ -4,10 +4,11 @@ from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from defectlens.functions.dates import month_start
+from defectlens.functions.keys import may_share_id
 from defectlens.operators.joins import union_all
 from defectlens.plans import publishing, star
 from defectlens.plans.kpis import MART, MART_KEY, daily_quality_kpis, series_scope
@@ -20,21 +21,28 @@ from defectlens.warehouse import Warehouse
 
 STAR = (*star.DIMENSIONS, *(feed.fact_model for feed in FEEDS))
 STORED_MODELS = (*STAR, MART)
-_SUMMARIES = {**star.DIMENSIONS, MART: daily_quality_kpis}
 
 # The daily sums behind the mart, kept in shards of whole series so that a refresh reads only a few.
 DAILY_COUNTS, SHARDS = "daily_counts", 32
 
+# Vehicles that may share an id have one more shard, so that the mart finds them without a search.
+SHARED_SHARD = SHARDS
+
 RawVersions = dict[Feed, int]
 
 
+def series_shard() -> Column:
+    """The ordinary shard that a row's series hashes to."""
+    return F.pmod(series_scope(), F.lit(SHARDS))
+
+
 def model_table(warehouse: Warehouse, name: str) -> Table:
     """Facts and the mart have one subfolder per month, ordered by date."""
     if name in star.DIMENSIONS:
         return warehouse.mart(name)
     if name == DAILY_COUNTS:
-        by_series = Layout("shard", F.pmod(series_scope(), F.lit(SHARDS)), star.DAY_KEY)
-        return warehouse.mart(name, star.DAY_KEY, by_series)
+        shard = F.when(may_share_id(), SHARED_SHARD).otherwise(series_shard())
+        return warehouse.mart(name, star.DAY_KEY, Layout("shard", shard, star.DAY_KEY))
     by_month = Layout("month", month_start("date_id"), ["date_id", "vehicle_id"])
     return warehouse.mart(name, MART_KEY if name == MART else (), by_month)
 
@@ -87,7 +95,6 @@ def write_models(
     None is committed until all are written, and the mart comes last; see :func:`finished_version`.
     With a ``tag``, the daily counts that a refresh starts from are stored as well.
     """
-    summaries = {name: make for name, make in _SUMMARIES.items() if name in names}
     token = new_token()
 
     def prepare(models: dict[str, DataFrame]) -> dict[str, Commit]:
@@ -102,13 +109,18 @@ def write_models(
 
     def prepare_summaries() -> dict[str, Commit]:
         # The mart needs the daily sums stored, and the dimensions may as well read those.
-        events, counts = star.events(staged), {}
+        events, shared, counts = star.events(staged), None, {}
         if tag:
             counts = prepare({DAILY_COUNTS: star.daily_events(events)})
-            events = model_table(warehouse, DAILY_COUNTS).read_commit(counts[DAILY_COUNTS])
-        elif MART in summaries:
+            table, written = model_table(warehouse, DAILY_COUNTS), counts[DAILY_COUNTS]
+            events = table.read_commit(written)
+            shared = table.read_commit(written, parts=F.col("shard") == SHARED_SHARD)
+        elif MART in names:
             events = star.store_daily_events(staged)
-        return counts | prepare({name: make(events) for name, make in summaries.items()})
+        summaries = {name: make(events) for name, make in star.DIMENSIONS.items() if name in names}
+        if MART in names:
+            summaries[MART] = daily_quality_kpis(events, shared=shared)
+        return counts | prepare(summaries)
 
     prepared = ChainMap(*side_by_side(prepare_facts, prepare_summaries))
     for name in sorted(prepared, key=MART.__eq__):

@@ -18,11 +18,13 @@ MART_KEY = ("date_id", "vehicle_id", "make", "component_id", "recall_count")
 SHORT_SPAN, LONG_SPAN = 7, 30
 
 
-def daily_quality_kpis(daily: DataFrame) -> DataFrame:
+def daily_quality_kpis(daily: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """The main mart, from stored ``daily_events``.
 
     The rolling sums span *rows* of the sparse series, not days, and growth is the short sum less
-    its value one span earlier. Vehicles that share an id each get a copy of its rows.
+    its value one span earlier. Vehicles that share an id each get a copy of its rows. Finding
+    them takes two more scans, so pass as ``shared`` a part of ``daily`` that is known to hold every
+    row whose vehicle may share an id.
     """
     series = Window.partitionBy("vehicle_id", "make", "component_norm")
     in_order = series.orderBy("date_id", "recall_count")
@@ -32,7 +34,7 @@ def daily_quality_kpis(daily: DataFrame) -> DataFrame:
 
     growth = F.col("complaints_7d") - F.lag("complaints_7d", SHORT_SPAN).over(in_order)
     return (
-        _part_unknown_components(_by_dimension_row(daily))
+        _part_unknown_components(_by_dimension_row(daily, daily if shared is None else shared))
         .withColumns({"complaints_7d": rolling(SHORT_SPAN), "complaints_30d": rolling(LONG_SPAN)})
         .withColumn("complaints_7d_growth", growth)
         .select(
@@ -83,19 +85,23 @@ def series_scope() -> Column:
     return F.when(may_share_id(), F.xxhash64(vehicle_id())).otherwise(series)
 
 
-def _by_dimension_row(daily: DataFrame) -> DataFrame:
+def _by_dimension_row(daily: DataFrame, shared: DataFrame) -> DataFrame:
     """The dated counts per ``vehicle_id``, as if left-joined to the vehicle dimension.
 
     An id that can't be shared has just the dimension row that its own events give it, or none
     without a make. So only the few other events go through an actual join.
     """
-    dated = daily.where(F.col("date_id").isNotNull()).select("*", vehicle_id())
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("date_id").isNotNull()).select("*", vehicle_id())
+
     has_make = F.col("make").isNotNull()
-    own = dated.where(~may_share_id()).withColumns(
+    own = dated(daily.where(~may_share_id())).withColumns(
         {name: F.when(has_make, F.col(name)) for name in VEHICLE}
     )
-    pooled = count_events(dated.where(may_share_id()), "vehicle_id", "component_norm", "date_id")
-    return own.unionByName(lookup(pooled, dim_vehicle(daily.where(may_share_id())), ["vehicle_id"]))
+    others = shared.where(may_share_id())
+    pooled = count_events(dated(others), "vehicle_id", "component_norm", "date_id")
+    return own.unionByName(lookup(pooled, dim_vehicle(others), ["vehicle_id"]))
 
 
 def _part_unknown_components(days: DataFrame) -> DataFrame:

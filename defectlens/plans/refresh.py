@@ -22,6 +22,7 @@ from defectlens.plans.build import (
     model_table,
     raw_versions,
     read_current,
+    series_shard,
     versions_tag,
     write_models,
 )
@@ -84,7 +85,9 @@ def _signed_counts(
 
 def _touched_days(counts: Table, signed: DataFrame) -> DataFrame:
     """Every day of the series that change, with its ``old`` and ``new`` counts."""
-    shards = [shard for (shard,) in signed.select(counts.layout.value).distinct().collect()]
+    # Counts that were stored without a shard for shared ids have those in their series' shard.
+    places = F.explode(F.array(counts.layout.value, series_shard()))
+    shards = [shard for (shard,) in signed.select(places).distinct().collect()]
     scopes = signed.select(series_scope().alias("scope")).distinct()
     stored = counts.read(
         narrow=lambda rows: rows.join(scopes, series_scope() == F.col("scope"), "semi"),

@@ -41,9 +41,11 @@ def current_rows_sql(table: Table, names: Sequence[str], version: int | None = N
     # Only plain equality can make use of buckets.
     equals = "=" if isinstance(table, BucketedTable) else "<=>"
     same_key = " AND ".join(f"base.{key} {equals} changes.{key}" for key in map(_quoted, table.key))
-    latest = latest_rows_sql(f"({changes})", table.key, [VERSION, PRESENT])
+    latest = latest_rows_sql("changes", table.key, [VERSION, PRESENT])
+    # Spark runs a job to learn a folder's columns each time that the query names it.
     return (
-        f"SELECT {listed} FROM {full} AS base ANTI JOIN ({changes}) AS changes ON {same_key} "
+        f"WITH changes AS ({changes}) "
+        f"SELECT {listed} FROM {full} AS base ANTI JOIN changes ON {same_key} "
         f"UNION ALL SELECT {listed} FROM ({latest}) WHERE {PRESENT}"
     )
 

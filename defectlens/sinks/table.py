@@ -8,6 +8,7 @@ writers that race for a version, one is refused.
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,6 +111,8 @@ class Table:
         self._written_schemas: dict[Commit, StructType] = {}
         self._known: list[Commit] = []
         self._markers = Folder(spark, f"{path}/_commits")
+        # Written files never change, so a full write and its upserts need listing only once.
+        self._read_listed = lru_cache(maxsize=2)(self._read_files)
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
@@ -173,9 +176,9 @@ class Table:
 
     def read_commit(self, *commits: Commit, parts: Column | None = None) -> DataFrame:
         """The rows written by one full write, or by any number of upserts."""
-        rows = self._read_files(commits)
         if self.layout is None:
-            return rows
+            return self._read_files(commits)
+        rows = self._read_listed(commits)
         name, value, _ = self.layout
         if parts is not None:
             rows = (rows if name in rows.columns else rows.withColumn(name, value)).where(parts)

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,6 +34,7 @@ AS_IF_LARGE = {
 }
 
 MANY_SERIES = [complaint(n, f"2024-0{1 + n % 4}-01", component=f"PART {n}") for n in range(80)]
+ONE_SHARED_ID = [complaint("one", make="A|B", model="C"), complaint("twin", make="A", model="B|C")]
 
 
 @pytest.fixture
@@ -47,6 +49,22 @@ def final_plan(rows: DataFrame) -> str:
     return re.sub(r"^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n?)*", "", text, flags=re.MULTILINE)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the plan reads from files. Adaptive execution must be off."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).longMetric("numOutputRows").value() for n in range(scans.size()))
+
+
+@pytest.fixture
+def mart_writes(warehouse, configure):
+    """A spy on the writes to the mart, whose plans suit :func:`rows_scanned`."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+    mart = build.model_table(warehouse, MART)
+    with patch.object(mart, "prepare", wraps=mart.prepare) as spy:
+        yield spy
+
+
 def test_the_mart_never_reads_payloads_and_sorts_each_series_once(spark, data_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     daily = star.daily_events(star.read_events(spark, data_dir))
@@ -156,6 +174,30 @@ def test_a_date_range_reads_only_its_months(warehouse):
         assert build.read_dates(warehouse, name, date(2024, 3, 1), date(2024, 3, 31)).count() == 20
 
 
+def test_a_build_scans_the_daily_counts_once_for_the_mart(warehouse, mart_writes):
+    warehouse.raw(RECALLS).create()
+    warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", MANY_SERIES + ONE_SHARED_ID))
+
+    mart = build.build_current(warehouse)[MART]
+
+    assert rows_scanned(mart_writes.call_args.args[0]) <= len(MANY_SERIES) + 3 * len(ONE_SHARED_ID)
+    assert rows_of(mart.where("make != 'ACME'"), "make", "complaints_7d") == [("A", 2), ("A|B", 2)]
+
+
+def test_reading_a_model_again_does_not_list_its_folders_again(spark, warehouse, configure):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"})
+    table = warehouse.mart("numbers", layout=Layout("odd", F.col("id") % 2, ["id"]))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+
+    for size in (4, 6):
+        table.replace(spark.range(size))
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        last_job = max(jobs())
+        rows = table.read()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        assert max(jobs()) == last_job and rows.count() == size
+
+
 def test_one_changed_row_reads_one_bucket_one_shard_and_no_mart(spark, warehouse, tmp_path):
     arrivals = Inbox(spark, tmp_path / "in", "raw_complaints")
     no_recalls = Inbox(spark, tmp_path / "none", "raw_recalls")

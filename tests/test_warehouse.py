@@ -12,6 +12,7 @@ from defectlens.plans.kpis import MART
 from defectlens.plans.nightly import run_nightly
 from defectlens.plans.refresh import refresh_mart
 from defectlens.schemas import COMPLAINTS, FEEDS, RECALLS
+from defectlens.sinks.table import Layout
 from tests.messy_data import MessyData
 from tests.support import assert_same_rows, at, complaint, defined, frame, recall, rows_of
 
@@ -199,6 +200,22 @@ def test_refreshes_follow_every_kind_of_correction(warehouse, tables, crash_on_c
     assert refresh_mart(warehouse).isEmpty() and mart.version() == version
 
 
+def test_a_refresh_finds_shared_ids_in_counts_that_have_no_shard_for_them(warehouse, tables):
+    stored = [complaint(1, make="A|B", model="C"), complaint(2, make=None, model="X|Y")]
+    late = [complaint(3, make="A", model="B|C"), complaint(4, None, make="|X", model="Y")]
+    fill(warehouse, {"raw_complaints": stored * 2})
+    refresh_mart(warehouse)
+    counts = build.model_table(warehouse, build.DAILY_COUNTS)
+    by_series = Layout("shard", build.series_shard(), star.DAY_KEY)
+    counts.commit(counts.prepare(counts.read(), tag=counts.tag(), layout=by_series))
+    warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", late))
+
+    refresh_mart(warehouse)
+
+    expected = defined(MART, tables(raw_complaints=stored + late))
+    assert_same_rows(build.model_table(warehouse, MART).read(), expected)
+
+
 def test_a_refresh_leaves_other_series_alone(warehouse):
     fill(warehouse, {"raw_complaints": [complaint(1), complaint(2, component="SEATS")]})
     refresh_mart(warehouse)
