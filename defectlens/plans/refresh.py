@@ -13,10 +13,12 @@ itself isn't read at all.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from defectlens.functions.keys import may_share_id
 from defectlens.operators.joins import union_all
 from defectlens.plans import star
 from defectlens.plans.build import (
     DAILY_COUNTS,
+    SHARED_SHARD,
     RawVersions,
     built_from,
     model_table,
@@ -59,11 +61,13 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
         daily = counts.replace(star.daily_events(events), tag)
         commit = mart.upsert(_difference(mart.read(), daily_quality_kpis(daily)), tag)
     else:
-        days = _touched_days(counts, signed)
-        old, new = (_side(days, side).where(PRESENT).drop(PRESENT) for side in ("old", "new"))
+        shards = _touched_shards(counts, signed)
+        days = _touched_days(counts, signed, shards)
+        shared = _shared_days(days, shards)
+        old, new = (_mart_rows(days, shared, side) for side in ("old", "new"))
         _, commit = side_by_side(
             lambda: counts.upsert(_side(days.where(F.col("old") != F.col("new")), "new"), tag),
-            lambda: mart.upsert(_difference(daily_quality_kpis(old), daily_quality_kpis(new)), tag),
+            lambda: mart.upsert(_difference(old, new), tag),
         )
     return _as_changes(mart.read_commit(commit))
 
@@ -83,11 +87,15 @@ def _signed_counts(
     return materialize(star.daily_events(union_all(signed)).where(changed), "signed-counts")
 
 
-def _touched_days(counts: Table, signed: DataFrame) -> DataFrame:
-    """Every day of the series that change, with its ``old`` and ``new`` counts."""
+def _touched_shards(counts: Table, signed: DataFrame) -> list[int]:
+    """The shards of the counts that hold the series that change."""
     # Counts that were stored without a shard for shared ids have those in their series' shard.
     places = F.explode(F.array(counts.layout.value, series_shard()))
-    shards = [shard for (shard,) in signed.select(places).distinct().collect()]
+    return [shard for (shard,) in signed.select(places).distinct().collect()]
+
+
+def _touched_days(counts: Table, signed: DataFrame, shards: list[int]) -> DataFrame:
+    """Every day of the series that change, with its ``old`` and ``new`` counts."""
     scopes = signed.select(series_scope().alias("scope")).distinct()
     stored = counts.read(
         narrow=lambda rows: rows.join(scopes, series_scope() == F.col("scope"), "semi"),
@@ -101,6 +109,22 @@ def _touched_days(counts: Table, signed: DataFrame) -> DataFrame:
     return materialize(days, "touched-days")
 
 
+def _shared_days(days: DataFrame, shards: list[int]) -> DataFrame:
+    """The touched days of vehicles that may share an id, picked out once for both sides' joins."""
+    if SHARED_SHARD not in shards:
+        return days.limit(0)
+    return materialize(days.where(may_share_id()), "shared-days")
+
+
+def _mart_rows(days: DataFrame, shared: DataFrame, side: str) -> DataFrame:
+    """The old or new mart rows of the touched series."""
+
+    def daily(rows: DataFrame) -> DataFrame:
+        return _side(rows, side).where(PRESENT).drop(PRESENT)
+
+    return daily_quality_kpis(daily(days), shared=daily(shared))
+
+
 def _side(days: DataFrame, side: str) -> DataFrame:
     """The old or new counts, marked as present if the day has any event."""
     return days.select(*DAY_KEY, f"{side}.*").withColumn(PRESENT, F.greatest(*COUNTS) > 0)

@@ -184,6 +184,22 @@ def test_a_build_scans_the_daily_counts_once_for_the_mart(warehouse, mart_writes
     assert rows_of(mart.where("make != 'ACME'"), "make", "complaints_7d") == [("A", 2), ("A|B", 2)]
 
 
+@pytest.mark.parametrize("shared", [[], ONE_SHARED_ID])
+def test_a_refresh_scans_the_touched_days_once_per_side(warehouse, mart_writes, shared):
+    rows = MANY_SERIES + shared
+    warehouse.raw(RECALLS).create()
+    warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", rows))
+    refresh_mart(warehouse)
+    more = [{**row, "complaint_pk": f"{row['complaint_pk']}/2"} for row in rows]
+    warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", more))
+
+    assert refresh_mart(warehouse).count() == 2 * len(rows)
+
+    difference = mart_writes.call_args.args[0]
+    assert rows_scanned(difference) <= 2 * (len(MANY_SERIES) + 3 * len(shared))
+    assert ("Join" in final_plan(difference)) == bool(shared)
+
+
 def test_reading_a_model_again_does_not_list_its_folders_again(spark, warehouse, configure):
     configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"})
     table = warehouse.mart("numbers", layout=Layout("odd", F.col("id") % 2, ["id"]))

@@ -200,6 +200,36 @@ def test_refreshes_follow_every_kind_of_correction(warehouse, tables, crash_on_c
     assert refresh_mart(warehouse).isEmpty() and mart.version() == version
 
 
+def test_a_refresh_reports_changes_to_unnamed_and_renamed_series(warehouse, tables):
+    unknown = {"model": None, "model_year": None, "component": None}
+    recalls = [recall(1, component=None)] * 2
+    stored = [
+        *[complaint(1, make=None, **unknown)] * 2,
+        complaint(2, make="A|B", model="C"),
+        complaint(3, None, make="A", model="B|C"),
+        complaint(4, make=None, model="X|Y"),
+    ]
+    later = [
+        complaint(1, ingested_at=at(1), **unknown),
+        complaint(3, None, make="|X", model="Y", ingested_at=at(1)),
+    ]
+    fill(warehouse, {"raw_recalls": recalls, "raw_complaints": stored})
+    refresh_mart(warehouse)
+    old, new = (
+        set(rows_of(defined(MART, tables(raw_recalls=recalls, raw_complaints=rows))))
+        for rows in (stored, stored + later)
+    )
+
+    warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", later))
+    changes = rows_of(refresh_mart(warehouse))
+
+    expected = {("removed" if row in old else "added", *row) for row in old ^ new}
+    assert set(changes) == expected and len(changes) == len(expected) == 7
+    for replayed in (later, []):
+        warehouse.raw(COMPLAINTS).upsert(frame("raw_complaints", replayed))
+        assert refresh_mart(warehouse).isEmpty()
+
+
 def test_a_refresh_finds_shared_ids_in_counts_that_have_no_shard_for_them(warehouse, tables):
     stored = [complaint(1, make="A|B", model="C"), complaint(2, make=None, model="X|Y")]
     late = [complaint(3, make="A", model="B|C"), complaint(4, None, make="|X", model="Y")]
